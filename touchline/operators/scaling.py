@@ -1,0 +1,75 @@
+"""Feature statistics, and standardising by them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchline.functions.numbers import double_literal
+from touchline.functions.outcomes import OUTCOMES
+from touchline.learning.model import Scaler
+from touchline.sources.schemas import FEATURES
+
+
+@dataclass(frozen=True, eq=False)
+class Profile:
+    """The rows of each outcome in a non-empty set of matches, and the statistics of each feature."""
+
+    outcome_rows: np.ndarray
+    mean: np.ndarray
+    variance: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of_arrays(cls, features: np.ndarray, outcomes: np.ndarray) -> Profile:
+        statistics = (statistic(features, axis=0) for statistic in (np.mean, np.var, np.min, np.max))
+        return cls(np.bincount(outcomes, minlength=len(OUTCOMES)), *statistics)
+
+    @classmethod
+    def pooled(cls, profiles: Iterable[Profile]) -> Profile:
+        """The profile of disjoint sets taken together."""
+        parts = list(profiles)
+        rows = [part.rows for part in parts]
+        mean = np.average([part.mean for part in parts], axis=0, weights=rows)
+        return cls(
+            np.sum([part.outcome_rows for part in parts], axis=0),
+            mean,
+            np.average([part.variance + (part.mean - mean) ** 2 for part in parts], axis=0, weights=rows),
+            np.min([part.low for part in parts], axis=0),
+            np.max([part.high for part in parts], axis=0),
+        )
+
+    @property
+    def rows(self) -> int:
+        return int(self.outcome_rows.sum())
+
+    def scaler(self) -> Scaler:
+        """Means and population standard deviations; a constant feature has scale 1."""
+        is_constant = self.low == self.high
+        return Scaler(np.where(is_constant, self.low, self.mean), np.where(is_constant, 1.0, np.sqrt(self.variance)))
+
+
+def profile_parts(matches: DataFrame, part: str) -> dict[int, Profile]:
+    """A profile for each value of the SQL expression `part`, which must take few, such as folds or seasons."""
+    statistics = [", ".join(f"count_if(match_outcome = {outcome})" for outcome in OUTCOMES)]
+    statistics += [", ".join(f"{name}(double({f}))" for f in FEATURES) for name in ("avg", "var_pop", "min", "max")]
+    summary = matches.groupBy(F.expr(f"int({part})")).agg(*(F.expr(f"array({values})") for values in statistics))
+    return {number: Profile(*map(np.array, values)) for number, *values in sorted(summary.collect())}
+
+
+def profile(matches: DataFrame) -> Profile | None:
+    """The profile of all rows, if there are any."""
+    return profile_parts(matches, "0").get(0)
+
+
+def standardised(scaler: Scaler) -> dict[str, str]:
+    """For each feature, the SQL expression of its standardised value."""
+    return {
+        feature: f"(({feature} - {double_literal(mean)}) / {double_literal(scale)})"
+        for feature, mean, scale in zip(FEATURES, scaler.mean, scaler.scale)
+    }

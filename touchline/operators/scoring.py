@@ -1,0 +1,138 @@
+"""Applying models. Every function here adds `p_away`, `p_draw`, `p_home` and `prediction` to rows of features.
+
+A logistic model becomes column arithmetic. A network's thousands of weights go through NumPy in Arrow batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from touchline.functions.numbers import double_literal
+from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, most_likely_outcome
+from touchline.learning.model import Classifier
+from touchline.learning.training_set import feature_matrix
+from touchline.operators.lookup import Lookup
+from touchline.operators.scaling import standardised
+from touchline.scratch import materialize
+from touchline.settings import TASK_ROWS
+from touchline.sources.schemas import DOUBLE, FEATURES, struct
+
+_SCORE_NAMES = ["away", "draw", "home"]
+_SCORES = struct(**dict.fromkeys(_SCORE_NAMES, DOUBLE))
+
+
+def score(rows: DataFrame, model: Classifier) -> DataFrame:
+    return _with_prediction(rows.withColumn("_scores", _scores(model)))
+
+
+def score_with_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
+    """Each row once per model, with its `model_name`. The rows are read once."""
+    scores = {f"_scores_{number}": _scores(model) for number, model in enumerate(models.values())}
+    named = [column for name, score_column in zip(models, scores) for column in (F.lit(name), F.col(score_column))]
+    per_model = F.stack(F.lit(len(models)), *named).alias("model_name", "_scores")
+    return _with_prediction(rows.withColumns(scores).select(*rows.columns, per_model))
+
+
+def score_with_own_logistic(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Score each row with the single-layer model of its `model_name`, however many models there are."""
+    inputs = [f"({feature} - feature_mean[{i}]) / feature_scale[{i}]" for i, feature in enumerate(FEATURES)]
+    scores = _score_struct(
+        " + ".join([f"layers[0].bias[{k}]", *(f"layers[0].weights[{k}][{i}] * ({z})" for i, z in enumerate(inputs))])
+        for k in OUTCOMES
+    )
+    return _with_prediction(Lookup.of(models).attach(rows, "model_name").select(*rows.columns, scores.alias("_scores")))
+
+
+class ModelRouter:
+    """Scores each row with the model that its `model_name` asks for, from a model table of any size."""
+
+    def __init__(self, models: DataFrame) -> None:
+        self._models = Lookup.of(models)
+        self._loaded = None
+        if self._models.is_small:
+            self._loaded = {row["model_name"]: Classifier.from_record(row) for row in self._models.table.collect()}
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Also adds `has_model`; without one the prediction is null. No two of `rows` may be equal."""
+        scored = self._bring_rows_to_models(rows) if self._loaded is None else self._bring_models_to_rows(rows)
+        return _with_prediction(scored.withColumn("has_model", F.expr("_scores.home IS NOT NULL")))
+
+    def _bring_models_to_rows(self, rows: DataFrame) -> DataFrame:
+        models = self._loaded
+
+        @F.arrow_udf(_SCORES)
+        def scores(*columns: pa.Array) -> pa.Array:
+            return _routed_scores(pa.table(list(columns), ["model_name", *FEATURES]), models)
+
+        return rows.withColumn("_scores", scores("model_name", *FEATURES))
+
+    def _bring_rows_to_models(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows and models together, with a copy of a model for every task-sized share of its rows."""
+        route = F.struct("model_name").alias("_route")
+        routed = materialize(rows).select("*", route)
+        shares = F.expr(f"ceil(count(*) / {TASK_ROWS.of(rows.sparkSession)}) AS _shares")
+        demand = Lookup.of(routed.groupBy("_route").agg(shares))
+        salt = F.pmod(F.xxhash64(*rows.columns), "_shares").alias("_salt")
+        salted = demand.attach(routed, "_route").select(*rows.columns, salt)
+        copies = demand.attach(self._models.table.select("*", route), "_route")
+        copies = copies.withColumn("_salt", F.expr("explode(sequence(0L, _shares - 1))"))
+
+        def score_share(share: pa.Table, model: pa.Table) -> pa.Table:
+            models = {record["model_name"]: Classifier.from_record(record) for record in model.to_pylist()}
+            return share.append_column("_scores", _routed_scores(share, models))
+
+        together = salted.groupBy("model_name", "_salt").cogroup(copies.groupBy("model_name", "_salt"))
+        schema = StructType([*salted.schema.fields, StructField("_scores", _SCORES)])
+        return together.applyInArrow(score_share, schema).drop("_salt")
+
+
+def _scores(model: Classifier) -> Column:
+    if len(model.layers) == 1:
+        inputs = standardised(model.scaler).values()
+        return _score_struct(
+            " + ".join([double_literal(bias), *(f"{double_literal(w)} * {z}" for w, z in zip(weights, inputs))])
+            for weights, bias in zip(*model.layers[0])
+        )
+
+    @F.arrow_udf(_SCORES)
+    def network_scores(*columns: pa.Array) -> pa.Array:
+        scores = model.scores(feature_matrix(pa.table(list(columns), list(FEATURES))))
+        return pa.StructArray.from_arrays(list(scores.T), _SCORE_NAMES)
+
+    return network_scores(*FEATURES)
+
+
+def _score_struct(expressions: Iterable[str]) -> Column:
+    return F.struct(*(F.expr(f"{expression} AS {name}") for expression, name in zip(expressions, _SCORE_NAMES)))
+
+
+def _routed_scores(rows: pa.Table, models: Mapping[str, Classifier]) -> pa.Array:
+    names = rows["model_name"].combine_chunks().dictionary_encode(null_encoding="encode")
+    codes, features = names.indices.to_numpy(), feature_matrix(rows)
+    scores, unscored = np.zeros((len(rows), len(OUTCOMES))), np.ones(len(rows), dtype=bool)
+    for code, name in enumerate(names.dictionary.to_pylist()):
+        if name in models:
+            asking = codes == code
+            # Requests are scored before they are checked, so infinite features are to be expected.
+            with np.errstate(invalid="ignore", over="ignore"):
+                scores[asking] = models[name].scores(features[asking])
+            unscored[asking] = False
+    return pa.StructArray.from_arrays([pa.array(column, mask=unscored) for column in scores.T], _SCORE_NAMES)
+
+
+def _with_prediction(rows: DataFrame) -> DataFrame:
+    """Replace `_scores` by their softmax. Subtracting the highest score first rules out overflow."""
+    kept = [column for column in rows.columns if column != "_scores"]
+    highest = f"greatest({', '.join(f'_scores.{name}' for name in _SCORE_NAMES)})"
+    odds = [f"_odds_{name}" for name in _SCORE_NAMES]
+    return (
+        rows.selectExpr(*kept, *(f"exp(_scores.{name} - {highest}) AS {o}" for name, o in zip(_SCORE_NAMES, odds)))
+        .selectExpr(*kept, *(f"{o} / ({' + '.join(odds)}) AS {p}" for o, p in zip(odds, PROBABILITIES)))
+        .withColumn("prediction", most_likely_outcome())
+    )

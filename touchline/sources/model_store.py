@@ -1,0 +1,87 @@
+"""Stored models and scalers. They are rows of numbers in Parquet: readable by any tool, and safe to load."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import islice
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from touchline.errors import MissingModelError
+from touchline.learning.model import Classifier
+from touchline.operators.scaling import Profile
+from touchline.sources import files
+from touchline.sources.named_table import NamedTable
+from touchline.sources.schemas import DOUBLE, FEATURES, INT, LONG, STRING, TABLES, struct
+from touchline.sources.tables import read_table_at, small_table
+
+# The baseline logistic model, the neural network, and the logistic model tuned by genetic search.
+BASELINE_MODEL, NETWORK_MODEL, TUNED_MODEL = GLOBAL_MODELS = ("logreg", "mlp", "ga")
+
+
+class ModelStore:
+    """One row per model, which holds its scaler too, so that the two can never be replaced apart."""
+
+    def __init__(self, spark: SparkSession, path: str, shared_folders: int | None = None) -> None:
+        self._spark, self._path = spark, path
+        self._rows = NamedTable(spark, path, TABLES["saved_models"], shared_folders=shared_folders)
+
+    def save(self, name: str, model: Classifier) -> None:
+        self.save_all(small_table(self._spark, [model.to_record(name)], self._rows.schema))
+
+    def save_all(self, models: DataFrame) -> None:
+        """Store a table of models in place of earlier ones of the same names."""
+        self._rows.replace(models)
+
+    def table(self) -> DataFrame:
+        if not files.exists(self._spark, self._path):
+            raise MissingModelError(f"There is no model store at {self._path}; train and store the models first")
+        return read_table_at(self._spark, self._path, "saved_models").select(*self._rows.schema.names)
+
+    def load(self, name: str) -> Classifier:
+        return self.load_each(name)[name]
+
+    def load_each(self, *names: str) -> dict[str, Classifier]:
+        rows = []
+        if files.exists(self._spark, self._path):
+            rows = self.table().where(F.col("model_name").isin(*names)).collect()
+        found = {row["model_name"]: row for row in rows}
+        if missing := [name for name in names if name not in found]:
+            raise MissingModelError(f"The model store at {self._path} has no model named {', '.join(missing)}")
+        return {name: self._as_model(found[name]) for name in names}
+
+    def in_batches(self, size: int = 16) -> Iterator[dict[str, Classifier]]:
+        """All models, a few at a time, so that neither memory nor a query plan grows with the store."""
+        rows = self.table().toLocalIterator()
+        while batch := {row["model_name"]: self._as_model(row) for row in islice(rows, size)}:
+            yield batch
+
+    def _as_model(self, row: Row) -> Classifier:
+        if row["feature_mean"] is None or row["feature_scale"] is None:
+            raise MissingModelError(f"The model {row['model_name']} at {self._path} has no scaler")
+        return Classifier.from_record(row)
+
+
+class ScalerStore:
+    """Scalers on their own, one row per name and feature, for preparing model input elsewhere."""
+
+    SCHEMA = struct(
+        scaler_name=STRING,
+        feature_no=INT,
+        feature_name=STRING,
+        row_count=LONG,
+        feature_mean=DOUBLE,
+        feature_scale=DOUBLE,
+    )
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._rows = NamedTable(spark, path, self.SCHEMA, "scaler_name")
+
+    def save(self, name: str, profile: Profile) -> None:
+        scaler = profile.scaler()
+        records = ((name, i + 1, feature, profile.rows, scaler.mean[i], scaler.scale[i]) for i, feature in enumerate(FEATURES))
+        self._rows.replace(small_table(self._rows.spark, records, self.SCHEMA))
+
+    def read(self, *names: str) -> DataFrame:
+        return self._rows.read(names)

@@ -1,0 +1,68 @@
+"""A stored table whose rows are replaced name by name."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from touchline.operators.lookup import Lookup
+from touchline.scratch import materialize
+from touchline.sources import files
+from touchline.sources.tables import small_table
+
+
+@dataclass(frozen=True)
+class NamedTable:
+    """Rows filed by the name in `name_column`, and replaced through dynamic partition overwrite.
+
+    Each name has a folder of its own. A table of very many small entries sets `shared_folders` instead, so that
+    the number of files does not grow with the number of names. A table must always be opened with the same value.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    name_column: str = "model_name"
+    shared_folders: int | None = None
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store `rows` in place of all earlier rows of the names they bear. Other names keep their rows."""
+        filed = rows.select(*self.schema.names, self._folder_of(F.col(self.name_column)).alias("folder"))
+        if self.shared_folders:
+            filed = self._with_neighbours(filed).hint("rebalance", "folder")
+        writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("folder").parquet(self.path)
+
+    def read(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all names, or of the given ones, in which case only their folders are opened."""
+        rows = self._scan()
+        if names is not None:
+            folders = [self._folder_of(F.lit(name)) for name in names]
+            rows = rows.where(F.col("folder").isin(folders) & F.col(self.name_column).isin(list(names)))
+        return rows.drop("folder")
+
+    def _scan(self) -> DataFrame:
+        schema = StructType([*self.schema.fields, StructField("folder", StringType())])
+        if not files.exists(self.spark, self.path):
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def _folder_of(self, name: Column) -> Column:
+        if self.shared_folders:
+            return F.concat(F.lit("shared-"), F.pmod(F.xxhash64(name), F.lit(self.shared_folders)).cast("string"))
+        # Names may be empty, very long or differ only in case, none of which a folder name can express.
+        readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]", "_"), 1, 64)
+        return F.concat_ws("-", readable, F.md5(name))
+
+    def _with_neighbours(self, filed: DataFrame) -> DataFrame:
+        """Add the stored rows of other names in the folders that are about to be rewritten."""
+        if not files.exists(self.spark, self.path):
+            return filed
+        filed = materialize(filed)
+        rewritten = self._scan().join(F.broadcast(filed.select("folder").distinct()), "folder", "left_semi")
+        replaced = Lookup.of(filed.select(self.name_column).distinct())
+        return filed.unionByName(materialize(replaced.attach(rewritten, self.name_column, "left_anti")))

@@ -1,0 +1,17 @@
+"""Running sums in a stored table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchline.sources.versioned_table import VersionedTable
+
+
+def add_to_totals(table: VersionedTable, increments: DataFrame, number: int) -> None:
+    """Add one batch's sums to the table's, key by key. A batch that comes twice is added once."""
+    key = list(table.key)
+    earlier = table.read(before=number).withColumn("_touched", F.lit(False))
+    sums = (F.sum(column).alias(column) for column in table.schema.names if column not in key)
+    totals = earlier.unionByName(increments.withColumn("_touched", F.lit(True))).groupBy(*key)
+    table.commit(totals.agg(F.expr("bool_or(_touched) AS _touched"), *sums).where("_touched"), number)
