@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.draws import FORM_NOISE, SEED, unit_draw
-from touchline.operators.history import as_meetings, with_form, with_head_to_head
+from touchline.operators.history import GOAL_FORM_MATCHES, as_meetings, with_form, with_head_to_head
 from touchline.operators.lookup import Lookup
 from touchline.operators.matches import PLAYED, appearances, by_side, team_name_table, with_both_teams
 from touchline.operators.ratings import team_ratings, with_rating_difference
+from touchline.parallel import side_by_side
 from touchline.scratch import materialize
 from touchline.sources.schemas import FEATURES
 
@@ -18,6 +21,10 @@ FEATURE_TABLE_COLUMNS = ("match_api_id", "match_date", "home_team", "away_team",
 # Five wins against five defeats.
 LARGEST_FORM_DIFFERENCE = 15.0
 
+# Every mean goal margin is a fraction with this denominator. Subtracting them as such makes 0.3 - 0.1 the same
+# double as 0.2, so that equal matches get equal scores and tie on an ROC curve.
+_MARGIN_DENOMINATOR = math.lcm(*range(1, GOAL_FORM_MATCHES + 1))
+
 
 def team_profiles(attributes: DataFrame, teams: DataFrame | None = None) -> Lookup:
     """The `rating` of every assessed team, and its name as `team`. Without `teams`, no name is known."""
@@ -36,15 +43,13 @@ def rated_matches(matches: DataFrame, profiles: Lookup) -> DataFrame:
 
 def with_features(rated: DataFrame) -> DataFrame:
     """Add the five features to played, rated matches. `form_difference` is the difference in recent points."""
-    form = by_side(with_form(appearances(rated)), "margin", "points")
-    return _from_history(with_head_to_head(as_meetings(rated)), form)
+    return _combine(*_histories(rated, has_unplayed=False))
 
 
 def unplayed_with_features(rated: DataFrame) -> DataFrame:
     """Of played and unplayed matches together, the unplayed ones with the features that the others give them."""
-    team_rows = with_form(appearances(rated), has_unplayed=True).where("scored IS NULL OR conceded IS NULL")
-    records = with_head_to_head(as_meetings(rated)).where(f"NOT ({PLAYED})")
-    return _from_history(records, by_side(team_rows, "margin", "points"))
+    records, team_rows = _histories(rated, has_unplayed=True)
+    return _combine(records.where(f"NOT ({PLAYED})"), team_rows.where("scored IS NULL OR conceded IS NULL"))
 
 
 def with_differences(matches: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def with_differences(matches: DataFrame) -> DataFrame:
         "*",
         "1 AS home_advantage",
         "double(home_points - away_points) AS form_difference",
-        "home_margin - away_margin AS recent_goal_diff",
+        f"rint((home_margin - away_margin) * {_MARGIN_DENOMINATOR}) / {_MARGIN_DENOMINATOR} AS recent_goal_diff",
     )
 
 
@@ -74,6 +79,16 @@ def with_drop_reason(matches: DataFrame, attributes: DataFrame) -> DataFrame:
     return with_both_teams(matches, assessed, "left").withColumn("reason", F.expr(reason))
 
 
-def _from_history(records: DataFrame, form: DataFrame) -> DataFrame:
+def _histories(rated: DataFrame, has_unplayed: bool) -> list[DataFrame]:
+    """The matches with their head-to-head record, and the appearances with their form. Each first sizes its groups."""
+    return side_by_side(
+        rated.sparkSession,
+        lambda: with_head_to_head(as_meetings(rated)),
+        lambda: with_form(appearances(rated), has_unplayed),
+    )
+
+
+def _combine(records: DataFrame, team_rows: DataFrame) -> DataFrame:
+    form = by_side(team_rows, "margin", "points")
     # Both sides have a row per match, however small the planner takes an aggregate to be.
     return with_differences(records.join(form.hint("merge"), "match_api_id"))

@@ -76,5 +76,5 @@ def with_head_to_head(meetings: DataFrame) -> DataFrame:
     The record is directional: A hosting B says nothing about B hosting A.
     """
     records = Sequences.of(meetings, PAIR, MATCH_ORDER).accumulate("meetings", "home_wins").rows
-    records = records.drop("meetings", "home_wins", "total_meetings", "total_home_wins")
-    return records.withColumn("h2h_home_win_rate", ratio_or_zero("earlier_home_wins", "earlier_meetings"))
+    rate = ratio_or_zero("earlier_home_wins", "earlier_meetings")
+    return records.drop("meetings", "home_wins").withColumn("h2h_home_win_rate", rate)

@@ -13,7 +13,8 @@ from touchline.operators.features import FEATURE_TABLE_COLUMNS, with_differences
 from touchline.operators.history import GOAL_FORM_MATCHES, as_meetings, with_form, with_head_to_head
 from touchline.operators.lookup import Lookup
 from touchline.operators.matches import MATCH_ORDER, PAIR, appearances, by_side, latest_appearances
-from touchline.operators.sequences import position
+from touchline.operators.slices import position
+from touchline.parallel import side_by_side
 from touchline.scratch import materialize
 from touchline.sources.schemas import DOUBLE, INT, LONG, MATCH_FIELDS, STRING, struct
 from touchline.sources.versioned_table import REMOVED, VersionedTable
@@ -62,8 +63,11 @@ def revise(ledger: DataFrame, incoming: DataFrame, superseded_ids: DataFrame) ->
     disturbed = outgoing.unionByName(incoming, allowMissingColumns=True)
     matches = superseded.attach(ledger, "match_api_id", "left_anti").unionByName(incoming, allowMissingColumns=True)
 
+    form, records = side_by_side(
+        ledger.sparkSession, lambda: _fresh_form(matches, disturbed), lambda: _fresh_records(matches, disturbed)
+    )
     # A match whose head-to-head record is disturbed is a later match of both its teams, hence the left join.
-    fresh = _fresh_form(matches, disturbed).join(_fresh_records(matches, disturbed), "match_api_id", "left")
+    fresh = form.join(records, "match_api_id", "left")
     fresh = Lookup.of(fresh.withColumnsRenamed({column: f"fresh_{column}" for column in _HISTORY}))
     revised = {column: f"coalesce(fresh_{column}, {column})" for column in _HISTORY}
     upserts = (

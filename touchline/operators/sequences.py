@@ -1,15 +1,12 @@
 """Window calculations over ordered groups of any size.
 
-A plain window sorts each group in one task, which stalls on a team that plays a third of all matches, or on a
-curve with a point per forecast. Here a sample first finds the groups that outgrow a shuffle partition. Those are
-cut into consecutive slices, which are sorted in parallel, and each slice is handed the little it needs to know of
-the slices before it: their totals, or their last few rows. The sample only places the cuts, so results are exact.
-Where no group is that large, the plan is a plain window.
+Oversized groups are cut into slices that are sorted in parallel, and each slice is handed the little it needs to
+know of the slices before it: their totals, or their last few rows. Where no group is that large, the plan is a
+plain window.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -17,19 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.functions.draws import SIZING, unit_draw
-from touchline.operators.bins import count_at_most
-from touchline.operators.lookup import Lookup
-from touchline.settings import UNSLICED_ROWS, shuffle_partitions
+from touchline.operators.slices import GROUP, LAST_SLICE, SLICE, Cuts
 
-_GROUP, _SLICE, _LAST_SLICE, _WHOLE, _ONE = "_group", "_slice", "_last_slice", "_whole", "_one"
+_WHOLE, _ONE = "_whole", "_one"
 
-# Slices are smaller than an average partition, so that hashing them to partitions evens out.
-_SLICES_PER_PARTITION = 4
-# Bounds the sample, the cuts and the per-slice totals, whatever the size of the data.
-_MOST_SLICES = 40_000
-_DRAWS_PER_SLICE = 16
-_DRAWS_TO_SPOT_A_GROUP = 200
+# How two partial results of each aggregate combine, when either may be null.
+_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}
 
 
 class Trailing(NamedTuple):
@@ -41,13 +31,16 @@ class Trailing(NamedTuple):
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in groups, each in ascending `order`. The methods add columns, and `rows` returns the result."""
+    """Rows in groups, each in ascending order. The methods add columns, and `rows` returns the result.
+
+    A chain of methods shares one shuffle, provided that `trailing` comes first.
+    """
 
     _rows: DataFrame
     _source: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _cuts: Lookup | None
+    _cuts: Cuts | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -58,26 +51,15 @@ class Sequences:
         """
         rows = rows.withColumn(_ONE, F.lit(1))
         if not keys:
-            # Always 0. Spark would fold a literal away, and with it the key of the joins below.
+            # Always 0. Spark would fold a literal away, and with it the key of the joins to the cuts.
             rows, keys = rows.withColumn(_WHOLE, F.expr(f"hash({order[-1]}) & 0")), [_WHOLE]
-        spark = rows.sparkSession
-        unsliced_rows = UNSLICED_ROWS.of(spark)
-        total, largest = _estimate_sizes(rows, keys, order, min(1.0, _DRAWS_TO_SPOT_A_GROUP / unsliced_rows))
-        slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MOST_SLICES)
-        slice_rows = max(unsliced_rows / 2, total / slices)
-        if largest <= 2 * slice_rows:
-            return cls(rows, rows, keys, order, None)
-
-        rows = rows.withColumn(_GROUP, F.struct(*keys))
-        cuts = Lookup.of(_cut_points(rows, order, slice_rows))
-        most_cuts = math.ceil(2 * largest / slice_rows)
-        rows = count_at_most(cuts.attach(rows, _GROUP, "left"), "_cuts", position(order), _SLICE, most_cuts)
-        rows = rows.withColumn(_LAST_SLICE, F.expr("coalesce(array_size(_cuts), 0)")).drop("_cuts")
+        cuts = Cuts.find(rows, keys, order)
+        rows = cuts.assign(rows) if cuts else rows
         return cls(rows, rows, keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_GROUP, _SLICE, _LAST_SLICE, _WHOLE, _ONE)
+        return self._rows.drop(GROUP, SLICE, LAST_SLICE, _WHOLE, _ONE)
 
     def with_columns(self, **columns: Column) -> Sequences:
         """Add columns under new names."""
@@ -85,43 +67,28 @@ class Sequences:
 
     def numbered(self, name: str) -> Sequences:
         """Number the rows of each group from 1, as `bigint`."""
-        counted = self.accumulate(_ONE)._rows
-        numbered = counted.withColumn(name, F.expr(f"earlier_{_ONE} + 1"))
-        return replace(self, _rows=numbered.drop(f"earlier_{_ONE}", f"total_{_ONE}"))
+        numbered = self.accumulate(_ONE)._rows.withColumn(name, F.expr(f"earlier_{_ONE} + 1"))
+        return replace(self, _rows=numbered.drop(f"earlier_{_ONE}"))
 
     def accumulate(self, *columns: str, by: str = "sum") -> Sequences:
-        """Add `earlier_<column>`, over all rows before the current one, and `total_<column>`, over its whole group.
-
-        `by` is "sum", which is 0 over no rows, or "max", which is null.
-        """
-        aggregate = {"sum": F.sum, "max": F.max}[by]
+        """Add `earlier_<column>` over all rows before the current one: their "sum", or 0, or their "max", or null."""
 
-        def over(window: WindowSpec, prefix: str) -> dict[str, Column]:
+        def earlier(window: WindowSpec, prefix: str) -> dict[str, Column]:
             before = window.rowsBetween(Window.unboundedPreceding, -1)
-            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            frames = {"earlier": before, "total": whole}
-            return {f"{prefix}{kind}_{c}": aggregate(c).over(frame) for c in columns for kind, frame in frames.items()}
-
-        def combined(*parts: str) -> Column:
-            if by == "sum":
-                return F.expr(" + ".join(f"coalesce({part}, 0)" for part in parts))
-            return F.expr(f"greatest({', '.join(parts)}, NULL)")
-
-        rows = self._shuffled(self._rows).withColumns(over(self._window(), ""))
-        if not self._cuts:
-            return replace(self, _rows=rows.withColumns({f"earlier_{c}": combined(f"earlier_{c}") for c in columns}))
-
-        source = self._source if set(columns) <= set(self._source.columns) else self._rows
-        slices = source.where(f"{_LAST_SLICE} > 0").groupBy(_GROUP, _SLICE)
-        slices = slices.agg(*(aggregate(c).alias(c) for c in columns))
-        carried = over(Window.partitionBy(_GROUP).orderBy(_SLICE), "_carried_")
-        # With one row per slice, this table is small exactly when the cuts are.
-        slices = replace(self._cuts, table=slices.withColumns(carried).drop(*columns))
-        rows = slices.attach(rows, [_GROUP, _SLICE], "left").withColumns(
-            {f"earlier_{c}": combined(f"earlier_{c}", f"_carried_earlier_{c}") for c in columns}
-            | {f"total_{c}": F.coalesce(f"_carried_total_{c}", f"total_{c}") for c in columns}
-        )
-        return replace(self, _rows=rows.drop(*carried))
+            return {f"{prefix}{column}": F.expr(f"{by}({column})").over(before) for column in columns}
+
+        rows = self._shuffled(self._rows).withColumns(earlier(self._window(), "earlier_"))
+        carried = dict.fromkeys(columns, "NULL")
+        if self._cuts:
+            carried = {column: f"_carried_{column}" for column in columns}
+            source = self._source if set(columns) <= set(self._source.columns) else self._rows
+            slices = source.where(f"{LAST_SLICE} > 0").groupBy(GROUP, SLICE)
+            slices = slices.agg(*(F.expr(f"{by}({column}) AS {column}") for column in columns))
+            slices = slices.withColumns(earlier(Window.partitionBy(GROUP).orderBy(SLICE), "_carried_"))
+            # With one row per slice, this table is small exactly when the cuts are.
+            rows = replace(self._cuts.points, table=slices.drop(*columns)).attach(rows, [GROUP, SLICE], "left")
+        whole = {f"earlier_{c}": F.expr(_COMBINE[by].format(f"earlier_{c}", carried[c])) for c in columns}
+        return replace(self, _rows=rows.withColumns(whole).select(*self._rows.columns, *whole))
 
     def trailing(self, columns: Mapping[str, Trailing], among: str | None = None) -> Sequences:
         """Add aggregates over the rows directly before the current one; they are null on a group's first row.
@@ -150,14 +117,15 @@ class Sequences:
         """For every slice, copies of the `depth` rows that precede it, however many slices back they lie."""
         order = [F.expr(part) for part in self._order]
         from_end = F.row_number().over(Window.partitionBy(*self._partition()).orderBy(*map(F.desc, order)))
-        tails = self._rows.where(f"{_SLICE} < {_LAST_SLICE} AND ({among})")
+        tails = self._rows.where(f"{SLICE} < {LAST_SLICE} AND ({among})")
         tails = tails.withColumn("_from_end", from_end).where(f"_from_end <= {depth}").drop("_from_end")
-        displaced_in = F.lead(_SLICE, depth).over(Window.partitionBy(*self._keys).orderBy(*order))
-        tails = tails.withColumn("_reach", F.coalesce(displaced_in, F.col(_LAST_SLICE)))
-        return tails.withColumn(_SLICE, F.expr(f"explode(sequence({_SLICE} + 1, _reach))")).drop("_reach")
+        displaced_in = F.lead(SLICE, depth).over(Window.partitionBy(*self._keys).orderBy(*order))
+        tails = tails.withColumn("_reach", F.coalesce(displaced_in, F.col(LAST_SLICE)))
+        return tails.withColumn(SLICE, F.expr(f"explode(sequence({SLICE} + 1, _reach))")).drop("_reach")
 
     def _partition(self) -> list[str]:
-        return [*self._keys, _SLICE, _LAST_SLICE] if self._cuts else list(self._keys)
+        # LAST_SLICE divides nothing further, but lets a filter on it pass below the windows.
+        return [*self._keys, SLICE, LAST_SLICE] if self._cuts else list(self._keys)
 
     def _shuffled(self, rows: DataFrame) -> DataFrame:
         """Left to itself, a window would accept an earlier, coarser partitioning, hot keys and all."""
@@ -165,29 +133,3 @@ class Sequences:
 
     def _window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self._partition(), *map(F.expr, finer)).orderBy(*map(F.expr, self._order))
-
-
-def position(order: Sequence[str]) -> Column:
-    """One value that compares as a row's place in `order` does."""
-    return F.expr("struct({})".format(", ".join(f"{part} AS part_{i}" for i, part in enumerate(order))))
-
-
-def _estimate_sizes(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rate: float) -> tuple[float, float]:
-    """About how many rows there are in all, and in the largest group."""
-    sizes = _sample(rows, order, rate).groupBy(*keys).count()
-    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    return total / rate, largest / rate
-
-
-def _cut_points(rows: DataFrame, order: Sequence[str], slice_rows: float) -> DataFrame:
-    """For each group of more than about `slice_rows` rows, the ascending positions at which a new slice starts."""
-    draws = min(_DRAWS_PER_SLICE, math.ceil(slice_rows))
-    sample = _sample(rows, order, draws / slice_rows)
-    drawn = sample.groupBy(_GROUP).agg(F.sort_array(F.collect_list(position(order))).alias("drawn"))
-    cuts = f"transform(sequence({draws}, size(drawn) - 1, {draws}), i -> drawn[i]) AS _cuts"
-    return drawn.where(f"size(drawn) > {draws}").selectExpr(_GROUP, cuts)
-
-
-def _sample(rows: DataFrame, order: Sequence[str], rate: float) -> DataFrame:
-    """Unlike `DataFrame.sample`, this is repeatable, and Spark pushes it below joins and aggregates."""
-    return rows.where(unit_draw(SIZING, *order) < rate)

@@ -49,6 +49,16 @@ def binned_curves(scored: DataFrame) -> DataFrame:
     )
 
 
+def auc_estimates(bins: DataFrame) -> DataFrame:
+    """From `binned_curves`, the share of positive-negative pairs in the right order; a shared bin counts half."""
+    ordered_pairs = "sum(positives * (earlier_negatives + negatives / 2))"
+    return bins.groupBy(*CURVE).agg(
+        F.expr("sum(positives) AS positives"),
+        F.expr("sum(negatives) AS negatives"),
+        F.expr(f"try_divide({ordered_pairs}, double(sum(positives)) * sum(negatives)) AS auc_estimate"),
+    )
+
+
 def roc_grid(bins: DataFrame, steps: int = 100) -> DataFrame:
     """The true-positive rate of `binned_curves` at `steps` + 1 evenly spaced false-positive rates."""
     # Each bin is a straight piece of the curve, and answers for the grid positions that it spans.

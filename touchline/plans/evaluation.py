@@ -24,7 +24,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the models by accuracy, weighted F1 and mean AUC."""
     judged = _stored_judged(spark, data_dir)
     headline = metrics.with_headline_metrics(metrics.confusion_counts(judged))
-    return metrics.comparison_table(metrics.with_mean_auc(headline, curves.class_aucs(curves.thresholds(judged))))
+    return metrics.comparison_table(metrics.with_mean_auc(headline, curves.class_aucs(judged)))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +58,18 @@ def forecast_calibration(spark: SparkSession, data_dir: str, bins: int = 10) ->
 
 def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact area under the ROC curve of every model and outcome."""
-    return curves.class_aucs(curves.thresholds(_judged(spark, data_dir)))
+    return curves.class_aucs(_stored_judged(spark, data_dir))
 
 
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact one-against-the-rest ROC curve of every model and outcome."""
-    return curves.roc_points(curves.thresholds(_judged(spark, data_dir)))
+    points, _ = curves.points_and_aucs(_stored_judged(spark, data_dir))
+    return points
 
 
 def approx_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every AUC to within 0.0025 without sorting the forecasts."""
-    return curves.areas(sketches.binned_curves(_stored_judged(spark, data_dir))).withColumnRenamed("auc", "auc_estimate")
+    return sketches.auc_estimates(sketches.binned_curves(_stored_judged(spark, data_dir)))
 
 
 def approx_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:

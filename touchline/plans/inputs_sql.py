@@ -107,7 +107,8 @@ FEATURES_WITH_FORM = f"""
 WITH rated AS (SELECT * FROM ({RATED_MATCHES}) WHERE match_outcome IS NOT NULL),
 form AS (
     SELECT match_api_id, side,
-           coalesce(sum(scored::BIGINT - conceded) OVER last_ten / count(*) OVER last_ten, 0) AS margin,
+           coalesce(sum(scored::BIGINT - conceded) OVER last_ten, 0) AS margin,
+           greatest(count(*) OVER last_ten, 1) AS games,
            coalesce(sum({POINTS}) OVER last_five, 0)::INT AS points
     FROM ({appearances("FROM rated")})
     WINDOW last_ten AS (PARTITION BY team_api_id {IN_TIME_ORDER} ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING),
@@ -115,7 +116,7 @@ form AS (
 SELECT rated.*, host.points AS home_points, visitor.points AS away_points,
        (host.points - visitor.points)::DOUBLE AS form_difference,
        coalesce(sum((match_outcome = 2)::INT) OVER meetings / count(*) OVER meetings, 0) AS h2h_home_win_rate,
-       host.margin - visitor.margin AS recent_goal_diff
+       (host.margin * visitor.games - visitor.margin * host.games) / (host.games * visitor.games) AS recent_goal_diff
 FROM rated
 JOIN (FROM form WHERE side = 'home') host USING (match_api_id)
 JOIN (FROM form WHERE side = 'away') visitor USING (match_api_id)

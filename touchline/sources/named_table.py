@@ -55,8 +55,7 @@ class NamedTable:
         if self.shared_folders:
             return F.concat(F.lit("shared-"), F.pmod(F.xxhash64(name), F.lit(self.shared_folders)).cast("string"))
         # Names may be empty, very long or differ only in case, none of which a folder name can express.
-        readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]", "_"), 1, 64)
-        return F.concat_ws("-", readable, F.md5(name))
+        return F.concat_ws("-", F.substring(F.url_encode(name), 1, 64), F.hex(F.xxhash64(name)))
 
     def _with_neighbours(self, filed: DataFrame) -> DataFrame:
         """Add the stored rows of other names in the folders that are about to be rewritten."""

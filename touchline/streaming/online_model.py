@@ -36,7 +36,7 @@ from touchline.streaming.runner import LiveTable, start
 ONLINE_MODEL = "online_logreg"
 
 # Undated matches come after every season.
-_UNDATED = 2**31 - 1
+_SEASON_OR_LAST = f"coalesce(season, {2**31 - 1})"
 
 _PREDICTION = struct(
     match_api_id=LONG,
@@ -78,8 +78,8 @@ def prediction_table(spark: SparkSession, folder: str) -> VersionedTable:
 def follow_results(records: DataFrame, profiles: Lookup, folder: str, every: str | None = None) -> LiveTable:
     """Predict each batch, learn from it, and publish the model in the store `<folder>/models`.
 
-    A backlog that spans seasons is taken one season at a time. The table that is returned tells how good the
-    predictions were, per batch and season.
+    In a backlog that spans seasons, each is predicted by a model that has learnt the ones before it. The table that
+    is returned tells how good the predictions were, per batch and season.
     """
     spark = records.sparkSession
     ledger = feature_ledger(spark, f"{folder}/features")
@@ -115,21 +115,24 @@ def follow_results(records: DataFrame, profiles: Lookup, folder: str, every: str
 
 def _learn(arrivals: DataFrame, memory: _Memory | None) -> tuple[_Memory | None, dict[int, _Memory]]:
     """The memory after all seasons of a batch, and the memory just before each."""
-    before_season = {}
-    with TrainingSet(arrivals, f"coalesce(season, {_UNDATED})") as training:
-        for part, profile in sorted(training.profiles.items()):
-            # The first matches may lack an outcome, which would send a free intercept to minus infinity.
-            memory = before_season[part] = memory or _Memory(0, profile.scaler(), ridge(on_intercepts=True))
-            fit = Fit(memory.scaler, frozenset({part}), penalty=memory.belief, start=memory.belief.centre)
-            (fitted,) = fit_together(training, [fit])
-            memory = _Memory(memory.learned_rows + profile.rows, memory.scaler, fitted.as_penalty)
-    return memory, before_season
+    with TrainingSet(arrivals, _SEASON_OR_LAST) as training:
+        seasons = sorted(training.parts)
+        if not seasons:
+            return memory, {}
+        # The first matches may lack an outcome, which would send a free intercept to minus infinity.
+        memory = memory or _Memory(0, training.profiles[seasons[0]].scaler(), ridge(on_intercepts=True))
+        fits = [Fit(memory.scaler, frozenset(seasons[: n + 1]), penalty=memory.belief) for n in range(len(seasons))]
+        after = [
+            _Memory(memory.learned_rows + fitted.train.rows, memory.scaler, fitted.as_penalty)
+            for fitted in fit_together(training, fits)
+        ]
+    return after[-1], dict(zip(seasons, [memory, *after]))
 
 
 def _predict(arrivals: DataFrame, before_season: Mapping[int, _Memory]) -> DataFrame:
     spark = arrivals.sparkSession
     models = (memory.model.to_record(str(part)) for part, memory in before_season.items())
     sizes = ((str(part), memory.learned_rows) for part, memory in before_season.items())
-    routed = arrivals.withColumn("model_name", F.expr(f"string(coalesce(season, {_UNDATED}))"))
+    routed = arrivals.withColumn("model_name", F.expr(f"string({_SEASON_OR_LAST})"))
     routed = routed.join(small_table(spark, sizes, struct(model_name=STRING, learned_rows=LONG)), "model_name")
     return score_with_own_logistic(routed, small_table(spark, models, TABLES["saved_models"]))
