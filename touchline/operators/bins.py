@@ -12,9 +12,9 @@ def count_at_most(rows: DataFrame, boundaries: str, value: Column, name: str, lo
     The array holds at most `longest` elements, and a null array counts as empty. This is a binary search, unrolled
     into one projection per step so that it stays in generated code.
     """
-    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    searching = rows.withColumns({"_sought": value, "_passed": F.lit(0)})
     for power in reversed(range(longest.bit_length())):
-        step = 2**power
-        reaches = f"get({boundaries}, {name} + {step - 1}) <= _sought"
-        rows = rows.withColumn(name, F.expr(f"if({reaches}, {name} + {step}, {name})"))
-    return rows.drop("_sought")
+        reaches = f"get({boundaries}, _passed + {2**power - 1}) <= _sought"
+        searching = searching.withColumn("_passed", F.expr(f"_passed + if({reaches}, {2**power}, 0)"))
+    # No filter is pushed below a generator. One on `name` would otherwise double in size with every step it passed.
+    return searching.selectExpr("* EXCEPT (_sought, _passed)", f"stack(1, _passed) AS {name}")

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.draws import FORM_NOISE, SEED, unit_draw
-from touchline.operators.history import GOAL_FORM_MATCHES, as_meetings, with_form, with_head_to_head
+from touchline.operators.history import GOAL_FORM_MATCHES, with_history
 from touchline.operators.lookup import Lookup
-from touchline.operators.matches import PLAYED, appearances, by_side, team_name_table, with_both_teams
+from touchline.operators.matches import team_name_table, with_both_teams
 from touchline.operators.ratings import team_ratings, with_rating_difference
-from touchline.parallel import side_by_side
 from touchline.scratch import materialize
 from touchline.sources.schemas import FEATURES
 
@@ -37,19 +36,16 @@ def team_profiles(attributes: DataFrame, teams: DataFrame | None = None) -> Look
 def rated_matches(matches: DataFrame, profiles: Lookup) -> DataFrame:
     """The matches between two assessed teams. The others get no features and are nobody's history."""
     rated = with_rating_difference(with_both_teams(matches, profiles, "inner")).drop("home_rating", "away_rating")
-    # The history steps each read these rows: broadcast joins are cheaper to repeat than to store, shuffled ones not.
+    # These rows are read more than once: broadcast joins are cheaper to repeat than to store, shuffled ones are not.
     return rated if profiles.is_small else materialize(rated)
 
 
-def with_features(rated: DataFrame) -> DataFrame:
-    """Add the five features to played, rated matches. `form_difference` is the difference in recent points."""
-    return _combine(*_histories(rated, has_unplayed=False))
+def with_features(rated: DataFrame, has_unplayed: bool = False) -> DataFrame:
+    """Add the five features to rated matches. `form_difference` is the difference in recent points.
 
-
-def unplayed_with_features(rated: DataFrame) -> DataFrame:
-    """Of played and unplayed matches together, the unplayed ones with the features that the others give them."""
-    records, team_rows = _histories(rated, has_unplayed=True)
-    return _combine(records.where(f"NOT ({PLAYED})"), team_rows.where("scored IS NULL OR conceded IS NULL"))
+    With `has_unplayed`, matches that lack a score get features too but are nobody's history.
+    """
+    return with_differences(with_history(rated, has_unplayed))
 
 
 def with_differences(matches: DataFrame) -> DataFrame:
@@ -77,18 +73,3 @@ def with_drop_reason(matches: DataFrame, attributes: DataFrame) -> DataFrame:
                      WHEN home_rated IS NULL THEN 'home_unrated'
                      WHEN away_rated IS NULL THEN 'away_unrated' END"""
     return with_both_teams(matches, assessed, "left").withColumn("reason", F.expr(reason))
-
-
-def _histories(rated: DataFrame, has_unplayed: bool) -> list[DataFrame]:
-    """The matches with their head-to-head record, and the appearances with their form. Each first sizes its groups."""
-    return side_by_side(
-        rated.sparkSession,
-        lambda: with_head_to_head(as_meetings(rated)),
-        lambda: with_form(appearances(rated), has_unplayed),
-    )
-
-
-def _combine(records: DataFrame, team_rows: DataFrame) -> DataFrame:
-    form = by_side(team_rows, "margin", "points")
-    # Both sides have a row per match, however small the planner takes an aggregate to be.
-    return with_differences(records.join(form.hint("merge"), "match_api_id"))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import ratio_or_zero
 from touchline.functions.outcomes import home_win, league_points
-from touchline.operators.matches import MATCH_ORDER, PAIR
+from touchline.operators.matches import MATCH_ORDER, PAIR, appearances
 from touchline.operators.sequences import Sequences, Trailing
+from touchline.parallel import side_by_side
 
 # How many of a team's latest matches make up its goal form and its points form.
 GOAL_FORM_MATCHES, POINTS_FORM_MATCHES = 10, 5
@@ -75,6 +77,29 @@ def with_head_to_head(meetings: DataFrame) -> DataFrame:
 
     The record is directional: A hosting B says nothing about B hosting A.
     """
-    records = Sequences.of(meetings, PAIR, MATCH_ORDER).accumulate("meetings", "home_wins").rows
-    rate = ratio_or_zero("earlier_home_wins", "earlier_meetings")
-    return records.drop("meetings", "home_wins").withColumn("h2h_home_win_rate", rate)
+    return _records(Sequences.of(meetings, PAIR, MATCH_ORDER))
+
+
+def with_history(matches: DataFrame, has_unplayed: bool = False) -> DataFrame:
+    """Add the columns of `with_head_to_head`, and those of `with_form` for each side, in two shuffles and no join.
+
+    A match goes to each of its teams to learn their form, and its two halves meet again among the matches of their
+    pairing. Only the home half carries the match's other columns.
+    """
+    meetings = as_meetings(matches)
+    cargo = [column for column in meetings.columns if column not in ("match_api_id", "match_date", *PAIR)]
+    halves = appearances(meetings, *PAIR, *cargo)
+    halves = halves.withColumns({column: F.expr(f"if(side = 'home', {column}, NULL)") for column in cargo})
+    pairings, halves = side_by_side(
+        matches.sparkSession,
+        partial(Sequences.of, meetings, PAIR, MATCH_ORDER),
+        partial(with_form, halves, has_unplayed),
+    )
+    reunited = pairings.from_halves(halves, "side = 'home'", away_margin="margin", away_points="points")
+    records = _records(reunited).withColumnsRenamed({"margin": "home_margin", "points": "home_points"})
+    return records.drop("side", "team_api_id", "opponent_api_id", "scored", "conceded")
+
+
+def _records(pairings: Sequences) -> DataFrame:
+    records = pairings.accumulate("meetings", "home_wins").rows.drop("meetings", "home_wins")
+    return records.withColumn("h2h_home_win_rate", ratio_or_zero("earlier_home_wins", "earlier_meetings"))

@@ -27,11 +27,12 @@ def played_matches(records: DataFrame) -> DataFrame:
     return all_matches(records.where(PLAYED))
 
 
-def appearances(matches: DataFrame) -> DataFrame:
-    """Two rows per match, one as each team saw it."""
+def appearances(matches: DataFrame, *kept: str) -> DataFrame:
+    """Two rows per match, one as each team saw it, with the match's id, date and `kept` columns."""
     return matches.selectExpr(
         "match_api_id",
         "match_date",
+        *kept,
         """stack(2,
              'home', home_team_api_id, away_team_api_id, home_team_goal, away_team_goal,
              'away', away_team_api_id, home_team_api_id, away_team_goal, home_team_goal

@@ -65,6 +65,18 @@ class Sequences:
         """Add columns under new names."""
         return replace(self, _rows=self._rows.withColumns(columns))
 
+    def from_halves(self, halves: DataFrame, is_main: str, **from_other: str) -> Sequences:
+        """Go on with rows that were split in two, reuniting them in the shuffle that the windows need anyway.
+
+        Both halves of a row have its keys and order, and the one for which `is_main` holds has all its columns.
+        That one is kept, and gains the other's columns that are named in `from_other`.
+        """
+        halves = halves.withColumn(_ONE, F.lit(1))
+        halves = self._cuts.assign(halves) if self._cuts else halves
+        other_first = Window.partitionBy(*self._partition()).orderBy(*map(F.expr, [*self._order, is_main]))
+        gained = {name: F.lag(column).over(other_first) for name, column in from_other.items()}
+        return replace(self, _rows=self._shuffled(halves).withColumns(gained).where(is_main))
+
     def numbered(self, name: str) -> Sequences:
         """Number the rows of each group from 1, as `bigint`."""
         numbered = self.accumulate(_ONE)._rows.withColumn(name, F.expr(f"earlier_{_ONE} + 1"))
@@ -117,7 +129,7 @@ class Sequences:
         """For every slice, copies of the `depth` rows that precede it, however many slices back they lie."""
         order = [F.expr(part) for part in self._order]
         from_end = F.row_number().over(Window.partitionBy(*self._partition()).orderBy(*map(F.desc, order)))
-        tails = self._rows.where(f"{SLICE} < {LAST_SLICE} AND ({among})")
+        tails = self._rows.where(f"{LAST_SLICE} > 0 AND {SLICE} < {LAST_SLICE} AND ({among})")
         tails = tails.withColumn("_from_end", from_end).where(f"_from_end <= {depth}").drop("_from_end")
         displaced_in = F.lead(SLICE, depth).over(Window.partitionBy(*self._keys).orderBy(*order))
         tails = tails.withColumn("_reach", F.coalesce(displaced_in, F.col(LAST_SLICE)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import OUTCOME_NAMES, OUTCOMES, PROBABILITIES, outcome_counts, outcome_name
 from touchline.operators import scenarios
-from touchline.operators.features import rated_matches, unplayed_with_features
+from touchline.operators.features import rated_matches, with_features
 from touchline.operators.lookup import Lookup
 from touchline.operators.matches import all_matches
 from touchline.operators.scoring import ModelRouter, score, score_with_each
@@ -110,7 +110,8 @@ def upcoming_match_predictions(
     """Predict every match that has no result yet, from the played matches before it."""
     classifier = inputs.saved_models(spark, data_dir, model_store).load(model)
     matches = all_matches(read_table(spark, data_dir, "match_records"))
-    fixtures = unplayed_with_features(rated_matches(matches, inputs.profiles(spark, data_dir, named=True)))
+    rated = rated_matches(matches, inputs.profiles(spark, data_dir, named=True))
+    fixtures = with_features(rated, has_unplayed=True).where("match_outcome IS NULL")
     return score(fixtures, classifier).select(
         "match_api_id",
         "match_date",
