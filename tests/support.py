@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -10,12 +11,43 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from touchline import settings
 from touchline.sources.schemas import TABLES
 from touchline.sources.tables import table_path
 
+# Limits so low that a few hundred rows take the plans meant for billions.
+LARGE_SCALE_PLANS = {
+    settings.BROADCAST_BYTES.key: "0",
+    settings.UNSLICED_ROWS.key: "20",
+    settings.TASK_ROWS.key: "150",
+    settings.DIRECT_SUM_TASKS.key: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
 
 def arrow_table(name: str, rows: Iterable[Sequence[Any]]) -> pa.Table:
     schema = to_arrow_schema(TABLES[name])
