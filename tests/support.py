@@ -9,13 +9,14 @@ from typing import Any
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline import settings
-from touchline.sources.schemas import TABLES
+from touchline.sources.schemas import FEATURES, TABLES
 from touchline.sources.tables import table_path
 
 # Limits so low that a few hundred rows take the plans meant for billions.
@@ -62,6 +63,15 @@ def write_tables(folder: Path, **tables: Iterable[Sequence[Any]]) -> str:
     return str(folder)
 
 
+def feature_rows(spark: SparkSession, matches: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: matches[name] for name in ("match_api_id", *FEATURES, "match_outcome")}))
+
+
+def stored_models(spark: SparkSession, store: Path | str) -> dict[str, dict[str, Any]]:
+    """The rows of a model store by name, read as any other program would."""
+    return {row["model_name"]: row.asDict(recursive=True) for row in spark.read.parquet(str(store)).collect()}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with a view of each input table that the folder holds."""
     with duckdb.connect() as connection:

@@ -19,6 +19,16 @@ from touchline.scratch import materialize
 from touchline.sources.schemas import DOUBLE, INT, LONG, MATCH_FIELDS, STRING, struct
 from touchline.sources.versioned_table import REMOVED, VersionedTable
 
+# What a ledger row says about its own match, and what it owes to earlier ones. Each side's form is kept apart, so
+# that one can be revised without reading the other team's history.
+_FACTS = {
+    "match_api_id": LONG,
+    **MATCH_FIELDS,
+    "match_outcome": INT,
+    "home_team": STRING,
+    "away_team": STRING,
+    "rating_difference": DOUBLE,
+}
 _HISTORY = {
     "h2h_home_win_rate": DOUBLE,
     "home_margin": DOUBLE,
@@ -26,17 +36,7 @@ _HISTORY = {
     "home_points": INT,
     "away_points": INT,
 }
-
-# The ledger keeps each side's form apart, so that one can be revised without reading the other team's history.
-LEDGER_SCHEMA = struct(
-    match_api_id=LONG,
-    **MATCH_FIELDS,
-    match_outcome=INT,
-    home_team=STRING,
-    away_team=STRING,
-    rating_difference=DOUBLE,
-    **_HISTORY,
-)
+LEDGER_SCHEMA = struct(**_FACTS, **_HISTORY)
 
 # Feature values closer than this count as unchanged.
 TOLERANCE = 1e-9
@@ -58,10 +58,13 @@ def revise(ledger: DataFrame, incoming: DataFrame, superseded_ids: DataFrame) ->
     The stored matches named in `superseded_ids` go, and the played, rated matches of `incoming` come; their ids
     must be among `superseded_ids`.
     """
-    superseded = Lookup.of(superseded_ids.select("match_api_id"))
-    outgoing = materialize(superseded.attach(ledger, "match_api_id", "left_semi"))
-    disturbed = outgoing.unionByName(incoming, allowMissingColumns=True)
-    matches = superseded.attach(ledger, "match_api_id", "left_anti").unionByName(incoming, allowMissingColumns=True)
+    superseded = Lookup.of(superseded_ids.select("match_api_id")).attach(ledger, "match_api_id", "left_semi")
+    # A match that comes back just as it was cancels out, and disturbs nothing.
+    movements = superseded.selectExpr(*_FACTS, "-1 AS balance").union(incoming.selectExpr(*_FACTS, "1"))
+    moved = Lookup.of(movements.groupBy(*_FACTS).agg(F.expr("sum(balance) AS balance")).where("balance != 0"))
+    disturbed = moved.table
+    arrivals, departures = disturbed.where("balance > 0"), disturbed.where("balance < 0")
+    matches = moved.attach(ledger, "match_api_id", "left_anti").unionByName(arrivals, allowMissingColumns=True)
 
     form, records = side_by_side(
         ledger.sparkSession, lambda: _fresh_form(matches, disturbed), lambda: _fresh_records(matches, disturbed)
@@ -76,8 +79,8 @@ def revise(ledger: DataFrame, incoming: DataFrame, superseded_ids: DataFrame) ->
         .withColumns({column: F.expr(value) for column, value in revised.items()})
         .selectExpr(*LEDGER_SCHEMA.names, f"false AS {REMOVED}")
     )
-    removals = outgoing.join(incoming, "match_api_id", "left_anti").withColumn(REMOVED, F.lit(True))
-    return upserts.unionByName(removals)
+    removals = departures.join(arrivals, "match_api_id", "left_anti").selectExpr("match_api_id", f"true AS {REMOVED}")
+    return upserts.unionByName(removals, allowMissingColumns=True)
 
 
 def describe_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
