@@ -16,14 +16,14 @@ TEAM_NAMES = {
     HOT_TEAM: "Touring XI",
     HOT_VISITOR: "Harbour Town",
     UNASSESSED: "harbour town ",
-    NEVER_COMPLETE: "Café United",
-    6: "Café United",
+    NEVER_COMPLETE: "Caf\u00e9 United",
+    6: "Cafe\u0301 United",
     7: "Twins",
     8: "Twins",
     9: "",
     10: None,
     11: "\U0001f3c6 d'Or, FC",
-    2**62: "Ａthletic",
+    2**62: "\uff21thletic",
     99: "Idle Rovers",
 }
 PLAYING = [team for team in (*TEAM_NAMES, UNLISTED) if team != 99]
@@ -31,9 +31,9 @@ PLAYING = [team for team in (*TEAM_NAMES, UNLISTED) if team != 99]
 COHORTS = [
     ("hot", ["Touring XI", "Harbour Town"]),
     ("shared name", ["Twins"]),
-    ("a/b=c", ["Café United", None, "Café United", ""]),
-    ("", ["Ａthletic", "\U0001f3c6 d'Or, FC", None]),
-    ("misspelt", [" HARBOUR TOWN", "CAFÉ UNITED"]),
+    ("a/b=c", ["Caf\u00e9 United", None, "Caf\u00e9 United", ""]),
+    ("", ["\uff21thletic", "\U0001f3c6 d'Or, FC", None]),
+    ("misspelt", [" HARBOUR TOWN", "CAF\u00c9 UNITED"]),
     ("no matches", ["Idle Rovers", "harbour town "]),
     ("empty", []),
     ("null", None),
@@ -41,6 +41,8 @@ COHORTS = [
 ]
 
 _START = datetime(2020, 8, 1)
+_ODD_DOUBLES = (None, math.nan, -math.inf, -0.0)
+_FORECASTERS = ("logreg_v1", "logreg_v1", "mlp_v1", "MLP_v1", "form_rule", "one-sided", "\u00e9/\U0001f3c6", "")
 
 
 def write_awkward_tables(folder: Path) -> str:
@@ -117,7 +119,7 @@ def _scenarios(random: Random) -> list[tuple]:
     rows = []
     for scenario_id in range(400):
         features = (
-            _maybe(random, random.uniform(low, high), low, high, high + 1e-9, None, math.nan, -math.inf, -0.0, odds=0.15)
+            _maybe(random, random.uniform(low, high), low, high, high + 1e-9, *_ODD_DOUBLES, odds=0.15)
             for low, high in ((-20.0, 20.0), (-15.0, 15.0), (0.0, 1.0), (-2.0, 2.0))
         )
         model = _maybe(random, "logreg", "mlp", "ga", "blank", "", "MLP", "logreg ", None, odds=0.5)
@@ -144,7 +146,7 @@ def _forecasts(random: Random, matches: list[tuple]) -> list[tuple]:
     home_wins = [match[0] for match in matches if None not in match[4:] and match[4] > match[5]]
     rows = []
     for forecast_id in range(900):
-        model = random.choice(["logreg_v1", "logreg_v1", "mlp_v1", "MLP_v1", "form_rule", "one-sided", "é/\U0001f3c6", ""])
+        model = random.choice(_FORECASTERS)
         match_id = _maybe(random, random.choice(matches)[0], home_wins[0], home_wins[0], 10**10, odds=0.4)
         chances = [round(random.random(), 1 if model == "MLP_v1" else 3) for _ in range(3)]
         broken = (None, [], chances[:2], [*chances, 0.0], [None, 0.5, 0.5], [0.2, math.nan, 0.1], [0.1, 0.1, math.inf])
@@ -170,8 +172,12 @@ def _trials(random: Random) -> list[tuple]:
         4: lambda generation: generation / 400,
         5: lambda _: 0.5,
     }
+
+    def or_failed(accuracy: float | None) -> float | None:
+        return _maybe(random, accuracy, None, math.nan, odds=0.3)
+
     return [
-        (search, generation, candidate, random.random(), 200 + candidate, _maybe(random, score(generation), None, math.nan, odds=0.3))
+        (search, generation, candidate, random.random(), 200 + candidate, or_failed(score(generation)))
         for search, score in scores.items()
         for generation in sorted(random.sample(range(1, 200), 90 if search == 1 else 8))
         for candidate in range(3)

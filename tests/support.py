@@ -64,7 +64,8 @@ def write_tables(folder: Path, **tables: Iterable[Sequence[Any]]) -> str:
 
 
 def feature_rows(spark: SparkSession, matches: pd.DataFrame) -> DataFrame:
-    return spark.createDataFrame(pa.table({name: matches[name] for name in ("match_api_id", *FEATURES, "match_outcome")}))
+    columns = ("match_api_id", *FEATURES, "match_outcome")
+    return spark.createDataFrame(pa.table({name: matches[name] for name in columns}))
 
 
 def stored_models(spark: SparkSession, store: Path | str) -> dict[str, dict[str, Any]]:

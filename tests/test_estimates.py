@@ -45,8 +45,8 @@ def test_curve_estimates(spark, crowded_scores_dir):
     assert estimates.keys() == exact.keys()
     for name, grid in estimates.items():
         assert grid["fpr"].tolist() == [step / 100 for step in range(101)]
-        heights = grid["tpr_estimate"].to_numpy()
-        low, high = (np.interp(grid["fpr"] + shift, exact[name]["fpr"], exact[name]["tpr"]) for shift in (-0.005, 0.005))
+        heights, curve = grid["tpr_estimate"].to_numpy(), exact[name]
+        low, high = (np.interp(grid["fpr"] + shift, curve["fpr"], curve["tpr"]) for shift in (-0.005, 0.005))
         assert (low - 1e-12 <= heights).all() and (heights <= high + 1e-12).all()
         assert (np.diff(heights) >= 0).all() and heights[-1] == 1
 
@@ -81,7 +81,8 @@ def test_adjusted_ratings_solve_the_least_squares_problem(spark, request, tables
     data_dir = request.getfixturevalue(tables)
     matches = run_sql(inputs_sql.PLAYED_MATCHES, data_dir).to_pandas()
     teams = np.unique(matches[["home_team_api_id", "away_team_api_id"]])
-    design = (matches[["home_team_api_id"]].to_numpy() == teams) * 1.0 - (matches[["away_team_api_id"]].to_numpy() == teams)
+    hosts, visitors = (matches[[f"{side}_team_api_id"]].to_numpy() == teams for side in ("home", "away"))
+    design = hosts.astype(float) - visitors
     margins = (matches["home_team_goal"] - matches["away_team_goal"]).to_numpy()
     exact = np.linalg.solve(design.T @ design + 10 * np.eye(len(teams)), design.T @ (margins - margins.mean()))
 

@@ -54,7 +54,8 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_a_repeated_one_writes_no_r
     assert_same_rows(untouched, run_sql("FROM match_records", awkward_dir))
 
     for _ in range(2):
-        assert_same_rows(feed.match_upsert(spark, awkward_dir, str(tmp_path)), run_sql(feed_sql.MATCH_UPSERT, awkward_dir))
+        merged = feed.match_upsert(spark, awkward_dir, str(tmp_path))
+        assert_same_rows(merged, run_sql(feed_sql.MATCH_UPSERT, awkward_dir))
     assert table.read_version(2).isEmpty()
 
 
@@ -74,7 +75,7 @@ def test_a_correction_rewrites_only_the_matches_it_reaches(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         team_attributes=[(team, *[50] * 6, None) for team in range(1, 200)],
-        match_records=[(match_id, None, 1, 2 if match_id in (20, 50) else 100 + match_id, 0, 0) for match_id in range(60)],
+        match_records=[(match, None, 1, 2 if match in (20, 50) else 100 + match, 0, 0) for match in range(60)],
         match_updates=[message(1, 1, 20, 3)],
     )
     changed = [row["match_api_id"] for row in feed.feature_refresh(spark, data_dir, data_dir).collect()]

@@ -39,8 +39,8 @@ def test_weights_agree_with_mllib(spark, matches):
     with TrainingSet(rows) as training_set:
         model = fit_logistic(training_set, c)
     vector = array_to_vector(F.array(*map(F.expr, standardised(model.scaler).values())))
-    mllib = LogisticRegression(labelCol="match_outcome", regParam=1 / (c * len(matches)), standardization=False, tol=1e-12)
-    theirs = mllib.fit(rows.withColumn("features", vector).coalesce(1))
+    mllib = LogisticRegression(regParam=1 / (c * len(matches)), standardization=False, tol=1e-12)
+    theirs = mllib.fit(rows.withColumns({"features": vector, "label": F.col("match_outcome")}).coalesce(1))
     np.testing.assert_allclose(model.layers[0].weights, theirs.coefficientMatrix.toArray(), atol=1e-5)
     np.testing.assert_allclose(model.layers[0].bias, theirs.interceptVector.toArray(), atol=1e-5)
 

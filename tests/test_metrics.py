@@ -45,7 +45,11 @@ def test_metrics_worked_out_by_hand(spark):
 
 def test_a_straight_stretch_over_many_slices_keeps_only_its_ends(spark):
     scored = spark.range(3000).selectExpr(
-        "'model' AS model_name", "if(id < 2000, 0, 2) AS match_outcome", "-id / 1 AS p_away", "0D AS p_draw", "id / 1 AS p_home"
+        "'model' AS model_name",
+        "if(id < 2000, 0, 2) AS match_outcome",
+        "double(-id) AS p_away",
+        "0D AS p_draw",
+        "double(id) AS p_home",
     )
     with configured(spark, {UNSLICED_ROWS.key: "20"}):
         points, aucs = curves.points_and_aucs(scored)
@@ -59,7 +63,8 @@ def test_a_straight_stretch_over_many_slices_keeps_only_its_ends(spark):
 
 
 def test_curves_survive_slices_of_a_single_score(spark):
-    scored = scored_table(spark, [(outcome, 0.0, 0.0, -place / 10, 2) for place, outcome in enumerate([2, 2, 2, 0, 0, 2])])
+    outcomes = [2, 2, 2, 0, 0, 2]
+    scored = scored_table(spark, [(outcome, 0.0, 0.0, -place / 10, 2) for place, outcome in enumerate(outcomes)])
     with configured(spark, {UNSLICED_ROWS.key: "1"}):
         sliced, _ = curves.points_and_aucs(scored)
     assert_same_rows(sliced, curves.points_and_aucs(scored)[0])

@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import executed_plan, stored_models
@@ -56,7 +57,7 @@ def test_what_is_missing_is_named(spark, awkward_dir, tmp_path):
         predictions.upcoming_match_predictions(spark, awkward_dir, path)
 
     baseline = inputs.saved_models(spark, awkward_dir).table().where("model_name = 'logreg'")
-    ModelStore(spark, path).save_all(baseline.selectExpr("* EXCEPT (feature_mean)", "NULL::array<double> AS feature_mean"))
+    ModelStore(spark, path).save_all(baseline.withColumn("feature_mean", F.expr("NULL::array<double>")))
     with pytest.raises(MissingModelError, match="no model named mlp, ga"):
         predictions.what_if_probability_rows(spark, awkward_dir, path)
     with pytest.raises(MissingModelError, match="logreg .* has no scaler"):

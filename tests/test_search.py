@@ -62,7 +62,7 @@ def test_two_sittings_equal_one_and_a_third_changes_nothing(spark, small_dir, un
     assert_same_rows(searches.resumable_search(spark, small_dir, str(tmp_path)), resumed, tolerance=0)
 
 
-def test_resuming_skips_stored_work_and_a_half_written_generation(spark, small_dir, uninterrupted, tmp_path, monkeypatch):
+def test_resuming_skips_stored_and_half_written_work(spark, small_dir, uninterrupted, tmp_path, monkeypatch):
     stored = searches.resumable_search(spark, small_dir, str(tmp_path), generation_budget=2).collect()
     assert not (tmp_path / "models").exists()
     # Made up for the test: files of a third generation that was never marked complete.
@@ -80,7 +80,7 @@ def test_resuming_skips_stored_work_and_a_half_written_generation(spark, small_d
 
 
 def population(generation: int, size: int) -> list[Trial]:
-    return [Trial(generation, place, float(place + 1), 100 + 2900 * (place % 2), place / size, 3) for place in range(size)]
+    return [Trial(generation, place, place + 1.0, (100, 3000)[place % 2], place / size, 3) for place in range(size)]
 
 
 @pytest.mark.parametrize(("generation", "rate"), [(1, 0.2), (16, 0.1)])

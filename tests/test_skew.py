@@ -105,3 +105,4 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, ske
     with configured(spark, tiny_partitions):
         joined = Lookup.of(skewed.groupBy("key").count()).attach(skewed, "key", "left")
         assert "SortMergeJoin(skew=true)" in executed_plan(joined)
+        assert "SortMergeJoin(skew=true)" in executed_plan(joined.groupBy("key").sum("id", "count"))

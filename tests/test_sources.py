@@ -30,7 +30,7 @@ ROWS = {
         (2**63 - 1, None, 1, 2, None, None),
     ],
     # The odd names are made up for the test.
-    "Team": [(1, ""), (2, None), (3, " Café "), (4, " Café "), (5, "a\x00b\n\U0001f3c6"), (6, "007")],
+    "Team": [(1, ""), (2, None), (3, " Caf\u00e9 "), (4, " Cafe\u0301 "), (5, "a\x00b\n\U0001f3c6"), (6, "007")],
     "Team_Attributes": [(1, 1, 2, 3, 4, 5, None, datetime(1999, 12, 31))] * 3,
 }
 

@@ -26,7 +26,7 @@ KEYED = struct(id=LONG, value=LONG)
 
 @pytest.mark.parametrize("shared_folders", [None, 2])
 def test_replacing_one_name_leaves_the_others(spark, tmp_path, shared_folders):
-    names = ["mlp", "MLP", "mlp ", "", "../a/b=c*", "é\U0001f3c6", "x" * 1000, "x" * 1001, "007"]
+    names = ["mlp", "MLP", "mlp ", "", "../a/b=c*", "\u00e9\U0001f3c6", "x" * 1000, "x" * 1001, "007"]
     table = NamedTable(spark, str(tmp_path / "table"), NAMED, shared_folders=shared_folders)
     assert table.read().isEmpty()
     table.replace(small_table(spark, [(name, value) for name in names for value in (1, 2)], NAMED))
@@ -81,7 +81,8 @@ def test_upserts_and_removals_across_snapshots(spark, tmp_path, monkeypatch):
         states.append({key: value for key, value in merged.items() if value is not None})
     for version, state in enumerate(states):
         assert sorted(table.read(before=version).collect()) == sorted(state.items())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    folders_read = {Path(file).parts[-3:-1] for file in table.read().inputFiles()}
+    assert folders_read == {("snapshots", "version=6"), ("changes", "version=7")}
 
 
 def test_a_version_counts_wholly_once_or_not_at_all(spark, tmp_path):

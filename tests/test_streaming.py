@@ -111,7 +111,7 @@ def test_a_running_stream_keeps_its_table_readable_and_the_session_unchanged(spa
 
 
 def test_a_flood_of_copies_is_reduced_before_any_shuffle(spark):
-    flood = spark.range(100_000, numPartitions=2).selectExpr("id < 3 AS early", "double('nan') AS x", "string(NULL) AS y")
+    flood = spark.range(100_000, numPartitions=2).selectExpr("id < 3 AS x", "double('nan') AS y", "string(NULL) AS z")
     assert sorted(row["copies"] for row in tally_within_tasks(flood).collect()) == [3, 49_997, 50_000]
 
 

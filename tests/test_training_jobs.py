@@ -54,8 +54,8 @@ def test_finished_models_stay_stored_when_another_fails(spark, awkward_dir, tmp_
     monkeypatch.setattr(training, "tune", fail)
     with pytest.raises(RuntimeError, match="made up"):
         training.train_all_models(spark, awkward_dir, str(tmp_path), network=NetworkSettings(max_passes=2))
-    assert set(stored_models(spark, tmp_path / "models")) == {"logreg", "mlp"}
-    assert {row["model_name"] for row in MetricsStore(spark, f"{tmp_path}/metrics").metrics().collect()} == {"logreg", "mlp"}
+    evaluated = {row["model_name"] for row in MetricsStore(spark, f"{tmp_path}/metrics").metrics().collect()}
+    assert set(stored_models(spark, tmp_path / "models")) == evaluated == {"logreg", "mlp"}
 
 
 def test_cohorts_of_any_size_get_the_model_they_would_get_alone(spark, awkward_dir, tmp_path, monkeypatch):
@@ -94,7 +94,11 @@ def test_only_cohorts_that_can_be_split_are_trained(spark, tmp_path):
         ],
     )
     results = cohorts.cohort_models(spark, data_dir).select("cohort_name", "trained", "train_rows", "test_rows")
-    assert sorted(results.collect()) == [("eleven", True, 8, 3), ("one draw", False, None, None), ("ten", False, None, None)]
+    assert sorted(results.collect()) == [
+        ("eleven", True, 8, 3),
+        ("one draw", False, None, None),
+        ("ten", False, None, None),
+    ]
     assert cohorts.cohort_versus_global(spark, data_dir).isEmpty()
 
 

@@ -9,6 +9,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -106,7 +107,9 @@ def _parameters(job: Job) -> list[tuple[str, Any, Any]]:
 
 
 def _add_argument(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
-    value_type = (get_args(kind) or [kind])[0]
+    if get_origin(kind) is UnionType:
+        kind, _ = get_args(kind)
+    value_type = get_args(kind)[0] if get_origin(kind) is Sequence else kind
     if default is inspect.Parameter.empty:
         command.add_argument(name, type=value_type)
         return

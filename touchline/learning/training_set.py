@@ -48,15 +48,15 @@ class TrainingSet:
             rows = stored.repartition(self.tasks, order).sortWithinPartitions(order)
         else:
             rows = stored.coalesce(self.tasks)
-        features = (f"double({feature}) AS {feature}" for feature in FEATURES)
-        self._rows = rows.selectExpr(f"int({part}) AS part", "match_outcome", *features)
+        # Caching whole batches as bytes spares every pass the conversion of each row, which costs more than the sums.
+        self._blocks = rows.selectExpr(f"int({part})", "match_outcome", *FEATURES).mapInArrow(_pack, "block binary")
 
     def __enter__(self) -> TrainingSet:
-        self._rows.persist()
+        self._blocks.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._rows.unpersist()
+        self._blocks.unpersist()
 
     @property
     def parts(self) -> frozenset[int]:
@@ -79,20 +79,27 @@ class TrainingSet:
         """One pass: every task reduces its batches to a vector of `size` numbers, and the vectors are added."""
 
         def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vector = summarise(
-                Batch(batch["part"].to_numpy(), feature_matrix(batch), batch["match_outcome"].to_numpy())
-                for batch in batches
-            )
+            vector = summarise(_unpack(block) for batch in batches for block in batch["block"])
             places = np.flatnonzero(vector)
             yield pa.record_batch({"place": places, "value": vector[places]})
 
-        sums = self._rows.mapInArrow(summarise_partition, "place bigint, value double")
+        sums = self._blocks.mapInArrow(summarise_partition, "place bigint, value double")
         if self.tasks > DIRECT_SUM_TASKS.of(self.spark):
             sums = sums.groupBy("place").agg(F.expr("sum(value) AS value"))
         table = sums.toArrow()
         return np.bincount(table["place"].to_numpy(), table["value"].to_numpy(), size)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"block": [np.array([column.to_numpy() for column in batch.columns], float).tobytes()]})
+
+
+def _unpack(block: pa.BinaryScalar) -> Batch:
+    columns = np.frombuffer(block.as_buffer()).reshape(2 + len(FEATURES), -1)
+    return Batch(columns[0].astype(int), columns[2:].T, columns[1].astype(int))
+
+
 def feature_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     """One row of five doubles per match; a null becomes NaN."""
     return np.array([np.asarray(rows[feature]) for feature in FEATURES], dtype=float).T

@@ -1,4 +1,8 @@
-"""The five features of a match, and which matches have them."""
+"""The five features of a match, and which matches have them.
+
+Two features are differences of means. They are subtracted as fractions, so that 0.3 - 0.1 is the same double as 0.2.
+Matches that are alike then get the very same scores, and tie on an ROC curve instead of being ranked by rounding.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ from touchline.functions.draws import FORM_NOISE, SEED, unit_draw
 from touchline.operators.history import GOAL_FORM_MATCHES, with_history
 from touchline.operators.lookup import Lookup
 from touchline.operators.matches import team_name_table, with_both_teams
-from touchline.operators.ratings import team_ratings, with_rating_difference
+from touchline.operators.ratings import team_ratings
 from touchline.scratch import materialize
 from touchline.sources.schemas import FEATURES
 
@@ -20,14 +24,15 @@ FEATURE_TABLE_COLUMNS = ("match_api_id", "match_date", "home_team", "away_team",
 # Five wins against five defeats.
 LARGEST_FORM_DIFFERENCE = 15.0
 
-# Every mean goal margin is a fraction with this denominator. Subtracting them as such makes 0.3 - 0.1 the same
-# double as 0.2, so that equal matches get equal scores and tie on an ROC curve.
+# Every mean goal margin is a fraction with this denominator.
 _MARGIN_DENOMINATOR = math.lcm(*range(1, GOAL_FORM_MATCHES + 1))
 
 
 def team_profiles(attributes: DataFrame, teams: DataFrame | None = None) -> Lookup:
-    """The `rating` of every assessed team, and its name as `team`. Without `teams`, no name is known."""
-    ratings = team_ratings(attributes).selectExpr("team_api_id", "team_strength_rating AS rating")
+    """The rating of every assessed team as a fraction, and its name as `team`. Without `teams`, no name is known."""
+    ratings = team_ratings(attributes).selectExpr(
+        "team_api_id", "double(total_strength) AS total", "double(complete_assessments) AS count"
+    )
     if teams is None:
         return Lookup.of(ratings.selectExpr("*", "string(NULL) AS team"))
     return Lookup.of(ratings.join(team_name_table(teams), "team_api_id", "left"))
@@ -35,7 +40,13 @@ def team_profiles(attributes: DataFrame, teams: DataFrame | None = None) -> Look
 
 def rated_matches(matches: DataFrame, profiles: Lookup) -> DataFrame:
     """The matches between two assessed teams. The others get no features and are nobody's history."""
-    rated = with_rating_difference(with_both_teams(matches, profiles, "inner")).drop("home_rating", "away_rating")
+    rated = with_both_teams(matches, profiles, "inner").selectExpr(
+        *matches.columns,
+        "home_team",
+        "away_team",
+        """coalesce(try_divide(home_total * away_count - away_total * home_count, home_count * away_count), 0D)
+           AS rating_difference""",
+    )
     # These rows are read more than once: broadcast joins are cheaper to repeat than to store, shuffled ones are not.
     return rated if profiles.is_small else materialize(rated)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES
+from touchline.operators.lookup import splittable_join
 
 VALID_PICK = f"prediction IN {OUTCOMES}"
 
@@ -24,11 +25,8 @@ def usable_forecasts(forecasts: DataFrame, with_probabilities: bool = True) -> D
 
 
 def judged(forecasts: DataFrame, played: DataFrame) -> DataFrame:
-    """The forecasts of played matches, with the match's columns: a scored table.
-
-    Both sides are shuffled if both are large, and adaptive execution then splits a much-forecast match.
-    """
-    return forecasts.join(played, "match_api_id")
+    """The forecasts of played matches, with the match's columns: a scored table."""
+    return splittable_join(forecasts, played, "match_api_id")
 
 
 def final_picks(forecasts: DataFrame) -> DataFrame:

@@ -16,11 +16,7 @@ _HASH_ENTRY_BYTES = 32
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table that is broadcast only if its measured size allows.
-
-    A larger one is shuffled. Being a plain scan then matters: adaptive execution splits a hot key over many tasks
-    only if both sides of the join come straight from a shuffle, which an aggregate on the join key does not.
-    """
+    """A stored table that is broadcast if its measured size allows, and otherwise shuffled with hot keys split."""
 
     table: DataFrame
     is_small: bool
@@ -37,4 +33,17 @@ class Lookup:
 
     def attach(self, rows: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
         """Join this table to the right of `rows`."""
-        return rows.join(F.broadcast(self.table) if self.is_small else self.table.hint("merge"), on, how)
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), on, how)
+        return splittable_join(rows, self.table.hint("merge"), on, how)
+
+
+def splittable_join(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join in which adaptive execution is free to spread a hot key of `rows` over many tasks.
+
+    It declines to whenever the step before or after a join shares its partitioning, as an aggregate on the same key
+    does. A redundant extra key gives the join a partitioning of its own.
+    """
+    keys = [on] if isinstance(on, str) else on
+    left, right = (side.withColumn("_join_hash", F.hash(*keys)) for side in (rows, table))
+    return left.join(right, [*keys, "_join_hash"], how).drop("_join_hash")

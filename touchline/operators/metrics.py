@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.draws import SEED
 from touchline.functions.numbers import fixed_decimals, percent, ratio_or_zero
-from touchline.functions.outcomes import OUTCOMES, PROBABILITIES
+from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, log_loss
 
 SCORED_COLUMNS = ("model_name", "match_outcome", "prediction", *PROBABILITIES)
 
@@ -96,8 +96,8 @@ def confusion_cells(counts: DataFrame) -> DataFrame:
 def class_metrics(counts: DataFrame) -> DataFrame:
     """Precision, recall and F1 per model and outcome; each is 0 where it is undefined."""
     classes = ", ".join(f"{k}, {_labelled(k)}, {_predicted(k)}, {_hits(k)}" for k in OUTCOMES)
-    rows = counts.selectExpr("model_name", f"stack({len(OUTCOMES)}, {classes}) AS (class_id, labelled, predicted, hits)")
-    return rows.withColumns(
+    per_class = f"stack({len(OUTCOMES)}, {classes}) AS (class_id, labelled, predicted, hits)"
+    return counts.selectExpr("model_name", per_class).withColumns(
         {
             "class_precision": ratio_or_zero("hits", "predicted"),
             "class_recall": ratio_or_zero("hits", "labelled"),
@@ -128,6 +128,24 @@ def calibration_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
+def scoring_rules(scored: DataFrame) -> DataFrame:
+    """Per model, its mean log loss, Brier score and ranked probability score; lower is better.
+
+    Rounded probabilities are first scaled to sum to 1, and rows where that is impossible are left out. The ranked
+    score knows that a draw is nearer to a home win than an away win is.
+    """
+    total = " + ".join(PROBABILITIES)
+    chances = scored.where(f"least({', '.join(PROBABILITIES)}) >= 0 AND {total} > 0")
+    chances = chances.withColumns({column: F.expr(f"{column} / ({total})") for column in PROBABILITIES})
+    away, draw, home = (f"pow({PROBABILITIES[k]} - int(match_outcome = {k}), 2)" for k in OUTCOMES)
+    return chances.groupBy("model_name").agg(
+        F.expr("count(*) AS forecast_count"),
+        F.avg(log_loss("match_outcome")).alias("log_loss"),
+        F.expr(f"avg({away} + {draw} + {home}) AS brier_score"),
+        F.expr(f"avg({away} + {home}) / 2 AS ranked_probability_score"),
+    )
+
+
 def with_bootstrap_intervals(counts: DataFrame, confidence: float = 0.95, seed: int = SEED) -> DataFrame:
     """Add `accuracy_low`, `accuracy_high`, `f1_low` and `f1_high` to confusion counts.
 

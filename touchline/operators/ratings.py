@@ -18,16 +18,12 @@ def team_ratings(attributes: DataFrame) -> DataFrame:
     return attributes.groupBy("team_api_id").agg(
         F.expr("count(*) AS assessments"),
         F.expr(f"count({_STRENGTH}) AS complete_assessments"),
+        F.expr(f"sum({_STRENGTH}) AS total_strength"),
         F.expr(f"try_divide(sum({_STRENGTH}), count({_STRENGTH})) AS team_strength_rating"),
         F.expr("max(rated_on) AS last_rated_on"),
     )
 
 
-def with_rating_difference(matches: DataFrame) -> DataFrame:
-    """Add `home_rating` minus `away_rating`, which is 0 if either is unknown."""
-    return matches.withColumn("rating_difference", F.expr("coalesce(home_rating - away_rating, 0D)"))
-
-
 def ratings_before_kickoff(matches: DataFrame, attributes: DataFrame) -> DataFrame:
     """Both teams' ratings from the assessments made strictly before each match, and their difference.
 
@@ -47,4 +43,4 @@ def ratings_before_kickoff(matches: DataFrame, attributes: DataFrame) -> DataFra
     timelines = Sequences.of(events, ["team_api_id"], ["moment", "is_assessment", "match_api_id"])
     rated = timelines.accumulate("strength", "assessments").rows.where("NOT is_assessment")
     rated = rated.withColumn("rating", F.try_divide("earlier_strength", "earlier_assessments"))
-    return with_rating_difference(by_side(rated, "rating"))
+    return by_side(rated, "rating").selectExpr("*", "coalesce(home_rating - away_rating, 0D) AS rating_difference")

@@ -89,7 +89,8 @@ def describe_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     inexact = ["rating_difference", "h2h_home_win_rate", "recent_goal_diff"]
     earlier = Lookup.of(changes.select("match_api_id")).attach(with_differences(ledger), "match_api_id", "left_semi")
     earlier = earlier.select("match_api_id", F.struct(*exact, *inexact).alias("earlier"))
-    differences = [f"NOT {c} <=> earlier.{c}" for c in exact] + [f"abs({c} - earlier.{c}) > {TOLERANCE}" for c in inexact]
+    differences = [f"NOT {c} <=> earlier.{c}" for c in exact]
+    differences += [f"abs({c} - earlier.{c}) > {TOLERANCE}" for c in inexact]
     kind = f"""CASE WHEN {REMOVED} THEN 'removed'
                     WHEN earlier IS NULL THEN 'added'
                     WHEN {" OR ".join(differences)} THEN 'changed' END AS change_kind"""

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.calendar import season
 from touchline.functions.numbers import double_literal
 from touchline.functions.outcomes import OUTCOMES
 from touchline.learning.model import Scaler
@@ -67,6 +68,21 @@ def profile(matches: DataFrame) -> Profile | None:
     return profile_parts(matches, "0").get(0)
 
 
+def drift_by_season(matches: DataFrame, scaler: Scaler) -> DataFrame:
+    """Per season and feature, the mean and deviation of its standardised values; 0 and 1 where the scaler fits."""
+    values = ", ".join(f"'{feature}', {value}" for feature, value in standardised(scaler).items())
+    return (
+        matches.withColumn("season", season("match_date"))
+        .selectExpr("season", f"stack({len(FEATURES)}, {values}) AS (feature_name, value)")
+        .groupBy("season", "feature_name")
+        .agg(
+            F.expr("count(*) AS match_count"),
+            F.expr("avg(value) AS mean_shift"),
+            F.expr("stddev_pop(value) AS spread_ratio"),
+        )
+    )
+
+
 def standardised(scaler: Scaler) -> dict[str, str]:
     """For each feature, the SQL expression of its standardised value."""
     return {

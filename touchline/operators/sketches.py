@@ -36,8 +36,8 @@ def binned_curves(scored: DataFrame) -> DataFrame:
     scores = class_scores(scored)
     ranks = ", ".join(f"{step / _SCORE_BINS}D" for step in range(1, _SCORE_BINS))
     quantiles = F.expr(f"array_distinct(approx_percentile(score, array({ranks}), {_SCORE_RANK_ACCURACY})) AS bounds")
-    boundaries = Lookup.of(scores.where("NOT is_positive").groupBy(*CURVE).agg(quantiles))
-    placed = count_at_most(boundaries.attach(scores, CURVE, "left"), "bounds", F.col("score"), "passed", _SCORE_BINS - 1)
+    bounded = Lookup.of(scores.where("NOT is_positive").groupBy(*CURVE).agg(quantiles)).attach(scores, CURVE, "left")
+    placed = count_at_most(bounded, "bounds", F.col("score"), "passed", _SCORE_BINS - 1)
     bins = count_by_score(placed.withColumn("score", F.expr("2 * passed - int(get(bounds, passed - 1) <=> score)")))
 
     curve = Window.partitionBy(*CURVE)

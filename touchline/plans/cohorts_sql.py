@@ -33,7 +33,8 @@ WITH counts AS (
            count(*) FILTER (match_outcome = 1) AS draws, count(*) FILTER (match_outcome = 2) AS home_wins
     FROM ({COHORT_MATCHES}) GROUP BY cohort_name)
 SELECT cohort_name,
-       coalesce(if(len(listed) = 2, listed[1] || ' vs ' || listed[2], array_to_string(listed, ', ')), '') AS teams_label,
+       coalesce(if(len(listed) = 2, listed[1] || ' vs ' || listed[2], array_to_string(listed, ', ')), '')
+       AS teams_label,
        coalesce(total, 0) AS match_count, match_count < 100 AS is_small,
        {rounded_tenths("away_wins", "total")} / 10 AS away_percent,
        {rounded_tenths("draws", "total")} / 10 AS draw_percent,

@@ -56,6 +56,11 @@ def forecast_calibration(spark: SparkSession, data_dir: str, bins: int = 10) ->
     return metrics.calibration_bins(_judged(spark, data_dir), bins)
 
 
+def forecast_scoring_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each model's probabilities as a whole, by scores that, unlike accuracy and AUC, punish overconfidence."""
+    return metrics.scoring_rules(_judged(spark, data_dir))
+
+
 def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact area under the ROC curve of every model and outcome."""
     return curves.class_aucs(_stored_judged(spark, data_dir))
@@ -91,9 +96,12 @@ def roc_explorer(
 
 
 def stored_roc_curves(
-    spark: SparkSession, metrics_store: str, models: Sequence[str] | None = None, outcomes: Sequence[str] = OUTCOME_NAMES
+    spark: SparkSession,
+    metrics_store: str,
+    models: Sequence[str] | None = None,
+    outcomes: Sequence[str] = OUTCOME_NAMES,
 ) -> DataFrame:
-    """Serve the stored curves of the chosen models and outcomes with their legends. Nothing is recomputed."""
+    """Serve the stored curves of the chosen models and outcomes, by default all, with their legends."""
     store = MetricsStore(spark, metrics_store).require()
     return curves.labelled_curves(store.roc_points(models), store.class_aucs(models), outcomes)
 
@@ -137,7 +145,7 @@ def evaluate_saved_models(
         store.evaluate(score_with_each(features, batch))
 
     columns = ("auc_away", "auc_draw", "auc_home")
-    aucs = (F.expr(f"max(if(class_id = {outcome}, auc, NULL)) AS {column}") for outcome, column in zip(OUTCOMES, columns))
+    aucs = (F.expr(f"max(if(class_id = {k}, auc, NULL)) AS {column}") for k, column in zip(OUTCOMES, columns))
     return (
         store.metrics()
         .join(names, "model_name", "left_semi")

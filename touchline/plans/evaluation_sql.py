@@ -85,6 +85,18 @@ SELECT model_name, class_id, least(greatest(floor(10 * score), 0), 9)::INT AS bi
        avg(score) AS mean_probability, count(*) FILTER (is_positive) / count(*) AS observed_share
 FROM ({_class_scores(JUDGED_FORECASTS)}) GROUP BY model_name, class_id, bin_no"""
 
+FORECAST_SCORING_RULES = f"""
+WITH usable AS (
+    SELECT model_name, match_outcome, list_transform(probability, lambda p: p / list_sum(probability)) AS chances,
+           list_transform(chances, lambda p, i: p - (match_outcome = i - 1)::INT) AS errors
+    FROM ({JUDGED_FORECASTS})
+    WHERE len(probability) = 3 AND len(list_filter(probability, lambda p: isfinite(p) AND p >= 0)) = 3
+      AND list_sum(probability) > 0)
+SELECT model_name, count(*) AS forecast_count, avg(-ln(greatest(chances[match_outcome + 1], 5e-324))) AS log_loss,
+       avg(list_dot_product(errors, errors)) AS brier_score,
+       avg(errors[1] ** 2 + (errors[1] + errors[2]) ** 2) / 2 AS ranked_probability_score
+FROM usable GROUP BY model_name"""
+
 ROC_CURVES = f"""
 WITH points AS (
     SELECT DISTINCT model_name, class_id, score, count(*) FILTER (NOT is_positive) OVER descending AS false_positives,

@@ -1,6 +1,13 @@
 """The results of the feature jobs, in plain SQL."""
 
-from touchline.plans.inputs_sql import FEATURES_WITH_FORM, FEATURES_WITH_PLACEHOLDER, IN_TIME_ORDER, rounded_tenths
+from touchline.plans.inputs_sql import (
+    FEATURES_WITH_FORM,
+    FEATURES_WITH_PLACEHOLDER,
+    IN_TIME_ORDER,
+    SEASON,
+    rounded_tenths,
+)
+from touchline.sources.schemas import FEATURES
 
 MATCH_FEATURES = f"""
 SELECT match_api_id, match_date, home_team, away_team, home_advantage, rating_difference, form_difference,
@@ -27,3 +34,12 @@ SELECT match_outcome, match_count, match_count / total AS outcome_share,
        printf('%.1f%%', {rounded_tenths("match_count", "total")} / 10) AS percent_text,
        (row_number() OVER (ORDER BY match_count DESC, match_outcome))::INT AS frequency_rank
 FROM counts"""
+
+FEATURE_DRIFT = f"WITH features AS ({FEATURES_WITH_FORM})\n" + "\nUNION ALL\n".join(
+    f"""SELECT {SEASON} AS season, '{feature}' AS feature_name, count(*) AS match_count,
+               (avg({feature}) - feature_mean[{number}]) / feature_scale[{number}] AS mean_shift,
+               stddev_pop({feature}) / feature_scale[{number}] AS spread_ratio
+        FROM (SELECT *, 'logreg' AS model_name FROM features) JOIN saved_models USING (model_name)
+        GROUP BY season, feature_mean, feature_scale"""
+    for number, feature in enumerate(FEATURES, start=1)
+)

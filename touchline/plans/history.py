@@ -91,7 +91,7 @@ def recent_form_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each team by the mean total of its complete tactics assessments."""
-    return team_ratings(read_table(spark, data_dir, "team_attributes")).drop("last_rated_on")
+    return team_ratings(read_table(spark, data_dir, "team_attributes")).drop("total_strength", "last_rated_on")
 
 
 def rating_difference_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

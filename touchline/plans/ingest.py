@@ -23,7 +23,9 @@ def source_database_ingest(spark: SparkSession, database: str, output_dir: str |
     earlier copy is replaced.
     """
     folder = output_folder(spark, output_dir)
-    sources = {table: read_sqlite_table(spark, database, table, TABLES[name]) for table, name in DATABASE_TABLES.items()}
+    sources = {
+        table: read_sqlite_table(spark, database, table, TABLES[name]) for table, name in DATABASE_TABLES.items()
+    }
 
     def copy(table: str) -> DataFrame:
         stored = write_table(sources[table], table_path(folder, DATABASE_TABLES[table]))

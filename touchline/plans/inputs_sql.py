@@ -78,6 +78,8 @@ OUTCOME_NAMES = "['AWAY WIN', 'DRAW', 'HOME WIN']"
 
 IN_TIME_ORDER = "ORDER BY match_date NULLS LAST, match_api_id"
 
+SEASON = "year(match_date - INTERVAL 6 MONTHS)::INT"
+
 POINTS = "CASE WHEN scored > conceded THEN 3 WHEN scored = conceded THEN 1 ELSE 0 END"
 
 MATCHES = """
@@ -94,11 +96,11 @@ FROM team_attributes"""
 
 RATED_MATCHES = f"""
 WITH profiles AS (
-    SELECT team_api_id, any_value(team_long_name) AS name, sum(strength) / count(strength) AS rating
+    SELECT team_api_id, any_value(team_long_name) AS name, sum(strength) AS total, count(strength) AS n
     FROM ({ASSESSMENTS}) LEFT JOIN teams USING (team_api_id)
     GROUP BY team_api_id)
 SELECT matches.*, host.name AS home_team, visitor.name AS away_team, 1 AS home_advantage,
-       coalesce(host.rating - visitor.rating, 0) AS rating_difference
+       coalesce((host.total * visitor.n - visitor.total * host.n) / (host.n * visitor.n), 0) AS rating_difference
 FROM ({MATCHES}) matches
 JOIN profiles host ON host.team_api_id = home_team_api_id
 JOIN profiles visitor ON visitor.team_api_id = away_team_api_id"""

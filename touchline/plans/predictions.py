@@ -62,7 +62,7 @@ def what_if_probability_rows(
     requests = scenarios.valid_scenarios(read_table(spark, data_dir, "scenarios"))
     scenario = Window.partitionBy("scenario_id")
     agree = F.min("prediction").over(scenario) == F.max("prediction").over(scenario)
-    outcomes = ", ".join(f"'{name}', {p}, prediction = {k}" for k, name, p in zip(OUTCOMES, OUTCOME_NAMES, PROBABILITIES))
+    outcomes = ", ".join(f"'{OUTCOME_NAMES[k]}', {PROBABILITIES[k]}, prediction = {k}" for k in OUTCOMES)
     return (
         score_with_each(requests, classifiers)
         .withColumn("models_agree", agree)

@@ -46,9 +46,12 @@ SCALER_FIT = f"WITH features AS ({FEATURES_WITH_FORM})\n" + "\nUNION ALL\n".join
     for number, feature in enumerate(FEATURES, start=1)
 )
 
+_STANDARDISED = ", ".join(
+    f"({feature} - (SELECT avg({feature}) FROM training)) / (SELECT {_scale(feature)} FROM training) AS z_{feature}"
+    for feature in FEATURES
+)
+
 SCALED_FEATURES = f"""
 WITH features AS (SELECT *, coalesce(match_date >= '2023-07-01', true) AS is_test FROM ({FEATURES_WITH_FORM})),
 training AS (FROM features WHERE NOT is_test)
-SELECT match_api_id, is_test, {{}}, match_outcome FROM features WHERE EXISTS (FROM training)""".format(
-    ", ".join(f"({f} - (SELECT avg({f}) FROM training)) / (SELECT {_scale(f)} FROM training) AS z_{f}" for f in FEATURES)
-)
+SELECT match_api_id, is_test, {_STANDARDISED}, match_outcome FROM features WHERE EXISTS (FROM training)"""

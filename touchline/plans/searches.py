@@ -20,7 +20,14 @@ from touchline.sources.schemas import DOUBLE, FEATURES, INT, struct
 from touchline.sources.tables import read_table, small_table, write_table
 from touchline.sources.versioned_table import VersionedTable
 
-_TRIAL_FIELDS = {"generation": INT, "candidate": INT, "c": DOUBLE, "max_iter": INT, "cv_accuracy": DOUBLE, "iterations": INT}
+_TRIAL_FIELDS = {
+    "generation": INT,
+    "candidate": INT,
+    "c": DOUBLE,
+    "max_iter": INT,
+    "cv_accuracy": DOUBLE,
+    "iterations": INT,
+}
 
 
 def genetic_search(
@@ -40,14 +47,14 @@ def resumable_search(
     data_dir: str,
     output_dir: str | None = None,
     search: SearchSettings = SearchSettings(),
-    generation_budget: int | None = None,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Start or continue a genetic search that stores every generation, and return the stored log.
 
-    A run ends with the search, whose winner it then refits and stores, or after `generation_budget` new generations.
+    A run ends with the search, whose winner it then refits and stores, or once generation `stop_after` is stored.
     Other training rows or settings start a log of their own in `search_logs`.
     """
-    return _continue_search(_training_rows(spark, data_dir), output_folder(spark, output_dir), search, generation_budget)
+    return _continue_search(_training_rows(spark, data_dir), output_folder(spark, output_dir), search, stop_after)
 
 
 def genetic_search_resume(
@@ -105,16 +112,17 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_stratified_split(features).where("NOT is_test")
 
 
-def _continue_search(rows: DataFrame, folder: str, search: SearchSettings, generation_budget: int | None) -> DataFrame:
+def _continue_search(rows: DataFrame, folder: str, search: SearchSettings, stop_after: int | None) -> DataFrame:
     spark = rows.sparkSession
     schema = struct(**_TRIAL_FIELDS, run_no=INT)
     log = VersionedTable(spark, f"{folder}/search_logs/{_fingerprint(rows, search)}", schema)
     stored = log.read().collect()
     trials = [Trial(*row[:-1]) for row in stored]
     run_no = 1 + max((row["run_no"] for row in stored), default=0)
+    still_to_run = None if stop_after is None else max(stop_after - len(log.versions()), 0)
 
     with TrainingSet(rows, "fold") as training:
-        for generation in islice(evolve(training, search, trials), generation_budget):
+        for generation in islice(evolve(training, search, trials), still_to_run):
             log.commit(small_table(spark, ((*trial, run_no) for trial in generation), schema), generation[0].generation)
             trials += generation
         if is_over(trials, search):

@@ -8,8 +8,6 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    # Split a hot join key even when the next step would have reused the join's partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs run the same few plans many times; keep their generated code.

@@ -30,6 +30,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = hadoop_path(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file unless it is there."""
     file_system, path = hadoop_path(spark, location)

@@ -80,7 +80,10 @@ class ScalerStore:
 
     def save(self, name: str, profile: Profile) -> None:
         scaler = profile.scaler()
-        records = ((name, i + 1, feature, profile.rows, scaler.mean[i], scaler.scale[i]) for i, feature in enumerate(FEATURES))
+        records = (
+            (name, place + 1, feature, profile.rows, scaler.mean[place], scaler.scale[place])
+            for place, feature in enumerate(FEATURES)
+        )
         self._rows.replace(small_table(self._rows.spark, records, self.SCHEMA))
 
     def read(self, *names: str) -> DataFrame:

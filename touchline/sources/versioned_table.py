@@ -15,8 +15,9 @@ from touchline.sources.tables import small_table
 
 REMOVED = "is_removed"
 
-# Reading merges at most this many versions, because every so often they are folded into a snapshot.
-SNAPSHOT_EVERY = 16
+# Every so many versions, the changes are folded into a snapshot if they have grown to a share of the table. Small
+# batches thus never cause a rewrite of a large table, unless there come to be too many folders to read.
+SNAPSHOT_EVERY, _SNAPSHOT_AT_SHARE, _MOST_PENDING_VERSIONS = 16, 0.25, 1024
 
 
 @dataclass(frozen=True)
@@ -46,21 +47,20 @@ class VersionedTable:
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         self._write("changes", version, changes)
-        last_snapshot = max(self._marked("snapshots"), default=-1)
-        if self.key and sum(earlier > last_snapshot for earlier in versions) + 1 >= SNAPSHOT_EVERY:
+        if self.key and self._needs_snapshot():
             self._write("snapshots", version, self.read().withColumn(REMOVED, F.lit(False)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version."""
-        versions, snapshots = self._marked("changes", before), self._marked("snapshots", before)
+        versions = self._marked("changes", before)
         if not versions:
             return small_table(self.spark, [], self.schema)
         if not self.key:
             return self._scan("changes", versions).select(*self.schema.names)
-        kind, base = ("snapshots", snapshots[-1]) if snapshots else ("changes", versions[0])
+        kind, base, pending = self._base_and_pending(before)
         rows = self._scan(kind, [base])
-        if versions[-1] > base:
-            changes = self._scan("changes", [version for version in versions if version > base])
+        if pending:
+            changes = self._scan("changes", pending)
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
             newest = changes.withColumn("age", age).where("age = 1").drop("age")
             rows = rows.join(changes, list(self.key), "left_anti").unionByName(newest)
@@ -70,16 +70,32 @@ class VersionedTable:
         """The rows that one committed version added or replaced."""
         return self._scan("changes", [version]).where(f"NOT {REMOVED}").select(*self.schema.names)
 
+    def _base_and_pending(self, before: int | None = None) -> tuple[str, int, list[int]]:
+        """The latest snapshot, or failing that the first version, and the versions since."""
+        versions, snapshots = self._marked("changes", before), self._marked("snapshots", before)
+        kind, base = ("snapshots", snapshots[-1]) if snapshots else ("changes", versions[0])
+        return kind, base, [version for version in versions if version > base]
+
+    def _needs_snapshot(self) -> bool:
+        kind, base, pending = self._base_and_pending()
+        if not pending or len(pending) % SNAPSHOT_EVERY:
+            return False
+        changed = sum(files.size_in_bytes(self.spark, self._folder("changes", version)) for version in pending)
+        worthwhile = _SNAPSHOT_AT_SHARE * files.size_in_bytes(self.spark, self._folder(kind, base))
+        return changed >= worthwhile or len(pending) >= _MOST_PENDING_VERSIONS
+
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}/version={version}"
+
     def _marked(self, kind: str, before: int | None = None) -> list[int]:
         marked = map(int, files.list_names(self.spark, f"{self.path}/{kind}/_complete"))
         return sorted(version for version in marked if before is None or version < before)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        writer = rows.select(*self.schema.names, REMOVED).write.mode("overwrite")
-        writer.parquet(f"{self.path}/{kind}/version={version}")
+        rows.select(*self.schema.names, REMOVED).write.parquet(self._folder(kind, version), mode="overwrite")
         files.touch(self.spark, f"{self.path}/{kind}/_complete/{version}")
 
     def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(REMOVED, BOOLEAN), StructField("version", LONG)])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(f"{self.path}/{kind}/version={version}" for version in versions))
+        return reader.parquet(*(self._folder(kind, version) for version in versions))

@@ -51,4 +51,5 @@ def follow_requests(scenarios: DataFrame, router: ModelRouter, folder: str, ever
     def read() -> DataFrame:
         return days.read().withColumn("mean_p_home", F.expr("sum_p_home / request_count")).drop("sum_p_home")
 
-    return LiveTable([start(first_arrivals(scenarios, "scenario_id"), f"{folder}/checkpoint", apply_batch, every)], read)
+    query = start(first_arrivals(scenarios, "scenario_id"), f"{folder}/checkpoint", apply_batch, every)
+    return LiveTable([query], read)

@@ -23,8 +23,8 @@ def follow_accuracy(forecasts: DataFrame, records: DataFrame, folder: str, every
 
     Equal picks are tallied before the join, so a much-forecast match holds a few rows of state and not one each.
     """
-    picks = forecasts.where(VALID_PICK).selectExpr("forecast_id", "model_name", "match_id AS match_api_id", "prediction")
-    picks = tally_within_tasks(first_arrivals(picks, "forecast_id").drop("forecast_id"))
+    picks = forecasts.selectExpr("forecast_id", "model_name", "match_id AS match_api_id", "prediction")
+    picks = tally_within_tasks(first_arrivals(picks.where(VALID_PICK), "forecast_id").drop("forecast_id"))
     results = played_matches(records).select(
         "match_api_id", "match_outcome", month_label("match_date").alias("match_month")
     )

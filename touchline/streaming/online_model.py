@@ -88,8 +88,11 @@ def follow_results(records: DataFrame, profiles: Lookup, folder: str, every: str
 
     def apply_batch(matches: DataFrame, number: int) -> None:
         enter_matches(ledger, rated_matches(matches, profiles), number)
-        arrivals = with_differences(ledger.read_version(number)).join(matches, "match_api_id", "left_semi")
-        arrivals = materialize(arrivals.select("match_api_id", season("match_date").alias("season"), "match_outcome", *FEATURES))
+        arrivals = materialize(
+            with_differences(ledger.read_version(number))
+            .join(matches, "match_api_id", "left_semi")
+            .select("match_api_id", season("match_date").alias("season"), "match_outcome", *FEATURES)
+        )
         stored = memories.read_version(number - 1).first() if number else None
         memory, before_season = _learn(arrivals, _Memory.from_record(stored) if stored else None)
 
