@@ -41,12 +41,19 @@ def score_with_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFr
 
 def score_with_own_logistic(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Score each row with the single-layer model of its `model_name`, however many models there are."""
-    inputs = [f"({feature} - feature_mean[{i}]) / feature_scale[{i}]" for i, feature in enumerate(FEATURES)]
-    scores = _score_struct(
-        " + ".join([f"layers[0].bias[{k}]", *(f"layers[0].weights[{k}][{i}] * ({z})" for i, z in enumerate(inputs))])
+    # Folding each scaler into its weights beforehand leaves a row nothing to do but three short sums of products.
+    slopes = {
+        f"_slope_{k}_{i}": f"layers[0].weights[{k}][{i}] / feature_scale[{i}]"
         for k in OUTCOMES
-    )
-    return _with_prediction(Lookup.of(models).attach(rows, "model_name").select(*rows.columns, scores.alias("_scores")))
+        for i in range(len(FEATURES))
+    }
+    offsets = {
+        f"_offset_{k}": f"layers[0].bias[{k}] - ({_dot(k, [f'feature_mean[{i}]' for i in range(len(FEATURES))])})"
+        for k in OUTCOMES
+    }
+    flat = models.selectExpr("model_name", *(f"{value} AS {name}" for name, value in (slopes | offsets).items()))
+    scores = _score_struct(f"_offset_{k} + {_dot(k, FEATURES)}" for k in OUTCOMES)
+    return _with_prediction(Lookup.of(flat).attach(rows, "model_name").select(*rows.columns, scores.alias("_scores")))
 
 
 class ModelRouter:
@@ -108,6 +115,10 @@ def _scores(model: Classifier) -> Column:
     return network_scores(*FEATURES)
 
 
+def _dot(outcome: int, values: Iterable[str]) -> str:
+    return " + ".join(f"_slope_{outcome}_{i} * {value}" for i, value in enumerate(values))
+
+
 def _score_struct(expressions: Iterable[str]) -> Column:
     return F.struct(*(F.expr(f"{expression} AS {name}") for expression, name in zip(expressions, _SCORE_NAMES)))
 

@@ -52,7 +52,7 @@ def cohort_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     The features are finished first, so an opponent's history includes its matches outside the cohort.
     """
     features = inputs.features_with_placeholder(spark, data_dir, named=True).drop("match_date")
-    return cohorts.in_cohorts(features, read_table(spark, data_dir, "cohorts")).select("cohort_name", *features.columns)
+    return cohorts.in_cohorts(features, read_table(spark, data_dir, "cohorts"))
 
 
 def cohort_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

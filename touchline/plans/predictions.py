@@ -33,7 +33,7 @@ def score_scenarios(spark: SparkSession, scenario_table: str, model_store: str)
     """Answer the what-if requests in any table from any model store; see `what_if_scoring`."""
     router = ModelRouter(ModelStore(spark, model_store).table())
     requests = read_table_at(spark, scenario_table, "scenarios").select("scenario_id", "model_name", *FEATURES)
-    answers = scenarios.as_answers(router.score(requests.distinct()))
+    answers = scenarios.as_answers(router.score(requests.dropDuplicates(["scenario_id"])))
     return answers.select("scenario_id", "model_name", "status", *PROBABILITIES, "predicted_outcome")
 
 
