@@ -30,6 +30,7 @@ def test_replacing_one_name_leaves_the_others(spark, tmp_path, shared_folders):
     table = NamedTable(spark, str(tmp_path / "table"), NAMED, shared_folders=shared_folders)
     assert table.read().isEmpty()
     table.replace(small_table(spark, [(name, value) for name in names for value in (1, 2)], NAMED))
+    table = NamedTable(spark, table.path, NAMED, shared_folders=5)
     table.replace(small_table(spark, [("mlp", 3), ("new", 3)], NAMED))
     table.replace(small_table(spark, [], NAMED))
     others = [(name, value) for name in names[1:] for value in (1, 2)]

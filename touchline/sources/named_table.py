@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ class NamedTable:
     """Rows filed by the name in `name_column`, and replaced through dynamic partition overwrite.
 
     Each name has a folder of its own. A table of very many small entries sets `shared_folders` instead, so that
-    the number of files does not grow with the number of names. A table must always be opened with the same value.
+    the number of files does not grow with the number of names. An existing table keeps the layout it has.
     """
 
     spark: SparkSession
@@ -31,8 +32,9 @@ class NamedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Store `rows` in place of all earlier rows of the names they bear. Other names keep their rows."""
-        filed = rows.select(*self.schema.names, self._folder_of(F.col(self.name_column)).alias("folder"))
-        if self.shared_folders:
+        shared_folders = self._layout()
+        filed = rows.select(*self.schema.names, _folder_of(F.col(self.name_column), shared_folders).alias("folder"))
+        if shared_folders:
             filed = self._with_neighbours(filed).hint("rebalance", "folder")
         writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("folder").parquet(self.path)
@@ -41,7 +43,8 @@ class NamedTable:
         """The rows of all names, or of the given ones, in which case only their folders are opened."""
         rows = self._scan()
         if names is not None:
-            folders = [self._folder_of(F.lit(name)) for name in names]
+            shared_folders = self._layout()
+            folders = [_folder_of(F.lit(name), shared_folders) for name in names]
             rows = rows.where(F.col("folder").isin(folders) & F.col(self.name_column).isin(list(names)))
         return rows.drop("folder")
 
@@ -51,11 +54,13 @@ class NamedTable:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def _folder_of(self, name: Column) -> Column:
-        if self.shared_folders:
-            return F.concat(F.lit("shared-"), F.pmod(F.xxhash64(name), F.lit(self.shared_folders)).cast("string"))
-        # Names may be empty, very long or differ only in case, none of which a folder name can express.
-        return F.concat_ws("-", F.substring(F.url_encode(name), 1, 64), F.hex(F.xxhash64(name)))
+    def _layout(self) -> int | None:
+        """The number of shared folders, or None for a folder per name."""
+        for entry in files.list_names(self.spark, self.path):
+            if entry.startswith("folder="):
+                shared = re.fullmatch(r"folder=\d+_of_(\d+)", entry)
+                return int(shared[1]) if shared else None
+        return self.shared_folders
 
     def _with_neighbours(self, filed: DataFrame) -> DataFrame:
         """Add the stored rows of other names in the folders that are about to be rewritten."""
@@ -65,3 +70,10 @@ class NamedTable:
         rewritten = self._scan().join(F.broadcast(filed.select("folder").distinct()), "folder", "left_semi")
         replaced = Lookup.of(filed.select(self.name_column).distinct())
         return filed.unionByName(materialize(replaced.attach(rewritten, self.name_column, "left_anti")))
+
+
+def _folder_of(name: Column, shared_folders: int | None) -> Column:
+    if shared_folders:
+        return F.concat_ws("_of_", F.pmod(F.xxhash64(name), F.lit(shared_folders)), F.lit(shared_folders))
+    # Names may be empty, very long or differ only in case, none of which a folder name can express.
+    return F.concat_ws("-", F.substring(F.url_encode(name), 1, 64), F.hex(F.xxhash64(name)))

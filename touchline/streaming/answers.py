@@ -13,7 +13,7 @@ from touchline.sources.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, stru
 from touchline.sources.versioned_table import VersionedTable
 from touchline.streaming.copies import first_arrivals
 from touchline.streaming.runner import LiveTable, start
-from touchline.streaming.totals import add_to_totals
+from touchline.streaming.sinks import add_to_totals, commit_batch
 
 _ANSWER = struct(
     scenario_id=LONG,
@@ -41,7 +41,7 @@ def follow_requests(scenarios: DataFrame, router: ModelRouter, folder: str, ever
     days = VersionedTable(spark, f"{folder}/daily_totals", _DAY, ["request_day", "model_name"])
 
     def apply_batch(requests: DataFrame, number: int) -> None:
-        answers.commit(as_answers(router.score(requests)), number)
+        commit_batch(answers, as_answers(router.score(requests)), number)
         accepted = answers.read_version(number).where("status = 'ok'")
         totals = accepted.groupBy(day_label("requested_at").alias("request_day"), "model_name").agg(
             F.expr("count(*) AS request_count"), *outcome_counts("prediction"), F.expr("sum(p_home) AS sum_p_home")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -10,6 +12,7 @@ from touchline.sources.schemas import STRING, TABLES
 from touchline.sources.versioned_table import VersionedTable
 from touchline.streaming.copies import first_arrivals
 from touchline.streaming.runner import LiveTable, start
+from touchline.streaming.sinks import commit_batch
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -24,8 +27,9 @@ def follow_feed(feed: DataFrame, folder: str, every: str | None = None) -> LiveT
     current = current_messages(first_arrivals(valid_messages(feed).drop("remark"), "update_id"))
     rejected = first_arrivals(rejected_messages(feed), "update_id")
     matches = VersionedTable(spark, f"{folder}/matches", current.schema, ["match_id"])
+    quarantine = quarantine_table(spark, folder)
     queries = [
-        start(current, f"{folder}/checkpoint/matches", matches.commit, every, "update"),
-        start(rejected, f"{folder}/checkpoint/quarantine", quarantine_table(spark, folder).commit, every),
+        start(current, f"{folder}/checkpoint/matches", partial(commit_batch, matches), every, "update"),
+        start(rejected, f"{folder}/checkpoint/quarantine", partial(commit_batch, quarantine), every),
     ]
     return LiveTable(queries, matches.read)

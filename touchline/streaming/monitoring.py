@@ -13,7 +13,7 @@ from touchline.sources.schemas import LONG, STRING, struct
 from touchline.sources.versioned_table import VersionedTable
 from touchline.streaming.copies import first_arrivals, tally_within_tasks
 from touchline.streaming.runner import LiveTable, start
-from touchline.streaming.totals import add_to_totals
+from touchline.streaming.sinks import add_to_totals
 
 _MONTH = struct(model_name=STRING, match_month=STRING, forecast_count=LONG, correct_count=LONG, home_wins=LONG)
 

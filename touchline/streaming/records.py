@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -14,6 +16,7 @@ from touchline.operators.ratings import team_ratings
 from touchline.sources.schemas import DOUBLE, INT, LONG, TIMESTAMP, struct
 from touchline.sources.versioned_table import VersionedTable
 from touchline.streaming.runner import LiveTable, start
+from touchline.streaming.sinks import commit_batch
 
 _RECENT_MATCH = struct(match_api_id=LONG, match_date=TIMESTAMP, scored=INT, conceded=INT)
 _TEAM_FORM = struct(
@@ -40,7 +43,8 @@ def follow_head_to_head(records: DataFrame, folder: str, every: str | None = Non
         )
     )
     table = VersionedTable(records.sparkSession, f"{folder}/pairings", pairings.schema, PAIR)
-    return LiveTable([start(pairings, f"{folder}/checkpoint", table.commit, every, "update")], table.read)
+    query = start(pairings, f"{folder}/checkpoint", partial(commit_batch, table), every, "update")
+    return LiveTable([query], table.read)
 
 
 def follow_team_strength(attributes: DataFrame, teams: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -51,7 +55,7 @@ def follow_team_strength(attributes: DataFrame, teams: DataFrame, folder: str, e
         return ratings.join(teams, "team_api_id", "left").select(*columns)
 
     def apply_batch(changed: DataFrame, number: int) -> None:
-        table.commit(named(changed), number)
+        commit_batch(table, named(changed), number)
 
     ratings = team_ratings(attributes)
     table = VersionedTable(attributes.sparkSession, f"{folder}/ratings", named(ratings).schema, ["team_api_id"])

@@ -51,18 +51,14 @@ def start(
 ) -> StreamingQuery:
     """Hand each batch and its number to `apply_batch`: at intervals such as "1 minute", or else until caught up.
 
-    A batch that was interrupted comes again under the same number, so `apply_batch` must commit by that number. It
-    gets a stored copy of the batch and may read it any number of times, or not at all, without the stream's
-    stateful operators running twice or being skipped.
+    A batch that was interrupted comes again under the same number, so `apply_batch` must commit by that number. The
+    intermediate tables that it makes are removed after each batch.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with scratch.scope(spark):
-            folder = scratch.new_folder(spark, "batch")
-            batch.write.mode("append").parquet(folder)
-            # Back in the caller's session, because a stateful stream's own has adaptive execution turned off.
-            apply_batch(spark.read.schema(batch.schema).parquet(folder), number)
+            apply_batch(batch, number)
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).option("checkpointLocation", checkpoint)
     with _state_defaults(spark):
