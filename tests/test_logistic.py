@@ -14,9 +14,9 @@ from tests.support import feature_rows, run_sql
 from touchline.errors import NotEnoughDataError
 from touchline.functions.outcomes import PROBABILITIES
 from touchline.learning.logistic import Fit, fit_in_memory, fit_logistic, fit_together
+from touchline.learning.scaling import standardised
 from touchline.learning.training_set import TrainingSet
 from touchline.learning.validation import CrossValidation, ablate, walk_forward
-from touchline.operators.scaling import standardised
 from touchline.operators.scenarios import INPUT_RANGES
 from touchline.plans import history_sql, inputs_sql, training, validation
 from touchline.sources.schemas import FEATURES

@@ -11,11 +11,11 @@ from tests import brute_force
 from tests.support import executed_plan, stored_models
 from touchline.errors import MissingModelError
 from touchline.functions.outcomes import PROBABILITIES
-from touchline.operators.scoring import score, score_with_each
+from touchline.learning.scoring import score, score_with_each
 from touchline.plans import inputs, predictions
-from touchline.sources.model_store import ModelStore
 from touchline.sources.schemas import FEATURES
 from touchline.sources.tables import table_path
+from touchline.stores.model_store import ModelStore
 
 
 def test_the_grid_is_complete_scored_and_summed_up(spark, small_dir, tmp_path):

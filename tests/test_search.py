@@ -63,7 +63,7 @@ def test_two_sittings_equal_one_and_a_third_changes_nothing(spark, small_dir, un
 
 
 def test_resuming_skips_stored_and_half_written_work(spark, small_dir, uninterrupted, tmp_path, monkeypatch):
-    stored = searches.resumable_search(spark, small_dir, str(tmp_path), generation_budget=2).collect()
+    stored = searches.resumable_search(spark, small_dir, str(tmp_path), stop_after=2).collect()
     assert not (tmp_path / "models").exists()
     # Made up for the test: files of a third generation that was never marked complete.
     (changes,) = tmp_path.glob("search_logs/*/changes")

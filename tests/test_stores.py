@@ -13,12 +13,12 @@ from touchline import scratch
 from touchline.errors import MissingModelError
 from touchline.plans import evaluation, inputs
 from touchline.sources import versioned_table
-from touchline.sources.metrics_store import MetricsStore
-from touchline.sources.model_store import ModelStore
-from touchline.sources.named_table import NamedTable
 from touchline.sources.schemas import BOOLEAN, LONG, STRING, struct
 from touchline.sources.tables import small_table
 from touchline.sources.versioned_table import VersionedTable
+from touchline.stores.metrics_store import MetricsStore
+from touchline.stores.model_store import ModelStore
+from touchline.stores.named_table import NamedTable
 
 NAMED = struct(model_name=STRING, value=LONG)
 KEYED = struct(id=LONG, value=LONG)

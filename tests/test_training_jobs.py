@@ -11,13 +11,14 @@ import pytest
 
 from tests import brute_force
 from tests.support import configured, feature_rows, run_sql, stored_models, write_tables
+from touchline.errors import NotEnoughDataError
 from touchline.learning import grouped
 from touchline.learning.network import NetworkSettings
 from touchline.operators.splits import with_stratified_split
-from touchline.plans import cohorts, cohorts_sql, evaluation, features_sql, inputs_sql, training
+from touchline.plans import cohorts, cohorts_sql, evaluation, features_sql, inputs_sql, training, validation
 from touchline.settings import TASK_ROWS
-from touchline.sources.metrics_store import MetricsStore
-from touchline.sources.schemas import FEATURES
+from touchline.sources.schemas import FEATURES, TABLES
+from touchline.stores.metrics_store import MetricsStore
 
 
 def split(spark, matches: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -102,6 +103,16 @@ def test_only_cohorts_that_can_be_split_are_trained(spark, tmp_path):
     assert cohorts.cohort_versus_global(spark, data_dir).isEmpty()
 
 
+def test_without_matches_there_is_nothing_to_validate_and_a_fit_says_why(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **dict.fromkeys(TABLES, []) | {"cohorts": [("idle", ["Idle Rovers"])]})
+    assert cohorts.cohort_models(spark, data_dir).collect() == [("idle", 0, True, False, *[None] * 6)]
+    for job in (validation.walk_forward_backtest, validation.feature_ablation, cohorts.cohort_versus_global):
+        assert job(spark, data_dir).isEmpty()
+    for job in (training.logistic_fit, training.train_all_models, validation.cv_fitness):
+        with pytest.raises(NotEnoughDataError):
+            job(spark, data_dir)
+
+
 def test_cohort_and_global_models_are_compared_on_the_same_later_matches(spark, small_dir):
     matches = run_sql(inputs_sql.FEATURES_WITH_FORM, small_dir).to_pandas()
     is_early = matches["match_date"] < "2023-07-01"

@@ -1 +1 @@
-"""Fitting outcome models. Tasks reduce their rows to a few sums, and only those sums and the weights travel."""
+"""Fitting and applying outcome models. Tasks reduce their rows to a few sums, and only sums and weights travel."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,16 +39,21 @@ def fit_per_name(stored: DataFrame) -> DataFrame:
 
     small_groups = large.attach(rows, "model_name", "left_anti").groupBy("model_name")
     small_groups.applyInArrow(_fit_small_group, _MODEL_SCHEMA).write.mode("append").parquet(folder)
+    for names, large_rows in _turns(large, rows):
+        _fit_large_groups(large_rows, names).write.mode("append").parquet(folder)
+    return spark.read.schema(_MODEL_SCHEMA).parquet(folder)
+
 
+def _turns(large: Lookup, rows: DataFrame) -> Iterator[tuple[list[str], DataFrame]]:
+    """The large groups in bounded lots: the names of each, and a scan of just its rows."""
     turns = math.ceil(large.table.count() / LARGE_GROUPS_AT_ONCE)
+    if not turns:
+        return
     turn_of_name = F.expr(f"pmod(xxhash64(model_name), {turns})")
-    rows = rows.withColumn("turn", turn_of_name)
-    if turns > 1:
-        rows = materialize(large.attach(rows, "model_name", "left_semi"), partition_by=["turn"])
+    large_rows = large.attach(rows, "model_name", "left_semi").withColumn("turn", turn_of_name)
+    by_turn = materialize(large_rows, partition_by=["turn"])
     for turn in range(turns):
-        names = [name for (name,) in large.table.where(turn_of_name == turn).collect()]
-        _fit_large_groups(rows.where(f"turn = {turn}"), names).write.mode("append").parquet(folder)
-    return spark.read.schema(_MODEL_SCHEMA).parquet(folder)
+        yield [name for (name,) in large.table.where(turn_of_name == turn).collect()], by_turn.where(f"turn = {turn}")
 
 
 def _fit_small_group(group: pa.Table) -> pa.Table:

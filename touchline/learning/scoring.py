@@ -16,9 +16,9 @@ from pyspark.sql.types import StructField, StructType
 from touchline.functions.numbers import double_literal
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, most_likely_outcome
 from touchline.learning.model import Classifier
+from touchline.learning.scaling import standardised
 from touchline.learning.training_set import feature_matrix
 from touchline.operators.lookup import Lookup
-from touchline.operators.scaling import standardised
 from touchline.scratch import materialize
 from touchline.settings import TASK_ROWS
 from touchline.sources.schemas import DOUBLE, FEATURES, struct

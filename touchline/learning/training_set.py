@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.errors import NotEnoughDataError
 from touchline.functions.draws import SHUFFLING, draw
 from touchline.functions.outcomes import OUTCOME_NAMES
-from touchline.operators.scaling import Profile, profile_parts
+from touchline.learning.scaling import Profile, profile_parts
 from touchline.settings import DIRECT_SUM_TASKS
 from touchline.sources.schemas import FEATURES
 
@@ -34,7 +34,8 @@ class TrainingSet:
 
     The SQL expression `part` numbers the rows by fold, season or the like, so that many models can learn from
     different parts in the same pass. `stored` must be a scan of a stored table: that is all a lost executor's
-    partitions then need to be rebuilt from. `shuffled` puts the rows in a fixed random order.
+    partitions then need to be rebuilt from. `shuffled` deals the rows to `tasks` partitions in a fixed random order;
+    otherwise they stay in the partitions of the scan, which are about as many.
     """
 
     def __init__(self, stored: DataFrame, part: str = "0", shuffled: bool = False) -> None:
@@ -43,11 +44,8 @@ class TrainingSet:
         row_count = sum(profile.rows for profile in self.profiles.values())
         worthwhile = min(math.ceil(row_count / _FEWEST_ROWS_PER_TASK), self.spark.sparkContext.defaultParallelism)
         self.tasks = max(1, worthwhile, math.ceil(row_count / _MOST_ROWS_PER_TASK))
-        if shuffled:
-            order = draw(SHUFFLING, "match_api_id")
-            rows = stored.repartition(self.tasks, order).sortWithinPartitions(order)
-        else:
-            rows = stored.coalesce(self.tasks)
+        order = draw(SHUFFLING, "match_api_id")
+        rows = stored.repartition(self.tasks, order).sortWithinPartitions(order) if shuffled else stored
         # Caching whole batches as bytes spares every pass the conversion of each row, which costs more than the sums.
         self._blocks = rows.selectExpr(f"int({part})", "match_outcome", *FEATURES).mapInArrow(_pack, "block binary")
 

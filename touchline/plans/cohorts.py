@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from touchline.functions.outcomes import OUTCOMES, log_loss, outcome_counts
 from touchline.learning.grouped import fit_per_name
 from touchline.learning.logistic import fit_logistic
+from touchline.learning.scoring import score, score_with_own_logistic
 from touchline.learning.training_set import TrainingSet
 from touchline.operators import cohorts, forecasts, metrics
 from touchline.operators.lookup import Lookup
 from touchline.operators.matches import PAIR, with_team_names
-from touchline.operators.scoring import score, score_with_own_logistic
 from touchline.operators.splits import HOLDOUT_START, with_split_per_group, with_time_split, with_training_quotas
 from touchline.parallel import side_by_side
 from touchline.plans import inputs
 from touchline.scratch import materialize, output_folder
-from touchline.sources.metrics_store import MetricsStore
-from touchline.sources.model_store import ModelStore
 from touchline.sources.schemas import BOOLEAN, DOUBLE, FEATURES, LONG, STRING, struct
 from touchline.sources.tables import read_table, small_table, write_table
+from touchline.stores.metrics_store import MetricsStore
+from touchline.stores.model_store import ModelStore
 
 # Cohort models are many and small, so their stores file them in this many folders and not in one each.
 COHORT_STORE_FOLDERS = 16

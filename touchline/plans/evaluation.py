@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import OUTCOME_NAMES, OUTCOMES
+from touchline.learning.scoring import score_with_each
 from touchline.operators import curves, forecasts, metrics, sketches
-from touchline.operators.scoring import score_with_each
 from touchline.plans import inputs
 from touchline.scratch import materialize, output_folder
-from touchline.sources.metrics_store import MetricsStore
 from touchline.sources.tables import read_table
+from touchline.stores.metrics_store import MetricsStore
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

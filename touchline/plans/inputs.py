@@ -8,9 +8,9 @@ from touchline.operators import features
 from touchline.operators.lookup import Lookup
 from touchline.operators.matches import played_matches
 from touchline.scratch import materialize
-from touchline.sources.model_store import ModelStore
 from touchline.sources.schemas import FEATURES
 from touchline.sources.tables import read_table, table_path
+from touchline.stores.model_store import ModelStore
 
 
 def played(spark: SparkSession, data_dir: str) -> DataFrame:

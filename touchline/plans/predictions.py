@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import OUTCOME_NAMES, OUTCOMES, PROBABILITIES, outcome_counts, outcome_name
+from touchline.learning.scoring import ModelRouter, score, score_with_each
 from touchline.operators import scenarios
 from touchline.operators.features import rated_matches, with_features
 from touchline.operators.lookup import Lookup
 from touchline.operators.matches import all_matches
-from touchline.operators.scoring import ModelRouter, score, score_with_each
 from touchline.plans import inputs
 from touchline.scratch import output_folder
-from touchline.sources.model_store import BASELINE_MODEL, GLOBAL_MODELS, ModelStore
-from touchline.sources.named_table import NamedTable
 from touchline.sources.schemas import DOUBLE, FEATURES, INT, LONG, STRING, struct
 from touchline.sources.tables import read_table, read_table_at, table_path
+from touchline.stores.model_store import BASELINE_MODEL, GLOBAL_MODELS, ModelStore
+from touchline.stores.named_table import NamedTable
 
 _MATCH_PREDICTION = struct(
     model_name=STRING, match_api_id=LONG, match_outcome=INT, **dict.fromkeys(PROBABILITIES, DOUBLE), prediction=INT

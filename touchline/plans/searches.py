@@ -15,10 +15,10 @@ from touchline.operators import trials as logs
 from touchline.operators.splits import with_stratified_split
 from touchline.plans import inputs
 from touchline.scratch import output_folder
-from touchline.sources.model_store import TUNED_MODEL, ModelStore
 from touchline.sources.schemas import DOUBLE, FEATURES, INT, struct
 from touchline.sources.tables import read_table, small_table, write_table
 from touchline.sources.versioned_table import VersionedTable
+from touchline.stores.model_store import TUNED_MODEL, ModelStore
 
 _TRIAL_FIELDS = {
     "generation": INT,

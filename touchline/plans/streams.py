@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.scoring import ModelRouter
+from touchline.learning.scoring import ModelRouter
 from touchline.plans import inputs
 from touchline.scratch import output_folder
 from touchline.sources.tables import read_table, stream_table

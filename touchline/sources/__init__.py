@@ -1 +1 @@
-"""Reading the input tables, and the stores that jobs write."""
+"""Reading and writing tables."""

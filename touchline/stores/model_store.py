@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from touchline.errors import MissingModelError
 from touchline.learning.model import Classifier
-from touchline.operators.scaling import Profile
+from touchline.learning.scaling import Profile
 from touchline.sources import files
-from touchline.sources.named_table import NamedTable
 from touchline.sources.schemas import DOUBLE, FEATURES, INT, LONG, STRING, TABLES, struct
 from touchline.sources.tables import read_table_at, small_table
+from touchline.stores.named_table import NamedTable
 
 # The baseline logistic model, the neural network, and the logistic model tuned by genetic search.
 BASELINE_MODEL, NETWORK_MODEL, TUNED_MODEL = GLOBAL_MODELS = ("logreg", "mlp", "ga")

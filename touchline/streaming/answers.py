@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.calendar import day_label
 from touchline.functions.outcomes import OUTCOME_COUNTS, PROBABILITIES, outcome_counts
+from touchline.learning.scoring import ModelRouter
 from touchline.operators.scenarios import as_answers
-from touchline.operators.scoring import ModelRouter
 from touchline.sources.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from touchline.sources.versioned_table import VersionedTable
 from touchline.streaming.copies import first_arrivals

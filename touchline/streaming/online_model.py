@@ -19,17 +19,17 @@ from touchline.functions.calendar import season
 from touchline.functions.outcomes import PROBABILITIES, home_win, log_loss
 from touchline.learning.logistic import Fit, Penalty, as_classifier, fit_together, ridge
 from touchline.learning.model import Classifier, Scaler
+from touchline.learning.scoring import score_with_own_logistic
 from touchline.learning.training_set import TrainingSet
 from touchline.operators.features import rated_matches, with_differences
 from touchline.operators.lookup import Lookup
 from touchline.operators.matches import played_matches
 from touchline.operators.revision import feature_ledger
-from touchline.operators.scoring import score_with_own_logistic
 from touchline.scratch import materialize
-from touchline.sources.model_store import ModelStore
 from touchline.sources.schemas import DOUBLE, FEATURES, INT, LONG, STRING, TABLES, VECTOR, struct
 from touchline.sources.tables import small_table
 from touchline.sources.versioned_table import VersionedTable
+from touchline.stores.model_store import ModelStore
 from touchline.streaming.features import enter_matches
 from touchline.streaming.runner import LiveTable, start
 
