@@ -25,16 +25,15 @@ _ARROW_MODEL_SCHEMA = to_arrow_schema(_MODEL_SCHEMA)
 LARGE_GROUPS_AT_ONCE = 2000
 
 
-def fit_per_name(stored: DataFrame) -> DataFrame:
+def fit_per_name(stored: DataFrame, sizes: DataFrame) -> DataFrame:
     """A stored model table with a scaler and model for each `model_name`, whose rows must hold every outcome.
 
-    Groups are counted first. One that fits in a task is fitted there, in parallel with the others. A larger one is
-    never gathered: it is fitted in passes over its rows where they lie, as a global model is.
+    `sizes` gives each name's number of `train_rows`. A group that fits in a task is fitted there, in parallel with
+    the others. A larger one is never gathered: it is fitted in passes over its rows, as a global model is.
     """
     spark = stored.sparkSession
     rows = stored.select("model_name", "match_outcome", *FEATURES)
-    sizes = rows.groupBy("model_name").count()
-    large = Lookup.of(sizes.where(f"count > {TASK_ROWS.of(spark)}").select("model_name"))
+    large = Lookup.of(sizes.where(f"train_rows > {TASK_ROWS.of(spark)}").select("model_name"))
     folder = new_folder(spark, "models")
 
     small_groups = large.attach(rows, "model_name", "left_anti").groupBy("model_name")

@@ -69,23 +69,24 @@ def cohort_models(spark: SparkSession, data_dir: str, output_dir: str | None = N
     matches = inputs.stored_for_fitting(cohort_matches(spark, data_dir), "cohort_name")
     outcomes = materialize(matches.groupBy("cohort_name").agg(*outcome_counts("match_outcome")))
     summary = cohorts.describe_cohorts(read_table(spark, data_dir, "cohorts"), outcomes)
-    summary = write_table(summary, f"{folder}/cohort_summary")
+    quotas = with_training_quotas(outcomes.where(cohorts.TRAINABLE)).withColumn("model_name", model_name)
+    split = with_split_per_group(matches, quotas, "cohort_name").withColumn("model_name", model_name)
+    split = inputs.stored_for_fitting(split, "model_name", "is_test")
+    sizes = quotas.selectExpr("model_name", "quotas[0] + quotas[1] + quotas[2] AS train_rows")
+    models = fit_per_name(split.where("NOT is_test"), sizes)
 
-    split = with_split_per_group(matches, with_training_quotas(outcomes.where(cohorts.TRAINABLE)), "cohort_name")
-    split = inputs.stored_for_fitting(split.withColumn("model_name", model_name), "model_name", "is_test")
-    models = fit_per_name(split.where("NOT is_test"))
     scored = score_with_own_logistic(split, models)
-    side_by_side(spark, lambda: model_store.save_all(models), lambda: metrics_store.evaluate(scored.where("is_test")))
-
-    fits = (
-        scored.where("NOT is_test")
-        .groupBy("model_name")
-        .agg(F.expr("count(*) AS train_rows"), F.avg(log_loss("match_outcome")).alias("train_log_loss"))
-        .join(metrics_store.metrics(), "model_name")
+    training_quality = (F.expr("count(*) AS train_rows"), F.avg(log_loss("match_outcome")).alias("train_log_loss"))
+    fits, *_ = side_by_side(
+        spark,
+        lambda: materialize(scored.where("NOT is_test").groupBy("model_name").agg(*training_quality)),
+        lambda: metrics_store.evaluate(scored.where("is_test")),
+        lambda: model_store.save_all(models),
+        lambda: write_table(summary, f"{folder}/cohort_summary"),
     )
     return (
         summary.withColumn("model_name", model_name)
-        .join(fits, "model_name", "left")
+        .join(fits.join(metrics_store.metrics(), "model_name"), "model_name", "left")
         .selectExpr(
             "cohort_name",
             "match_count",
@@ -110,15 +111,19 @@ def cohort_versus_global(spark: SparkSession, data_dir: str, holdout_start: str
     features = inputs.stored_for_fitting(split, "home_team", "away_team", "is_test")
     members = cohorts.in_cohorts(features, read_table(spark, data_dir, "cohorts"))
     members = materialize(members.selectExpr("cohort_name AS model_name", "is_test", "match_outcome", *FEATURES))
-    sides = ["bool_or(is_test)", *(f"bool_or(NOT is_test AND match_outcome = {outcome})" for outcome in OUTCOMES)]
-    eligible = members.groupBy("model_name").agg(F.expr(" AND ".join(sides)).alias("is_eligible")).where("is_eligible")
-    members = Lookup.of(eligible).attach(members, "model_name", "left_semi")
+    needs = ["bool_or(is_test)", *(f"bool_or(NOT is_test AND match_outcome = {outcome})" for outcome in OUTCOMES)]
+    eligible = Lookup.of(
+        members.groupBy("model_name")
+        .agg(F.expr("count_if(NOT is_test) AS train_rows"), F.expr(f"{' AND '.join(needs)} AS is_eligible"))
+        .where("is_eligible")
+    )
+    members = eligible.attach(members, "model_name", "left_semi")
 
     with TrainingSet(features.where("NOT is_test")) as training:
         if not training.has_every_outcome(training.parts):
             return small_table(spark, [], _CONTEST)
         global_model, own_models = side_by_side(
-            spark, lambda: fit_logistic(training), lambda: fit_per_name(members.where("NOT is_test"))
+            spark, lambda: fit_logistic(training), lambda: fit_per_name(members.where("NOT is_test"), eligible.table)
         )
 
     test_loss = F.when(F.col("is_test"), log_loss("match_outcome"))
