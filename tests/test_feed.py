@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import assert_same_rows, run_sql, write_tables
+from touchline.errors import SourceError
 from touchline.operators import revision, updates
 from touchline.plans import features_sql, feed, feed_sql
 from touchline.sources import files
@@ -67,8 +68,9 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_writes_no_row(spark, awkwar
     rebuilt = f"""WITH merged AS ({feed_sql.MATCH_UPSERT})
                   SELECT * EXCLUDE (home_team, away_team)
                   FROM ({features_sql.MATCH_FEATURES.replace("match_records", "merged")})"""
-    refreshed = revision.ledger_features(ledger.read()).drop("home_team", "away_team")
-    assert_same_rows(refreshed, run_sql(rebuilt, awkward_dir))
+    assert_same_rows(feed.refreshed_features(spark, ledger.path), run_sql(rebuilt, awkward_dir))
+    with pytest.raises(SourceError, match="no feature ledger"):
+        feed.refreshed_features(spark, str(tmp_path))
 
 
 def test_a_correction_rewrites_only_the_matches_it_reaches(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.errors import SourceError
 from touchline.operators import revision, updates
 from touchline.operators.features import rated_matches, with_features
 from touchline.operators.matches import played_matches
@@ -62,6 +63,14 @@ def feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     return revision.describe_changes(before, changes)
 
 
+def refreshed_features(spark: SparkSession, feature_ledger: str) -> DataFrame:
+    """Read the table that `feature_refresh` maintains, as a feature table without team names."""
+    ledger = revision.feature_ledger(spark, feature_ledger)
+    if not ledger.versions():
+        raise SourceError(f"There is no feature ledger at {feature_ledger}")
+    return revision.ledger_features(ledger.read()).drop("home_team", "away_team")
+
+
 def _quarantine(feed: DataFrame, folder: str) -> DataFrame:
     return write_table(updates.rejected_messages(feed).distinct(), f"{folder}/quarantine")
 
