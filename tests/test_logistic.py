@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -34,6 +36,14 @@ def test_fitted_probabilities_are_those_of_the_minimum(spark, awkward_dir, match
     assert fitted["prediction"].tolist() == expected.argmax(axis=1).tolist()
 
 
+def test_a_stored_feature_table_is_used_as_it_is_without_its_incomplete_rows(spark, matches, tmp_path):
+    edited = matches.assign(form_difference=matches["home_points"].astype(float).where(matches.index >= 10))
+    pq.write_table(pa.Table.from_pandas(edited), tmp_path / "features")
+    fitted = training.logistic_fit(spark, str(tmp_path), feature_table=f"{tmp_path}/features").toPandas()
+    expected = brute_force.logistic(edited[10:])(edited[10:])
+    np.testing.assert_allclose(fitted.sort_values("match_api_id")[list(PROBABILITIES)], expected, atol=1e-6)
+
+
 def test_weights_agree_with_mllib(spark, matches):
     rows, c = feature_rows(spark, matches), 0.01
     with TrainingSet(rows) as training_set:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from touchline import scratch
-from touchline.errors import MissingModelError
+from touchline.errors import MissingModelError, SourceError
 from touchline.plans import evaluation, inputs
 from touchline.sources import versioned_table
 from touchline.sources.schemas import BOOLEAN, LONG, STRING, struct
@@ -97,6 +97,8 @@ def test_a_version_counts_wholly_once_or_not_at_all(spark, tmp_path):
     assert table.read().collect() == [(1, 1)]
     table.commit(small_table(spark, [(2, 2)], KEYED))
     assert sorted(table.read().collect()) == [(1, 1), (2, 2)]
+    with pytest.raises(SourceError, match="checkpoint lost"):
+        table.commit(small_table(spark, [(9, 9)], KEYED), 0)
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own(spark):

@@ -15,7 +15,7 @@ from touchline.errors import NotEnoughDataError
 from touchline.learning import grouped
 from touchline.learning.network import NetworkSettings
 from touchline.operators.splits import with_stratified_split
-from touchline.plans import cohorts, cohorts_sql, evaluation, features_sql, inputs_sql, training, validation
+from touchline.plans import cohorts, cohorts_sql, evaluation, features, features_sql, inputs_sql, training, validation
 from touchline.settings import TASK_ROWS
 from touchline.sources.schemas import FEATURES, TABLES
 from touchline.stores.metrics_store import MetricsStore
@@ -64,8 +64,9 @@ def test_cohorts_of_any_size_get_the_model_they_would_get_alone(spark, awkward_d
     members = dict(list(run_sql(cohorts_sql.COHORT_MATCHES, awkward_dir).to_pandas().groupby("cohort_name")))
     splits = {name: split(spark, matches) for name, matches in members.items()}
     smallest = min(len(train) for train, _ in splits.values())
+    features.match_features(spark, awkward_dir, str(tmp_path))
     with configured(spark, {TASK_ROWS.key: str(smallest)}):
-        results = cohorts.cohort_models(spark, awkward_dir, str(tmp_path)).collect()
+        results = cohorts.cohort_models(spark, awkward_dir, str(tmp_path), f"{tmp_path}/match_features").collect()
 
     records = stored_models(spark, tmp_path / "cohort_models")
     assert len(results) == 9 and set(records) == {f"{name}_logreg" for name in members}

@@ -17,9 +17,9 @@ from touchline.operators.lookup import Lookup
 from touchline.operators.matches import team_name_table, with_both_teams
 from touchline.operators.ratings import team_ratings
 from touchline.scratch import materialize
-from touchline.sources.schemas import FEATURES
+from touchline.sources.schemas import FEATURES, TABLES
 
-FEATURE_TABLE_COLUMNS = ("match_api_id", "match_date", "home_team", "away_team", *FEATURES, "match_outcome")
+FEATURE_TABLE_COLUMNS = TABLES["match_features"].names
 
 # Five wins against five defeats.
 LARGEST_FORM_DIFFERENCE = 15.0
@@ -75,6 +75,11 @@ def with_placeholder_form(features: DataFrame, seed: int = SEED) -> DataFrame:
     return features.withColumn("form_difference", noise)
 
 
+def drop_incomplete(features: DataFrame) -> DataFrame:
+    """Without the rows that lack a feature or the outcome. Only a table made or edited elsewhere has any."""
+    return features.dropna(subset=[*FEATURES, "match_outcome"])
+
+
 def with_drop_reason(matches: DataFrame, attributes: DataFrame) -> DataFrame:
     """Add the `reason` why a match gets no features, null if it does get them."""
     assessed = Lookup.of(attributes.selectExpr("team_api_id", "true AS rated").distinct())

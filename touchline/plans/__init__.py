@@ -1,6 +1,9 @@
 """The jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
 
 Those that store something also take an `output_dir`. Without one, their tables go to a scratch folder that is
-removed when the application ends. A module `<name>_sql` states the results of the module `<name>` in plain
-single-machine SQL (DuckDB's dialect), against which the tests check it.
+removed when the application ends. Those that take a `feature_table`, the path of a table stored by `match_features`,
+read it instead of building the features from the matches again.
+
+A module `<name>_sql` states the results of the module `<name>` in plain single-machine SQL (DuckDB's dialect),
+against which the tests check it.
 """

@@ -46,16 +46,21 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.describe_cohorts(lists, cohorts.cohort_outcomes(inputs.rated(spark, data_dir, named=True), lists))
 
 
-def cohort_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_matches(spark: SparkSession, data_dir: str, feature_table: str | None = None) -> DataFrame:
     """Select, for every cohort, the feature rows of all matches that a listed team played.
 
     The features are finished first, so an opponent's history includes its matches outside the cohort.
     """
-    features = inputs.features_with_placeholder(spark, data_dir, named=True).drop("match_date")
-    return cohorts.in_cohorts(features, read_table(spark, data_dir, "cohorts"))
+    if feature_table is None:
+        features = inputs.feature_rows(spark, data_dir, inputs.PLACEHOLDER_FORM, named=True)
+    else:
+        features = inputs.stored_features(spark, data_dir, feature_table)
+    return cohorts.in_cohorts(features.drop("match_date"), read_table(spark, data_dir, "cohorts"))
 
 
-def cohort_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cohort_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_table: str | None = None
+) -> DataFrame:
     """Give every cohort that has enough matches its own split, scaler and logistic model, and test the model.
 
     The output folder receives `cohort_summary` and the stores `cohort_models` and `cohort_metrics`, in which a
@@ -66,7 +71,7 @@ def cohort_models(spark: SparkSession, data_dir: str, output_dir: str | None = N
     metrics_store = MetricsStore(spark, f"{folder}/cohort_metrics", COHORT_STORE_FOLDERS)
     model_name = F.concat("cohort_name", F.lit(cohorts.COHORT_MODEL_SUFFIX))
 
-    matches = inputs.stored_for_fitting(cohort_matches(spark, data_dir), "cohort_name")
+    matches = inputs.stored_for_fitting(cohort_matches(spark, data_dir, feature_table), "cohort_name")
     outcomes = materialize(matches.groupBy("cohort_name").agg(*outcome_counts("match_outcome")))
     summary = cohorts.describe_cohorts(read_table(spark, data_dir, "cohorts"), outcomes)
     quotas = with_training_quotas(outcomes.where(cohorts.TRAINABLE)).withColumn("model_name", model_name)
@@ -102,13 +107,14 @@ def cohort_models(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def cohort_versus_global(spark: SparkSession, data_dir: str, holdout_start: str = HOLDOUT_START) -> DataFrame:
+def cohort_versus_global(
+    spark: SparkSession, data_dir: str, holdout_start: str = HOLDOUT_START, feature_table: str | None = None
+) -> DataFrame:
     """Test whether a model of its own predicts a cohort's matches from `holdout_start` better than the global model.
 
     A cohort takes part if it has such matches, and all three outcomes among its earlier ones.
     """
-    split = with_time_split(inputs.features_with_form(spark, data_dir, named=True), holdout_start)
-    features = inputs.stored_for_fitting(split, "home_team", "away_team", "is_test")
+    features = with_time_split(inputs.stored_features(spark, data_dir, feature_table, named=True), holdout_start)
     members = cohorts.in_cohorts(features, read_table(spark, data_dir, "cohorts"))
     members = materialize(members.selectExpr("cohort_name AS model_name", "is_test", "match_outcome", *FEATURES))
     needs = ["bool_or(is_test)", *(f"bool_or(NOT is_test AND match_outcome = {outcome})" for outcome in OUTCOMES)]

@@ -134,13 +134,17 @@ def metrics_store_overwrite(
 
 
 def evaluate_saved_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_store: str | None = None,
+    feature_table: str | None = None,
 ) -> DataFrame:
     """Score all played matches with every stored model, and store each model's figures and curves in `metrics`."""
     models = inputs.saved_models(spark, data_dir, model_store)
     names = models.table().select("model_name")
     store = MetricsStore(spark, f"{output_folder(spark, output_dir)}/metrics")
-    features = inputs.stored_for_fitting(inputs.features_with_form(spark, data_dir))
+    features = inputs.stored_features(spark, data_dir, feature_table)
     for batch in models.in_batches():
         store.evaluate(score_with_each(features, batch))
 

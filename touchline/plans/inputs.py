@@ -9,9 +9,12 @@ from touchline.operators.lookup import Lookup
 from touchline.operators.matches import played_matches
 from touchline.scratch import materialize
 from touchline.sources.schemas import FEATURES
-from touchline.sources.tables import read_table, table_path
+from touchline.sources.tables import read_table, read_table_at, table_path
 from touchline.stores.model_store import ModelStore
 
+# What `form_difference` holds: the real difference in recent points, or noise.
+POINTS_FORM, PLACEHOLDER_FORM = "points", "placeholder"
+
 
 def played(spark: SparkSession, data_dir: str) -> DataFrame:
     return played_matches(read_table(spark, data_dir, "match_records"))
@@ -28,18 +31,26 @@ def rated(spark: SparkSession, data_dir: str, named: bool = False) -> DataFrame:
     return features.rated_matches(played(spark, data_dir), profiles(spark, data_dir, named))
 
 
-def features_with_form(spark: SparkSession, data_dir: str, named: bool = False) -> DataFrame:
-    """The feature rows, with the real difference in recent points as `form_difference`."""
-    return features.with_features(rated(spark, data_dir, named)).select(*features.FEATURE_TABLE_COLUMNS)
+def feature_rows(spark: SparkSession, data_dir: str, form: str = POINTS_FORM, named: bool = False) -> DataFrame:
+    """The feature rows, computed afresh on every read."""
+    if form not in (POINTS_FORM, PLACEHOLDER_FORM):
+        raise ValueError(f"Unknown form {form!r}: use {POINTS_FORM!r} or {PLACEHOLDER_FORM!r}")
+    rows = features.with_features(rated(spark, data_dir, named)).select(*features.FEATURE_TABLE_COLUMNS)
+    return rows if form == POINTS_FORM else features.with_placeholder_form(rows)
 
 
-def features_with_placeholder(spark: SparkSession, data_dir: str, named: bool = False) -> DataFrame:
-    """The feature rows as the feature table has them, with noise as `form_difference`."""
-    return features.with_placeholder_form(features_with_form(spark, data_dir, named))
+def stored_features(
+    spark: SparkSession, data_dir: str, feature_table: str | None, form: str = POINTS_FORM, named: bool = False
+) -> DataFrame:
+    """Feature rows that are cheap to read again: those of `feature_table` as they are, or else a fresh build."""
+    if feature_table is None:
+        return materialize(feature_rows(spark, data_dir, form, named))
+    stored = read_table_at(spark, feature_table, "match_features").select(*features.FEATURE_TABLE_COLUMNS)
+    return features.drop_incomplete(stored)
 
 
 def stored_for_fitting(rows: DataFrame, *extra_columns: str) -> DataFrame:
-    """Write out the id, features and outcome, so that the passes of a fit do not each recompute the history."""
+    """Write out the id, features and outcome of rows that were costly to derive and will be read many times."""
     return materialize(rows.select("match_api_id", *FEATURES, "match_outcome", *extra_columns))
 
 

@@ -92,13 +92,17 @@ def what_if_grid(
 
 
 def score_match_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_store: str | None = None,
+    feature_table: str | None = None,
 ) -> DataFrame:
     """Score every played match with every stored model, and keep the result by model name in `predictions`."""
     models = inputs.saved_models(spark, data_dir, model_store)
     names = Lookup.of(models.table().select("model_name"))
     predictions = NamedTable(spark, f"{output_folder(spark, output_dir)}/predictions", _MATCH_PREDICTION)
-    features = inputs.stored_for_fitting(inputs.features_with_form(spark, data_dir))
+    features = inputs.stored_features(spark, data_dir, feature_table)
     for batch in models.in_batches():
         predictions.replace(score_with_each(features, batch))
     return names.attach(predictions.read(), "model_name", "left_semi")

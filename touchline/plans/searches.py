@@ -31,11 +31,15 @@ _TRIAL_FIELDS = {
 
 
 def genetic_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: SearchSettings = SearchSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    search: SearchSettings = SearchSettings(),
+    feature_table: str | None = None,
 ) -> DataFrame:
     """Tune the logistic model by a genetic search on the training rows; store the trials and the refitted winner."""
     folder = output_folder(spark, output_dir)
-    with TrainingSet(_training_rows(spark, data_dir), "fold") as training:
+    with TrainingSet(_training_rows(spark, data_dir, feature_table), "fold") as training:
         tuned = tune(training, search)
     ModelStore(spark, f"{folder}/models").save(TUNED_MODEL, tuned.model)
     trials = small_table(spark, tuned.trials, struct(**_TRIAL_FIELDS))
@@ -48,13 +52,15 @@ def resumable_search(
     output_dir: str | None = None,
     search: SearchSettings = SearchSettings(),
     stop_after: int | None = None,
+    feature_table: str | None = None,
 ) -> DataFrame:
     """Start or continue a genetic search that stores every generation, and return the stored log.
 
     A run ends with the search, whose winner it then refits and stores, or once generation `stop_after` is stored.
     Other training rows or settings start a log of their own in `search_logs`.
     """
-    return _continue_search(_training_rows(spark, data_dir), output_folder(spark, output_dir), search, stop_after)
+    rows = _training_rows(spark, data_dir, feature_table)
+    return _continue_search(rows, output_folder(spark, output_dir), search, stop_after)
 
 
 def genetic_search_resume(
@@ -63,9 +69,10 @@ def genetic_search_resume(
     output_dir: str | None = None,
     search: SearchSettings = SearchSettings(),
     stop_after: int = 3,
+    feature_table: str | None = None,
 ) -> DataFrame:
     """Run the search in two sittings: stop once generation `stop_after` is stored, then finish from the stored log."""
-    rows, folder = _training_rows(spark, data_dir), output_folder(spark, output_dir)
+    rows, folder = _training_rows(spark, data_dir, feature_table), output_folder(spark, output_dir)
     _continue_search(rows, folder, search, stop_after)
     return _continue_search(rows, folder, search, None)
 
@@ -107,8 +114,8 @@ def _progress(spark: SparkSession, data_dir: str, patience: int) -> DataFrame:
     return logs.with_progress(logs.generation_bests(_logged_trials(spark, data_dir)), patience)
 
 
-def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = inputs.stored_for_fitting(inputs.features_with_placeholder(spark, data_dir))
+def _training_rows(spark: SparkSession, data_dir: str, feature_table: str | None) -> DataFrame:
+    features = inputs.stored_features(spark, data_dir, feature_table, inputs.PLACEHOLDER_FORM)
     return with_stratified_split(features).where("NOT is_test")
 
 

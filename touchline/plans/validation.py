@@ -22,9 +22,10 @@ def cv_fitness(
     data_dir: str,
     c_values: Sequence[float] = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0),
     max_iter: int = 200,
+    feature_table: str | None = None,
 ) -> DataFrame:
     """Cross-validate the logistic model for each inverse penalty strength in `c_values`, over three fixed folds."""
-    features = inputs.stored_for_fitting(inputs.features_with_form(spark, data_dir))
+    features = inputs.stored_features(spark, data_dir, feature_table)
     candidates = [Candidate(float(c), max_iter) for c in c_values]
     with TrainingSet(inputs.stored_for_fitting(with_dealt_folds(features), "fold"), "fold") as training:
         scores = CrossValidation(training).fitness(candidates)
@@ -40,7 +41,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ratings come from earlier assessments only. Undated matches belong to no season and are left out.
     """
-    dated = inputs.features_with_form(spark, data_dir).where("match_date IS NOT NULL").drop("rating_difference")
+    dated = inputs.feature_rows(spark, data_dir).where("match_date IS NOT NULL").drop("rating_difference")
     features = dated.join(rating_difference_as_of(spark, data_dir).hint("merge"), "match_api_id")
     stored = inputs.stored_for_fitting(features.withColumn("season", season("match_date")), "season")
     with TrainingSet(stored, "season") as training:
@@ -53,10 +54,12 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_ablation(spark: SparkSession, data_dir: str, holdout_start: str = HOLDOUT_START) -> DataFrame:
+def feature_ablation(
+    spark: SparkSession, data_dir: str, holdout_start: str = HOLDOUT_START, feature_table: str | None = None
+) -> DataFrame:
     """Find what each feature contributes, by retraining without it and testing on the matches from `holdout_start`."""
-    split = with_time_split(inputs.features_with_form(spark, data_dir), holdout_start)
-    with TrainingSet(inputs.stored_for_fitting(split, "is_test"), "is_test") as training:
+    split = with_time_split(inputs.stored_features(spark, data_dir, feature_table), holdout_start)
+    with TrainingSet(split, "is_test") as training:
         results = ablate(training, train_part=0, test_part=1)
     return small_table(
         spark,

@@ -27,7 +27,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    # Joined inside the JVM, since a call per entry would take seconds once a stream has made thousands of versions.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return [entry.rpartition("/")[2] for entry in listing.splitlines()]
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

@@ -20,6 +20,7 @@ ATTRIBUTES = (
 
 # The inputs of every model, in the order of its weights.
 FEATURES = ("home_advantage", "rating_difference", "form_difference", "h2h_home_win_rate", "recent_goal_diff")
+_FEATURE_FIELDS = dict.fromkeys(FEATURES, DOUBLE) | {"home_advantage": INT}
 
 # What is known about a match besides its id.
 MATCH_FIELDS = {
@@ -43,12 +44,14 @@ TABLES = {
         update_id=LONG, sent_at=TIMESTAMP, match_id=LONG, **MATCH_FIELDS, withdrawn=BOOLEAN, remark=STRING
     ),
     "cohorts": struct(cohort_name=STRING, target_teams=T.ArrayType(STRING)),
-    "scenarios": struct(
-        scenario_id=LONG,
-        requested_at=TIMESTAMP,
-        model_name=STRING,
-        home_advantage=INT,
-        **dict.fromkeys(FEATURES[1:], DOUBLE),
+    "scenarios": struct(scenario_id=LONG, requested_at=TIMESTAMP, model_name=STRING, **_FEATURE_FIELDS),
+    "match_features": struct(
+        match_api_id=LONG,
+        match_date=TIMESTAMP,
+        home_team=STRING,
+        away_team=STRING,
+        **_FEATURE_FIELDS,
+        match_outcome=INT,
     ),
     "saved_models": struct(
         model_name=STRING,

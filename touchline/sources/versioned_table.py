@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from touchline.errors import SourceError
 from touchline.sources import files
 from touchline.sources.schemas import BOOLEAN, LONG
 from touchline.sources.tables import small_table
@@ -37,12 +38,18 @@ class VersionedTable:
     def versions(self) -> list[int]:
         return self._marked("changes")
 
+    def is_committed(self, version: int) -> bool:
+        """Whether a version that is about to be written is there already. Only the latest can ever come twice."""
+        latest = max(self.versions(), default=-1)
+        if version < latest:
+            raise SourceError(f"{self.path} is at version {latest}, past {version}; was a checkpoint lost?")
+        return version == latest
+
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Store at most one row per key as the given or next version. A true `is_removed` deletes its key."""
-        versions = self.versions()
         if version is None:
-            version = versions[-1] + 1 if versions else 0
-        if version in versions:
+            version = max(self.versions(), default=-1) + 1
+        elif self.is_committed(version):
             return
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))

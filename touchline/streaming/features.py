@@ -25,6 +25,5 @@ def follow_features(records: DataFrame, profiles: Lookup, folder: str, every: st
 
 def enter_matches(ledger: VersionedTable, rated: DataFrame, number: int) -> None:
     """Commit a batch of played, rated matches to a feature ledger, unless that batch is in it already."""
-    versions = ledger.versions()
-    if number not in versions:
-        ledger.commit(revise(ledger.read(), rated, rated) if versions else with_features(rated), number)
+    if not ledger.is_committed(number):
+        ledger.commit(revise(ledger.read(), rated, rated) if ledger.versions() else with_features(rated), number)

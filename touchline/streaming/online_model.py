@@ -1,6 +1,6 @@
 """A logistic model that keeps learning from streamed results, and is tested on each before it learns from it.
 
-Earlier matches are never read again. They are remembered as a quadratic around the last minimum, the Laplace
+No fit goes back to earlier matches. They are remembered as a quadratic around the last minimum, the Laplace
 approximation, which becomes the penalty of the next fit. The model thus stays close to a refit on everything so far
 at the cost of a few passes over the new matches.
 """

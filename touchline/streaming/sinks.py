@@ -13,7 +13,7 @@ def commit_batch(table: VersionedTable, rows: DataFrame, number: int) -> None:
 
     Even then they are computed, because a stream's operators save their state only when their output is read.
     """
-    if number in table.versions():
+    if table.is_committed(number):
         rows.write.format("noop").mode("overwrite").save()
     else:
         table.commit(rows, number)
