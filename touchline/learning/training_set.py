@@ -79,13 +79,15 @@ class TrainingSet:
         def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vector = summarise(_unpack(block) for batch in batches for block in batch["block"])
             places = np.flatnonzero(vector)
-            yield pa.record_batch({"place": places, "value": vector[places]})
+            yield pa.record_batch({"places": [places.astype(np.int32)], "values": [vector[places]]})
 
-        sums = self._blocks.mapInArrow(summarise_partition, "place bigint, value double")
+        sums = self._blocks.mapInArrow(summarise_partition, "places array<int>, values array<double>")
         if self.tasks > DIRECT_SUM_TASKS.of(self.spark):
-            sums = sums.groupBy("place").agg(F.expr("sum(value) AS value"))
-        table = sums.toArrow()
-        return np.bincount(table["place"].to_numpy(), table["value"].to_numpy(), size)
+            entries = sums.selectExpr("inline(arrays_zip(places, values)) AS (place, value)")
+            totals = entries.groupBy("place").agg(F.expr("sum(value) AS value"))
+            sums = totals.selectExpr("array(place) AS places", "array(value) AS values")
+        places, values = (column.combine_chunks().flatten().to_numpy() for column in sums.toArrow().columns)
+        return np.bincount(places, values, size)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
