@@ -12,12 +12,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from touchline.sources.files import hadoop_path
 
-_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+# The folders of each open scope, outermost first.
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,11 +38,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     folder = f"{shared_root(spark)}/touchline-{label}-{uuid.uuid4().hex}"
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
-    scoped = _scoped_folders.get()
-    if scoped is None:
-        file_system.deleteOnExit(path)
+    if scopes := _scopes.get():
+        scopes[-1].append(folder)
     else:
-        scoped.append(folder)
+        file_system.deleteOnExit(path)
     return folder
 
 
@@ -52,14 +54,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block. DataFrames that read them must not outlive it."""
     folders: list[str] = []
-    token = _scoped_folders.set(folders)
+    token = _scopes.set((*_scopes.get(), folders))
     try:
         yield
     finally:
-        _scoped_folders.reset(token)
+        _scopes.reset(token)
         for folder in folders:
-            file_system, path = hadoop_path(spark, folder)
-            file_system.delete(path, True)
+            _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +68,9 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -75,3 +78,22 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return stored, observation.get
+
+
+def materialize_result(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but the table outlives the innermost `scope`, which can then free what it was made from."""
+    token = _scopes.set(_scopes.get()[:-1])
+    try:
+        return materialize(rows)
+    finally:
+        _scopes.reset(token)
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a table that `materialize` returned, once nothing will read it again."""
+    _remove(stored.sparkSession, _table_folders.pop(stored))
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.delete(path, True)
