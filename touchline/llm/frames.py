@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import run_starts
+from touchline.llm.arrays import run_starts, text_chunks
 from touchline.operators.lookup import Lookup
 
+TEXT_KEY = "struct<doc_id: long, text_hash: long>"
+
 _OUTPUT_BYTES = 2**18
 
 
@@ -26,6 +29,11 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string"))
 
 
+def text_key() -> Column:
+    """A `key` to join on that tells different texts apart even where their ids are null or the same."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+
+
 def whole_row(rows: DataFrame, *replaced: str) -> Column:
     """All columns but the `replaced` ones as one struct named `row`, to carry them past an operator's own columns."""
     kept = [name.replace("`", "``") for name in rows.columns if name.lower() not in replaced]
@@ -48,6 +56,20 @@ def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     return chosen.unionByName(repeated.attach(rows, id_column, "left_anti"))
 
 
+def annotate_texts(
+    documents: DataFrame, function: Callable[[pa.Array], dict[str, Any]], schema: str, *replaced: str
+) -> DataFrame:
+    """Each `whole_row`, and as the struct `found` what `function` makes of its text. Only texts travel to Python."""
+
+    @F.arrow_udf(schema)
+    def annotate(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        return pa.concat_batches([pa.record_batch(function(chunk["text"])) for chunk in chunks]).to_struct_array()
+
+    # Without this mark, a filter on the result is pushed below the projection and runs the function a second time.
+    return documents.select(whole_row(documents, *replaced), annotate.asNondeterministic()(valid_text()).alias("found"))
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str
 ) -> DataFrame:

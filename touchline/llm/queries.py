@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.archive import ContentArchive
+from touchline.llm.decontamination import with_contamination
 from touchline.llm.embedding_dedup import embedding_clusters
 from touchline.llm.jaccard_join import jaccard_clusters
+from touchline.llm.language_id import fit_languages, with_language
+from touchline.llm.licences import with_licences
 from touchline.llm.packing import pack_pieces
+from touchline.llm.pii import fit_detector, with_personal_data
+from touchline.llm.pii_examples import invented_examples
 from touchline.llm.sharding import assign_shards
 from touchline.llm.tokens import token_pieces
+from touchline.llm.toxicity import fit_toxicity, with_toxicity
 from touchline.llm.warc import page_id_of, page_records, warc_field
 from touchline.scratch import materialize, output_folder
 from touchline.sources.tables import table_path
@@ -70,3 +76,52 @@ def minimax_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Data
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's cluster and number of partners at a cosine of 0.95 or more."""
     return embedding_clusters(corpus_table(spark, data_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with the counts and a digest of those in the strict formats."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.`end`)), ',')"
+
+    found = with_personal_data(corpus_table(spark, data_dir, "documents"), fit_detector(invented_examples(spark)))
+    counts = (
+        f"bigint(size(filter(spans, span -> span.is_certain AND span.kind = '{kind}'))) AS n_{kind}"
+        for kind in ("email", "ip", "card", "phone")
+    )
+    digest = f"sha2({listed('filter(spans, span -> span.is_certain)')}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{listed('spans')} AS spans")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, even with a quarter of its words replaced."""
+    documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_contamination(documents, corpus_table(spark, data_dir, "benchmark")).drop("text")
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the fifth that is `held_out`."""
+    documents = corpus_table(spark, data_dir, "documents")
+    model = fit_languages(documents.where(~_is_held_out()))
+    return with_language(documents.select("doc_id", _is_held_out().alias("held_out"), "text"), model).drop("text")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that each document is or states, joined by commas."""
+    scanned = with_licences(corpus_table(spark, data_dir, "documents"))
+    return scanned.selectExpr(
+        "doc_id", "text_licence", "size(licences) AS n_licences", "array_join(licences, ',') AS licences"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the fifth that is `held_out`."""
+    documents = corpus_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, corpus_table(spark, data_dir, "labels").where(~_is_held_out()))
+    scored = with_toxicity(documents.select("doc_id", _is_held_out().alias("held_out"), "text"), model)
+    return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted")
+
+
+def _is_held_out() -> Column:
+    """A fifth of the ids, and rows without one, are never learnt from."""
+    return F.expr("nvl(crc32(binary(string(doc_id))) % 5 = 0, true)")
