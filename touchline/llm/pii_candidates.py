@@ -49,7 +49,7 @@ _CERTAIN = (
 _POSSIBLE = (
     Generator(
         "email",
-        " OR ".join(f"contains(text, '{sign}')" for sign in ("@", "at]", "at)", " dot ")),
+        " OR ".join(f"contains(text, '{sign}')" for sign in ("@", "at]", "at)", " at ")),
         r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++(?: ?@ ?| ?[\[(]at[\])] ?| at )"
         r"[\p{L}\p{N}-]++(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\p{L}\p{N}-]++)++",
     ),
