@@ -24,6 +24,7 @@ from touchline.scratch import materialize, scope
 _CHUNK_BYTES = 2**20
 _ROWS_PER_BAG_BATCH = 1024
 _MOMENTUM = 0.9
+_SMOOTHING_TEXTS = 10
 
 
 @dataclass(frozen=True)
@@ -160,7 +161,10 @@ def _drawn(known: DataFrame, counts: dict[Any, int], training: Training) -> Data
 
 
 def _telling_subwords(sample: DataFrame, training: Training) -> tuple[Subwords, np.ndarray]:
-    """The buckets that occur in more of one label's texts than chance allows, with their G statistics."""
+    """The buckets that occur in more of one label's texts than chance allows, by their G statistics.
+
+    A bucket's relevance is its statistic per text that holds it, so a rare but sure sign outranks a common, vague one.
+    """
 
     def count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -189,7 +193,7 @@ def _telling_subwords(sample: DataFrame, training: Training) -> tuple[Subwords,
         .withColumn("place", F.row_number().over(Window.partitionBy("target").orderBy(F.desc("statistic"), "bucket")))
         .where(F.col("place") <= max(1, training.subwords // len(sizes)))
     )
-    chosen = dict(sorted(best.select("bucket", "statistic").collect()))
+    chosen = dict(sorted(best.select("bucket", F.col("statistic") / (anywhere + _SMOOTHING_TEXTS)).collect()))
     return Subwords(training.gram_lengths, np.array(list(chosen), np.int64)), np.array(list(chosen.values()))
 
 

@@ -1,4 +1,4 @@
-"""Texts as bags of hashed subwords: the character n-grams of each word between boundary marks."""
+"""Texts as bags of hashed subwords: each word, and its character n-grams between boundary marks."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from touchline.llm.arrays import bytes_of, offsets_of, ranges, run_starts
-from touchline.llm.words import Words, plain_words
+from touchline.llm.words import Words, plain_words, word_hashes
 
 BUCKET_BITS = 22
 
@@ -64,10 +64,12 @@ def present_buckets(texts: pa.Array, lengths: Sequence[int]) -> tuple[np.ndarray
 
 
 def _grams(vocabulary: pa.Array, lengths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For one length after another, the vocabulary entry and the bucket of every n-gram."""
+    """The vocabulary entry and the bucket of every whole word, and then of every n-gram, one length after another."""
     marked = pc.binary_join_element_wise("<", vocabulary, ">", "")
     letters = np.frombuffer(bytes_of(marked)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
-    entries = np.repeat(np.arange(len(marked), dtype=np.int32), pc.utf8_length(marked).to_numpy())
+    words, sizes = np.arange(len(marked), dtype=np.int32), pc.utf8_length(marked).to_numpy()
+    entries = np.repeat(words, sizes)
+    yield words, (word_hashes(vocabulary) & (2**BUCKET_BITS - 1)).astype(np.uint32)
     hashes = np.zeros(len(letters), np.uint32)
     for length in range(1, max(lengths) + 1):
         last = letters[length - 1 :]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.llm.frames import annotate_texts
 from touchline.llm.subword_model import SubwordClassifier, Training, draw_examples, train
 
-TOXICITY_TRAINING = Training(gram_lengths=(3, 4, 5, 6))
+TOXICITY_TRAINING = Training(gram_lengths=(3, 4, 5, 6, 7, 8), learning_rate=0.3, weight_decay=1e-6)
 
 
 def fit_toxicity(

@@ -13,6 +13,9 @@ from touchline.llm.arrays import binary_slices, bytes_of
 
 # For each byte: ASCII letters in lower case, other ASCII signs than digits as a space, and the rest unchanged.
 _PLAIN_BYTES = np.array([b if b > 127 else ord(chr(b).lower() if chr(b).isalnum() else " ") for b in range(256)], "u1")
+# The spaces and signs of Latin-1, general punctuation and CJK punctuation: the range of their first two bytes in UTF-8,
+# and their length.
+_WIDE_SEPARATORS = ((0xC280, 0xC2BF, 2), (0xE280, 0xE281, 3), (0xE380, 0xE380, 3))
 
 
 class Words(NamedTuple):
@@ -24,8 +27,12 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each running word."""
-        spelt = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(spelt)).view(np.int64)[self.codes]
+        return word_hashes(self.vocabulary)[self.codes]
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    spelt = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(spelt)).view(np.int64)
 
 
 def spaced_words(texts: pa.Array) -> Words:
@@ -36,9 +43,9 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Letters and digits in lower case and Unicode form NFKC, split at white space and ASCII punctuation."""
+    """Letters and digits in lower case and Unicode form NFKC, split at white space and punctuation."""
     data, offsets = bytes_of(texts)
-    parts = pc.utf8_split_whitespace(binary_slices(_PLAIN_BYTES[data], offsets).view(pa.string()))
+    parts = pc.ascii_split_whitespace(binary_slices(_plain_bytes(data), offsets).view(pa.string()))
     encoded = parts.flatten().dictionary_encode()
     is_foreign = pc.invert(pc.string_is_ascii(encoded.dictionary))
     folded = pc.utf8_lower(pc.utf8_normalize(encoded.dictionary.filter(is_foreign), "NFKC"))
@@ -46,6 +53,15 @@ def plain_words(texts: pa.Array) -> Words:
     return _non_empty(parts, encoded, pc.replace_with_mask(encoded.dictionary, is_foreign, stripped))
 
 
+def _plain_bytes(data: np.ndarray) -> np.ndarray:
+    plain = _PLAIN_BYTES[data]
+    leads = np.flatnonzero(data >= 0xC2)
+    openings = data[leads].astype(np.uint16) << 8 | data[leads + 1]
+    for first, last, length in _WIDE_SEPARATORS:
+        plain[leads[(first <= openings) & (openings <= last), None] + np.arange(length)] = ord(" ")
+    return plain
+
+
 def _non_empty(parts: pa.ListArray, encoded: pa.DictionaryArray, vocabulary: pa.Array) -> Words:
     codes = encoded.indices.to_numpy()
     is_word = (pc.binary_length(vocabulary).to_numpy() > 0)[codes]
