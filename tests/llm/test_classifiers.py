@@ -37,7 +37,7 @@ def insulting_corpus(spark):
 
 def test_words_do_not_depend_on_the_kind_of_space_or_punctuation():
     words = plain_words(pa.array(["Don't stop - ÉTÉ, 42.", "don’t\u00a0stop—«été»\u3000４２。", None]))
-    assert words.vocabulary.take(words.codes).to_pylist() == ["don", "t", "stop", "été", "42"] * 2
+    assert words.vocabulary.take(words.codes).to_pylist() == ["don", "t", "stop", "e\u0301te\u0301", "42"] * 2
 
 
 def test_averaging_by_word_equals_averaging_the_bag():

@@ -43,12 +43,12 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Letters and digits in lower case and Unicode form NFKC, split at white space and punctuation."""
+    """Letters and digits in lower case and Unicode form NFKD, split at white space and punctuation."""
     data, offsets = bytes_of(texts)
     parts = pc.ascii_split_whitespace(binary_slices(_plain_bytes(data), offsets).view(pa.string()))
     encoded = parts.flatten().dictionary_encode()
     is_foreign = pc.invert(pc.string_is_ascii(encoded.dictionary))
-    folded = pc.utf8_lower(pc.utf8_normalize(encoded.dictionary.filter(is_foreign), "NFKC"))
+    folded = pc.utf8_lower(pc.utf8_normalize(encoded.dictionary.filter(is_foreign), "NFKD"))
     stripped = pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", "")
     return _non_empty(parts, encoded, pc.replace_with_mask(encoded.dictionary, is_foreign, stripped))
 
