@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.llm.frames import whole_row
+from touchline.llm.numbering import numbered_within
 from touchline.llm.packing_plan import Pattern, plan_packing
 from touchline.scratch import materialize
 from touchline.sources.tables import small_table
 
-# The pieces of one length are numbered in this many parts, so that a common length is spread over as many tasks.
-_PARTS_PER_LENGTH = 4096
 _SEATS = "length long, first long, beyond long, times long, first_sequence long, first_offset long"
 
 
@@ -40,7 +39,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}")
     seats = small_table(pieces.sparkSession, _seats(plan_packing(histogram, capacity)), StructType.fromDDL(_SEATS))
     return (
-        _numbered(stored)
+        numbered_within(stored, "length", histogram)
         .join(F.broadcast(seats), "length")
         .where("first <= number AND number < beyond")
         .selectExpr(
@@ -52,22 +51,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence of packed pieces with `ids`: its `sequence_id`, `ids`, and its pieces' `doc_ids` and `offsets`."""
+    """Join packed pieces with `ids` into rows of `sequence_id`, `ids`, and the pieces' `doc_ids` and `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = "aggregate(pieces.ids, binary(''), (so_far, more) -> concat(so_far, more)) AS ids"
     gathered = packed.groupBy("sequence_id").agg(pieces)
     return gathered.selectExpr("sequence_id", joined, "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    parted = pieces.withColumn("part", F.pmod("draw", F.lit(_PARTS_PER_LENGTH)))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    starts = parted.groupBy("length", "part").count().select("length", "part", before.alias("before"))
-    in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("draw")) - 1
-    ranked = parted.withColumn("in_part", in_part).join(starts, ["length", "part"])
-    return ranked.withColumn("number", F.col("before") + F.col("in_part"))
-
-
 def _seats(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each run of each pattern, the numbers of the pieces that it takes and where the first of them goes."""
     taken: Counter[int] = Counter()
