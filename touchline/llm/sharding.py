@@ -10,9 +10,11 @@ falls on an unseen stretch, the borders around it are fetched and the search is
 
 from __future__ import annotations
 
+import json
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.llm.frames import whole_row
+from touchline.llm.numbering import numbered_within
 from touchline.operators.bins import count_at_most
 from touchline.scratch import materialize
 from touchline.settings import Limit, shuffle_partitions
@@ -28,24 +31,22 @@ from touchline.sources.tables import small_table
 # About this many borders are fetched at a time, but at least a few per shard. It never changes a result.
 FETCHED_BORDERS = Limit("spark.touchline.llm.fetchedBorders", 16_384)
 
-# The rows of a group are numbered in this many parts, so that a huge group is spread over as many tasks.
-_PARTS_PER_GROUP = 4096
-
 
 class Border(NamedTuple):
-    """The start of a group, as the size, groups and rows that lie before it."""
+    """The start of a group: the size, groups and rows that lie before it, whose hashes are all below `least_hash`."""
 
     position: int
     groups: int
     rows: int
+    least_hash: int | None
 
 
-def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, order: Column) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, identity: Column) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` there, from 0 without gaps.
 
     Rows with the same `group` value, null included, stay together, and no other cuts between the ordered groups make
     the fullest shard smaller. Of the cuts that achieve this, those are taken that keep the other shards most even.
-    `order` should tell a group's rows apart: it makes their slots repeatable and spreads a huge group over tasks.
+    Slots are shuffled by a hash of `identity`, which should tell rows apart; it also spreads a huge group over tasks.
 
     Every row is placed, also one that repeats or ties with another. A null or non-positive `size` counts as 1. With
     fewer groups than shards, the last shards are empty. Input columns named `shard` or `slot` are replaced, and no
@@ -57,66 +58,48 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ord
         whole_row(rows, "shard", "slot"),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
         F.xxhash64(group).alias("group"),
-        F.pmod(F.xxhash64(order), F.lit(_PARTS_PER_GROUP)).alias("part"),
-        order.alias("order"),
-    )
-    parts, outline = _line_up(keyed)
-    first_rows = [border.rows for border in _find_cuts(parts, outline, shards)]
-
-    in_part = F.row_number().over(Window.partitionBy("group", "part").orderBy("order")) - 1
-    numbered = keyed.join(parts.select("group", "part", "rows"), ["group", "part"]).select(
-        "row",
-        (F.col("rows") + in_part).alias("number"),
-        F.from_json(F.lit(str(first_rows)), "array<long>").alias("first_rows"),
+        F.xxhash64(identity, F.lit("slot")).alias("draw"),
     )
-    placed = count_at_most(numbered, "first_rows", F.col("number"), "begun", shards)
-    return placed.selectExpr("row.*", "int(begun - 1) AS shard", "number - first_rows[begun - 1] AS slot")
+    groups, outline = _line_up(keyed)
+    cuts = [*_find_cuts(groups, outline, shards), outline[-1]]
+    starts = F.from_json(F.lit(json.dumps([cut.least_hash for cut in cuts])), "array<long>")
+    begun = count_at_most(keyed.withColumn("starts", starts), "starts", F.col("group"), "begun", shards)
+    counts = {shard: end.rows - start.rows for shard, (start, end) in enumerate(pairwise(cuts))}
+    placed = numbered_within(begun.selectExpr("row", "draw", "begun - 1L AS shard"), "shard", counts)
+    return placed.selectExpr("row.*", "int(shard) AS shard", "number AS slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Store a folder per shard at a new `path`. A shard's files, in the order of their names, hold its slots in order."""
+    """Store a folder per shard at a new `path`. A shard's files, sorted by name, hold its slots in order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
 
 def _line_up(keyed: DataFrame) -> tuple[DataFrame, list[Border]]:
-    """Running totals before each part of each group, taken within ranges of the hash and then moved into place."""
+    """Each group's `size` and border, and the outline. Totals run within ranges of the hash, then move into place."""
     spark = keyed.sparkSession
-    bits = min(16 * shuffle_partitions(spark), FETCHED_BORDERS.of(spark)).bit_length()
-    along = Window.partitionBy("range").orderBy("group", "part")
-    by_group = Window.partitionBy("range").orderBy("group")
+    shift = 64 - min(16 * shuffle_partitions(spark), FETCHED_BORDERS.of(spark)).bit_length()
+    along = Window.partitionBy("range").orderBy("group")
+    steps = {"position": F.col("size"), "groups": F.lit(1), "rows": F.col("count")}
     local = materialize(
-        keyed.groupBy("group", "part")
+        keyed.groupBy("group")
         .agg(F.sum("size").alias("size"), F.count("*").alias("count"))
-        .withColumn("range", F.shiftright("group", 64 - bits))
-        .withColumns(
-            {
-                "position": F.sum("size").over(along) - F.col("size"),
-                "rows": F.sum("count").over(along) - F.col("count"),
-                "groups": F.dense_rank().over(by_group) - 1,
-                "group_size": F.sum("size").over(by_group.rangeBetween(0, 0)),
-                "is_border": ~F.lag("group").over(along).eqNullSafe(F.col("group")),
-            }
-        )
-    )
-    totals = sorted(local.groupBy("range").agg(F.sum("size"), F.count_if("is_border"), F.sum("count")).collect())
-    outline = [Border(0, 0, 0)]
-    for _, *added in totals:
-        outline.append(Border(*(before + more for before, more in zip(outline[-1], added))))
-    offsets = small_table(
-        spark,
-        [(total.range, list(border)) for total, border in zip(totals, outline)],
-        StructType.fromDDL("range long, before array<long>"),
+        .withColumn("range", F.shiftright("group", shift))
+        .withColumns({name: F.sum(step).over(along) - step for name, step in steps.items()})
     )
-    moved = {name: F.col(name) + F.col("before")[place] for place, name in enumerate(Border._fields)}
-    return local.join(F.broadcast(offsets), "range").withColumns(moved), outline
+    before, totals = {}, [0] * len(steps)
+    for number, *added in sorted(local.groupBy("range").agg(*map(F.sum, steps.values())).collect()):
+        before[number], totals = totals, [total + more for total, more in zip(totals, added)]
+    outline = [*(Border(*start, number << shift) for number, start in before.items()), Border(*totals, None)]
+    offsets = small_table(spark, before.items(), StructType.fromDDL("range long, before array<long>"))
+    moved = {name: F.col(name) + F.col("before")[place] for place, name in enumerate(steps)}
+    return local.join(F.broadcast(offsets), "range").withColumns(moved | {"least_hash": F.col("group")}), outline
 
 
-def _find_cuts(parts: DataFrame, outline: Sequence[Border], shards: int) -> list[Border]:
+def _find_cuts(groups: DataFrame, outline: Sequence[Border], shards: int) -> list[Border]:
     """The border at which each shard starts."""
-    spark = parts.sparkSession
-    borders = parts.where("is_border")
-    largest = borders.orderBy(F.desc("group_size"), "position").limit(shards).select("position", "group_size").collect()
+    spark = groups.sparkSession
+    largest = groups.orderBy(F.desc("size"), "position").limit(shards).select("position", "size").collect()
     line, reach = _Line(outline), max(4, FETCHED_BORDERS.of(spark) // (6 * shards))
     while True:
         capacity = _smallest_capacity(line, shards, max((size for _, size in largest), default=0))
@@ -125,7 +108,7 @@ def _find_cuts(parts: DataFrame, outline: Sequence[Border], shards: int) -> list
         if not line.guesses:
             return [line.borders[position] for position in cuts]
         wanted = small_table(spark, zip(line.groups_near_guesses(reach)), StructType.fromDDL("groups long"))
-        line.add(borders.join(F.broadcast(wanted), "groups").select(*Border._fields).collect())
+        line.add(groups.join(F.broadcast(wanted), "groups").select(*Border._fields).collect())
 
 
 class _Line:
