@@ -9,22 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.llm.arrays import binary_slices, bytes_of, text_chunks
 from touchline.llm.frames import id_and_text
 from touchline.llm.subwords import BUCKET_BITS, Subwords, present_buckets
 from touchline.scratch import materialize, scope
+from touchline.sources.tables import small_table
 
 _CHUNK_BYTES = 2**20
 _ROWS_PER_BAG_BATCH = 1024
 _MOMENTUM = 0.9
 _SMOOTHING_TEXTS = 10
+# Subwords compete for vectors in random heats with this many winners each, so that no task ranks them all.
+_SUBWORDS_PER_HEAT = 16
 
 
 @dataclass(frozen=True)
@@ -150,14 +156,14 @@ def _input_scale(examples: Examples) -> np.ndarray:
 
 
 def _drawn(known: DataFrame, counts: dict[Any, int], training: Training) -> DataFrame:
-    """Each label's ids with the lowest hashes. A generous cut-off comes first, so that few rows are ranked."""
+    """Each label's ids with the lowest hashes. A cut-off leaves about twice as many to choose from."""
     quota = max(1, training.sample_rows // len(counts))
     target = (F.array_position(F.lit(list(counts)), F.col("label")) - 1).cast("int")
     draw = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id"), F.lit(2**53)) / 2**53
     cut_offs = F.lit([(2 * quota + 100) / count for count in counts.values()])
-    place = F.row_number().over(Window.partitionBy("target").orderBy(draw, "doc_id"))
-    likely = known.select("doc_id", target.alias("target")).where(draw < cut_offs[F.col("target")])
-    return likely.withColumn("place", place).where(F.col("place") <= quota).drop("place")
+    likely = sorted(known.where(draw < cut_offs[target]).select(target, draw, "doc_id").collect())
+    drawn = (row for _, rows in groupby(likely, itemgetter(0)) for row in islice(rows, quota))
+    return small_table(known.sparkSession, drawn, StructType.fromDDL("target int, draw double, doc_id long"))
 
 
 def _telling_subwords(sample: DataFrame, training: Training) -> tuple[Subwords, np.ndarray]:
@@ -182,6 +188,9 @@ def _telling_subwords(sample: DataFrame, training: Training) -> tuple[Subwords,
         (total - size - anywhere + inside, (total - anywhere) * (total - size)),
     )
     statistic = 2 * sum(F.when(seen > 0, seen * F.log(seen * total / margins)).otherwise(0) for seen, margins in cells)
+    quota = max(1, training.subwords // len(sizes))
+    heats = max(1, quota // _SUBWORDS_PER_HEAT)
+    heat = Window.partitionBy("target", F.col("bucket") % heats)
     best = (
         sample.mapInArrow(count_texts, "target long, bucket long, texts long")
         .groupBy("target", "bucket")
@@ -190,8 +199,8 @@ def _telling_subwords(sample: DataFrame, training: Training) -> tuple[Subwords,
         .withColumn("size", F.lit(sizes)[F.col("target")])
         .where(inside * total > anywhere * size)
         .withColumn("statistic", statistic)
-        .withColumn("place", F.row_number().over(Window.partitionBy("target").orderBy(F.desc("statistic"), "bucket")))
-        .where(F.col("place") <= max(1, training.subwords // len(sizes)))
+        .withColumn("place", F.row_number().over(heat.orderBy(F.desc("statistic"), "bucket")))
+        .where(F.col("place") <= quota // heats)
     )
     chosen = dict(sorted(best.select("bucket", F.col("statistic") / (anywhere + _SMOOTHING_TEXTS)).collect()))
     return Subwords(training.gram_lengths, np.array(list(chosen), np.int64)), np.array(list(chosen.values()))
