@@ -54,6 +54,15 @@ def test_no_link_is_lost_over_several_levels_of_regions_blocks_and_crowded_shing
     assert len(levels) > 1
 
 
+def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(jaccard_join, "_linked", refuse)
+    rows = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{prose(40, 0)} ', id div 2) AS text")
+    assert jaccard_clusters(rows).groupBy("component_id", "n_links").count().collect() == [(0, 19_999, 20_000)]
+
+
 def test_other_shingle_lengths_and_thresholds(spark):
     texts = dict(enumerate(drifting(150, 12, 3)))
     found = jaccard_clusters(documents(spark, texts.items()), shingle_words=2, percent=55)

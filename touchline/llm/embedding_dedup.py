@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import mix
 from touchline.llm.frames import one_row_per_id
-from touchline.llm.links import Copies, compare_in_tiles
+from touchline.llm.links import Copies, block_number, compare_in_tiles
 from touchline.operators.lookup import splittable_join
 from touchline.scratch import materialize, materialize_result, scope
 from touchline.settings import Limit
@@ -108,7 +108,7 @@ def embedding_clusters(
         hashed = materialize(
             usable.mapInArrow(partial(_with_buckets, hashing=hashing), f"{usable.schema.toDDL()}, buckets array<long>")
         )
-        members = _shared_buckets(hashed, hashing).join(copies.counted(hashed), "id")
+        members = _shared_buckets(hashed, hashing).join(copies.counted(hashed), "id").withColumn("block", block_number())
         found = compare_in_tiles(members, partial(_linked, cosine=cosine, hashing=hashing))
         clusters = copies.clusters(originals.drop("vector"), found)
         return materialize_result(

@@ -5,6 +5,10 @@ the cell of its nearest pivot, and visits every cell whose boundary is close eno
 Cells are divided in turn until they are small or stop shrinking. Each document then has one home that holds all its
 partners, so every link is found, and found once from either end.
 
+The documents within half the radius of their pivot are the cell's core. They are all linked with each other, so their
+links are counted without comparing them, and a huge group of close copies takes linear work. Only the rest, the rim,
+is compared with every member of the cell.
+
 Unrelated texts are all at distance 1 from each other, and no pivot tells them apart. The first regions are therefore
 islands: sets of documents that no link can leave, because they share none of their rarest passages with the outside.
 """
@@ -35,9 +39,9 @@ _PASSAGES_PER_DOCUMENT = 512
 _PASSAGES_PER_PRODUCT = 2048
 # A cell that keeps more than this share of its region's members is not divided again.
 _LEAST_SHRINKAGE = 0.8
-# Widens the windows, so that rounding can only add visitors.
+# Widens the windows and narrows the cores, so that rounding can only add comparisons.
 _ROUNDING = 1e-9
-_MEMBER = ["region", "at_home", "id", "copies", "n_shingles", "passages", "weights"]
+_MEMBER = ["region", "at_home", "in_core", "id", "copies", "n_shingles", "passages", "weights"]
 
 
 def jaccard_clusters(
@@ -47,7 +51,7 @@ def jaccard_clusters(
 
     Words are what stands between ASCII white space, with A to Z in lower case, and whole texts of any length count.
     Two documents are linked if the intersection of their shingle sets is at least `percent` of the union, a tie
-    included. `component_id` is the smallest id that links lead to. Regions of more than `leaf_size` documents are
+    included. `component_id` is the smallest id that links lead to. Cells with a rim of over `leaf_size` documents are
     divided by up to `pivots` pivots; neither changes the result.
 
     A text of fewer words than a shingle is one shingle. A null or wordless text has none and is linked with nothing.
@@ -62,7 +66,7 @@ def jaccard_clusters(
         held = shared_passages(copies.originals(texts), shingle_words, copies.original_count, copies.original_bytes)
         sets = materialize(_condensed_sets(held, percent))
         leaves = _leaf_regions(_islands(sets, copies), 1 - percent / 100, pivots, leaf_size)
-        found = compare_in_tiles(leaves, partial(_linked, percent=percent))
+        found = _core_links(leaves).unionByName(compare_in_tiles(_in_blocks(leaves), partial(_linked, percent=percent)))
         clusters = copies.clusters(sets.selectExpr("id", "n_shingles", "n_shingles > 0 AS can_link"), found)
         return materialize_result(clusters.selectExpr("id AS doc_id", "n_shingles", "component_id", "n_links"))
 
@@ -92,33 +96,51 @@ def _condensed_sets(held: DataFrame, percent: int) -> DataFrame:
 def _islands(sets: DataFrame, copies: Copies) -> DataFrame:
     islands = connected_components(sets.selectExpr("id AS a", "explode(rarest) AS b")).toDF("id", "region")
     members = copies.counted(sets.where("size(rarest) > 0")).join(islands, "id")
-    return members.withColumn("at_home", F.lit(True)).select(*_MEMBER)
+    return members.withColumns({"at_home": F.lit(True), "in_core": F.lit(False)}).select(*_MEMBER)
 
 
 def _leaf_regions(islands: DataFrame, radius: float, pivots: int, leaf_size: int) -> DataFrame:
     """Divide the islands, and their cells level by level. Regions that cannot hold a link are dropped."""
-    block_documents = BLOCK_DOCUMENTS.of(islands.sparkSession)
-    is_open = F.expr(f"parent_size IS NULL OR (size > {leaf_size} AND size <= {_LEAST_SHRINKAGE} * parent_size)")
     members, leaves = islands.withColumn("parent_size", F.lit(None).cast("long")), []
     while True:
         members = materialize(members)
-        regions = members.groupBy("region").agg(
-            F.count("*").alias("size"),
-            F.bool_or("at_home").alias("is_inhabited"),
-            F.ceil(F.sum(1 + F.size("passages") / _PASSAGES_PER_DOCUMENT) / block_documents).alias("blocks"),
-            F.max("parent_size").alias("parent_size"),
-        )
         regions, measured = materialize_measured(
-            regions.where("size > 1 AND is_inhabited").select("region", "size", "blocks", is_open.alias("is_open")),
-            open=F.count_if("is_open"),
-            closed=F.count_if(~F.col("is_open")),
+            _regions(members, leaf_size), open=F.count_if("is_open"), closed=F.count_if(~F.col("is_open"))
         )
         sized = splittable_join(members, regions, "region")
         if measured["closed"] or not measured["open"]:
-            leaves.append(sized.where("NOT is_open").select(*_MEMBER, "blocks"))
+            leaves.append(sized.where("NOT is_open"))
         if not measured["open"]:
             return reduce(DataFrame.unionByName, leaves)
-        members = _divided(sized.where("is_open").select(*_MEMBER, "size", "blocks"), radius, pivots)
+        parents = sized.where("is_open").selectExpr(*_MEMBER, "size", "rim_blocks + core_blocks AS blocks")
+        members = _divided(parents, radius, pivots)
+
+
+def _regions(members: DataFrame, leaf_size: int) -> DataFrame:
+    load = f"(1 + size(passages) / {_PASSAGES_PER_DOCUMENT}) / {BLOCK_DOCUMENTS.of(members.sparkSession)}"
+    is_divisible = f"count_if(NOT in_core) > {leaf_size} AND count(*) <= {_LEAST_SHRINKAGE} * max(parent_size)"
+    regions = members.groupBy("region").agg(
+        F.expr("count(*) AS size"),
+        F.expr("bool_or(at_home) AS is_inhabited"),
+        F.expr(f"max(parent_size) IS NULL OR {is_divisible} AS is_open"),
+        F.expr(f"int(ceil(sum(if(in_core, 0, {load})))) AS rim_blocks"),
+        F.expr(f"int(ceil(sum(if(in_core, {load}, 0)))) AS core_blocks"),
+        F.expr("sum(if(in_core, copies, 0)) AS core_copies"),
+        F.expr("min(if(in_core, id, NULL)) AS core_root"),
+    )
+    return regions.where("size > 1 AND is_inhabited")
+
+
+def _core_links(leaves: DataFrame) -> DataFrame:
+    return leaves.where("in_core").selectExpr("id", "core_copies - copies AS links", "core_root AS root")
+
+
+def _in_blocks(leaves: DataFrame) -> DataFrame:
+    """The blocks of the rim come first and meet all blocks. Those of the core meet only the rim's."""
+    in_core, rim_blocks = F.col("in_core"), F.col("rim_blocks")
+    block = F.when(in_core, rim_blocks + block_number("core_blocks")).otherwise(block_number("rim_blocks"))
+    blocks = F.when(in_core, rim_blocks).otherwise(rim_blocks + F.col("core_blocks"))
+    return leaves.select(*_MEMBER, block.alias("block"), blocks.alias("blocks"))
 
 
 def _divided(members: DataFrame, radius: float, pivots: int) -> DataFrame:
@@ -147,9 +169,11 @@ def _cell_members(block: pa.RecordBatch, radius: float) -> pa.RecordBatch:
     rows, cells = np.nonzero(np.hstack([in_window, nearest >= reach - radius - _ROUNDING]))
 
     placed = documents.take(rows)
+    at_home = placed["at_home"].to_numpy(zero_copy_only=False) & (cells == home[rows])
     changed = {
         "region": mix(mix(placed["region"].to_numpy()) + cells),
-        "at_home": placed["at_home"].to_numpy(zero_copy_only=False) & (cells == home[rows]),
+        "at_home": at_home,
+        "in_core": at_home & (nearest[rows, 0] <= max(0, radius / 2 - _ROUNDING)),
         "parent_size": placed["size"],
     }
     return pa.record_batch({name: placed[name] for name in _MEMBER} | changed)
@@ -166,7 +190,9 @@ def _spread_out(pivots: pa.RecordBatch, least_distance: float) -> pa.RecordBatch
     return pivots.take(kept)
 
 
-def _linked(tile: pa.RecordBatch, homes: np.ndarray, others: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _linked(
+    tile: pa.RecordBatch, homes: np.ndarray, others: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
     intersections, unions = _overlaps(tile.take(homes), tile.take(others))
     sources, targets = np.nonzero((100 * intersections >= percent * unions) & (homes[:, None] != others))
     return homes[sources], others[targets]

@@ -70,22 +70,22 @@ class Copies:
         )
 
 
-def block_number() -> Column:
-    """Which of its region's `blocks` an item falls in."""
-    return F.expr("int(pmod(xxhash64(id), blocks))")
+def block_number(blocks: str = "blocks") -> Column:
+    """Which of so many blocks an item falls in."""
+    return F.expr(f"int(pmod(xxhash64(id), {blocks}))")
 
 
 def compare_in_tiles(members: DataFrame, compare: Comparison) -> DataFrame:
     """Compare the members that are `at_home` in a `region` with all its members, a block against a block at a time.
 
-    Members also have an `id`, their `copies` and their region's number of `blocks`. A link counts towards its source
-    only, once for each copy of its target.
+    Members also have an `id`, their `copies`, their `block`, and the number of `blocks`, from the first, that it must
+    meet. A link counts towards its source only, once for each copy of its target.
     """
     home_tiles = "if(at_home, filter(others, other -> other != block), array())"
     tiles = f"""concat(
         transform(others, other -> named_struct('home_block', other, 'member_block', block)),
         transform({home_tiles}, other -> named_struct('home_block', block, 'member_block', other)))"""
-    placed = members.withColumns({"block": block_number(), "others": F.expr("sequence(0, int(blocks) - 1)")})
+    placed = members.where("blocks > 0").withColumn("others", F.expr("sequence(0, int(blocks) - 1)"))
 
     def summarise(tile: pa.RecordBatch) -> pa.RecordBatch | None:
         block = tile["block"].to_numpy()
