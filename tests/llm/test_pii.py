@@ -55,7 +55,8 @@ def test_the_query_agrees_with_plain_patterns_and_runs_no_python(spark, medium_d
 
 
 def test_strict_formats_in_random_jumbles(spark, detector):
-    parts = [*"@.+- ()\n🙂é01", "a", "a@b.c", "10.0.0.1", "256", "0255", "9" * 25, "4111 1111 1111 1111", "+1 555 010 0199"]
+    parts = [*"@.+- ()\n🙂é01", "a", "a@b.c", "10.0.0.1", "256", "0255"]
+    parts += ["9" * 25, "4111 1111 1111 1111", "+1 555 010 0199"]
     draws = random.Random(0)
     texts = ["".join(draws.choices(parts, k=draws.randint(1, 14))) for _ in range(4000)]
     for row in with_personal_data(documents(spark, enumerate(texts)), detector).collect():

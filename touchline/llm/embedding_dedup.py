@@ -51,7 +51,7 @@ class CrossPolytopeHash:
 
     def __post_init__(self) -> None:
         if min(self.tables, self.polytopes) < 1 or not 1 <= self.probes <= _VERTICES_PROBED**self.polytopes:
-            raise ValueError(f"tables and polytopes must be positive, and probes from 1 to {_VERTICES_PROBED}^polytopes")
+            raise ValueError(f"tables and polytopes must be positive, and probes 1 to {_VERTICES_PROBED}^polytopes")
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector and table, its own bucket followed by those that it probes, the likeliest first."""
@@ -108,7 +108,8 @@ def embedding_clusters(
         hashed = materialize(
             usable.mapInArrow(partial(_with_buckets, hashing=hashing), f"{usable.schema.toDDL()}, buckets array<long>")
         )
-        members = _shared_buckets(hashed, hashing).join(copies.counted(hashed), "id").withColumn("block", block_number())
+        placed = _shared_buckets(hashed, hashing).withColumn("block", block_number())
+        members = placed.join(copies.counted(hashed), "id")
         found = compare_in_tiles(members, partial(_linked, cosine=cosine, hashing=hashing))
         clusters = copies.clusters(originals.drop("vector"), found)
         return materialize_result(

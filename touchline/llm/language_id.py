@@ -48,7 +48,7 @@ class LanguageModel:
 def fit_languages(
     labelled: DataFrame, training: Training = LANGUAGE_TRAINING, error_rate: float = 0.005
 ) -> LanguageModel | None:
-    """Learn from at most `training.sample_rows` rows of `doc_id`, `text` and `lang`; None if none has an id and a label.
+    """Learn from at most `training.sample_rows` rows of `doc_id`, `text` and `lang`; None if no row has id and label.
 
     On a part that it did not learn from, the temperature is fitted and two limits are set. Of the texts that reach the
     least score, at most `error_rate` are wrong. About `error_rate` of the texts fall short of the least familiarity,

@@ -106,8 +106,9 @@ _FORMAT_FEATURES = {
     "has_domain_ending": r"span.value RLIKE r'[. )\]](?:com|org|net|edu|gov|info|\p{L}{2})$'",
     "has_year": r"span.value RLIKE r'^(?:19|20)[0-9]{2}[./-]|^[0-9]{2}[./-][0-9]{2}[./-](?:19|20)[0-9]{2}'",
 }
+_CUE_BY_KIND = " ".join(f"WHEN {KINDS.index(kind)} THEN {_ends_in(cues)}" for kind, cues in CUES.items())
 _CONTEXT_FEATURES = {
-    "own_cue": f"CASE span.kind {' '.join(f'WHEN {KINDS.index(k)} THEN {_ends_in(cues)}' for k, cues in CUES.items())} END",
+    "own_cue": f"CASE span.kind {_CUE_BY_KIND} END",
     "other_cue": _ends_in(OTHER_CUES),
     "continues_before": r"span.before RLIKE r'(?:[\p{L}#$€=/_-]|[0-9][ .,]?)$'",
     "continues_after": r"span.after RLIKE r'^(?:[\p{L}/_]|[ .,:-]?[0-9])'",

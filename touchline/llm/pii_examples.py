@@ -18,7 +18,8 @@ LABELLED_TEXTS = "text string, spans array<struct<kind: string, start: int, `end
 # Shapes that are personal data even without a word to announce them.
 _EVIDENT = {
     "email": ("W.W@W.E", "Wé@W.E", "W @ W.E", "W [at] W [dot] E", "W(at)W(dot)E", "W##[at]W.E", "W at W dot E"),
-    "ip": ("2HHH:HHH:HHHH:H:HHHH:HHH:HH:HHHH", "2HHH:HHH::HHH:HHHH", "fe80::HHHH", "1##[.]##[.]#[.]1##", "##.1##.#[.]##"),
+    "ip": ("2HHH:HHH:HHHH:H:HHHH:HHH:HH:HHHH", "2HHH:HHH::HHH:HHHH", "fe80::HHHH",
+           "1##[.]##[.]#[.]1##", "##.1##.#[.]##"),
     "card": ("4### #### #### ###C", "5###-####-####-###C", "4###.####.####.###C", "5##############C", "4###########C",
              "37## ###### ####C", "6##############C"),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###-####", "+## ## #### ####", "+## ### ####",

@@ -70,7 +70,9 @@ def minimax_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Data
         "xxhash64(nvl(text, '')) AS text_hash",
     )
     sharded = assign_shards(materialize(described), shards, F.col("size"), F.col("text_hash"), F.col("doc_id"))
-    return sharded.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return sharded.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

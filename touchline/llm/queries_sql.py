@@ -1,8 +1,9 @@
-"""DuckDB SQL for the corpus queries whose results it can state. It compares all pairs, so it suits small tables only."""
+"""DuckDB SQL for the corpus queries whose results it can state. It suits small tables only."""
 
 JACCARD_CLUSTERS = r"""
 WITH RECURSIVE texts AS (
-    SELECT doc_id, translate(coalesce(max(text), ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    SELECT doc_id,
+           translate(coalesce(max(text), ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents WHERE doc_id IS NOT NULL GROUP BY doc_id
 ), split AS (
     SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM texts

@@ -32,7 +32,7 @@ def with_reach(spans: str) -> str:
 
 
 def replaced(spans: str, marker: str) -> str:
-    """The text with each run of overlapping spans, named and ordered by start, replaced by `marker` of its first `span`."""
+    """The text with each run of the named, ordered spans that overlap replaced by the `marker` of its first `span`."""
     kept = "array_join(slice(letters, reach + 1, span.start - reach), '')"
     piece = let("span", "placed.span", let("reach", "placed.reach", f"if(span.start < reach, '', {kept} || {marker})"))
     pieces = f"transform({with_reach(spans)}, placed -> {piece})"
