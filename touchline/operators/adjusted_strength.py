@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.numbers import double_literal
 from touchline.operators.lookup import Lookup
 from touchline.operators.matches import appearances
-from touchline.scratch import materialize, materialize_measured
+from touchline.scratch import materialize, materialize_measured, release
 from touchline.settings import TASK_ROWS, shuffle_partitions
 
 _MOST_ITERATIONS = 1000
@@ -29,7 +29,7 @@ def adjusted_ratings(played: DataFrame, shrinkage: float = 10.0, tolerance: floa
     links, state = _linear_system(played, shrinkage)
     links.persist()
     try:
-        step, earlier_norm = 1.0, math.inf
+        step, earlier_norm, spent = 1.0, math.inf, None
         for _ in range(_MOST_ITERATIONS):
             state, sums = materialize_measured(
                 _with_residual_image(state, links),
@@ -37,6 +37,9 @@ def adjusted_ratings(played: DataFrame, shrinkage: float = 10.0, tolerance: floa
                 curvature=F.expr("sum(residual_image * residual / diagonal)"),
                 worst=F.expr("coalesce(max(abs(residual)), 0D)"),
             )
+            if spent is not None:
+                release(spent)
+            spent = state
             if sums["worst"] / shrinkage <= tolerance:
                 return state.select("team_api_id", "match_count", "goal_difference", "rating")
             carry = sums["norm"] / earlier_norm

@@ -13,6 +13,7 @@ from touchline.operators.matches import MATCH_ORDER, all_matches, appearances, b
 from touchline.operators.ratings import ratings_before_kickoff, team_ratings
 from touchline.operators.sequences import Sequences
 from touchline.plans import inputs
+from touchline.scratch import tidy
 from touchline.sources.tables import read_table
 
 
@@ -99,6 +100,7 @@ def rating_difference_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_before_kickoff(inputs.played(spark, data_dir), read_table(spark, data_dir, "team_attributes"))
 
 
+@tidy
 def opponent_adjusted_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every team that has played from its goal margins, allowing for whom it played and where."""
     return adjusted_ratings(inputs.played(spark, data_dir))

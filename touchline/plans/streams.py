@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.learning.scoring import ModelRouter
 from touchline.plans import inputs
-from touchline.scratch import output_folder
+from touchline.scratch import output_folder, tidy
 from touchline.sources.tables import read_table, stream_table
 from touchline.streaming.answers import follow_requests
 from touchline.streaming.features import follow_features
@@ -38,6 +38,7 @@ def stream_match_upsert(
     return follow_feed(feed, f"{output_folder(spark, output_dir)}/stream_match_upsert", pace.every).wait()
 
 
+@tidy
 def stream_match_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -72,6 +73,7 @@ def stream_team_strength(
     return follow_team_strength(attributes, read_table(spark, data_dir, "teams"), folder, pace.every).wait()
 
 
+@tidy
 def stream_what_if_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -96,6 +98,7 @@ def stream_forecast_accuracy(
     return follow_accuracy(forecasts, records, folder, pace.every).wait()
 
 
+@tidy
 def stream_model_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -12,11 +12,13 @@ from touchline.learning.training_set import TrainingSet
 from touchline.learning.validation import Candidate, CrossValidation, ablate, walk_forward
 from touchline.operators.splits import HOLDOUT_START, with_dealt_folds, with_time_split
 from touchline.plans import inputs
+from touchline.scratch import tidy
 from touchline.plans.history import rating_difference_as_of
 from touchline.sources.schemas import DOUBLE, INT, LONG, STRING, struct
 from touchline.sources.tables import small_table
 
 
+@tidy
 def cv_fitness(
     spark: SparkSession,
     data_dir: str,
@@ -36,6 +38,7 @@ def cv_fitness(
     )
 
 
+@tidy
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the baseline model would really have done, retrained before each season on the past only.
 
@@ -54,6 +57,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def feature_ablation(
     spark: SparkSession, data_dir: str, holdout_start: str = HOLDOUT_START, feature_table: str | None = None
 ) -> DataFrame:

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -38,10 +39,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     folder = f"{shared_root(spark)}/touchline-{label}-{uuid.uuid4().hex}"
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
-    if scopes := _scopes.get():
-        scopes[-1].append(folder)
-    else:
-        file_system.deleteOnExit(path)
+    _remove_later(spark, folder)
     return folder
 
 
@@ -63,6 +61,24 @@ def scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, folder)
 
 
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job remove, as it ends, all of its intermediate tables that its result does not read."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **named: Any) -> DataFrame:
+        with scope(spark):
+            result = job(spark, *arguments, **named)
+            names_read = {name for file in result.inputFiles() for name in file.split("/")[:-1]}
+            made = _scopes.get()[-1]
+            needed = [folder for folder in made if folder.rpartition("/")[2] in names_read]
+            made[:] = [folder for folder in made if folder not in needed]
+        for folder in needed:
+            _remove_later(spark, folder)
+        return result
+
+    return run
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once and return a scan of the stored result."""
     spark = rows.sparkSession
@@ -94,6 +110,14 @@ def release(stored: DataFrame) -> None:
     _remove(stored.sparkSession, _table_folders.pop(stored))
 
 
+def _remove_later(spark: SparkSession, folder: str) -> None:
+    if scopes := _scopes.get():
+        scopes[-1].append(folder)
+    else:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.deleteOnExit(path)
+
+
 def _remove(spark: SparkSession, folder: str) -> None:
     file_system, path = hadoop_path(spark, folder)
     file_system.delete(path, True)

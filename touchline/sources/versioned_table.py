@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ REMOVED = "is_removed"
 # batches thus never cause a rewrite of a large table, unless there come to be too many folders to read.
 SNAPSHOT_EVERY, _SNAPSHOT_AT_SHARE, _MOST_PENDING_VERSIONS = 16, 0.25, 1024
 
+# A reader that began before the latest snapshot was taken still needs the one before.
+_KEPT_SNAPSHOTS = 2
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -28,12 +31,18 @@ class VersionedTable:
     A version is visible only once its marker file exists. A job that stops halfway therefore leaves the earlier
     table readable, and committing a version twice, as a restarted stream does, changes nothing. With an empty `key`
     the table only ever gains rows. There must be one writer at a time.
+
+    A writer removes the folders that it wrote itself once two later snapshots cover them, so those of a running stream
+    stay bounded. It never removes an earlier run's. The `indexed` columns get Bloom filters, by which a search for a
+    few values skips most row groups.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
+    indexed: Sequence[str] = ()
+    _own_folders: list[tuple[str, int]] = field(default_factory=list, init=False, compare=False)
 
     def versions(self) -> list[int]:
         return self._marked("changes")
@@ -54,28 +63,35 @@ class VersionedTable:
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         self._write("changes", version, changes)
-        if self.key and self._needs_snapshot():
+        if self._needs_snapshot():
             self._write("snapshots", version, self.read().withColumn(REMOVED, F.lit(False)))
+            self._expire()
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a version."""
-        versions = self._marked("changes", before)
-        if not versions:
+        """The table as it is now, or as it was before a version that has not expired."""
+        if before is not None and files.exists(self.spark, f"{self.path}/_expired"):
+            if before <= self._marked("snapshots")[-_KEPT_SNAPSHOTS]:
+                raise SourceError(f"What {self.path} held before version {before} has expired")
+        if not self._marked("changes", before):
             return small_table(self.spark, [], self.schema)
-        if not self.key:
-            return self._scan("changes", versions).select(*self.schema.names)
         kind, base, pending = self._base_and_pending(before)
         rows = self._scan(kind, [base])
+        if pending and self.key:
+            rows = rows.join(self._scan("changes", pending), list(self.key), "left_anti")
         if pending:
-            changes = self._scan("changes", pending)
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-            newest = changes.withColumn("age", age).where("age = 1").drop("age")
-            rows = rows.join(changes, list(self.key), "left_anti").unionByName(newest)
+            rows = rows.unionByName(self._newest(pending))
         return rows.where(f"NOT {REMOVED}").select(*self.schema.names)
 
-    def read_version(self, version: int) -> DataFrame:
-        """The rows that one committed version added or replaced."""
-        return self._scan("changes", [version]).where(f"NOT {REMOVED}").select(*self.schema.names)
+    def read_version(self, *versions: int) -> DataFrame:
+        """The rows that one or more committed versions added or replaced, as the last of them left them."""
+        return self._newest(versions).where(f"NOT {REMOVED}").select(*self.schema.names)
+
+    def _newest(self, versions: Sequence[int]) -> DataFrame:
+        changes = self._scan("changes", versions)
+        if len(versions) == 1 or not self.key:
+            return changes
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+        return changes.withColumn("age", age).where("age = 1").drop("age")
 
     def _base_and_pending(self, before: int | None = None) -> tuple[str, int, list[int]]:
         """The latest snapshot, or failing that the first version, and the versions since."""
@@ -98,9 +114,26 @@ class VersionedTable:
         marked = map(int, files.list_names(self.spark, f"{self.path}/{kind}/_complete"))
         return sorted(version for version in marked if before is None or version < before)
 
+    def _marker(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}/_complete/{version}"
+
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows.select(*self.schema.names, REMOVED).write.parquet(self._folder(kind, version), mode="overwrite")
-        files.touch(self.spark, f"{self.path}/{kind}/_complete/{version}")
+        filters = {f"parquet.bloom.filter.enabled#{column}": True for column in self.indexed}
+        writer = rows.select(*self.schema.names, REMOVED).write.option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.options(**filters).parquet(self._folder(kind, version), mode="overwrite")
+        self._own_folders.append((kind, version))
+        files.touch(self.spark, self._marker(kind, version))
+
+    def _expire(self) -> None:
+        snapshots = self._marked("snapshots")
+        if len(snapshots) <= _KEPT_SNAPSHOTS:
+            return
+        files.touch(self.spark, f"{self.path}/_expired")
+        while self._own_folders[0][1] < snapshots[-_KEPT_SNAPSHOTS]:
+            spent = self._own_folders.pop(0)
+            for location in (self._marker(*spent), self._folder(*spent)):
+                file_system, path = files.hadoop_path(self.spark, location)
+                file_system.delete(path, True)
 
     def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(REMOVED, BOOLEAN), StructField("version", LONG)])

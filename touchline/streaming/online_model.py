@@ -137,5 +137,6 @@ def _predict(arrivals: DataFrame, before_season: Mapping[int, _Memory]) -> DataF
     models = (memory.model.to_record(str(part)) for part, memory in before_season.items())
     sizes = ((str(part), memory.learned_rows) for part, memory in before_season.items())
     routed = arrivals.withColumn("model_name", F.expr(f"string({_SEASON_OR_LAST})"))
-    routed = routed.join(small_table(spark, sizes, struct(model_name=STRING, learned_rows=LONG)), "model_name")
+    learned = Lookup.of(small_table(spark, sizes, struct(model_name=STRING, learned_rows=LONG)))
+    routed = learned.attach(routed, "model_name")
     return score_with_own_logistic(routed, small_table(spark, models, TABLES["saved_models"]))
