@@ -50,6 +50,33 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
+    """Once the block ends, the description and row count of every Parquet scan of every query that it ran."""
+    history, listeners = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def next_query() -> int:
+        listeners.waitUntilEmpty()
+        latest = as_list(history.executionsList(max(history.executionsCount() - 1, 0), 1))
+        return latest[0].executionId() + 1 if latest else 0
+
+    scans, first = [], next_query()
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield scans
+    for query in range(first, next_query()):
+        values = history.executionMetrics(query).mkString("\n").splitlines()
+        for node in as_list(history.planGraph(query).allNodes()):
+            if node.name().startswith("Scan parquet"):
+                (metric,) = (m.accumulatorId() for m in as_list(node.metrics()) if m.name() == "number of output rows")
+                counts = (line.split()[-1].replace(",", "") for line in values if line.startswith(f"{metric} -> "))
+                scans.append((node.desc(), sum(map(int, counts))))
+
+
+def rows_read(scans: Iterable[tuple[str, int]], location: str) -> int:
+    return sum(rows for description, rows in scans if location in description)
+
+
 def arrow_table(name: str, rows: Iterable[Sequence[Any]]) -> pa.Table:
     schema = to_arrow_schema(TABLES[name])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

@@ -1,15 +1,20 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, recorded_scans, rows_read, run_sql, write_tables
 from touchline.errors import SourceError
 from touchline.operators import revision, updates
 from touchline.plans import features_sql, feed, feed_sql
 from touchline.sources import files
 
+REBUILT = f"""WITH merged AS ({feed_sql.MATCH_UPSERT})
+              SELECT * EXCLUDE (home_team, away_team)
+              FROM ({features_sql.MATCH_FEATURES.replace("match_records", "merged")})"""
+
 
 def message(update_id: int, day: int, match_id: int, goals: int | None) -> tuple:
     """A score sent on a day of April; without goals, a withdrawal."""
@@ -23,15 +28,24 @@ def test_every_message_is_stored_whole_and_once_on_one_side(spark, awkward_dir,
     assert_same_rows(rejected.drop("reason").union(valid), run_sql("SELECT DISTINCT * FROM match_updates", awkward_dir))
 
 
-def test_a_later_feed_cannot_undo_newer_messages(spark, tmp_path):
-    records = [(match_id, None, 1, 2, 0, 0) for match_id in (1, 2, 3, 4)]
+def test_a_later_feed_cannot_undo_newer_messages_or_erase_earlier_rejects(spark, tmp_path):
+    tables = {
+        "match_records": [(match_id, None, 1, 2, 0, 0) for match_id in (1, 2, 3, 4)],
+        "team_attributes": [(team, *[50] * 6, None) for team in (1, 2)],
+        "teams": [],
+    }
     feeds = [
         [message(1, 10, 1, 5), message(2, 10, 2, None), message(3, 10, 3, None), message(4, 10, 9, 1)],
-        [message(5, 9, 1, 6), message(6, 9, 2, 6), message(7, 11, 3, 7), message(8, 10, 9, 8)],
+        [message(5, 9, 1, 0), message(6, 9, 2, 6), message(7, 11, 3, 7), message(8, 10, 9, 8)],
     ]
-    for number, messages in enumerate(feeds):
-        data_dir = write_tables(tmp_path / str(number), match_records=records, match_updates=messages)
+    for number in (0, 1, 0):
+        reject = message(20 + number, 1, 4, -1)
+        data_dir = write_tables(tmp_path / str(number), **tables, match_updates=[*feeds[number], reject, reject])
         merged = feed.match_upsert(spark, data_dir, str(tmp_path))
+        feed.feature_refresh(spark, data_dir, str(tmp_path))
+    assert sorted(row["update_id"] for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()) == [20, 21]
+    all_at_once = write_tables(tmp_path / "all", **tables, match_updates=feeds[0] + feeds[1])
+    assert_same_rows(feed.refreshed_features(spark, f"{tmp_path}/feature_ledger"), run_sql(REBUILT, all_at_once))
     assert sorted(merged.select("id", "home_team_goal", "row_status", "update_id").collect()) == [
         (1, 5, "updated", 1),
         (3, 7, "updated", 7),
@@ -65,21 +79,52 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_writes_no_row(spark, awkwar
     assert feed.feature_refresh(spark, awkward_dir, str(tmp_path)).isEmpty()
     ledger = revision.feature_ledger(spark, f"{tmp_path}/feature_ledger")
     assert ledger.read_version(2).isEmpty()
-    rebuilt = f"""WITH merged AS ({feed_sql.MATCH_UPSERT})
-                  SELECT * EXCLUDE (home_team, away_team)
-                  FROM ({features_sql.MATCH_FEATURES.replace("match_records", "merged")})"""
-    assert_same_rows(feed.refreshed_features(spark, ledger.path), run_sql(rebuilt, awkward_dir))
+    assert_same_rows(feed.refreshed_features(spark, ledger.path), run_sql(REBUILT, awkward_dir))
     with pytest.raises(SourceError, match="no feature ledger"):
         feed.refreshed_features(spark, str(tmp_path))
 
 
-def test_a_correction_rewrites_only_the_matches_it_reaches(spark, tmp_path):
-    data_dir = write_tables(
-        tmp_path,
-        team_attributes=[(team, *[50] * 6, None) for team in range(1, 200)],
-        match_records=[(match, None, 1, 2 if match in (20, 50) else 100 + match, 0, 0) for match in range(60)],
-        match_updates=[message(1, 1, 20, 3)],
+def one_busy_host(folder: Path, messages: list[tuple]) -> str:
+    """Team 1 hosts 300 matches, and team 2 is its visitor in the 20th, the 50th and the 200th."""
+    return write_tables(
+        folder,
+        teams=[],
+        team_attributes=[(team, *[50] * 6, None) for team in range(1, 400)],
+        match_records=[(match, None, 1, 2 if match in (20, 50, 200) else 100 + match, 0, 0) for match in range(300)],
+        match_updates=messages,
     )
-    changed = [row["match_api_id"] for row in feed.feature_refresh(spark, data_dir, data_dir).collect()]
-    written = revision.feature_ledger(spark, f"{data_dir}/feature_ledger").read_version(1).collect()
-    assert sorted(changed) == sorted(row["match_api_id"] for row in written) == [*range(20, 31), 50]
+
+
+def test_a_correction_reads_the_ledger_once_and_recomputes_only_the_matches_it_reaches(spark, tmp_path, monkeypatch):
+    recomputed = []
+
+    def noting(compute):
+        def run(needed):
+            recomputed.append(sorted(row["match_api_id"] for row in needed.where("is_open").collect()))
+            assert needed.where("NOT is_open").count() <= 10
+            return compute(needed)
+
+        return run
+
+    feed.feature_refresh(spark, one_busy_host(tmp_path / "quiet", []), str(tmp_path))
+    for step in ("with_form", "with_head_to_head"):
+        monkeypatch.setattr(revision, step, noting(getattr(revision, step)))
+    data_dir = one_busy_host(tmp_path / "corrected", [message(1, 1, 20, 3)])
+    with recorded_scans(spark) as scans:
+        changed = [row["match_api_id"] for row in feed.feature_refresh(spark, data_dir, str(tmp_path)).collect()]
+    written = revision.feature_ledger(spark, f"{tmp_path}/feature_ledger").read_version(2).collect()
+    assert sorted(changed) == sorted(row["match_api_id"] for row in written) == [*range(20, 31), 50, 200]
+    assert sorted(recomputed, key=len) == [[20, 50, 200], [20, *range(20, 31), 50, 200]]
+    assert rows_read(scans, "feature_ledger/changes") == 300
+    assert any("feature_ledger/changes" in scan and "In(home_team_api_id" in scan for scan, _ in scans)
+
+
+def test_a_refresh_catches_up_with_a_feed_that_a_stopped_one_left_half_applied(spark, tmp_path):
+    # The second message also changes the visitor of its match.
+    messages = [message(1, 1, 20, 3), message(2, 1, 120, 2)]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(revision, "revise", None)
+        feed.feature_refresh(spark, one_busy_host(tmp_path / "first", messages[:1]), str(tmp_path))
+    feed.feature_refresh(spark, one_busy_host(tmp_path / "second", messages[1:]), str(tmp_path))
+    rebuilt = run_sql(REBUILT, one_busy_host(tmp_path / "both", messages))
+    assert_same_rows(feed.refreshed_features(spark, f"{tmp_path}/feature_ledger"), rebuilt)

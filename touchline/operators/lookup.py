@@ -12,6 +12,7 @@ from touchline.scratch import materialize_measured
 from touchline.settings import BROADCAST_BYTES
 
 _HASH_ENTRY_BYTES = 32
+_MOST_LISTED_IDS = 1000
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,16 @@ class Lookup:
     def renamed(self, names: Mapping[str, str]) -> Lookup:
         return replace(self, table=self.table.withColumnsRenamed(dict(names)))
 
+    def narrowing(self, key: str, *columns: str) -> str:
+        """A SQL condition that all rows meet in which one of `columns` holds one of this table's ids in `key`.
+
+        If these are few it lists them, so that a Parquet scan can skip what a join would only discard.
+        """
+        ids = [f"{value}L" for (value,) in self.table.select(key).dropna().head(_MOST_LISTED_IDS + 1)]
+        if len(ids) > _MOST_LISTED_IDS:
+            return "true"
+        return " OR ".join(f"{column} IN ({', '.join(ids) or 'NULL'})" for column in columns)
+
     def attach(self, rows: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
         """Join this table to the right of `rows`."""
         if self.is_small:

@@ -1,18 +1,22 @@
 """Bringing stored features up to date when matches are added, corrected or withdrawn.
 
-A change can only reach the later matches of its two teams. Those are sorted and recomputed. Of everything earlier,
-just each team's last few matches and each pairing's totals are needed, and both are reduced before any shuffle.
+A change reaches the next ten matches of its two teams, and the later meetings of its pairing. One scan of the ledger
+sets those teams' matches aside. Of these, only the reached ones and the ten before them are sorted and recomputed;
+the rest are dropped, or reduced to a pairing's totals, before any shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.calendar import month_label
 from touchline.operators.features import FEATURE_TABLE_COLUMNS, with_differences, with_placeholder_form
 from touchline.operators.history import GOAL_FORM_MATCHES, as_meetings, with_form, with_head_to_head
 from touchline.operators.lookup import Lookup
-from touchline.operators.matches import MATCH_ORDER, PAIR, appearances, by_side, latest_appearances
+from touchline.operators.matches import MATCH_ORDER, PAIR, appearances, by_side, with_both_teams
 from touchline.operators.slices import position
 from touchline.parallel import side_by_side
 from touchline.scratch import materialize
@@ -44,7 +48,7 @@ TOLERANCE = 1e-9
 
 def feature_ledger(spark: SparkSession, path: str) -> VersionedTable:
     """A feature table that can be revised. Its first version is the result of `with_features`."""
-    return VersionedTable(spark, path, LEDGER_SCHEMA, ["match_api_id"])
+    return VersionedTable(spark, path, LEDGER_SCHEMA, ["match_api_id"], indexed=PAIR)
 
 
 def ledger_features(ledger: DataFrame) -> DataFrame:
@@ -52,11 +56,18 @@ def ledger_features(ledger: DataFrame) -> DataFrame:
     return with_placeholder_form(with_differences(ledger)).select(*FEATURE_TABLE_COLUMNS)
 
 
+def matches_of_same_teams(ledger: DataFrame, matches: DataFrame) -> DataFrame:
+    """A stored copy of the ledger's rows for the teams that play in `matches`. It is all that `revise` needs."""
+    teams = Lookup.of(matches.select(F.explode(F.array(*PAIR)).alias("team_api_id"), F.expr("true AS hit")).distinct())
+    marked = with_both_teams(ledger.where(teams.narrowing("team_api_id", *PAIR)), teams, "left")
+    return materialize(marked.where("home_hit OR away_hit").select(*ledger.columns))
+
+
 def revise(ledger: DataFrame, incoming: DataFrame, superseded_ids: DataFrame) -> DataFrame:
     """The changes that make `ledger` equal a full rebuild.
 
     The stored matches named in `superseded_ids` go, and the played, rated matches of `incoming` come; their ids
-    must be among `superseded_ids`.
+    must be among `superseded_ids`. `ledger` is read many times, so pass the `matches_of_same_teams` of both.
     """
     superseded = Lookup.of(superseded_ids.select("match_api_id")).attach(ledger, "match_api_id", "left_semi")
     # A match that comes back just as it was cancels out, and disturbs nothing.
@@ -69,8 +80,7 @@ def revise(ledger: DataFrame, incoming: DataFrame, superseded_ids: DataFrame) ->
     form, records = side_by_side(
         ledger.sparkSession, lambda: _fresh_form(matches, disturbed), lambda: _fresh_records(matches, disturbed)
     )
-    # A match whose head-to-head record is disturbed is a later match of both its teams, hence the left join.
-    fresh = form.join(records, "match_api_id", "left")
+    fresh = form.join(records, "match_api_id", "full")
     fresh = Lookup.of(fresh.withColumnsRenamed({column: f"fresh_{column}" for column in _HISTORY}))
     revised = {column: f"coalesce(fresh_{column}, {column})" for column in _HISTORY}
     upserts = (
@@ -101,12 +111,40 @@ def describe_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _fresh_form(matches: DataFrame, disturbed: DataFrame) -> DataFrame:
     """Per match, the form of each side that may have changed; null for a side that cannot have."""
-    team_rows = _split_at_first_disturbance(appearances(matches), appearances(disturbed), ["team_api_id"])
-    lead_in = latest_appearances(team_rows.where("NOT is_open"), GOAL_FORM_MATCHES)
-    needed = materialize(team_rows.where("is_open").unionByName(lead_in.drop("recency")))
+    team_rows = _between_disturbances(appearances(matches), appearances(disturbed))
+
+    def nearest(order: Callable[[Column], Column]) -> DataFrame:
+        quiet_spell = Window.partitionBy("team_api_id", "spans_begun").orderBy(*map(order, map(F.expr, MATCH_ORDER)))
+        numbered = team_rows.where("NOT in_span").withColumn("distance", F.row_number().over(quiet_spell))
+        return numbered.where(f"distance <= {GOAL_FORM_MATCHES}").drop("distance")
+
+    reached = team_rows.where("in_span").union(nearest(F.asc).where("spans_begun > 0"))
+    lead_ins = nearest(F.desc).where("span_ahead")
+    roles = reached.withColumn("is_open", F.lit(True)).union(lead_ins.withColumn("is_open", F.lit(False)))
+    needed = materialize(roles.groupBy(*team_rows.columns).agg(F.expr("bool_or(is_open) AS is_open")))
     return by_side(with_form(needed).where("is_open"), "margin", "points")
 
 
+def _between_disturbances(team_rows: DataFrame, disturbed: DataFrame) -> DataFrame:
+    """The rows of disturbed teams, with their `spans_begun`, and whether they are `in_span` or have a `span_ahead`.
+
+    A span runs from a team's first to its last disturbed match of one month, so no team has more than a few hundred.
+    """
+    place = position(MATCH_ORDER)
+    spans = (
+        disturbed.groupBy("team_api_id", month_label("match_date"))
+        .agg(F.struct(F.min(place).alias("first"), F.max(place).alias("last")).alias("span"))
+        .groupBy("team_api_id")
+        .agg(F.collect_list("span").alias("spans"))
+    )
+    placed = {
+        "spans_begun": F.size(F.filter("spans", lambda span: span["first"] <= place)),
+        "in_span": F.exists("spans", lambda span: place.between(span["first"], span["last"])),
+        "span_ahead": F.exists("spans", lambda span: place < span["first"]),
+    }
+    return Lookup.of(spans).attach(team_rows, "team_api_id").withColumns(placed).drop("spans")
+
+
 def _fresh_records(matches: DataFrame, disturbed: DataFrame) -> DataFrame:
     """The head-to-head rate of each match for which it may have changed."""
     meetings = _split_at_first_disturbance(as_meetings(matches), disturbed, PAIR)

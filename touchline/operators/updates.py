@@ -43,7 +43,7 @@ def current_messages(valid: DataFrame) -> DataFrame:
 
 
 def match_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, MATCH_TABLE_SCHEMA, ["id"])
+    return VersionedTable(spark, path, MATCH_TABLE_SCHEMA, ["id"], indexed=["id"])
 
 
 def initial_matches(records: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def merge_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
     order. The stored table is only scanned for the named matches, and is not shuffled if these are few.
     """
     messages = Lookup.of(current.withColumnRenamed("match_id", "id"))
-    known = messages.attach(stored, "id", "left_semi").selectExpr(
+    known = named_matches(stored, messages).selectExpr(
         "id", "row_status AS earlier_status", "struct(sent_at, update_id) AS earlier_message"
     )
     return (
@@ -71,6 +71,11 @@ def merge_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def named_matches(stored: DataFrame, named: Lookup) -> DataFrame:
+    """The rows of the match table whose `id` is in `named`."""
+    return named.attach(stored.where(named.narrowing("id", "id")), "id", "left_semi")
+
+
 def standing_matches(stored: DataFrame) -> DataFrame:
     """The match table without the withdrawn matches."""
     return stored.where("NOT withdrawn").drop("sent_at", "withdrawn")

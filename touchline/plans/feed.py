@@ -7,60 +7,70 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.errors import SourceError
 from touchline.operators import revision, updates
 from touchline.operators.features import rated_matches, with_features
+from touchline.operators.lookup import Lookup
 from touchline.operators.matches import played_matches
 from touchline.parallel import side_by_side
 from touchline.plans import inputs
-from touchline.scratch import materialize, output_folder
-from touchline.sources.schemas import MATCH_FIELDS
-from touchline.sources.tables import read_table, write_table
+from touchline.scratch import materialize, output_folder, tidy
+from touchline.sources import files
+from touchline.sources.tables import read_table
+from touchline.sources.versioned_table import VersionedTable
 
 
+@tidy
 def match_update_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort the feed's messages into the tables `valid_updates` and `quarantine`, and list the rejected ones."""
+    """Add the feed's messages to the tables `valid_updates` and `quarantine`, and list the rejected ones."""
     folder = output_folder(spark, output_dir)
     feed = read_table(spark, data_dir, "match_updates")
-    quarantined, _ = side_by_side(
+    side_by_side(
         spark,
-        lambda: _quarantine(feed, folder),
-        lambda: write_table(updates.valid_messages(feed).distinct(), f"{folder}/valid_updates"),
+        lambda: _add_unseen(updates.rejected_messages(feed), f"{folder}/quarantine"),
+        lambda: _add_unseen(updates.valid_messages(feed), f"{folder}/valid_updates"),
     )
-    return quarantined.select("update_id", "match_id", "sent_at", "reason")
+    return updates.rejected_messages(feed).select("update_id", "match_id", "sent_at", "reason").distinct()
 
 
+@tidy
 def match_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's results, corrections and withdrawals into the stored table `matches`, and return that table.
 
     The first run fills the table from the match records. A merge writes only the rows it changes, and takes effect
-    all at once or not at all.
+    all at once or not at all. Rejected messages join those of earlier feeds in `quarantine`.
     """
     folder = output_folder(spark, output_dir)
-    feed = read_table(spark, data_dir, "match_updates")
+    rejected = updates.rejected_messages(read_table(spark, data_dir, "match_updates"))
     table = updates.match_table(spark, f"{folder}/matches")
-    _quarantine(feed, folder)
-    if not table.versions():
-        table.commit(updates.initial_matches(read_table(spark, data_dir, "match_records")))
-    table.commit(updates.merge_changes(table.read(), _current_messages(feed)))
+    side_by_side(spark, lambda: _add_unseen(rejected, f"{folder}/quarantine"), lambda: _merge_feed(table, data_dir))
     return updates.standing_matches(table.read())
 
 
+@tidy
 def feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the whole feed to the stored table `feature_ledger`, and list the matches whose features changed.
+    """Apply the feed to the stored table `feature_ledger`, and list the matches whose features changed.
 
     The first run builds the table from the match records. Only matches that a message can reach are recomputed,
-    yet the table ends up as a full rebuild would leave it.
+    yet the table ends up as a full rebuild would leave it, in whatever order the feeds come.
     """
     ledger = revision.feature_ledger(spark, f"{output_folder(spark, output_dir)}/feature_ledger")
+    # Each version of the ledger holds the features of the same version of this table, which knows each match's winning
+    # message. It is merged first, so after a stop the ledger only has to catch up.
+    matches = updates.match_table(spark, f"{ledger.path}/matches")
     profiles = inputs.profiles(spark, data_dir)
-    if not ledger.versions():
-        ledger.commit(with_features(rated_matches(inputs.played(spark, data_dir), profiles)))
 
-    messages = materialize(_current_messages(read_table(spark, data_dir, "match_updates")))
-    standing = messages.where("NOT withdrawn").selectExpr("match_id AS id", *MATCH_FIELDS)
-    incoming = rated_matches(played_matches(standing), profiles)
-    before = ledger.read()
-    changes = materialize(revision.revise(before, incoming, messages.selectExpr("match_id AS match_api_id")))
-    ledger.commit(changes)
-    return revision.describe_changes(before, changes)
+    def build() -> None:
+        if not ledger.versions():
+            ledger.commit(with_features(rated_matches(inputs.played(spark, data_dir), profiles)))
+
+    side_by_side(spark, build, lambda: _merge_feed(matches, data_dir))
+    pending = range(ledger.versions()[-1] + 1, matches.versions()[-1] + 1)
+    changed = Lookup.of(matches.read_version(*pending))
+    replaced = updates.named_matches(matches.read(before=pending[0]), changed)
+    nearby = revision.matches_of_same_teams(ledger.read(), changed.table.unionByName(replaced))
+
+    incoming = rated_matches(played_matches(updates.standing_matches(changed.table)), profiles)
+    changes = materialize(revision.revise(nearby, incoming, changed.table.selectExpr("id AS match_api_id")))
+    ledger.commit(changes, pending[-1])
+    return revision.describe_changes(nearby, changes)
 
 
 def refreshed_features(spark: SparkSession, feature_ledger: str) -> DataFrame:
@@ -71,10 +81,18 @@ def refreshed_features(spark: SparkSession, feature_ledger: str) -> DataFrame:
     return revision.ledger_features(ledger.read()).drop("home_team", "away_team")
 
 
-def _quarantine(feed: DataFrame, folder: str) -> DataFrame:
-    return write_table(updates.rejected_messages(feed).distinct(), f"{folder}/quarantine")
+def _add_unseen(messages: DataFrame, path: str) -> None:
+    """Append each message that the table does not hold yet, so that a repeated or resumed run adds none twice."""
+    spark, unseen = messages.sparkSession, messages.distinct()
+    if files.exists(spark, path):
+        unseen = unseen.join(spark.read.schema(messages.schema).parquet(path), "update_id", "left_anti")
+    unseen.write.parquet(path, mode="append")
 
 
-def _current_messages(feed: DataFrame) -> DataFrame:
+def _merge_feed(table: VersionedTable, data_dir: str) -> None:
     """Copies of a message cannot change which one is current, so they need no shuffle of their own."""
-    return updates.current_messages(updates.valid_messages(feed)).drop("message_count")
+    feed = read_table(table.spark, data_dir, "match_updates")
+    if not table.versions():
+        table.commit(updates.initial_matches(read_table(table.spark, data_dir, "match_records")))
+    current = updates.current_messages(updates.valid_messages(feed)).drop("message_count")
+    table.commit(updates.merge_changes(table.read(), current))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from touchline.operators.features import rated_matches, with_features
 from touchline.operators.lookup import Lookup
 from touchline.operators.matches import played_matches
-from touchline.operators.revision import feature_ledger, ledger_features, revise
+from touchline.operators.revision import feature_ledger, ledger_features, matches_of_same_teams, revise
 from touchline.sources.versioned_table import VersionedTable
 from touchline.streaming.runner import LiveTable, start
 
@@ -25,5 +25,7 @@ def follow_features(records: DataFrame, profiles: Lookup, folder: str, every: st
 
 def enter_matches(ledger: VersionedTable, rated: DataFrame, number: int) -> None:
     """Commit a batch of played, rated matches to a feature ledger, unless that batch is in it already."""
-    if not ledger.is_committed(number):
-        ledger.commit(revise(ledger.read(), rated, rated) if ledger.versions() else with_features(rated), number)
+    if not ledger.versions():
+        ledger.commit(with_features(rated), number)
+    elif not ledger.is_committed(number):
+        ledger.commit(revise(matches_of_same_teams(ledger.read(), rated), rated, rated), number)
