@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numbers import ratio_or_zero
 from touchline.functions.outcomes import home_win, league_points
-from touchline.operators.matches import MATCH_ORDER, PAIR, appearances
+from touchline.operators.matches import MATCH_ORDER, PAIR, SIDES, appearances
 from touchline.operators.sequences import Sequences, Trailing
+from touchline.operators.slices import Cuts, sizing_sample
 from touchline.parallel import side_by_side
+from touchline.scratch import materialize, release
+from touchline.sources.schemas import MATCH_FIELDS
 
 # How many of a team's latest matches make up its goal form and its points form.
 GOAL_FORM_MATCHES, POINTS_FORM_MATCHES = 10, 5
 
+_TEAM = ["team_api_id"]
 _ROLLING_AGGREGATES = {"mean": F.avg, "sum": F.sum}
 
 
@@ -49,7 +53,7 @@ def rolling_stats(
 def with_previous_goals(team_rows: DataFrame) -> DataFrame:
     """Number each team's appearances, and add the goals of the appearance before."""
     previous = {f"previous_{goals}": Trailing(F.last(goals), 1) for goals in ("scored", "conceded")}
-    return Sequences.of(team_rows, ["team_api_id"], MATCH_ORDER).trailing(previous).numbered("appearance_no").rows
+    return Sequences.of(team_rows, _TEAM, MATCH_ORDER).trailing(previous).numbered("appearance_no").rows
 
 
 def with_form(team_rows: DataFrame, has_unplayed: bool = False) -> DataFrame:
@@ -57,13 +61,7 @@ def with_form(team_rows: DataFrame, has_unplayed: bool = False) -> DataFrame:
 
     With `has_unplayed`, appearances that lack a score get these values too but are nobody's history.
     """
-    form = {
-        "margin": Trailing(F.expr("avg(bigint(scored) - conceded)"), GOAL_FORM_MATCHES),
-        "points": Trailing(F.sum(league_points("scored", "conceded")), POINTS_FORM_MATCHES),
-    }
-    among = "scored IS NOT NULL AND conceded IS NOT NULL" if has_unplayed else None
-    rows = Sequences.of(team_rows, ["team_api_id"], MATCH_ORDER).trailing(form, among).rows
-    return rows.withColumns({"margin": F.expr("coalesce(margin, 0D)"), "points": F.expr("coalesce(int(points), 0)")})
+    return _form(Sequences.of(team_rows, _TEAM, MATCH_ORDER), has_unplayed)
 
 
 def as_meetings(matches: DataFrame) -> DataFrame:
@@ -90,16 +88,43 @@ def with_history(matches: DataFrame, has_unplayed: bool = False) -> DataFrame:
     cargo = [column for column in meetings.columns if column not in ("match_api_id", "match_date", *PAIR)]
     halves = appearances(meetings, *PAIR, *cargo)
     halves = halves.withColumns({column: F.expr(f"if(side = 'home', {column}, NULL)") for column in cargo})
-    pairings, halves = side_by_side(
-        matches.sparkSession,
-        partial(Sequences.of, meetings, PAIR, MATCH_ORDER),
-        partial(with_form, halves, has_unplayed),
-    )
+    team_cuts, pair_cuts, crowded = _cut_teams_and_pairings(meetings)
+    halves = _form(Sequences.along(halves, _TEAM, MATCH_ORDER, team_cuts, appearances(crowded)), has_unplayed)
+    pairings = Sequences.along(meetings, PAIR, MATCH_ORDER, pair_cuts, crowded)
     reunited = pairings.from_halves(halves, "side = 'home'", away_margin="margin", away_points="points")
     records = _records(reunited).withColumnsRenamed({"margin": "home_margin", "points": "home_points"})
     return records.drop("side", "team_api_id", "opponent_api_id", "scored", "conceded")
 
 
+def _cut_teams_and_pairings(meetings: DataFrame) -> tuple[Cuts | None, Cuts | None, DataFrame]:
+    """Both sets of cuts from one sample, and rows that hold all cut groups: a stored copy if both sets need them."""
+    scores = meetings.select("match_api_id", *MATCH_FIELDS, "meetings", "home_wins")
+    sample = materialize(sizing_sample(scores, MATCH_ORDER))
+    team_cuts, pair_cuts = side_by_side(
+        meetings.sparkSession,
+        partial(Cuts.find, appearances(sample), _TEAM, MATCH_ORDER),
+        partial(Cuts.find, sample, PAIR, MATCH_ORDER),
+    )
+    release(sample)
+    if not (team_cuts and pair_cuts):
+        return team_cuts, pair_cuts, scores
+    marked = pair_cuts.mark(scores, "pair_is_cut", PAIR)
+    for side, team in zip(SIDES, PAIR):
+        marked = team_cuts.mark(marked, f"{side}_is_cut", [team])
+    crowded = marked.where("pair_is_cut OR home_is_cut OR away_is_cut").select(*scores.columns)
+    return team_cuts, pair_cuts, materialize(crowded)
+
+
+def _form(teams: Sequences, has_unplayed: bool) -> DataFrame:
+    form = {
+        "margin": Trailing(F.expr("avg(bigint(scored) - conceded)"), GOAL_FORM_MATCHES),
+        "points": Trailing(F.sum(league_points("scored", "conceded")), POINTS_FORM_MATCHES),
+    }
+    among = "scored IS NOT NULL AND conceded IS NOT NULL" if has_unplayed else None
+    rows = teams.trailing(form, among).rows
+    return rows.withColumns({"margin": F.expr("coalesce(margin, 0D)"), "points": F.expr("coalesce(int(points), 0)")})
+
+
 def _records(pairings: Sequences) -> DataFrame:
     records = pairings.accumulate("meetings", "home_wins").rows.drop("meetings", "home_wins")
     return records.withColumn("h2h_home_win_rate", ratio_or_zero("earlier_home_wins", "earlier_meetings"))

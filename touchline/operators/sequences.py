@@ -33,7 +33,7 @@ class Trailing(NamedTuple):
 class Sequences:
     """Rows in groups, each in ascending order. The methods add columns, and `rows` returns the result.
 
-    A chain of methods shares one shuffle, provided that `trailing` comes first.
+    A chain of methods shares one shuffle. `trailing` must come first.
     """
 
     _rows: DataFrame
@@ -49,13 +49,23 @@ class Sequences:
         `order` lists SQL expressions that are unique within a group; nulls come first. `rows` is read more than
         once, so it should be cheap to compute or stored.
         """
-        rows = rows.withColumn(_ONE, F.lit(1))
         if not keys:
             # Always 0. Spark would fold a literal away, and with it the key of the joins to the cuts.
             rows, keys = rows.withColumn(_WHOLE, F.expr(f"hash({order[-1]}) & 0")), [_WHOLE]
-        cuts = Cuts.find(rows, keys, order)
-        rows = cuts.assign(rows) if cuts else rows
-        return cls(rows, rows, keys, order, cuts)
+        return cls.along(rows, keys, order, Cuts.find(rows, keys, order), rows)
+
+    @classmethod
+    def along(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts | None, cut_rows: DataFrame
+    ) -> Sequences:
+        """Like `of`, with given cuts. What slices hand on is read from `cut_rows`, which spares a scan of `rows`.
+
+        `cut_rows` holds at least the groups that are cut, and the columns that are aggregated.
+        """
+        rows, cut_rows = (each.withColumn(_ONE, F.lit(1)) for each in (rows, cut_rows))
+        if cuts:
+            rows, cut_rows = cuts.assign(rows), cuts.assign(cut_rows)
+        return cls(rows, cut_rows, keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -110,7 +120,8 @@ class Sequences:
         rows = self._rows.withColumn("_lent", F.lit(False))
         if self._cuts:
             depth = max(length for _, length in columns.values())
-            rows = rows.unionByName(self._lead_ins(depth, among or "true").withColumn("_lent", F.lit(True)))
+            lent = self._lead_ins(depth, among or "true").withColumn("_lent", F.lit(True))
+            rows = rows.unionByName(lent, allowMissingColumns=True)
         rows = self._shuffled(rows)
 
         if among is None:
@@ -129,7 +140,7 @@ class Sequences:
         """For every slice, copies of the `depth` rows that precede it, however many slices back they lie."""
         order = [F.expr(part) for part in self._order]
         from_end = F.row_number().over(Window.partitionBy(*self._partition()).orderBy(*map(F.desc, order)))
-        tails = self._rows.where(f"{LAST_SLICE} > 0 AND {SLICE} < {LAST_SLICE} AND ({among})")
+        tails = self._source.where(f"{LAST_SLICE} > 0 AND {SLICE} < {LAST_SLICE} AND ({among})")
         tails = tails.withColumn("_from_end", from_end).where(f"_from_end <= {depth}").drop("_from_end")
         displaced_in = F.lead(SLICE, depth).over(Window.partitionBy(*self._keys).orderBy(*order))
         tails = tails.withColumn("_reach", F.coalesce(displaced_in, F.col(LAST_SLICE)))

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.draws import SIZING, unit_draw
@@ -44,8 +44,7 @@ class Cuts:
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
         """None if every group of `rows` is small enough for one task. `order` lists ascending SQL expressions."""
         spark = rows.sparkSession
-        unsliced_rows = UNSLICED_ROWS.of(spark)
-        rate = min(1.0, _DRAWS_TO_SPOT_A_GROUP / unsliced_rows)
+        unsliced_rows, rate = UNSLICED_ROWS.of(spark), _spotting_rate(spark)
         sizes = _sample(rows, order, rate).groupBy(*keys).count()
         total, largest = ((drawn or 0) / rate for drawn in sizes.selectExpr("sum(count)", "max(count)").first())
         largest_whole = max(unsliced_rows, total / shuffle_partitions(spark) / 2)
@@ -69,12 +68,27 @@ class Cuts:
         placed = count_at_most(with_points, "_cuts", position(self.order), SLICE, self.most_per_group)
         return placed.withColumn(LAST_SLICE, F.expr("coalesce(array_size(_cuts), 0)")).drop("_cuts")
 
+    def mark(self, rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+        """Add `name`, which is true if the group that the columns `keys` name is cut, and null otherwise."""
+        marks = replace(self.points, table=self.points.table.select(GROUP, F.lit(True).alias(name)))
+        group = F.struct(*(F.col(column).alias(key) for column, key in zip(keys, self.keys, strict=True)))
+        return marks.attach(rows.withColumn(GROUP, group), GROUP, "left").drop(GROUP)
+
+
+def sizing_sample(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """All the rows that `Cuts.find` looks at, whatever the keys. It finds the same cuts in them as in `rows`."""
+    return _sample(rows, order, _spotting_rate(rows.sparkSession))
+
 
 def position(order: Sequence[str]) -> Column:
     """One value that compares as a row's place in `order` does."""
     return F.expr("struct({})".format(", ".join(f"{part} AS part_{i}" for i, part in enumerate(order))))
 
 
+def _spotting_rate(spark: SparkSession) -> float:
+    return min(1.0, _DRAWS_TO_SPOT_A_GROUP / UNSLICED_ROWS.of(spark))
+
+
 def _sample(rows: DataFrame, order: Sequence[str], rate: float) -> DataFrame:
     """Unlike `DataFrame.sample`, this is repeatable, and Spark pushes it below joins and aggregates."""
     return rows.where(unit_draw(SIZING, *order) < rate)
