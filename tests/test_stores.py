@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from touchline import scratch
 from touchline.errors import MissingModelError, SourceError
-from touchline.plans import evaluation, inputs
+from touchline.plans import evaluation, history, inputs
 from touchline.sources import versioned_table
 from touchline.sources.schemas import BOOLEAN, LONG, STRING, struct
 from touchline.sources.tables import small_table
@@ -37,6 +37,10 @@ def test_replacing_one_name_leaves_the_others(spark, tmp_path, shared_folders):
     assert sorted(table.read().collect()) == sorted([("mlp", 3), ("new", 3), *others])
     assert sorted(table.read(["", "mlp", "absent"]).collect()) == [("", 1), ("", 2), ("mlp", 3)]
     assert table.read([]).isEmpty()
+    table.replace(small_table(spark, [("MLP", 4)], NAMED), [*names, "absent"])
+    assert sorted(table.read().collect()) == [("MLP", 4), ("new", 3)]
+    table.clear("MLP", "new")
+    assert table.read().isEmpty()
 
 
 def test_models_survive_storage_to_the_last_bit(spark, awkward_dir, tmp_path):
@@ -86,6 +90,23 @@ def test_upserts_and_removals_across_snapshots(spark, tmp_path, monkeypatch):
     assert folders_read == {("snapshots", "version=6"), ("changes", "version=7")}
 
 
+@pytest.mark.parametrize("key", [["id"], []])
+def test_many_batches_leave_few_folders_and_those_of_an_earlier_run(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(versioned_table, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(versioned_table, "_MOST_PENDING_VERSIONS", 2)
+    rows = [(version % 4, version) for version in range(24)]
+    VersionedTable(spark, str(tmp_path), KEYED, key).commit(small_table(spark, rows[:1], KEYED))
+    table = VersionedTable(spark, str(tmp_path), KEYED, key)
+    for row in rows[1:]:
+        table.commit(small_table(spark, [row], KEYED))
+        assert len(list(tmp_path.glob("*/version=*"))) <= 8
+    for before in (None, 23):
+        assert sorted(table.read(before).collect()) == sorted(dict(rows[:before]).items() if key else rows[:before])
+    assert table.read_version(0).collect() == rows[:1]
+    with pytest.raises(SourceError, match="expired"):
+        table.read(before=10)
+
+
 def test_a_version_counts_wholly_once_or_not_at_all(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), KEYED)
     table.commit(small_table(spark, [(1, 1)], KEYED), 0)
@@ -111,3 +132,11 @@ def test_scratch_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own
         assert inside.exists()
     assert outside.exists() and not inside.exists()
     assert outside.parent == Path(urlparse(scratch.shared_root(spark)).path)
+
+
+def test_a_job_frees_each_step_as_it_goes_and_keeps_only_its_result(spark, awkward_dir, tmp_path, monkeypatch):
+    held = []
+    monkeypatch.setattr(scratch, "shared_root", lambda _: held.append(len(list(tmp_path.iterdir()))) or str(tmp_path))
+    ratings = history.opponent_adjusted_strength(spark, awkward_dir)
+    assert len(held) > 6 and max(held) == 4
+    assert len(list(tmp_path.iterdir())) == 1 and not ratings.isEmpty()

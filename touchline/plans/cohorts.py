@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.outcomes import OUTCOMES, log_loss, outcome_counts
+from touchline.functions.outcomes import OUTCOMES, log_loss
 from touchline.learning.grouped import fit_per_name
 from touchline.learning.logistic import fit_logistic
 from touchline.learning.scoring import score, score_with_own_logistic
@@ -16,14 +18,14 @@ from touchline.operators.matches import PAIR, with_team_names
 from touchline.operators.splits import HOLDOUT_START, with_split_per_group, with_time_split, with_training_quotas
 from touchline.parallel import side_by_side
 from touchline.plans import inputs
-from touchline.scratch import materialize, output_folder
+from touchline.scratch import materialize, output_folder, tidy
 from touchline.sources.schemas import BOOLEAN, DOUBLE, FEATURES, LONG, STRING, struct
 from touchline.sources.tables import read_table, small_table, write_table
 from touchline.stores.metrics_store import MetricsStore
 from touchline.stores.model_store import ModelStore
 
-# Cohort models are many and small, so their stores file them in this many folders and not in one each.
-COHORT_STORE_FOLDERS = 16
+# Cohort models are many and small, so about this many share a folder. Replacing one rewrites its folder.
+COHORTS_PER_FOLDER = 200
 
 _CONTEST = struct(
     cohort_name=STRING,
@@ -58,22 +60,30 @@ def cohort_matches(spark: SparkSession, data_dir: str, feature_table: str | None
     return cohorts.in_cohorts(features.drop("match_date"), read_table(spark, data_dir, "cohorts"))
 
 
+@tidy
 def cohort_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_table: str | None = None
 ) -> DataFrame:
     """Give every cohort that has enough matches its own split, scaler and logistic model, and test the model.
 
     The output folder receives `cohort_summary` and the stores `cohort_models` and `cohort_metrics`, in which a
-    model is named `<cohort_name>_logreg`.
+    model is named `<cohort_name>_logreg`. A listed cohort that gets no model loses the one of an earlier run.
     """
     folder = output_folder(spark, output_dir)
-    model_store = ModelStore(spark, f"{folder}/cohort_models", COHORT_STORE_FOLDERS)
-    metrics_store = MetricsStore(spark, f"{folder}/cohort_metrics", COHORT_STORE_FOLDERS)
+    lists = read_table(spark, data_dir, "cohorts")
+    shared_folders = max(1, math.ceil(lists.count() / COHORTS_PER_FOLDER))
+    model_store = ModelStore(spark, f"{folder}/cohort_models", shared_folders)
+    metrics_store = MetricsStore(spark, f"{folder}/cohort_metrics", shared_folders)
     model_name = F.concat("cohort_name", F.lit(cohorts.COHORT_MODEL_SUFFIX))
+    names = lists.select(model_name.alias("model_name"))
 
-    matches = inputs.stored_for_fitting(cohort_matches(spark, data_dir, feature_table), "cohort_name")
-    outcomes = materialize(matches.groupBy("cohort_name").agg(*outcome_counts("match_outcome")))
-    summary = cohorts.describe_cohorts(read_table(spark, data_dir, "cohorts"), outcomes)
+    features = inputs.stored_features(spark, data_dir, feature_table, inputs.PLACEHOLDER_FORM, named=True)
+    outcomes, matches = side_by_side(
+        spark,
+        lambda: materialize(cohorts.cohort_outcomes(features, lists)),
+        lambda: cohorts.in_cohorts(features, lists),
+    )
+    summary = cohorts.describe_cohorts(lists, outcomes)
     quotas = with_training_quotas(outcomes.where(cohorts.TRAINABLE)).withColumn("model_name", model_name)
     split = with_split_per_group(matches, quotas, "cohort_name").withColumn("model_name", model_name)
     split = inputs.stored_for_fitting(split, "model_name", "is_test")
@@ -85,8 +95,8 @@ def cohort_models(
     fits, *_ = side_by_side(
         spark,
         lambda: materialize(scored.where("NOT is_test").groupBy("model_name").agg(*training_quality)),
-        lambda: metrics_store.evaluate(scored.where("is_test")),
-        lambda: model_store.save_all(models),
+        lambda: metrics_store.evaluate(scored.where("is_test"), names=names),
+        lambda: model_store.save_all(models, names),
         lambda: write_table(summary, f"{folder}/cohort_summary"),
     )
     return (
@@ -107,6 +117,7 @@ def cohort_models(
     )
 
 
+@tidy
 def cohort_versus_global(
     spark: SparkSession, data_dir: str, holdout_start: str = HOLDOUT_START, feature_table: str | None = None
 ) -> DataFrame:

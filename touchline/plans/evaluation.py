@@ -15,9 +15,10 @@ from touchline.functions.outcomes import OUTCOME_NAMES, OUTCOMES
 from touchline.learning.scoring import score_with_each
 from touchline.operators import curves, forecasts, metrics, sketches
 from touchline.plans import inputs
-from touchline.scratch import materialize, output_folder
+from touchline.scratch import materialize, output_folder, tidy
 from touchline.sources.tables import read_table
 from touchline.stores.metrics_store import MetricsStore
+from touchline.stores.model_store import GLOBAL_MODELS
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +67,7 @@ def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.class_aucs(_stored_judged(spark, data_dir))
 
 
+@tidy
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact one-against-the-rest ROC curve of every model and outcome."""
     points, _ = curves.points_and_aucs(_stored_judged(spark, data_dir))
@@ -82,6 +84,7 @@ def approx_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.roc_grid(sketches.binned_curves(_stored_judged(spark, data_dir)))
 
 
+@tidy
 def roc_explorer(
     spark: SparkSession,
     data_dir: str,
@@ -106,11 +109,17 @@ def stored_roc_curves(
     return curves.labelled_curves(store.roc_points(models), store.class_aucs(models), outcomes)
 
 
-def stored_model_comparison(spark: SparkSession, metrics_store: str) -> DataFrame:
-    """Show the stored accuracy, weighted F1 and mean AUC of every model. Nothing is recomputed."""
-    return metrics.comparison_table(MetricsStore(spark, metrics_store).require().metrics())
+def stored_model_comparison(
+    spark: SparkSession, metrics_store: str, required: Sequence[str] = GLOBAL_MODELS
+) -> DataFrame:
+    """Show the stored accuracy, weighted F1 and mean AUC of every model. Nothing is recomputed.
+
+    It stops if one of the `required` models, by default those of a training run, has no figures.
+    """
+    return metrics.comparison_table(MetricsStore(spark, metrics_store).require(*required).metrics())
 
 
+@tidy
 def metrics_store_overwrite(
     spark: SparkSession,
     data_dir: str,
@@ -118,21 +127,24 @@ def metrics_store_overwrite(
     model: str = "mlp_v1",
     first_run_cutoff: str = "2024-07-01",
 ) -> DataFrame:
-    """Evaluate all models into the store `metrics`, re-evaluate one, and describe what the store then holds.
+    """Evaluate all models into the store `forecast_metrics`, re-evaluate one, and describe what the store then holds.
 
-    The first run sees only those forecasts of `model` that were issued before the cutoff; the second sees them all.
+    The first run replaces whatever the store held, and sees only those forecasts of `model` that were issued before
+    the cutoff; the second sees them all.
     """
-    store = MetricsStore(spark, f"{output_folder(spark, output_dir)}/metrics")
+    store = MetricsStore(spark, f"{output_folder(spark, output_dir)}/forecast_metrics")
     issued, played = read_table(spark, data_dir, "forecasts"), inputs.played(spark, data_dir)
     of_model = F.col("model_name") == model
     is_early = F.col("issued_at") < F.lit(first_run_cutoff).cast("timestamp_ntz")
-    for run_no, seen in enumerate((~of_model | is_early, of_model), start=1):
-        store.evaluate(forecasts.judged(forecasts.usable_forecasts(issued.where(seen)), played), run_no)
+    runs = ((~of_model | is_early, store.metrics().select("model_name")), (of_model, [model]))
+    for run_no, (seen, replaced) in enumerate(runs, start=1):
+        store.evaluate(forecasts.judged(forecasts.usable_forecasts(issued.where(seen)), played), run_no, replaced)
 
     points = store.roc_points().groupBy("model_name").agg(F.expr("count(*) AS roc_point_count"))
     return store.metrics().join(points, "model_name", "left").fillna(0, "roc_point_count")
 
 
+@tidy
 def evaluate_saved_models(
     spark: SparkSession,
     data_dir: str,
@@ -146,7 +158,7 @@ def evaluate_saved_models(
     store = MetricsStore(spark, f"{output_folder(spark, output_dir)}/metrics")
     features = inputs.stored_features(spark, data_dir, feature_table)
     for batch in models.in_batches():
-        store.evaluate(score_with_each(features, batch))
+        store.evaluate(score_with_each(features, batch), names=list(batch))
 
     columns = ("auc_away", "auc_draw", "auc_home")
     aucs = (F.expr(f"max(if(class_id = {k}, auc, NULL)) AS {column}") for k, column in zip(OUTCOMES, columns))

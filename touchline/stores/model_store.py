@@ -14,10 +14,12 @@ from touchline.learning.scaling import Profile
 from touchline.sources import files
 from touchline.sources.schemas import DOUBLE, FEATURES, INT, LONG, STRING, TABLES, struct
 from touchline.sources.tables import read_table_at, small_table
-from touchline.stores.named_table import NamedTable
+from touchline.stores.named_table import NamedTable, Names
 
 # The baseline logistic model, the neural network, and the logistic model tuned by genetic search.
 BASELINE_MODEL, NETWORK_MODEL, TUNED_MODEL = GLOBAL_MODELS = ("logreg", "mlp", "ga")
+# The names under which these three are shown.
+DISPLAY_NAMES = ("Logistic Regression (Baseline)", "MLP (Tuned)", "GA Classifier")
 
 
 class ModelStore:
@@ -30,9 +32,12 @@ class ModelStore:
     def save(self, name: str, model: Classifier) -> None:
         self.save_all(small_table(self._spark, [model.to_record(name)], self._rows.schema))
 
-    def save_all(self, models: DataFrame) -> None:
-        """Store a table of models in place of earlier ones of the same names."""
-        self._rows.replace(models)
+    def save_all(self, models: DataFrame, names: Names = ()) -> None:
+        """Store a table of models in place of earlier ones of the same names, and of `names`."""
+        self._rows.replace(models, names)
+
+    def clear(self, *names: str) -> None:
+        self._rows.clear(*names)
 
     def table(self) -> DataFrame:
         if not files.exists(self._spark, self._path):
@@ -88,3 +93,10 @@ class ScalerStore:
 
     def read(self, *names: str) -> DataFrame:
         return self._rows.read(names)
+
+    def require(self, name: str) -> None:
+        if self.read(name).count() != len(FEATURES):
+            raise MissingModelError(f"There is no stored scaler named {name} at {self._rows.path}")
+
+    def clear(self, *names: str) -> None:
+        self._rows.clear(*names)

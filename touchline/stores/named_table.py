@@ -5,15 +5,19 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from touchline.operators.lookup import Lookup
 from touchline.scratch import materialize
 from touchline.sources import files
-from touchline.sources.tables import small_table
+from touchline.sources.tables import small_table, write_table
+
+# Some names, or a table of any number of them in the name column.
+Names = Sequence[str] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -21,7 +25,9 @@ class NamedTable:
     """Rows filed by the name in `name_column`, and replaced through dynamic partition overwrite.
 
     Each name has a folder of its own. A table of very many small entries sets `shared_folders` instead, so that
-    the number of files does not grow with the number of names. An existing table keeps the layout it has.
+    the number of files does not grow with the number of names. An existing table keeps the layout it has. In a
+    shared folder, the rows that meet the SQL condition `headline` get files of their own, so that reading them skips
+    the bulk.
     """
 
     spark: SparkSession
@@ -29,15 +35,33 @@ class NamedTable:
     schema: StructType
     name_column: str = "model_name"
     shared_folders: int | None = None
+    headline: str | None = None
+
+    def replace(self, rows: DataFrame, names: Names = ()) -> None:
+        """Store `rows` in place of all earlier rows of the names they bear. Other names keep their rows.
 
-    def replace(self, rows: DataFrame) -> None:
-        """Store `rows` in place of all earlier rows of the names they bear. Other names keep their rows."""
+        The given `names` lose their earlier rows even if they have no new ones.
+        """
         shared_folders = self._layout()
-        filed = rows.select(*self.schema.names, _folder_of(F.col(self.name_column), shared_folders).alias("folder"))
-        if shared_folders:
-            filed = self._with_neighbours(filed).hint("rebalance", "folder")
-        writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("folder").parquet(self.path)
+        folder = _folder_of(F.col(self.name_column), shared_folders).alias("folder")
+        filed = rows.select(*self.schema.names, folder)
+        if not files.exists(self.spark, self.path) or (shared_folders is None and names == ()):
+            self._write(filed, shared_folders)
+            return
+        if not isinstance(names, DataFrame):
+            names = small_table(self.spark, zip(names), StructType([self.schema[self.name_column]]))
+        cleared = names.select(self.name_column, folder)
+        touched = {name for (name,) in cleared.select("folder").distinct().collect()}
+        written = self._write(self._with_neighbours(filed, cleared) if shared_folders else filed, shared_folders)
+        # An overwrite replaces only the folders for which it has rows.
+        emptied = touched - written
+        for entry in files.list_names(self.spark, self.path):
+            if unquote(entry).removeprefix("folder=") in emptied:
+                write_table(small_table(self.spark, [], self.schema), f"{self.path}/{entry}")
+
+    def clear(self, *names: str) -> None:
+        if files.exists(self.spark, self.path):
+            self.replace(small_table(self.spark, [], self.schema), names)
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of all names, or of the given ones, in which case only their folders are opened."""
@@ -62,15 +86,25 @@ class NamedTable:
                 return int(shared[1]) if shared else None
         return self.shared_folders
 
-    def _with_neighbours(self, filed: DataFrame) -> DataFrame:
+    def _with_neighbours(self, filed: DataFrame, cleared: DataFrame) -> DataFrame:
         """Add the stored rows of other names in the folders that are about to be rewritten."""
-        if not files.exists(self.spark, self.path):
-            return filed
         filed = materialize(filed)
-        rewritten = self._scan().join(F.broadcast(filed.select("folder").distinct()), "folder", "left_semi")
-        replaced = Lookup.of(filed.select(self.name_column).distinct())
+        replaced = Lookup.of(filed.select(*cleared.columns).union(cleared).distinct())
+        rewritten = self._scan().join(F.broadcast(replaced.table.select("folder").distinct()), "folder", "left_semi")
         return filed.unionByName(materialize(replaced.attach(rewritten, self.name_column, "left_anti")))
 
+    def _write(self, filed: DataFrame, shared_folders: int | None) -> set[str]:
+        """Replace the folders for which there are rows, and return their names."""
+        if shared_folders and self.headline:
+            headlines = filed.where(self.headline).repartition(shared_folders, "folder")
+            filed = headlines.union(filed.where(f"NOT ({self.headline})").hint("rebalance", "folder"))
+        elif shared_folders:
+            filed = filed.hint("rebalance", "folder")
+        written = Observation()
+        writer = filed.observe(written, F.collect_set("folder").alias("folders")).write.partitionBy("folder")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        return set(written.get["folders"])
+
 
 def _folder_of(name: Column, shared_folders: int | None) -> Column:
     if shared_folders:
