@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import executed_plan, stored_models
+from tests.support import executed_plan, run_sql, stored_models, write_tables
 from touchline.errors import MissingModelError
 from touchline.functions.outcomes import PROBABILITIES
+from touchline.learning import scoring
 from touchline.learning.scoring import score, score_with_each
-from touchline.plans import inputs, predictions
+from touchline.plans import inputs, predictions, predictions_sql
 from touchline.sources.schemas import FEATURES
 from touchline.sources.tables import table_path
 from touchline.stores.model_store import ModelStore
@@ -49,6 +50,41 @@ def test_logistic_models_need_no_python_and_a_network_runs_once(spark, awkward_d
     assert executed_plan(score(rows, store.load("mlp"))).count("network_scores(") == 1
 
 
+def test_logistic_and_rejected_requests_need_neither_python_nor_a_sort(spark, awkward_dir, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a request reached Python")
+
+    monkeypatch.setattr(scoring, "_routed_scores", refuse)
+    asked = [("logreg", 0.0), ("mlp", 99.0), ("mlp", None), ("absent", 0.0)]
+    requests = [(number, None, model, 1, rating, 0.0, 0.5, 0.0) for number, (model, rating) in enumerate(asked)]
+    scenarios = table_path(write_tables(tmp_path, scenarios=requests * 2), "scenarios")
+    answers = predictions.score_scenarios(spark, scenarios, table_path(awkward_dir, "saved_models"))
+    assert "Sort" not in executed_plan(answers)
+    assert [row.status for row in sorted(answers.collect())] == ["ok", "out_of_range", "missing_value", "unknown_model"]
+
+    ModelStore(spark, f"{tmp_path}/models").save("logreg", inputs.saved_models(spark, awkward_dir).load("logreg"))
+    assert "Python" not in executed_plan(predictions.score_scenarios(spark, scenarios, f"{tmp_path}/models"))
+
+
+@pytest.mark.parametrize("plans", ["spark", "large_scale_plans"])
+def test_explanations_average_the_changes_over_all_orders(spark, awkward_dir, request, plans):
+    request.getfixturevalue(plans)
+    defaults = {"rating_difference": 0, "form_difference": 0, "h2h_home_win_rate": 0.5, "recent_goal_diff": 0}
+    records, expected = stored_models(spark, table_path(awkward_dir, "saved_models")), {}
+    for name, asked in run_sql(predictions_sql.ANSWERED_SCENARIOS, awkward_dir).to_pandas().groupby("model_name"):
+        model, effects = brute_force.stored_model(records[name]), dict.fromkeys(defaults, 0)
+        for order in itertools.permutations(defaults):
+            steps = [model(asked.assign(**{other: defaults[other] for other in order[done:]})) for done in range(5)]
+            for feature, change in zip(order, np.diff(steps, axis=0)):
+                effects[feature] = effects[feature] + change / 24
+        for feature in defaults:
+            for scenario, value, effect in zip(asked["scenario_id"], asked[feature], effects[feature]):
+                expected[scenario, name, feature] = pytest.approx([value, *effect], abs=1e-12)
+    explained = predictions.what_if_explanations(spark, awkward_dir).collect()
+    assert len(explained) == len(expected) > 0
+    assert {row[:3]: list(row[3:]) for row in explained} == expected
+
+
 def test_what_is_missing_is_named(spark, awkward_dir, tmp_path):
     path = str(tmp_path / "models")
     with pytest.raises(MissingModelError, match=f"no model store at {path}"):

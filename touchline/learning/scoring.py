@@ -19,10 +19,12 @@ from touchline.learning.model import Classifier
 from touchline.learning.scaling import standardised
 from touchline.learning.training_set import feature_matrix
 from touchline.operators.lookup import Lookup
+from touchline.parallel import side_by_side
 from touchline.scratch import materialize
 from touchline.settings import TASK_ROWS
 from touchline.sources.schemas import DOUBLE, FEATURES, struct
 
+_IS_NETWORK = "size(layers) > 1"
 _SCORE_NAMES = ["away", "draw", "home"]
 _SCORES = struct(**dict.fromkeys(_SCORE_NAMES, DOUBLE))
 
@@ -41,34 +43,38 @@ def score_with_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFr
 
 def score_with_own_logistic(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Score each row with the single-layer model of its `model_name`, however many models there are."""
-    # Folding each scaler into its weights beforehand leaves a row nothing to do but three short sums of products.
-    slopes = {
-        f"_slope_{k}_{i}": f"layers[0].weights[{k}][{i}] / feature_scale[{i}]"
-        for k in OUTCOMES
-        for i in range(len(FEATURES))
-    }
-    offsets = {
-        f"_offset_{k}": f"layers[0].bias[{k}] - ({_dot(k, [f'feature_mean[{i}]' for i in range(len(FEATURES))])})"
-        for k in OUTCOMES
-    }
-    flat = models.selectExpr("model_name", *(f"{value} AS {name}" for name, value in (slopes | offsets).items()))
-    scores = _score_struct(f"_offset_{k} + {_dot(k, FEATURES)}" for k in OUTCOMES)
-    return _with_prediction(Lookup.of(flat).attach(rows, "model_name").select(*rows.columns, scores.alias("_scores")))
+    routed = Lookup.of(_folded(models)).attach(rows, "model_name")
+    return _with_prediction(routed.select(*rows.columns, _folded_scores().alias("_scores")))
 
 
 class ModelRouter:
     """Scores each row with the model that its `model_name` asks for, from a model table of any size."""
 
     def __init__(self, models: DataFrame) -> None:
-        self._models = Lookup.of(models)
+        self._weights, self._networks = side_by_side(
+            models.sparkSession, lambda: Lookup.of(_folded(models)), lambda: Lookup.of(models.where(_IS_NETWORK))
+        )
         self._loaded = None
-        if self._models.is_small:
-            self._loaded = {row["model_name"]: Classifier.from_record(row) for row in self._models.table.collect()}
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Also adds `has_model`; without one the prediction is null. No two of `rows` may be equal."""
-        scored = self._bring_rows_to_models(rows) if self._loaded is None else self._bring_models_to_rows(rows)
-        return _with_prediction(scored.withColumn("has_model", F.expr("_scores.home IS NOT NULL")))
+        if self._networks.is_small:
+            self._loaded = {row["model_name"]: Classifier.from_record(row) for row in self._networks.table.collect()}
+
+    def score(self, rows: DataFrame, wanted: str = "true") -> DataFrame:
+        """Also adds `has_model`. The prediction is null without one, or unless the SQL condition `wanted` holds.
+
+        Only wanted rows that ask for a network travel to Python. `rows` is read twice, and no two may be equal.
+        """
+        routed = self._weights.attach(rows, "model_name", "left")
+        needs_network = F.expr(f"(_is_network AND ({wanted})) <=> true")
+        scored = routed.where(~needs_network).select(
+            *rows.columns,
+            F.when(F.expr(wanted), _folded_scores()).alias("_scores"),
+            F.expr("_is_network IS NOT NULL AS has_model"),
+        )
+        if self._loaded != {}:
+            bring = self._bring_rows_to_models if self._loaded is None else self._bring_models_to_rows
+            by_networks = bring(routed.where(needs_network).select(*rows.columns))
+            scored = scored.unionByName(by_networks.withColumn("has_model", F.lit(True)))
+        return _with_prediction(scored)
 
     def _bring_models_to_rows(self, rows: DataFrame) -> DataFrame:
         models = self._loaded
@@ -87,7 +93,7 @@ class ModelRouter:
         demand = Lookup.of(routed.groupBy("_route").agg(shares))
         salt = F.pmod(F.xxhash64(*rows.columns), "_shares").alias("_salt")
         salted = demand.attach(routed, "_route").select(*rows.columns, salt)
-        copies = demand.attach(self._models.table.select("*", route), "_route")
+        copies = demand.attach(self._networks.table.select("*", route), "_route")
         copies = copies.withColumn("_salt", F.expr("explode(sequence(0L, _shares - 1))"))
 
         def score_share(share: pa.Table, model: pa.Table) -> pa.Table:
@@ -115,6 +121,23 @@ def _scores(model: Classifier) -> Column:
     return network_scores(*FEATURES)
 
 
+def _folded(models: DataFrame) -> DataFrame:
+    """Folding each scaler into its weights leaves a row nothing to do but three short sums. A network's are null."""
+    slopes = {
+        f"_slope_{k}_{i}": f"if({_IS_NETWORK}, NULL, layers[0].weights[{k}][{i}] / feature_scale[{i}])"
+        for k in OUTCOMES
+        for i in range(len(FEATURES))
+    }
+    means = [f"feature_mean[{i}]" for i in range(len(FEATURES))]
+    offsets = {f"_offset_{k}": f"get(layers[0].bias, {k}) - ({_dot(k, means)})" for k in OUTCOMES}
+    columns = {"_is_network": _IS_NETWORK} | slopes | offsets
+    return models.selectExpr("model_name", *(f"{value} AS {name}" for name, value in columns.items()))
+
+
+def _folded_scores() -> Column:
+    return _score_struct(f"_offset_{k} + {_dot(k, FEATURES)}" for k in OUTCOMES)
+
+
 def _dot(outcome: int, values: Iterable[str]) -> str:
     return " + ".join(f"_slope_{outcome}_{i} * {value}" for i, value in enumerate(values))
 
@@ -130,9 +153,7 @@ def _routed_scores(rows: pa.Table, models: Mapping[str, Classifier]) -> pa.Array
     for code, name in enumerate(names.dictionary.to_pylist()):
         if name in models:
             asking = codes == code
-            # Requests are scored before they are checked, so infinite features are to be expected.
-            with np.errstate(invalid="ignore", over="ignore"):
-                scores[asking] = models[name].scores(features[asking])
+            scores[asking] = models[name].scores(features[asking])
             unscored[asking] = False
     return pa.StructArray.from_arrays([pa.array(column, mask=unscored) for column in scores.T], _SCORE_NAMES)
 

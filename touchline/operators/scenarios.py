@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.outcomes import PROBABILITIES, outcome_name
+from touchline.functions.outcomes import outcome_name
 from touchline.sources.schemas import FEATURES
 
 
@@ -31,26 +31,27 @@ INPUT_RANGES = {
     "recent_goal_diff": InputRange(-2.0, 2.0, 0.1),
 }
 
+# What a request holds until the user changes something.
+DEFAULT_INPUTS = {"rating_difference": 0.0, "form_difference": 0.0, "h2h_home_win_rate": 0.5, "recent_goal_diff": 0.0}
+
 # Neither a null nor a NaN, which Spark ranks above every number, meets this.
 WITHIN_RANGES = " AND ".join(
     ["home_advantage = 1", *(f"{name} BETWEEN {low}D AND {high}D" for name, (low, high, _) in INPUT_RANGES.items())]
 )
 
 
-def valid_scenarios(scenarios: DataFrame) -> DataFrame:
+def valid_scenarios(scenarios: DataFrame, *kept: str) -> DataFrame:
     """Each scenario whose features are complete and in range, once, whatever model it asks for."""
-    return scenarios.where(WITHIN_RANGES).select("scenario_id", *FEATURES).dropDuplicates(["scenario_id"])
+    return scenarios.where(WITHIN_RANGES).select("scenario_id", *kept, *FEATURES).distinct()
 
 
 def as_answers(scored: DataFrame) -> DataFrame:
-    """Give scenarios scored by `ModelRouter` their `status`, and keep the prediction only if that is 'ok'."""
+    """Give their `status` to scenarios of which `ModelRouter` has scored those `WITHIN_RANGES`."""
     incomplete = " OR ".join(f"{feature} IS NULL OR isnan({feature})" for feature in FEATURES)
     status = f"""CASE WHEN NOT has_model THEN 'unknown_model'
                       WHEN {incomplete} THEN 'missing_value'
                       WHEN {WITHIN_RANGES} THEN 'ok' ELSE 'out_of_range' END"""
-    checked = scored.withColumn("status", F.expr(status))
-    checked = checked.withColumns({c: F.expr(f"if(status = 'ok', {c}, NULL)") for c in (*PROBABILITIES, "prediction")})
-    return checked.withColumn("predicted_outcome", outcome_name("prediction"))
+    return scored.withColumns({"status": F.expr(status), "predicted_outcome": outcome_name("prediction")})
 
 
 def scenario_grid(spark: SparkSession, ranges: Mapping[str, InputRange] = INPUT_RANGES) -> DataFrame:

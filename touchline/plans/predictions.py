@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import OUTCOME_NAMES, OUTCOMES, PROBABILITIES, outcome_counts, outcome_name
+from touchline.learning.explanations import shapley_effects
 from touchline.learning.scoring import ModelRouter, score, score_with_each
 from touchline.operators import scenarios
 from touchline.operators.features import rated_matches, with_features
 from touchline.operators.lookup import Lookup
 from touchline.operators.matches import all_matches
+from touchline.operators.outlook import points_outlook
 from touchline.plans import inputs
-from touchline.scratch import output_folder
-from touchline.sources.schemas import DOUBLE, FEATURES, INT, LONG, STRING, struct
+from touchline.scratch import materialize, output_folder, tidy
+from touchline.sources.schemas import DOUBLE, FEATURES, INT, LONG, MATCH_FIELDS, STRING, struct
 from touchline.sources.tables import read_table, read_table_at, table_path
 from touchline.stores.model_store import BASELINE_MODEL, GLOBAL_MODELS, ModelStore
 from touchline.stores.named_table import NamedTable
@@ -33,7 +35,7 @@ def score_scenarios(spark: SparkSession, scenario_table: str, model_store: str)
     """Answer the what-if requests in any table from any model store; see `what_if_scoring`."""
     router = ModelRouter(ModelStore(spark, model_store).table())
     requests = read_table_at(spark, scenario_table, "scenarios").select("scenario_id", "model_name", *FEATURES)
-    answers = scenarios.as_answers(router.score(requests.dropDuplicates(["scenario_id"])))
+    answers = scenarios.as_answers(router.score(requests.distinct(), scenarios.WITHIN_RANGES))
     return answers.select("scenario_id", "model_name", "status", *PROBABILITIES, "predicted_outcome")
 
 
@@ -45,6 +47,16 @@ def what_if_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_scenarios(spark, table_path(data_dir, "scenarios"), table_path(data_dir, "saved_models"))
 
 
+def what_if_explanations(spark: SparkSession, data_dir: str, model_store: str | None = None) -> DataFrame:
+    """Explain each accepted what-if answer by how far each input moved the probabilities from the default request's.
+
+    The effects are Shapley values, so those of a scenario add up to the whole difference.
+    """
+    router = ModelRouter(inputs.saved_models(spark, data_dir, model_store).table())
+    requests = scenarios.valid_scenarios(read_table(spark, data_dir, "scenarios"), "model_name")
+    return shapley_effects(requests, ["scenario_id", "model_name"], router, scenarios.DEFAULT_INPUTS)
+
+
 def predict_scenarios(
     spark: SparkSession, data_dir: str, model_store: str | None = None, model: str = BASELINE_MODEL
 ) -> DataFrame:
@@ -91,6 +103,7 @@ def what_if_grid(
     return grid.read(models).groupBy("model_name", "rating_difference").agg(*outcome_counts("prediction"), *means)
 
 
+@tidy
 def score_match_history(
     spark: SparkSession,
     data_dir: str,
@@ -104,7 +117,7 @@ def score_match_history(
     predictions = NamedTable(spark, f"{output_folder(spark, output_dir)}/predictions", _MATCH_PREDICTION)
     features = inputs.stored_features(spark, data_dir, feature_table)
     for batch in models.in_batches():
-        predictions.replace(score_with_each(features, batch))
+        predictions.replace(score_with_each(features, batch), list(batch))
     return names.attach(predictions.read(), "model_name", "left_semi")
 
 
@@ -113,9 +126,7 @@ def upcoming_match_predictions(
 ) -> DataFrame:
     """Predict every match that has no result yet, from the played matches before it."""
     classifier = inputs.saved_models(spark, data_dir, model_store).load(model)
-    matches = all_matches(read_table(spark, data_dir, "match_records"))
-    rated = rated_matches(matches, inputs.profiles(spark, data_dir, named=True))
-    fixtures = with_features(rated, has_unplayed=True).where("match_outcome IS NULL")
+    fixtures = _all_features(spark, data_dir, named=True).where("match_outcome IS NULL")
     return score(fixtures, classifier).select(
         "match_api_id",
         "match_date",
@@ -125,3 +136,18 @@ def upcoming_match_predictions(
         *PROBABILITIES,
         outcome_name("prediction").alias("predicted_outcome"),
     )
+
+
+def season_points_outlook(
+    spark: SparkSession, data_dir: str, model_store: str | None = None, model: str = BASELINE_MODEL
+) -> DataFrame:
+    """Project each team's final points per season, with a 90% range, from its results and its predicted matches."""
+    classifier = inputs.saved_models(spark, data_dir, model_store).load(model)
+    scored = score(_all_features(spark, data_dir), classifier)
+    return points_outlook(materialize(scored.select("match_api_id", *MATCH_FIELDS, "match_outcome", *PROBABILITIES)))
+
+
+def _all_features(spark: SparkSession, data_dir: str, named: bool = False) -> DataFrame:
+    """The features of played and unplayed matches alike."""
+    matches = all_matches(read_table(spark, data_dir, "match_records"))
+    return with_features(rated_matches(matches, inputs.profiles(spark, data_dir, named)), has_unplayed=True)

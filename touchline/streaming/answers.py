@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from touchline.functions.calendar import day_label
 from touchline.functions.outcomes import OUTCOME_COUNTS, PROBABILITIES, outcome_counts
 from touchline.learning.scoring import ModelRouter
-from touchline.operators.scenarios import as_answers
+from touchline.operators.scenarios import WITHIN_RANGES, as_answers
+from touchline.scratch import materialize
 from touchline.sources.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from touchline.sources.versioned_table import VersionedTable
 from touchline.streaming.copies import first_arrivals
@@ -41,7 +42,7 @@ def follow_requests(scenarios: DataFrame, router: ModelRouter, folder: str, ever
     days = VersionedTable(spark, f"{folder}/daily_totals", _DAY, ["request_day", "model_name"])
 
     def apply_batch(requests: DataFrame, number: int) -> None:
-        commit_batch(answers, as_answers(router.score(requests)), number)
+        commit_batch(answers, as_answers(router.score(materialize(requests), WITHIN_RANGES)), number)
         accepted = answers.read_version(number).where("status = 'ok'")
         totals = accepted.groupBy(day_label("requested_at").alias("request_day"), "model_name").agg(
             F.expr("count(*) AS request_count"), *outcome_counts("prediction"), F.expr("sum(p_home) AS sum_p_home")
