@@ -10,15 +10,35 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import configured, feature_rows, run_sql, stored_models, write_tables
-from touchline.errors import NotEnoughDataError
+from tests.support import (
+    assert_same_rows,
+    configured,
+    feature_rows,
+    recorded_scans,
+    rows_read,
+    run_sql,
+    stored_models,
+    write_tables,
+)
+from touchline.errors import MissingModelError, NotEnoughDataError
 from touchline.learning import grouped
 from touchline.learning.network import NetworkSettings
 from touchline.operators.splits import with_stratified_split
-from touchline.plans import cohorts, cohorts_sql, evaluation, features, features_sql, inputs_sql, training, validation
+from touchline.plans import (
+    cohorts,
+    cohorts_sql,
+    evaluation,
+    features,
+    features_sql,
+    inputs_sql,
+    searches,
+    training,
+    validation,
+)
 from touchline.settings import TASK_ROWS
 from touchline.sources.schemas import FEATURES, TABLES
 from touchline.stores.metrics_store import MetricsStore
+from touchline.stores.model_store import ScalerStore
 
 
 def split(spark, matches: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -47,6 +67,22 @@ def test_stored_models_reproduce_the_figures_of_a_full_run(spark, awkward_dir, t
     assert evaluation.stored_model_comparison(spark, f"{tmp_path}/metrics").count() == 4
     assert evaluation.stored_roc_curves(spark, f"{tmp_path}/metrics").select("legend").distinct().count() == 12
 
+    trials = searches.genetic_search(spark, awkward_dir)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/trials"), trials)
+    best, tested = trials.where("is_winner").first(), {row[0]: row[2:] for row in summary}
+    assert f"Search winner: c {best.c:g}, max_iter {best.max_iter}" in caplog.text
+    assert sorted(training.model_catalogue(spark, str(tmp_path)).collect()) == [
+        ("ga", "GA Classifier", *best[2:5], best.generation, trials.count(), *tested["ga"]),
+        ("logreg", "Logistic Regression (Baseline)", 1, 100, None, None, None, *tested["logreg"]),
+        ("mlp", "MLP (Tuned)", None, 500, None, None, None, *tested["mlp"]),
+    ]
+    MetricsStore(spark, f"{tmp_path}/metrics").clear("mlp")
+    with pytest.raises(MissingModelError, match="metrics of mlp"):
+        training.model_catalogue(spark, str(tmp_path))
+    ScalerStore(spark, f"{tmp_path}/scalers").clear("global")
+    with pytest.raises(MissingModelError, match="scaler named global"):
+        training.model_catalogue(spark, str(tmp_path))
+
 
 def test_finished_models_stay_stored_when_another_fails(spark, awkward_dir, tmp_path, monkeypatch):
     def fail(*_):
@@ -57,6 +93,10 @@ def test_finished_models_stay_stored_when_another_fails(spark, awkward_dir, tmp_
         training.train_all_models(spark, awkward_dir, str(tmp_path), network=NetworkSettings(max_passes=2))
     evaluated = {row["model_name"] for row in MetricsStore(spark, f"{tmp_path}/metrics").metrics().collect()}
     assert set(stored_models(spark, tmp_path / "models")) == evaluated == {"logreg", "mlp"}
+    with pytest.raises(MissingModelError, match="no model named ga"):
+        training.model_catalogue(spark, str(tmp_path))
+    with pytest.raises(MissingModelError, match="no stored metrics of ga"):
+        evaluation.stored_model_comparison(spark, f"{tmp_path}/metrics")
 
 
 def test_cohorts_of_any_size_get_the_model_they_would_get_alone(spark, awkward_dir, tmp_path, monkeypatch):
@@ -70,6 +110,13 @@ def test_cohorts_of_any_size_get_the_model_they_would_get_alone(spark, awkward_d
 
     records = stored_models(spark, tmp_path / "cohort_models")
     assert len(results) == 9 and set(records) == {f"{name}_logreg" for name in members}
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/cohort_summary"), run_sql(cohorts_sql.COHORT_SUMMARY, awkward_dir))
+    store = MetricsStore(spark, f"{tmp_path}/cohort_metrics")
+    with recorded_scans(spark) as scans:
+        assert len(store.metrics().collect()) == len(members)
+    assert 0 < rows_read(scans, "cohort_metrics") <= 2 * 4 * len(members)
+    curves = store.roc_points().toPandas().sort_values("point_no").groupby(["model_name", "class_id"])
+
     for name, match_count, is_small, trained, *figures in results:
         assert (match_count, is_small, trained) == (len(members.get(name, [])), match_count < 100, name in members)
         if not trained:
@@ -80,6 +127,11 @@ def test_cohorts_of_any_size_get_the_model_they_would_get_alone(spark, awkward_d
         quality = (*brute_force.headline_metrics(model, test), brute_force.log_loss(model, train))
         assert figures == pytest.approx([len(train), len(test), *quality])
         np.testing.assert_allclose(brute_force.stored_model(records[f"{name}_logreg"])(test), model(test), atol=1e-6)
+        for outcome, scores in enumerate(brute_force.stored_model(records[f"{name}_logreg"])(test).T):
+            curve, is_positive = curves.get_group((f"{name}_logreg", outcome)), test["match_outcome"] == outcome
+            reached = scores >= curve[["threshold"]].fillna(2).to_numpy() - 1e-12
+            np.testing.assert_allclose(curve["tpr"], reached[:, is_positive].mean(axis=1))
+            np.testing.assert_allclose(curve["fpr"], reached[:, ~is_positive].mean(axis=1))
 
 
 def test_only_cohorts_that_can_be_split_are_trained(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 SEED = 42
 
 # Draws made for different purposes are independent of each other.
-FORM_NOISE, SPLITTING, SHUFFLING, SIZING = range(4)
+FORM_NOISE, SPLITTING, SHUFFLING, SIZING, VALIDATING = range(5)
 
 
 def draw(purpose: int, *identity: str, seed: int = SEED) -> Column:

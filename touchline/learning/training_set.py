@@ -34,20 +34,29 @@ class TrainingSet:
 
     The SQL expression `part` numbers the rows by fold, season or the like, so that many models can learn from
     different parts in the same pass. `stored` must be a scan of a stored table: that is all a lost executor's
-    partitions then need to be rebuilt from. `shuffled` deals the rows to `tasks` partitions in a fixed random order;
-    otherwise they stay in the partitions of the scan, which are about as many.
+    partitions then need to be rebuilt from.
+
+    With `rows_per_batch`, the rows are dealt at random to batches of about that size, whose members and order depend
+    on nothing but the match ids. Otherwise they stay in the partitions of the scan.
     """
 
-    def __init__(self, stored: DataFrame, part: str = "0", shuffled: bool = False) -> None:
-        self.spark = stored.sparkSession
+    def __init__(self, stored: DataFrame, part: str = "0", rows_per_batch: int | None = None) -> None:
+        self.spark, self.stored = stored.sparkSession, stored
         self.profiles = profile_parts(stored, part)
         row_count = sum(profile.rows for profile in self.profiles.values())
         worthwhile = min(math.ceil(row_count / _FEWEST_ROWS_PER_TASK), self.spark.sparkContext.defaultParallelism)
         self.tasks = max(1, worthwhile, math.ceil(row_count / _MOST_ROWS_PER_TASK))
-        order = draw(SHUFFLING, "match_api_id")
-        rows = stored.repartition(self.tasks, order).sortWithinPartitions(order) if shuffled else stored
+        columns = (f"int({part}) AS part", "match_outcome", *FEATURES)
         # Caching whole batches as bytes spares every pass the conversion of each row, which costs more than the sums.
-        self._blocks = rows.selectExpr(f"int({part})", "match_outcome", *FEATURES).mapInArrow(_pack, "block binary")
+        if rows_per_batch is None:
+            self._blocks = stored.selectExpr(*columns).mapInArrow(_pack_as_they_come, "block binary")
+            return
+        batches, order = max(1, math.ceil(row_count / rows_per_batch)), draw(SHUFFLING, "match_api_id")
+        dealt = stored.select(*map(F.expr, columns), order.alias("draw")).withColumn(
+            "batch", F.expr(f"int(pmod(draw, {batches}))")
+        )
+        by_batch = dealt.repartitionById(min(self.tasks, batches), "batch").groupBy("batch")
+        self._blocks = by_batch.applyInArrow(_pack_in_order, "block binary")
 
     def __enter__(self) -> TrainingSet:
         self._blocks.persist()
@@ -90,9 +99,17 @@ class TrainingSet:
         return np.bincount(places, values, size)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_as_they_come(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"block": [np.array([column.to_numpy() for column in batch.columns], float).tobytes()]})
+        yield pa.record_batch({"block": [_pack(batch)]})
+
+
+def _pack_in_order(batch: pa.Table) -> pa.Table:
+    return pa.table({"block": [_pack(batch.sort_by("draw").drop_columns(["draw", "batch"]))]})
+
+
+def _pack(rows: pa.RecordBatch | pa.Table) -> bytes:
+    return np.array([column.to_numpy() for column in rows.columns], float).tobytes()
 
 
 def _unpack(block: pa.BinaryScalar) -> Batch:

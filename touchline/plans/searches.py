@@ -3,33 +3,24 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from touchline.learning.search import SearchSettings, Trial, evolve, is_over, refit, tune, winner
+from touchline.learning.search import SearchSettings, Trial, evolve, is_over, refit, tune
 from touchline.learning.training_set import TrainingSet
 from touchline.operators import trials as logs
 from touchline.operators.splits import with_stratified_split
 from touchline.plans import inputs
-from touchline.scratch import output_folder
-from touchline.sources.schemas import DOUBLE, FEATURES, INT, struct
-from touchline.sources.tables import read_table, small_table, write_table
+from touchline.scratch import output_folder, tidy
+from touchline.sources.schemas import FEATURES, INT, struct
+from touchline.sources.tables import read_table, small_table
 from touchline.sources.versioned_table import VersionedTable
 from touchline.stores.model_store import TUNED_MODEL, ModelStore
-
-_TRIAL_FIELDS = {
-    "generation": INT,
-    "candidate": INT,
-    "c": DOUBLE,
-    "max_iter": INT,
-    "cv_accuracy": DOUBLE,
-    "iterations": INT,
-}
+from touchline.stores.trial_store import TRIAL_FIELDS, store_trials, with_winner
 
 
+@tidy
 def genetic_search(
     spark: SparkSession,
     data_dir: str,
@@ -42,10 +33,10 @@ def genetic_search(
     with TrainingSet(_training_rows(spark, data_dir, feature_table), "fold") as training:
         tuned = tune(training, search)
     ModelStore(spark, f"{folder}/models").save(TUNED_MODEL, tuned.model)
-    trials = small_table(spark, tuned.trials, struct(**_TRIAL_FIELDS))
-    return write_table(_with_winner(trials, tuned.trials).drop("iterations"), f"{folder}/trials")
+    return store_trials(spark, tuned.trials, f"{folder}/trials")
 
 
+@tidy
 def resumable_search(
     spark: SparkSession,
     data_dir: str,
@@ -63,6 +54,7 @@ def resumable_search(
     return _continue_search(rows, output_folder(spark, output_dir), search, stop_after)
 
 
+@tidy
 def genetic_search_resume(
     spark: SparkSession,
     data_dir: str,
@@ -121,12 +113,12 @@ def _training_rows(spark: SparkSession, data_dir: str, feature_table: str | None
 
 def _continue_search(rows: DataFrame, folder: str, search: SearchSettings, stop_after: int | None) -> DataFrame:
     spark = rows.sparkSession
-    schema = struct(**_TRIAL_FIELDS, run_no=INT)
+    schema = struct(**TRIAL_FIELDS, run_no=INT)
     log = VersionedTable(spark, f"{folder}/search_logs/{_fingerprint(rows, search)}", schema)
     stored = log.read().collect()
     trials = [Trial(*row[:-1]) for row in stored]
     run_no = 1 + max((row["run_no"] for row in stored), default=0)
-    still_to_run = None if stop_after is None else max(stop_after - len(log.versions()), 0)
+    still_to_run = None if stop_after is None else max(stop_after - max(log.versions(), default=0), 0)
 
     with TrainingSet(rows, "fold") as training:
         for generation in islice(evolve(training, search, trials), still_to_run):
@@ -134,15 +126,10 @@ def _continue_search(rows: DataFrame, folder: str, search: SearchSettings, stop_
             trials += generation
         if is_over(trials, search):
             ModelStore(spark, f"{folder}/models").save(TUNED_MODEL, refit(training, trials))
-    return _with_winner(log.read().select("generation", "candidate", "run_no", "c", "max_iter", "cv_accuracy"), trials)
+    return with_winner(log.read().select("generation", "candidate", "run_no", "c", "max_iter", "cv_accuracy"), trials)
 
 
 def _fingerprint(rows: DataFrame, search: SearchSettings) -> str:
     """A name for these training rows and settings, whatever the order of the rows."""
     digest = f"bit_xor(xxhash64(match_api_id, fold, match_outcome, {', '.join(FEATURES)}))"
     return hashlib.sha256(repr((*rows.selectExpr("count(*)", digest).first(), search)).encode()).hexdigest()[:16]
-
-
-def _with_winner(table: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-    best = winner(trials)
-    return table.withColumn("is_winner", F.expr(f"generation = {best.generation} AND candidate = {best.candidate}"))
