@@ -84,6 +84,21 @@ def test_ingest_names_what_is_missing_and_writes_nothing(spark, tmp_path, layout
     assert not (tmp_path / "tables").exists()
 
 
+def test_a_folder_of_databases_is_read_as_one(spark, tmp_path):
+    for league in (1, 2):
+        write_database(tmp_path / f"{league}.sqlite", {"Team": [(league, "x")]})
+    teams = read_sqlite_table(spark, f"file://{tmp_path}", "Team", TABLES["teams"])
+    assert sorted(teams.collect()) == [(1, "x"), (2, "x")]
+
+
+def test_a_remote_file_and_a_table_without_row_ids_are_refused_clearly(spark, tmp_path):
+    with closing(sqlite3.connect(tmp_path / "db")) as connection:
+        connection.execute(f"CREATE TABLE Team ({LAYOUT['Team']}) WITHOUT ROWID")
+    for scheme, complaint in (("", "has no row ids"), ("hdfs://", "not on a mounted file system")):
+        with pytest.raises(SourceError, match=complaint):
+            read_sqlite_table(spark, f"{scheme}{tmp_path}/db", "Team", TABLES["teams"])
+
+
 def test_a_fractional_goal_is_not_silently_cut(spark, tmp_path):
     database = write_database(tmp_path / "db", {"Match": [(1, None, 1, 2, 1.5, 0)]})
     with pytest.raises(PythonException, match="home_team_goal of table Match"):

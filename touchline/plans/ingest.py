@@ -19,8 +19,8 @@ from touchline.sources.tables import read_table, table_path, write_table
 def source_database_ingest(spark: SparkSession, database: str, output_dir: str | None = None) -> DataFrame:
     """Copy the match, team and attribute tables of a SQLite file to Parquet, and describe every stored column.
 
-    `output_dir` can then serve as the data folder of the other jobs. All three tables are checked before any
-    earlier copy is replaced.
+    `database` may also be a folder of `*.sqlite` files, such as one per league. `output_dir` can then serve as the data
+    folder of the other jobs. All three tables are checked before any earlier copy is replaced.
     """
     folder = output_folder(spark, output_dir)
     sources = {

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from touchline.errors import SourceError
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` of a location."""
@@ -12,6 +17,13 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def mounted_path(location: str) -> Path:
+    """A plain or `file:` location as a path that Python can open. Any other scheme is an error, never a local path."""
+    if re.match(r"(?!file:)[A-Za-z][A-Za-z0-9+.-]+:/", location):
+        raise SourceError(f"{location} is not on a mounted file system, which this job needs")
+    return Path(re.sub("^file:/+", "/", location)).absolute()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = hadoop_path(spark, location)
     return file_system.exists(path)

@@ -1,4 +1,4 @@
-"""Reading the tables of a SQLite file in parallel. The file must be mounted at the same path on every machine."""
+"""Reading the tables of SQLite files in parallel. The files must be mounted at the same path on every machine."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.errors import SourceError
+from touchline.sources.files import mounted_path
 from touchline.sources.schemas import STRING, TIMESTAMP, struct
 
 # The tables of a match database, and the input tables that they become.
@@ -31,28 +32,23 @@ ROWS_PER_BATCH = 10_000
 def read_sqlite_table(spark: SparkSession, database: str, table: str, schema: StructType) -> DataFrame:
     """The columns of `schema` from one table; timestamps are parsed from ISO text.
 
-    Each task opens the file read-only and streams its own range of row ids.
+    `database` is a file, or a folder of `*.sqlite` files that each hold some of the rows. Each task opens one file
+    read-only and streams its own range of row ids.
     """
-    file = Path(database).absolute()
-    if not file.is_file():
+    location = mounted_path(database)
+    parts = sorted(location.glob("*.sqlite")) if location.is_dir() else [location]
+    if not (parts and parts[0].is_file()):
         raise SourceError(f"There is no database file at {database}")
-    address = f"{file.as_uri()}?mode=ro"
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(file.stat().st_size / _BYTES_PER_TASK))
-    try:
-        with closing(sqlite3.connect(address, uri=True)) as connection:
-            columns = _stored_columns(connection, database, table, schema)
-            ranges = _row_id_ranges(connection, table, tasks)
-    except sqlite3.DatabaseError as error:
-        raise SourceError(f"Cannot read table {table} of {database}: {error}") from None
-
-    query = f"SELECT {', '.join(map(_quoted, columns))} FROM {_quoted(table)} WHERE rowid BETWEEN ? AND ?"
+    tasks = math.ceil(spark.sparkContext.defaultParallelism / len(parts))
+    ranges = [each for file in parts for each in _ranges(file, table, schema, tasks)]
     as_stored = struct(**{field.name: STRING if field.dataType == TIMESTAMP else field.dataType for field in schema})
     arrow_schema = to_arrow_schema(as_stored)
 
     def read_ranges(range_numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(sqlite3.connect(address, uri=True)) as task_connection:
-            for number in (number for batch in range_numbers for number in batch["id"].to_pylist()):
-                cursor = task_connection.execute(query, ranges[number])
+        for number in (number for batch in range_numbers for number in batch["id"].to_pylist()):
+            address, query, bounds = ranges[number]
+            with closing(sqlite3.connect(address, uri=True)) as connection:
+                cursor = connection.execute(query, bounds)
                 while rows := cursor.fetchmany(ROWS_PER_BATCH):
                     arrays = [_typed(values, field, table) for values, field in zip(zip(*rows), arrow_schema)]
                     yield pa.record_batch(arrays, schema=arrow_schema)
@@ -61,7 +57,21 @@ def read_sqlite_table(spark: SparkSession, database: str, table: str, schema: St
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
-def _stored_columns(connection: sqlite3.Connection, database: str, table: str, schema: StructType) -> list[str]:
+def _ranges(file: Path, table: str, schema: StructType, least: int) -> list[tuple[str, str, tuple[int, int]]]:
+    """For each task that reads this file, its address, query and row ids."""
+    address = f"{file.as_uri()}?mode=ro"
+    try:
+        with closing(sqlite3.connect(address, uri=True)) as connection:
+            columns = _stored_columns(connection, file, table, schema)
+            ranges = _row_id_ranges(connection, table, max(least, math.ceil(file.stat().st_size / _BYTES_PER_TASK)))
+    except sqlite3.DatabaseError as error:
+        reason = "a view or WITHOUT ROWID table has no row ids to divide it by" if "rowid" in str(error) else error
+        raise SourceError(f"Cannot read table {table} of {file}: {reason}") from None
+    query = f"SELECT {', '.join(map(_quoted, columns))} FROM {_quoted(table)} WHERE rowid BETWEEN ? AND ?"
+    return [(address, query, bounds) for bounds in ranges]
+
+
+def _stored_columns(connection: sqlite3.Connection, database: Path, table: str, schema: StructType) -> list[str]:
     present = {name.lower() for (name,) in connection.execute("SELECT name FROM pragma_table_info(?)", [table])}
     if not present:
         raise SourceError(f"The database {database} has no table {table}")
