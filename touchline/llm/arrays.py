@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# What a row counts for besides its text, so that a chunk of empty texts is bounded too.
+_ROW_BYTES = 64
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, by the SplitMix64 generator's output function."""
@@ -60,9 +62,20 @@ def binary_slices(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = 4 * 2**20) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = 2 * 2**20) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about `chunk_bytes` in their column `text`, which bounds a task's working memory."""
+    held, size = [], 0
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-        for start, end in pairwise([*run_starts(ends // chunk_bytes), len(batch)]):
-            yield batch.slice(start, end - start)
+        offsets = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES)
+        start = 0
+        while start < len(batch):
+            end = min(len(batch), np.searchsorted(offsets, offsets[start] + chunk_bytes - size))
+            held.append(batch.slice(start, end - start))
+            size, start = size + offsets[end] - offsets[start], end
+            if size >= chunk_bytes:
+                chunk, held, size = pa.concat_batches(held), [], 0
+                yield chunk
+    if held:
+        yield pa.concat_batches(held)
+    # Workers outlive their tasks, and Arrow would keep their freed memory for them.
+    pa.default_memory_pool().release_unused()

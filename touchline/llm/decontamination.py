@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import offsets_of, text_chunks, window_hashes
-from touchline.llm.frames import TEXT_KEY, text_key, valid_text, whole_row, without
+from touchline.llm.frames import TEXT_KEY, in_small_batches, text_key, valid_text, whole_row, without
 from touchline.llm.words import plain_words
 from touchline.operators.lookup import Lookup, splittable_join
 
@@ -87,10 +87,11 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
         .agg(F.min("key").alias("item_id"))
     )
     index = Lookup.of(items)
-    hits = documents.select(text_key(), valid_text().alias("text")).mapInArrow(
+    hits = in_small_batches(documents).select(text_key(), valid_text().alias("text")).mapInArrow(
         partial(_seeds, seeds=seeds, filler=0, bloom=_bloom_filter(index.table)), f"key {TEXT_KEY}, {columns}"
     )
-    agreement = " + ".join(f"if(context[{i}] = item_context[{i}], {2**i}L, 0)" for i in range(seeds.lead + seeds.window))
+    places = range(seeds.lead + seeds.window)
+    agreement = " + ".join(f"if(context[{i}] = item_context[{i}], {2**i}L, 0)" for i in places)
     windows = ", ".join(f"bit_count(agreement & {(2**seeds.window - 1) << start}L)" for start in range(seeds.lead + 1))
     return (
         index.attach(hits, "seed")
@@ -107,9 +108,9 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
 def _bloom_filter(index: DataFrame) -> Broadcast:
     """At most 32 MiB however large the benchmark is. A full filter lets more seeds reach the join, and loses none."""
     bits = min(_MOST_FILTER_BITS, _FILTER_BITS_PER_SEED << index.count().bit_length())
-    probes = ", ".join(f"((seed & {bits - 1}) + {n} * shiftright(seed, 32)) & {bits - 1}" for n in range(_FILTER_PROBES))
+    probes = (f"((seed & {bits - 1}) + {n} * shiftright(seed, 32)) & {bits - 1}" for n in range(_FILTER_PROBES))
     filled = (
-        index.selectExpr(f"explode(array({probes})) AS bit")
+        index.selectExpr(f"explode(array({', '.join(probes)})) AS bit")
         .groupBy(F.expr("bit div 64 AS place"))
         .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
         .toArrow()

@@ -17,6 +17,17 @@ from touchline.operators.lookup import Lookup
 TEXT_KEY = "struct<doc_id: long, text_hash: long>"
 
 _OUTPUT_BYTES = 2**18
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that from now on hands Python 2 MiB at a time, unless it names a size of its own.
+
+    Both the JVM and the worker keep copies of a batch outside the heap, and Spark's default suits narrow rows only.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
@@ -67,7 +78,8 @@ def annotate_texts(
         return pa.concat_batches([pa.record_batch(function(chunk["text"])) for chunk in chunks]).to_struct_array()
 
     # Without this mark, a filter on the result is pushed below the projection and runs the function a second time.
-    return documents.select(whole_row(documents, *replaced), annotate.asNondeterministic()(valid_text()).alias("found"))
+    found = annotate.asNondeterministic()(valid_text()).alias("found")
+    return in_small_batches(documents).select(whole_row(documents, *replaced), found)
 
 
 def map_groups(

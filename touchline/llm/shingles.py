@@ -19,13 +19,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import binary_slices, bytes_of, mix, offsets_of, ranges, run_starts, text_chunks, window_hashes
+from touchline.llm.arrays import (
+    binary_slices,
+    bytes_of,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+    text_chunks,
+    window_hashes,
+)
+from touchline.llm.frames import in_small_batches
 from touchline.llm.words import spaced_words
 from touchline.settings import Limit, shuffle_partitions
 
 # The bytes of text whose shingles one task sorts. Like the library's other limits, it never changes a result.
 BUCKET_BYTES = Limit("spark.touchline.llm.shingleBucketBytes", 12 * 2**20)
 
+# Sorting takes several times the memory of the shingles themselves, so a bucket is sorted in turns.
+_SORTS_PER_BUCKET = 4
 _BYTES_PER_SHINGLE = 6
 _DRAWS_TO_SPOT_A_SHINGLE = 32
 
@@ -51,7 +63,7 @@ def shared_passages(texts: DataFrame, length: int, text_count: int, text_bytes:
 
     Every text also has one row without a passage, whose weight is the size of its whole set.
     """
-    spark = texts.sparkSession
+    spark, texts = texts.sparkSession, in_small_batches(texts)
     buckets = max(shuffle_partitions(spark), math.ceil(text_bytes / BUCKET_BYTES.of(spark)))
     crowd = max(text_bytes // (4 * _BYTES_PER_SHINGLE * buckets), _DRAWS_TO_SPOT_A_SHINGLE)
     crowded = _crowded_shingles(texts, length, crowd) if text_count > crowd else np.zeros(0, np.int64)
@@ -109,7 +121,8 @@ def _post(
         ids = chunk["id"].to_numpy()
         rows, shingles = shingle_sets(chunk["text"], length)
         yield parcels(mix(ids), ids, np.bincount(rows, minlength=len(ids)), is_sizes=True)
-        yield parcels(np.where(_among(shingles, crowded), mix(ids)[rows], shingles), ids[rows], shingles, is_sizes=False)
+        addresses = np.where(_among(shingles, crowded), mix(ids)[rows], shingles)
+        yield parcels(addresses, ids[rows], shingles, is_sizes=False)
 
 
 def _passages(batches: Iterable[pa.RecordBatch], crowded: np.ndarray, text_count: int) -> Iterator[pa.RecordBatch]:
@@ -126,8 +139,12 @@ def _passages(batches: Iterable[pa.RecordBatch], crowded: np.ndarray, text_count
         nothing = pa.nulls(len(ids), pa.int64())
         yield pa.record_batch({"id": ids, "passage": nothing, "holders": nothing, "weight": sizes})
 
-    ids, shingles = np.concatenate(postings, axis=1)
-    postings.clear()
+    for turn in range(_SORTS_PER_BUCKET):
+        ids, shingles = np.hstack([some[:, some[1] % _SORTS_PER_BUCKET == turn] for some in postings])
+        yield from _weighed_passages(ids, shingles, crowded, text_count).to_batches()
+
+
+def _weighed_passages(ids: np.ndarray, shingles: np.ndarray, crowded: np.ndarray, text_count: int) -> pa.Table:
     order = np.argsort(shingles)
     starts = run_starts(shingles[order])
     holders, distinct = np.diff(starts, append=len(order)), shingles[order[starts]]
@@ -144,7 +161,7 @@ def _passages(batches: Iterable[pa.RecordBatch], crowded: np.ndarray, text_count
         }
     )
     weighed = held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")])
-    yield from weighed.rename_columns({"count_all": "weight"}).to_batches()
+    return weighed.rename_columns({"count_all": "weight"})
 
 
 def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

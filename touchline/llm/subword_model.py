@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.llm.arrays import binary_slices, bytes_of, text_chunks
-from touchline.llm.frames import id_and_text
+from touchline.llm.frames import id_and_text, in_small_batches
 from touchline.llm.subwords import BUCKET_BITS, Subwords, present_buckets
 from touchline.scratch import materialize, scope
 from touchline.sources.tables import small_table
@@ -102,7 +102,7 @@ def draw_examples(documents: DataFrame, labels: DataFrame, training: Training) -
         if not counts:
             return None
         sample = materialize(
-            id_and_text(documents)
+            in_small_batches(id_and_text(documents))
             .join(F.broadcast(_drawn(known, counts, training)), "doc_id")
             .groupBy("doc_id", "target")
             .agg(F.max("text").alias("text"))

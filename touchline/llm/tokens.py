@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -16,13 +17,13 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from touchline.llm.arrays import binary_slices, bytes_of, offsets_of, ranges, text_chunks
-from touchline.llm.frames import id_and_text
+from touchline.llm.frames import id_and_text, in_small_batches
 
 # How byte-level tokenizers split a text before they merge bytes.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # For each byte, whether it can start a white-space character in UTF-8.
 _MAY_BE_SPACE = np.array([byte <= 0x20 or byte in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-_CHUNK_BYTES = 8 * 2**20
+_CHUNK_BYTES = 4 * 2**20
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -47,7 +48,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
             ids, counts = _encode(chunk["text"].fill_null(""), vocabulary.value, markers)
             yield _pieces(chunk["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, capacity)
 
-    return id_and_text(documents).mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return in_small_batches(id_and_text(documents)).mapInArrow(tokenize, schema)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -85,16 +87,14 @@ def _encode_by_word(texts: pa.Array, merger: tiktoken.Encoding) -> tuple[np.ndar
     cuts = np.flatnonzero(is_cut)
     words = binary_slices(data, cuts).view(pa.string()).dictionary_encode()
     ids, counts = _flat(map(merger.encode_ordinary, words.dictionary.to_numpy(zero_copy_only=False)))
-    codes = words.indices.to_numpy()
-    per_text = np.diff(offsets_of(counts[codes])[np.searchsorted(cuts, text_offsets)])
-    return ids[ranges(offsets_of(counts)[codes], counts[codes])], per_text
+    running = pa.LargeListArray.from_arrays(offsets_of(counts), ids).take(words.indices)
+    return running.values.to_numpy(), np.diff(running.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
 
 
 def _flat(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    ids: list[int] = []
-    counts = []
+    ids, counts = array("I"), []
     for more in encoded:
-        ids += more
+        ids.fromlist(more)
         counts.append(len(more))
     return np.array(ids, "<u4"), np.array(counts, np.int64)
 
