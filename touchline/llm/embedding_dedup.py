@@ -109,7 +109,8 @@ def embedding_clusters(
             usable.mapInArrow(partial(_with_buckets, hashing=hashing), f"{usable.schema.toDDL()}, buckets array<long>")
         )
         placed = _shared_buckets(hashed, hashing).withColumn("block", block_number())
-        members = placed.join(copies.counted(hashed), "id")
+        so_far = F.slice("buckets", 1, (F.col("table").cast("int") + 1) * hashing.probes)
+        members = placed.join(copies.counted(hashed), "id").withColumn("buckets", so_far)
         found = compare_in_tiles(members, partial(_linked, cosine=cosine, hashing=hashing))
         clusters = copies.clusters(originals.drop("vector"), found)
         return materialize_result(
@@ -160,7 +161,7 @@ def _linked(
     hosts, guests = homes[rows], others[columns]
     if not len(hosts):
         return hosts, guests
-    buckets = _matrix(tile["buckets"]).reshape(len(tile), hashing.tables, hashing.probes)
+    buckets = _matrix(tile["buckets"]).reshape(len(tile), -1, hashing.probes)
 
     def visits(guest: np.ndarray, host: np.ndarray, table: int) -> np.ndarray:
         return (buckets[guest, table] == buckets[host, table, :1]).any(axis=1)
