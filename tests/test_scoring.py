@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import executed_plan, run_sql, stored_models, write_tables
+from tests.support import assert_same_rows, executed_plan, run_sql, stored_models, write_tables
 from touchline.errors import MissingModelError
 from touchline.functions.outcomes import PROBABILITIES
 from touchline.learning import scoring
-from touchline.learning.scoring import score, score_with_each
+from touchline.learning.scoring import score, score_with_all, score_with_each
 from touchline.plans import inputs, predictions, predictions_sql
 from touchline.sources.schemas import FEATURES
 from touchline.sources.tables import table_path
@@ -43,6 +43,18 @@ def test_huge_features_give_valid_probabilities_and_ties_go_to_the_away_win(spar
         assert row["prediction"] == np.argmax(chances)
 
 
+@pytest.mark.parametrize("plans", ["spark", "large_scale_plans"])
+def test_a_large_store_scores_like_its_models_one_by_one(spark, awkward_dir, request, plans):
+    request.getfixturevalue(plans)
+    models = inputs.saved_models(spark, awkward_dir).table()
+    rows = spark.range(7).selectExpr("id", *(f"sin(id + {n}) AS {feature}" for n, feature in enumerate(FEATURES)))
+    renamed = F.expr("explode(transform(sequence(1, 12), copy -> concat(model_name, copy)))")
+    expected = score_with_all(rows, models).withColumn("model_name", renamed)
+    assert expected.count() == 7 * 5 * 12
+    assert_same_rows(score_with_all(rows, models.withColumn("model_name", renamed)), expected)
+    assert score_with_all(rows, models.limit(0)).isEmpty()
+
+
 def test_logistic_models_need_no_python_and_a_network_runs_once(spark, awkward_dir):
     store = inputs.saved_models(spark, awkward_dir)
     rows = spark.range(3).selectExpr(*(f"id AS {feature}" for feature in FEATURES))
@@ -98,3 +110,5 @@ def test_what_is_missing_is_named(spark, awkward_dir, tmp_path):
         predictions.what_if_probability_rows(spark, awkward_dir, path)
     with pytest.raises(MissingModelError, match="logreg .* has no scaler"):
         predictions.predict_scenarios(spark, awkward_dir, path)
+    with pytest.raises(MissingModelError, match="logreg .* has no scaler"):
+        predictions.score_match_history(spark, awkward_dir, model_store=path)

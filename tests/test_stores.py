@@ -45,10 +45,10 @@ def test_replacing_one_name_leaves_the_others(spark, tmp_path, shared_folders):
 
 def test_models_survive_storage_to_the_last_bit(spark, awkward_dir, tmp_path):
     source, copy = inputs.saved_models(spark, awkward_dir), ModelStore(spark, str(tmp_path / "models"))
-    batches = list(source.in_batches(2))
-    assert [len(batch) for batch in batches] == [2, 2, 1]
+    models = source.load_each(*(name for (name,) in source.table().select("model_name").collect()))
+    assert len(models) == 5
     copy.save("mlp", source.load("blank"))
-    for name, model in (item for batch in batches for item in batch.items()):
+    for name, model in models.items():
         copy.save(name, model)
     assert_same_rows(copy.table(), source.table(), tolerance=0)
 

@@ -24,6 +24,8 @@ from touchline.scratch import materialize
 from touchline.settings import TASK_ROWS
 from touchline.sources.schemas import DOUBLE, FEATURES, struct
 
+# Up to this many models are written into a query plan as constants.
+_MODELS_PER_PLAN = 16
 _IS_NETWORK = "size(layers) > 1"
 _SCORE_NAMES = ["away", "draw", "home"]
 _SCORES = struct(**dict.fromkeys(_SCORE_NAMES, DOUBLE))
@@ -41,6 +43,17 @@ def score_with_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFr
     return _with_prediction(rows.withColumns(scores).select(*rows.columns, per_model))
 
 
+def score_with_all(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Like `score_with_each` for a model table of any size. Neither the plan nor the number of scans grows with it."""
+    few = models.head(_MODELS_PER_PLAN + 1)
+    if 0 < len(few) <= _MODELS_PER_PLAN:
+        return score_with_each(rows, {record["model_name"]: Classifier.from_record(record) for record in few})
+    blocks = 1 + models.count() // _MODELS_PER_PLAN
+    names = Lookup.of(models.selectExpr("model_name", f"pmod(xxhash64(model_name), {blocks}) AS _block"))
+    asking = names.attach(rows.withColumn("_block", F.expr(f"explode(sequence(0L, {blocks - 1}))")), "_block")
+    return ModelRouter(models).score(asking.drop("_block")).drop("has_model")
+
+
 def score_with_own_logistic(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Score each row with the single-layer model of its `model_name`, however many models there are."""
     routed = Lookup.of(_folded(models)).attach(rows, "model_name")

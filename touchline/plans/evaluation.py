@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import OUTCOME_NAMES, OUTCOMES
-from touchline.learning.scoring import score_with_each
+from touchline.learning.scoring import score_with_all
 from touchline.operators import curves, forecasts, metrics, sketches
 from touchline.plans import inputs
 from touchline.scratch import materialize, output_folder, tidy
@@ -153,12 +153,11 @@ def evaluate_saved_models(
     feature_table: str | None = None,
 ) -> DataFrame:
     """Score all played matches with every stored model, and store each model's figures and curves in `metrics`."""
-    models = inputs.saved_models(spark, data_dir, model_store)
-    names = models.table().select("model_name")
+    models = inputs.saved_models(spark, data_dir, model_store).checked_table()
+    names = models.select("model_name")
     store = MetricsStore(spark, f"{output_folder(spark, output_dir)}/metrics")
-    features = inputs.stored_features(spark, data_dir, feature_table)
-    for batch in models.in_batches():
-        store.evaluate(score_with_each(features, batch), names=list(batch))
+    features = inputs.stored_features(spark, data_dir, feature_table).select(*inputs.LABELLED_FEATURES)
+    store.evaluate(score_with_all(features, models), names=names)
 
     columns = ("auc_away", "auc_draw", "auc_home")
     aucs = (F.expr(f"max(if(class_id = {k}, auc, NULL)) AS {column}") for k, column in zip(OUTCOMES, columns))

@@ -14,6 +14,8 @@ from touchline.stores.model_store import ModelStore
 
 # What `form_difference` holds: the real difference in recent points, or noise.
 POINTS_FORM, PLACEHOLDER_FORM = "points", "placeholder"
+# All that fitting and judging a model need of a feature row.
+LABELLED_FEATURES = ("match_api_id", *FEATURES, "match_outcome")
 
 
 def played(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def stored_features(
 
 def stored_for_fitting(rows: DataFrame, *extra_columns: str) -> DataFrame:
     """Write out the id, features and outcome of rows that were costly to derive and will be read many times."""
-    return materialize(rows.select("match_api_id", *FEATURES, "match_outcome", *extra_columns))
+    return materialize(rows.select(*LABELLED_FEATURES, *extra_columns))
 
 
 def saved_models(spark: SparkSession, data_dir: str, model_store: str | None = None) -> ModelStore:

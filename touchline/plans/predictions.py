@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import OUTCOME_NAMES, OUTCOMES, PROBABILITIES, outcome_counts, outcome_name
 from touchline.learning.explanations import shapley_effects
-from touchline.learning.scoring import ModelRouter, score, score_with_each
+from touchline.learning.scoring import ModelRouter, score, score_with_all, score_with_each
 from touchline.operators import scenarios
 from touchline.operators.features import rated_matches, with_features
 from touchline.operators.lookup import Lookup
@@ -112,12 +112,11 @@ def score_match_history(
     feature_table: str | None = None,
 ) -> DataFrame:
     """Score every played match with every stored model, and keep the result by model name in `predictions`."""
-    models = inputs.saved_models(spark, data_dir, model_store)
-    names = Lookup.of(models.table().select("model_name"))
+    models = inputs.saved_models(spark, data_dir, model_store).checked_table()
+    names = Lookup.of(models.select("model_name"))
     predictions = NamedTable(spark, f"{output_folder(spark, output_dir)}/predictions", _MATCH_PREDICTION)
-    features = inputs.stored_features(spark, data_dir, feature_table)
-    for batch in models.in_batches():
-        predictions.replace(score_with_each(features, batch), list(batch))
+    features = inputs.stored_features(spark, data_dir, feature_table).select(*inputs.LABELLED_FEATURES)
+    predictions.replace(score_with_all(features, models), names.table)
     return names.attach(predictions.read(), "model_name", "left_semi")
 
 

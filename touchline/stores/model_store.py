@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,17 +53,21 @@ class ModelStore:
             raise MissingModelError(f"The model store at {self._path} has no model named {', '.join(missing)}")
         return {name: self._as_model(found[name]) for name in names}
 
-    def in_batches(self, size: int = 16) -> Iterator[dict[str, Classifier]]:
-        """All models, a few at a time, so that neither memory nor a query plan grows with the store."""
-        rows = self.table().toLocalIterator()
-        while batch := {row["model_name"]: self._as_model(row) for row in islice(rows, size)}:
-            yield batch
+    def checked_table(self) -> DataFrame:
+        """All models, provided that each has its scaler."""
+        models = self.table()
+        if lacking := models.where("feature_mean IS NULL OR feature_scale IS NULL").select("model_name").first():
+            raise self._no_scaler(lacking["model_name"])
+        return models
 
     def _as_model(self, row: Row) -> Classifier:
         if row["feature_mean"] is None or row["feature_scale"] is None:
-            raise MissingModelError(f"The model {row['model_name']} at {self._path} has no scaler")
+            raise self._no_scaler(row["model_name"])
         return Classifier.from_record(row)
 
+    def _no_scaler(self, name: str) -> MissingModelError:
+        return MissingModelError(f"The model {name} at {self._path} has no scaler")
+
 
 class ScalerStore:
     """Scalers on their own, one row per name and feature, for preparing model input elsewhere."""
