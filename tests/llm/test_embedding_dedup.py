@@ -1,11 +1,18 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from tests.llm.support import corpus_sql, smallest_linked, table, with_clashes
 from tests.support import LARGE_SCALE_PLANS, configured
 from touchline.llm import queries
-from touchline.llm.embedding_dedup import BLOCK_VECTORS, CrossPolytopeHash, embedding_clusters, hadamard_transform
+from touchline.llm.embedding_dedup import (
+    BLOCK_VECTORS,
+    CrossPolytopeHash,
+    embedding_clusters,
+    hadamard_transform,
+    sketch_tolerance,
+)
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -43,6 +50,18 @@ def test_probing_raises_recall_at_the_threshold_for_any_length():
         assert (a[1:] == a[:-1, :, :1]).any(axis=(1, 2)).mean() < 0.01
 
 
+@pytest.mark.parametrize("length", [2, 3, 20, 64, 300])
+def test_sketches_keep_pairs_at_the_threshold_and_turn_distant_ones_away(length):
+    random, hashing = np.random.default_rng(0), CrossPolytopeHash()
+    left = unit(random.normal(size=(5000, length)))
+
+    def kept(cosine: float) -> float:
+        differing = (hashing.sketches(left) ^ hashing.sketches(turned(left, cosine, random))).view(np.uint64)
+        return (np.bitwise_count(differing).sum(axis=1) <= sketch_tolerance(0.95)).mean()
+
+    assert kept(0.95) == 1 and kept(0.3) < 0.01
+
+
 def test_the_query_agrees_with_all_pairs(spark, medium_dir):
     stored = corpus_sql("SELECT vec_id, embedding FROM embeddings", medium_dir).to_pydict()
     vectors = unit(np.array(stored["embedding"]))
@@ -50,12 +69,15 @@ def test_the_query_agrees_with_all_pairs(spark, medium_dir):
     assert sorted(found.collect()) == clusters(stored["vec_id"], vectors @ vectors.T >= 0.95)
 
 
-def test_a_crowded_bucket_is_compared_in_full_and_each_pair_counts_once(spark):
+@pytest.mark.parametrize(
+    "settings", [LARGE_SCALE_PLANS | {BLOCK_VECTORS.key: "50"}, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}]
+)
+def test_a_crowded_bucket_is_compared_in_full_and_each_pair_counts_once(spark, settings):
     random = np.random.default_rng(1)
     spread = unit(random.normal(size=(100, 32)))
     crowd = turned(spread[[0] * 200], 0.975, random)
     vectors = np.vstack([spread, turned(spread, 0.951, random), turned(spread, 0.949, random), crowd, crowd[[0] * 50]])
-    with configured(spark, LARGE_SCALE_PLANS | {BLOCK_VECTORS.key: "50"}):
+    with configured(spark, settings):
         found = sorted(embedding_clusters(table(spark, enumerate(vectors.tolist()), VECTORS)).collect())
     buckets = CrossPolytopeHash().buckets(vectors)
     visits = (buckets[:, None] == buckets[None, :, :, :1]).any(axis=(2, 3))

@@ -4,6 +4,9 @@ A vector is turned by three rounds of random sign flips and fast Hadamard transf
 names the nearest vertex of a cross-polytope, and a few such vertices together name its bucket in one table. It also
 probes the buckets of the vertices that it missed most narrowly. Whatever meets in a bucket is verified by its cosine.
 The method is that of Andoni and others, "Practical and Optimal LSH for Angular Distance" (2015).
+
+In a large table nearly all meetings are by chance. So a vector first sends only a sketch, the signs of 128 rotated
+coordinates, and follows in full to just those buckets in which a sketch resembles its own.
 """
 
 from __future__ import annotations
@@ -19,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import mix
-from touchline.llm.frames import one_row_per_id
+from touchline.llm.frames import one_row_per_id, whole_groups
 from touchline.llm.links import Copies, block_number, compare_in_tiles
-from touchline.operators.lookup import splittable_join
+from touchline.operators.lookup import Lookup
 from touchline.scratch import materialize, materialize_result, scope
 from touchline.settings import Limit
 
@@ -32,6 +35,10 @@ BLOCK_VECTORS = Limit("spark.touchline.llm.blockVectors", 512)
 _AXES = 64
 _VERTICES_PROBED = 3
 _COORDINATES_PER_STEP = 2**19
+_SKETCH, _SKETCH_BITS = ("sketch_low", "sketch_high"), 128
+# The chance that the sketches of a pair right at the threshold look too different.
+_SKETCH_MISS = 1e-6
+_DRAWS_PER_BLOCK = 32
 _HAS_DIRECTION = (
     "coalesce(exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('Infinity')), false)"
 )
@@ -55,8 +62,9 @@ class CrossPolytopeHash:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector and table, its own bucket followed by those that it probes, the likeliest first."""
-        vertices, costs = _nearest_vertices(self._rotated(_unit(vectors)))
         shape = (len(vectors), self.tables)
+        coordinates = self._rotated(_unit(vectors), self.tables * self.polytopes * _AXES)
+        vertices, costs = _nearest_vertices(coordinates.reshape(*shape, self.polytopes, _AXES))
         keys = np.broadcast_to(mix(np.arange(self.tables) + self.tables * vectors.shape[1])[:, None], (*shape, 1))
         totals = np.zeros((*shape, 1), np.float32)
         for polytope in range(self.polytopes):
@@ -66,15 +74,19 @@ class CrossPolytopeHash:
             keys, totals = np.take_along_axis(keys, best, -1), np.take_along_axis(totals, best, -1)
         return keys
 
-    def _rotated(self, vectors: np.ndarray) -> np.ndarray:
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """Two integers per vector. Each of their bits differs between two vectors with a chance of their angle / pi."""
+        return np.packbits(self._rotated(_unit(vectors), _SKETCH_BITS) < 0, axis=1).view(np.int64)
+
+    def _rotated(self, vectors: np.ndarray, needed: int) -> np.ndarray:
         count, length = vectors.shape
-        width, needed = max(_AXES, 1 << (length - 1).bit_length()), self.tables * self.polytopes * _AXES
+        width = max(_AXES, 1 << (length - 1).bit_length())
         turned = np.zeros((math.ceil(needed / width), width, count), np.float32)
         turned[:, :length] = vectors.T
         for signs in np.random.default_rng(self.seed).choice(np.float32([-1, 1]), (3, len(turned), width, 1)):
             turned *= signs
             hadamard_transform(turned)
-        return np.ascontiguousarray(turned.reshape(-1, count)[:needed].T).reshape(count, self.tables, -1, _AXES)
+        return np.ascontiguousarray(turned.reshape(-1, count)[:needed].T)
 
 
 def hadamard_transform(values: np.ndarray) -> None:
@@ -87,13 +99,21 @@ def hadamard_transform(values: np.ndarray) -> None:
         halves[:, :, 1] = difference
 
 
+def sketch_tolerance(cosine: float) -> int:
+    """The bits in which the sketches of a pair at this cosine differ at most, but for one pair in a million."""
+    flip, bits = math.acos(min(1, max(-1, cosine))) / math.pi, _SKETCH_BITS
+    chances = [math.comb(bits, k) * flip**k * (1 - flip) ** (bits - k) for k in range(bits + 1)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - _SKETCH_MISS))
+
+
 def embedding_clusters(
     embeddings: DataFrame, cosine: float = 0.95, hashing: CrossPolytopeHash = CrossPolytopeHash()
 ) -> DataFrame:
     """One row per vector: `vec_id`, `n_links`, `component_id` (the smallest id that links lead to) and `kept`.
 
-    Two vectors are linked if one probes a bucket of the other and their cosine, in double precision, is at least
-    `cosine`, a tie included. Equal vectors always meet, and a crowded bucket is compared in full, in tiles.
+    Two vectors are linked if one probes a bucket of the other, their sketches are within `sketch_tolerance`, and their
+    cosine, in double precision, is at least `cosine`, a tie included. Equal vectors always meet, and a crowded bucket
+    is compared in full, in tiles.
 
     An `embedding` that is null, empty or zero, or holds a null or non-finite number, is linked with nothing; nor are
     vectors of different lengths linked. Rows that share a `vec_id` are one vector, the greatest of them. Rows without
@@ -105,30 +125,56 @@ def embedding_clusters(
         copies = Copies.among(vectors, F.col("vector").cast("string"))
         originals = copies.originals(vectors).withColumn("can_link", F.expr(_HAS_DIRECTION))
         usable = originals.where("can_link").drop("can_link")
-        hashed = materialize(
-            usable.mapInArrow(partial(_with_buckets, hashing=hashing), f"{usable.schema.toDDL()}, buckets array<long>")
-        )
-        placed = _shared_buckets(hashed, hashing).withColumn("block", block_number())
-        so_far = F.slice("buckets", 1, (F.col("table").cast("int") + 1) * hashing.probes)
-        members = placed.join(copies.counted(hashed), "id").withColumn("buckets", so_far)
-        found = compare_in_tiles(members, partial(_linked, cosine=cosine, hashing=hashing))
+        schema = ", ".join([usable.schema.toDDL(), "buckets array<long>", *(f"{name} long" for name in _SKETCH)])
+        hashed = materialize(usable.mapInArrow(partial(_with_hashes, hashing=hashing), schema))
+        tolerance = sketch_tolerance(cosine)
+        members = _promising_visits(hashed, hashing.probes, tolerance).join(copies.counted(hashed), "id")
+        members = members.withColumn("buckets", F.slice("buckets", 1, (F.col("table") + 1) * hashing.probes))
+        found = compare_in_tiles(members, partial(_linked, cosine=cosine, probes=hashing.probes, tolerance=tolerance))
         clusters = copies.clusters(originals.drop("vector"), found)
         return materialize_result(
             clusters.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
         )
 
 
-def _shared_buckets(hashed: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
-    """Most probes meet nothing. Finding those by id alone keeps their vectors out of the shuffle."""
-    entries = hashed.selectExpr("id", "posexplode(buckets) AS (place, region)").selectExpr(
-        "id", "region", f"place div {hashing.probes} AS table", f"place % {hashing.probes} = 0 AS at_home"
+def _promising_visits(hashed: DataFrame, probes: int, tolerance: int) -> DataFrame:
+    """The buckets that each vector must travel to: the crowded ones, and those in which it may have a partner."""
+    visits = hashed.selectExpr("id", *_SKETCH, "posexplode(buckets) AS (place, region)")
+    crowded = _crowded_buckets(hashed)
+    screened = (
+        crowded.attach(visits, "region", "left_anti")
+        .repartition("region")
+        .sortWithinPartitions("region", "place")
+        .mapInArrow(partial(_screened, probes=probes, tolerance=tolerance), "region long, id long, place int")
     )
-    blocks = F.ceil(F.col("size") / BLOCK_VECTORS.of(hashed.sparkSession)).alias("blocks")
-    sizes = entries.groupBy("region").agg(F.count("*").alias("size"), F.bool_or("at_home").alias("is_inhabited"))
-    return splittable_join(entries, sizes.where("size > 1 AND is_inhabited").select("region", blocks), "region")
-
-
-def _with_buckets(batches: Iterable[pa.RecordBatch], hashing: CrossPolytopeHash) -> Iterator[pa.RecordBatch]:
+    kept = crowded.attach(visits.drop(*_SKETCH), "region").unionByName(screened.withColumn("blocks", F.lit(1)))
+    described = {"table": F.expr(f"int(place div {probes})"), "at_home": F.col("place") % probes == 0}
+    return kept.withColumns(described | {"block": block_number()}).drop("place")
+
+
+def _crowded_buckets(hashed: DataFrame) -> Lookup:
+    """The buckets that seem to fill several `blocks`. Any choice of them gives the same links, so a sample will do."""
+    block = BLOCK_VECTORS.of(hashed.sparkSession)
+    stride = max(1, block // _DRAWS_PER_BLOCK)
+    drawn = hashed.where(f"pmod(xxhash64('crowd', id), {stride}) = 0").selectExpr("explode(buckets) AS region")
+    sizes = drawn.groupBy("region").agg(F.expr(f"int(ceil(count(*) * {stride} / {block})) AS blocks"))
+    return Lookup.of(sizes.where("blocks > 1"))
+
+
+def _screened(batches: Iterable[pa.RecordBatch], probes: int, tolerance: int) -> Iterator[pa.RecordBatch]:
+    """Keep the visits that meet a similar sketch. Hosts come first in a bucket, and each looks at all behind it."""
+    for visits in whole_groups(batches, "region"):
+        regions, sketches = visits["region"].to_numpy(), _sketches(visits)
+        behind = np.searchsorted(regions, regions, "right") - 1 - np.arange(len(visits))
+        hosts, is_kept = np.flatnonzero(visits["place"].to_numpy() % probes == 0), np.zeros(len(visits), bool)
+        for distance in range(1, behind[hosts].max(initial=0) + 1):
+            hosts = hosts[behind[hosts] >= distance]
+            met = hosts[_differing_bits(sketches, hosts, hosts + distance) <= tolerance]
+            is_kept[met] = is_kept[met + distance] = True
+        yield visits.select(["region", "id", "place"]).filter(is_kept)
+
+
+def _with_hashes(batches: Iterable[pa.RecordBatch], hashing: CrossPolytopeHash) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
         for length in np.unique(lengths):
@@ -136,9 +182,11 @@ def _with_buckets(batches: Iterable[pa.RecordBatch], hashing: CrossPolytopeHash)
             step = max(1, _COORDINATES_PER_STEP // max(length, hashing.tables * hashing.polytopes * _AXES))
             for start in range(0, len(alike), step):
                 rows = alike.slice(start, step)
-                buckets = hashing.buckets(_matrix(rows["vector"])).ravel()
-                lists = pa.FixedSizeListArray.from_arrays(buckets, hashing.tables * hashing.probes)
-                yield rows.append_column("buckets", lists.cast(pa.list_(pa.int64())))
+                vectors = _matrix(rows["vector"])
+                buckets = hashing.buckets(vectors)
+                lists = pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets[0].size).cast(pa.list_(pa.int64()))
+                columns = [*rows.columns, lists, *map(pa.array, hashing.sketches(vectors).T)]
+                yield pa.record_batch(columns, [*rows.column_names, "buckets", *_SKETCH])
 
 
 def _nearest_vertices(coordinates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +201,7 @@ def _nearest_vertices(coordinates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _linked(
-    tile: pa.RecordBatch, homes: np.ndarray, others: np.ndarray, cosine: float, hashing: CrossPolytopeHash
+    tile: pa.RecordBatch, homes: np.ndarray, others: np.ndarray, cosine: float, probes: int, tolerance: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Verify a tile. A pair that meets more than once counts in its first table, at the home of its larger id."""
     vectors = _unit(_matrix(tile["vector"]))
@@ -161,7 +209,7 @@ def _linked(
     hosts, guests = homes[rows], others[columns]
     if not len(hosts):
         return hosts, guests
-    buckets = _matrix(tile["buckets"]).reshape(len(tile), -1, hashing.probes)
+    buckets = _matrix(tile["buckets"]).reshape(len(tile), -1, probes)
 
     def visits(guest: np.ndarray, host: np.ndarray, table: int) -> np.ndarray:
         return (buckets[guest, table] == buckets[host, table, :1]).any(axis=1)
@@ -171,10 +219,19 @@ def _linked(
         is_new = ~(visits(guests, hosts, earlier) | visits(hosts, guests, earlier))
         hosts, guests = hosts[is_new], guests[is_new]
     counts_here = (ids[guests] < ids[hosts]) | ~visits(hosts, guests, this_table)
+    counts_here &= _differing_bits(_sketches(tile), hosts, guests) <= tolerance
     hosts, guests = hosts[counts_here], guests[counts_here]
     return np.concatenate([hosts, guests]), np.concatenate([guests, hosts])
 
 
+def _sketches(rows: pa.RecordBatch) -> list[np.ndarray]:
+    return [rows[name].to_numpy().view(np.uint64) for name in _SKETCH]
+
+
+def _differing_bits(sketches: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return sum(np.bitwise_count(half[left] ^ half[right]) for half in sketches)
+
+
 def _matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 

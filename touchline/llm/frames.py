@@ -82,6 +82,19 @@ def annotate_texts(
     return in_small_batches(documents).select(whole_row(documents, *replaced), found)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by an integer `key`, so that no group is divided between two."""
+    unfinished = None
+    for batch in filter(len, batches):
+        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        last_start = run_starts(rows[key].to_numpy())[-1]
+        unfinished = rows.slice(last_start)
+        if last_start:
+            yield rows.slice(0, last_start)
+    if unfinished is not None:
+        yield unfinished
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str
 ) -> DataFrame:
