@@ -5,14 +5,10 @@ import pytest
 
 from tests.llm.support import corpus_sql, smallest_linked, table, with_clashes
 from tests.support import LARGE_SCALE_PLANS, configured
-from touchline.llm import queries
-from touchline.llm.embedding_dedup import (
-    BLOCK_VECTORS,
-    CrossPolytopeHash,
-    embedding_clusters,
-    hadamard_transform,
-    sketch_tolerance,
-)
+from touchline.llm import embedding_dedup, queries
+from touchline.llm.embedding_dedup import CrossPolytopeHash, embedding_clusters, hadamard_transform, sketch_tolerance
+from touchline.llm.links import compare_in_tiles
+from touchline.llm.vector_crowds import BLOCK_VECTORS
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -77,6 +73,9 @@ def test_a_crowded_bucket_is_compared_in_full_and_each_pair_counts_once(spark, s
     spread = unit(random.normal(size=(100, 32)))
     crowd = turned(spread[[0] * 200], 0.975, random)
     vectors = np.vstack([spread, turned(spread, 0.951, random), turned(spread, 0.949, random), crowd, crowd[[0] * 50]])
+    tight = turned(spread[[1] * 300], 0.997, random)
+    around = [turned(spread[[1] * 20], cosine, random) for cosine in (0.988, 0.987, 0.953)]
+    vectors = np.vstack([vectors, tight, tight[:20], *around])
     with configured(spark, settings):
         found = sorted(embedding_clusters(table(spark, enumerate(vectors.tolist()), VECTORS)).collect())
     buckets = CrossPolytopeHash().buckets(vectors)
@@ -86,6 +85,21 @@ def test_a_crowded_bucket_is_compared_in_full_and_each_pair_counts_once(spark, s
     assert sum(row.n_links for row in found) > 0.98 * (is_near.sum() - len(vectors))
 
 
+def test_close_copies_of_any_magnitude_are_linked_without_comparing_all_their_pairs(spark, monkeypatch):
+    def measured(members, compare):
+        blocks_met.append(members.selectExpr("max(blocks)").first()[0])
+        return compare_in_tiles(members, compare)
+
+    random, blocks_met = np.random.default_rng(2), []
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", measured)
+    copies = turned(unit(random.normal(size=(1, 32)))[[0] * 2000], 0.995, random)
+    copies *= random.choice([1e-300, 1, 1e300], (len(copies), 1))
+    with configured(spark, {BLOCK_VECTORS.key: "64"}):
+        found = sorted(embedding_clusters(table(spark, enumerate(copies.tolist()), VECTORS)).collect())
+    assert found == [(vec_id, 1999, 0, vec_id == 0) for vec_id in range(2000)]
+    assert blocks_met == [1]
+
+
 def test_odd_rows(spark):
     unusable = [None, None, [], [0, 0], [0, 0], [1, None], [1, None], [1, np.nan], [np.inf, 1], [np.inf, 1]]
     usable = [(20, [3, 4]), (20, [3, 4]), (21, [3e300, 4e300]), (22, [3e-300, 4e-300]), (22, None), (23, [-3, -4])]

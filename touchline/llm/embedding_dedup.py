@@ -23,13 +23,9 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import mix
 from touchline.llm.frames import one_row_per_id, whole_groups
-from touchline.llm.links import Copies, block_number, compare_in_tiles
-from touchline.operators.lookup import Lookup
+from touchline.llm.links import Copies, compare_in_tiles
+from touchline.llm.vector_crowds import core_links, crowded_buckets, in_blocks
 from touchline.scratch import materialize, materialize_result, scope
-from touchline.settings import Limit
-
-# The vectors in a block of a crowded bucket. It never changes a result.
-BLOCK_VECTORS = Limit("spark.touchline.llm.blockVectors", 512)
 
 # A polytope takes this many rotated coordinates whatever the vectors' length, so recall does not depend on it.
 _AXES = 64
@@ -38,7 +34,6 @@ _COORDINATES_PER_STEP = 2**19
 _SKETCH, _SKETCH_BITS = ("sketch_low", "sketch_high"), 128
 # The chance that the sketches of a pair right at the threshold look too different.
 _SKETCH_MISS = 1e-6
-_DRAWS_PER_BLOCK = 32
 _HAS_DIRECTION = (
     "coalesce(exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('Infinity')), false)"
 )
@@ -112,8 +107,8 @@ def embedding_clusters(
     """One row per vector: `vec_id`, `n_links`, `component_id` (the smallest id that links lead to) and `kept`.
 
     Two vectors are linked if one probes a bucket of the other, their sketches are within `sketch_tolerance`, and their
-    cosine, in double precision, is at least `cosine`, a tie included. Equal vectors always meet, and a crowded bucket
-    is compared in full, in tiles.
+    cosine, in double precision, is at least `cosine`, a tie included. Equal vectors always meet. A crowded bucket is
+    compared in full, in tiles, except for copies so close together that their links follow without comparing them.
 
     An `embedding` that is null, empty or zero, or holds a null or non-finite number, is linked with nothing; nor are
     vectors of different lengths linked. Rows that share a `vec_id` are one vector, the greatest of them. Rows without
@@ -127,38 +122,36 @@ def embedding_clusters(
         usable = originals.where("can_link").drop("can_link")
         schema = ", ".join([usable.schema.toDDL(), "buckets array<long>", *(f"{name} long" for name in _SKETCH)])
         hashed = materialize(usable.mapInArrow(partial(_with_hashes, hashing=hashing), schema))
-        tolerance = sketch_tolerance(cosine)
-        members = _promising_visits(hashed, hashing.probes, tolerance).join(copies.counted(hashed), "id")
-        members = members.withColumn("buckets", F.slice("buckets", 1, (F.col("table") + 1) * hashing.probes))
-        found = compare_in_tiles(members, partial(_linked, cosine=cosine, probes=hashing.probes, tolerance=tolerance))
-        clusters = copies.clusters(originals.drop("vector"), found)
+        clusters = copies.clusters(originals.drop("vector"), _links(hashed, copies, cosine, hashing.probes))
         return materialize_result(
             clusters.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
         )
 
 
-def _promising_visits(hashed: DataFrame, probes: int, tolerance: int) -> DataFrame:
-    """The buckets that each vector must travel to: the crowded ones, and those in which it may have a partner."""
+def _links(hashed: DataFrame, copies: Copies, cosine: float, probes: int) -> DataFrame:
+    """A vector travels to the crowded buckets that it visits, and to the others only if it may have a partner there."""
+    vectors, tolerance = copies.counted(hashed), sketch_tolerance(cosine)
     visits = hashed.selectExpr("id", *_SKETCH, "posexplode(buckets) AS (place, region)")
-    crowded = _crowded_buckets(hashed)
-    screened = (
+    crowded = crowded_buckets(visits)
+    crowded_visits = materialize(crowded.attach(visits.drop(*_SKETCH), "region"))
+    cores = core_links(crowded_visits, vectors, cosine)
+    promising = (
         crowded.attach(visits, "region", "left_anti")
         .repartition("region")
         .sortWithinPartitions("region", "place")
         .mapInArrow(partial(_screened, probes=probes, tolerance=tolerance), "region long, id long, place int")
+        .selectExpr("*", "0 AS block", "1 AS blocks")
     )
-    kept = crowded.attach(visits.drop(*_SKETCH), "region").unionByName(screened.withColumn("blocks", F.lit(1)))
-    described = {"table": F.expr(f"int(place div {probes})"), "at_home": F.col("place") % probes == 0}
-    return kept.withColumns(described | {"block": block_number()}).drop("place")
-
-
-def _crowded_buckets(hashed: DataFrame) -> Lookup:
-    """The buckets that seem to fill several `blocks`. Any choice of them gives the same links, so a sample will do."""
-    block = BLOCK_VECTORS.of(hashed.sparkSession)
-    stride = max(1, block // _DRAWS_PER_BLOCK)
-    drawn = hashed.where(f"pmod(xxhash64('crowd', id), {stride}) = 0").selectExpr("explode(buckets) AS region")
-    sizes = drawn.groupBy("region").agg(F.expr(f"int(ceil(count(*) * {stride} / {block})) AS blocks"))
-    return Lookup.of(sizes.where("blocks > 1"))
+    members = (
+        promising.unionByName(in_blocks(crowded_visits, cores))
+        .selectExpr("* EXCEPT (place)", f"int(place div {probes}) AS table", f"place % {probes} = 0 AS at_home")
+        .join(vectors, "id")
+        .join(cores.select("id", "root"), "id", "left")
+        .withColumn("root", F.coalesce("root", "id"))
+        .withColumn("buckets", F.slice("buckets", 1, (F.col("table") + 1) * probes))
+    )
+    compare = partial(_linked, cosine=cosine, probes=probes, tolerance=tolerance)
+    return cores.unionByName(compare_in_tiles(members, compare))
 
 
 def _screened(batches: Iterable[pa.RecordBatch], probes: int, tolerance: int) -> Iterator[pa.RecordBatch]:
@@ -204,8 +197,9 @@ def _linked(
     tile: pa.RecordBatch, homes: np.ndarray, others: np.ndarray, cosine: float, probes: int, tolerance: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Verify a tile. A pair that meets more than once counts in its first table, at the home of its larger id."""
-    vectors = _unit(_matrix(tile["vector"]))
-    rows, columns = np.nonzero((vectors[homes] @ vectors[others].T >= cosine) & (homes[:, None] != others))
+    vectors, roots = _unit(_matrix(tile["vector"])), tile["root"].to_numpy()
+    share_no_core = roots[homes, None] != roots[others]
+    rows, columns = np.nonzero((vectors[homes] @ vectors[others].T >= cosine) & share_no_core)
     hosts, guests = homes[rows], others[columns]
     if not len(hosts):
         return hosts, guests

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import mix
 from touchline.llm.components import connected_components
 from touchline.llm.frames import id_and_text, map_groups, one_row_per_id, without
-from touchline.llm.links import Copies, block_number, compare_in_tiles
+from touchline.llm.links import Copies, block_number, compare_in_tiles, with_blocks
 from touchline.llm.shingles import shared_passages
 from touchline.operators.lookup import splittable_join
 from touchline.scratch import materialize, materialize_measured, materialize_result, scope
@@ -66,7 +66,8 @@ def jaccard_clusters(
         held = shared_passages(copies.originals(texts), shingle_words, copies.original_count, copies.original_bytes)
         sets = materialize(_condensed_sets(held, percent))
         leaves = _leaf_regions(_islands(sets, copies), 1 - percent / 100, pivots, leaf_size)
-        found = _core_links(leaves).unionByName(compare_in_tiles(_in_blocks(leaves), partial(_linked, percent=percent)))
+        members = with_blocks(leaves).select(*_MEMBER, "block", "blocks")
+        found = _core_links(leaves).unionByName(compare_in_tiles(members, partial(_linked, percent=percent)))
         clusters = copies.clusters(sets.selectExpr("id", "n_shingles", "n_shingles > 0 AS can_link"), found)
         return materialize_result(clusters.selectExpr("id AS doc_id", "n_shingles", "component_id", "n_links"))
 
@@ -135,14 +136,6 @@ def _core_links(leaves: DataFrame) -> DataFrame:
     return leaves.where("in_core").selectExpr("id", "core_copies - copies AS links", "core_root AS root")
 
 
-def _in_blocks(leaves: DataFrame) -> DataFrame:
-    """The blocks of the rim come first and meet all blocks. Those of the core meet only the rim's."""
-    in_core, rim_blocks = F.col("in_core"), F.col("rim_blocks")
-    block = F.when(in_core, rim_blocks + block_number("core_blocks")).otherwise(block_number("rim_blocks"))
-    blocks = F.when(in_core, rim_blocks).otherwise(rim_blocks + F.col("core_blocks"))
-    return leaves.select(*_MEMBER, block.alias("block"), blocks.alias("blocks"))
-
-
 def _divided(members: DataFrame, radius: float, pivots: int) -> DataFrame:
     """The members of the regions' cells. A region's pivots are drawn from its members and sent to all its blocks."""
     draw = F.xxhash64("id", "region")

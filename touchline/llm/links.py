@@ -75,6 +75,17 @@ def block_number(blocks: str = "blocks") -> Column:
     return F.expr(f"int(pmod(xxhash64(id), {blocks}))")
 
 
+def with_blocks(members: DataFrame) -> DataFrame:
+    """Add the `block` and `blocks` of `compare_in_tiles`, such that no two members that are `in_core` meet.
+
+    A region's `rim_blocks` come first and meet all blocks. Its `core_blocks` meet only the rim's.
+    """
+    in_core, rim_blocks = F.col("in_core"), F.col("rim_blocks")
+    block = F.when(in_core, rim_blocks + block_number("core_blocks")).otherwise(block_number("rim_blocks"))
+    blocks = F.when(in_core, rim_blocks).otherwise(rim_blocks + F.col("core_blocks"))
+    return members.withColumns({"block": block, "blocks": blocks})
+
+
 def compare_in_tiles(members: DataFrame, compare: Comparison) -> DataFrame:
     """Compare the members that are `at_home` in a `region` with all its members, a block against a block at a time.
 
