@@ -10,6 +10,7 @@ from tests.support import LARGE_SCALE_PLANS, assert_same_rows, configured
 from touchline.llm import jaccard_join, queries, queries_sql, shingles
 from touchline.llm.components import connected_components
 from touchline.llm.jaccard_join import drop_near_duplicates, jaccard_clusters
+from touchline.llm.links import compare_in_tiles
 from touchline.settings import TASK_ROWS
 
 
@@ -63,6 +64,23 @@ def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spa
     assert jaccard_clusters(rows).groupBy("component_id", "n_links").count().collect() == [(0, 19_999, 20_000)]
 
 
+def test_a_chain_of_revisions_is_joined_exactly_in_work_that_follows_its_length(spark, monkeypatch):
+    def measured(members, compare):
+        blocks_met.append(members.selectExpr("sum(blocks)").first()[0])
+        return compare_in_tiles(members, compare)
+
+    story, blocks_met = words(3100, 4), []
+    monkeypatch.setattr(jaccard_join, "compare_in_tiles", measured)
+    for revisions, settings in ((500, LARGE_SCALE_PLANS), (1000, {})):
+        texts = [" ".join(story[3 * revision :][:60]) for revision in range(revisions)]
+        texts += [*texts[:50:7], *(f"{texts[400]} {word}" for word in words(40, 5))]
+        random.Random(0).shuffle(texts)
+        with configured(spark, settings | {jaccard_join.BLOCK_DOCUMENTS.key: "16"}):
+            found = jaccard_clusters(documents(spark, enumerate(texts)), pivots=2)
+        assert sorted(found.collect()) == brute_force(dict(enumerate(texts)))
+    assert blocks_met[1] < 2.2 * blocks_met[0]
+
+
 def test_other_shingle_lengths_and_thresholds(spark):
     texts = dict(enumerate(drifting(150, 12, 3)))
     found = jaccard_clusters(documents(spark, texts.items()), shingle_words=2, percent=55)

@@ -11,6 +11,8 @@ is compared with every member of the cell.
 
 Unrelated texts are all at distance 1 from each other, and no pivot tells them apart. The first regions are therefore
 islands: sets of documents that no link can leave, because they share none of their rarest passages with the outside.
+For the same reason pivots cannot shrink a sprawling region, such as a long chain of revisions. Its documents meet
+only those with which they share a rarest passage, so that the work follows the chain's length and not its square.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import mix
@@ -28,7 +30,7 @@ from touchline.llm.components import connected_components
 from touchline.llm.frames import id_and_text, map_groups, one_row_per_id, without
 from touchline.llm.links import Copies, block_number, compare_in_tiles, with_blocks
 from touchline.llm.shingles import shared_passages
-from touchline.operators.lookup import splittable_join
+from touchline.operators.lookup import Lookup, splittable_join
 from touchline.scratch import materialize, materialize_measured, materialize_result, scope
 from touchline.settings import Limit
 
@@ -39,9 +41,12 @@ _PASSAGES_PER_DOCUMENT = 512
 _PASSAGES_PER_PRODUCT = 2048
 # A cell that keeps more than this share of its region's members is not divided again.
 _LEAST_SHRINKAGE = 0.8
+# A last region whose rim fills more blocks than this is split by passage, if that makes less work.
+_FEW_BLOCKS = 2
 # Widens the windows and narrows the cores, so that rounding can only add comparisons.
 _ROUNDING = 1e-9
 _MEMBER = ["region", "at_home", "in_core", "id", "copies", "n_shingles", "passages", "weights"]
+_CAN_LINK = "size > 1 AND is_inhabited"
 
 
 def jaccard_clusters(
@@ -65,8 +70,9 @@ def jaccard_clusters(
         copies = Copies.among(texts, F.col("text"))
         held = shared_passages(copies.originals(texts), shingle_words, copies.original_count, copies.original_bytes)
         sets = materialize(_condensed_sets(held, percent))
-        leaves = _leaf_regions(_islands(sets, copies), 1 - percent / 100, pivots, leaf_size)
-        members = with_blocks(leaves).select(*_MEMBER, "block", "blocks")
+        leaves, most_blocks = _leaf_regions(_islands(sets, copies), 1 - percent / 100, pivots, leaf_size)
+        compared = _split_by_passage(leaves, sets) if most_blocks > _FEW_BLOCKS else _unsplit(leaves)
+        members = with_blocks(compared).select(*_MEMBER, "earlier", "block", "blocks")
         found = _core_links(leaves).unionByName(compare_in_tiles(members, partial(_linked, percent=percent)))
         clusters = copies.clusters(sets.selectExpr("id", "n_shingles", "n_shingles > 0 AS can_link"), found)
         return materialize_result(clusters.selectExpr("id AS doc_id", "n_shingles", "component_id", "n_links"))
@@ -100,36 +106,76 @@ def _islands(sets: DataFrame, copies: Copies) -> DataFrame:
     return members.withColumns({"at_home": F.lit(True), "in_core": F.lit(False)}).select(*_MEMBER)
 
 
-def _leaf_regions(islands: DataFrame, radius: float, pivots: int, leaf_size: int) -> DataFrame:
-    """Divide the islands, and their cells level by level. Regions that cannot hold a link are dropped."""
-    members, leaves = islands.withColumn("parent_size", F.lit(None).cast("long")), []
+def _leaf_regions(islands: DataFrame, radius: float, pivots: int, leaf_size: int) -> tuple[DataFrame, int]:
+    """Divide the islands, and their cells level by level. Regions that cannot hold a link are dropped.
+
+    Returns the members of the last regions, and the blocks in the largest rim among them.
+    """
+    members, leaves, most_blocks = islands.withColumn("parent_size", F.lit(None).cast("long")), [], 0
     while True:
         members = materialize(members)
         regions, measured = materialize_measured(
-            _regions(members, leaf_size), open=F.count_if("is_open"), closed=F.count_if(~F.col("is_open"))
+            _regions(members, leaf_size),
+            open=F.count_if("is_open"),
+            closed=F.count_if(~F.col("is_open")),
+            blocks=F.expr("nvl(max(if(is_open, 0, rim_blocks)), 0)"),
         )
+        most_blocks = max(most_blocks, measured["blocks"])
         sized = splittable_join(members, regions, "region")
         if measured["closed"] or not measured["open"]:
             leaves.append(sized.where("NOT is_open"))
         if not measured["open"]:
-            return reduce(DataFrame.unionByName, leaves)
+            return reduce(DataFrame.unionByName, leaves), most_blocks
         parents = sized.where("is_open").selectExpr(*_MEMBER, "size", "rim_blocks + core_blocks AS blocks")
         members = _divided(parents, radius, pivots)
 
 
 def _regions(members: DataFrame, leaf_size: int) -> DataFrame:
-    load = f"(1 + size(passages) / {_PASSAGES_PER_DOCUMENT}) / {BLOCK_DOCUMENTS.of(members.sparkSession)}"
     is_divisible = f"count_if(NOT in_core) > {leaf_size} AND count(*) <= {_LEAST_SHRINKAGE} * max(parent_size)"
     regions = members.groupBy("region").agg(
+        *_extent(members.sparkSession),
+        F.expr(f"max(parent_size) IS NULL OR {is_divisible} AS is_open"),
+        F.expr("sum(if(in_core, copies, 0)) AS core_copies"),
+        F.expr("min(if(in_core, id, NULL)) AS core_root"),
+    )
+    return regions.where(_CAN_LINK)
+
+
+def _extent(spark: SparkSession) -> list[Column]:
+    load = f"(1 + size(passages) / {_PASSAGES_PER_DOCUMENT}) / {BLOCK_DOCUMENTS.of(spark)}"
+    return [
         F.expr("count(*) AS size"),
         F.expr("bool_or(at_home) AS is_inhabited"),
-        F.expr(f"max(parent_size) IS NULL OR {is_divisible} AS is_open"),
         F.expr(f"int(ceil(sum(if(in_core, 0, {load})))) AS rim_blocks"),
         F.expr(f"int(ceil(sum(if(in_core, {load}, 0)))) AS core_blocks"),
-        F.expr("sum(if(in_core, copies, 0)) AS core_copies"),
-        F.expr("min(if(in_core, id, NULL)) AS core_root"),
+    ]
+
+
+def _unsplit(leaves: DataFrame) -> DataFrame:
+    return leaves.selectExpr(*_MEMBER, "rim_blocks", "core_blocks", "cast(array() AS array<long>) AS earlier")
+
+
+def _split_by_passage(leaves: DataFrame, sets: DataFrame) -> DataFrame:
+    """Replace a region by one part per rarest passage of its members, wherever fewer rows then travel to tiles.
+
+    Partners may meet in several parts. Each carries its `earlier` rarest passages, so that only the first counts.
+    """
+    visits = (
+        leaves.where(F.col("rim_blocks") > _FEW_BLOCKS)
+        .selectExpr(*_MEMBER, "size * rim_blocks AS cost")
+        .join(sets.select("id", "rarest"), "id")
+        .withColumn("passage", F.explode("rarest"))
+    )
+    extents = visits.groupBy("region", "cost", "passage").agg(*_extent(leaves.sparkSession))
+    parts = materialize(extents.withColumn("part_cost", F.expr(f"if({_CAN_LINK}, size * rim_blocks, 0)")))
+    totals = parts.groupBy("region", "cost").agg(F.sum("part_cost").alias("split_cost"))
+    split = Lookup.of(totals.where("split_cost < cost").select("region"))
+    needed = split.attach(parts.where("part_cost > 0").drop("cost"), "region", "left_semi")
+    members = splittable_join(split.attach(visits, "region", "left_semi"), needed, ["region", "passage"]).withColumns(
+        {"region": F.xxhash64("region", "passage"), "earlier": F.expr("filter(rarest, other -> other < passage)")}
     )
-    return regions.where("size > 1 AND is_inhabited")
+    whole = _unsplit(split.attach(leaves, "region", "left_anti"))
+    return whole.unionByName(members.select(whole.columns))
 
 
 def _core_links(leaves: DataFrame) -> DataFrame:
@@ -186,8 +232,10 @@ def _spread_out(pivots: pa.RecordBatch, least_distance: float) -> pa.RecordBatch
 def _linked(
     tile: pa.RecordBatch, homes: np.ndarray, others: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    intersections, unions = _overlaps(tile.take(homes), tile.take(others))
-    sources, targets = np.nonzero((100 * intersections >= percent * unions) & (homes[:, None] != others))
+    left, right = tile.take(homes), tile.take(others)
+    intersections, unions = _overlaps(left, right)
+    counts_here = (homes[:, None] != others) & (_common_weights(left["earlier"], right["earlier"]) == 0)
+    sources, targets = np.nonzero((100 * intersections >= percent * unions) & counts_here)
     return homes[sources], others[targets]
 
 
@@ -197,21 +245,28 @@ def _distances(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
 
 
 def _overlaps(left: pa.RecordBatch, right: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The exact sizes of the intersection and union of each left set with each right set, by matrix products."""
-    passages = [side["passages"].flatten().to_numpy() for side in (left, right)]
-    common = np.intersect1d(*passages)
-    intersections = np.zeros((len(left), len(right)))
+    """The exact sizes of the intersection and union of each left set with each right set."""
+    intersections = _common_weights(left["passages"], right["passages"], left["weights"])
+    return intersections, left["n_shingles"].to_numpy()[:, None] + right["n_shingles"].to_numpy() - intersections
+
+
+def _common_weights(left: pa.ListArray, right: pa.ListArray, weights: pa.ListArray | None = None) -> np.ndarray:
+    """What each left list of passages has in common with each right one, by the left `weights` or else by number."""
+    totals = np.zeros((len(left), len(right)))
+    common = np.intersect1d(left.flatten().to_numpy(), right.flatten().to_numpy())
     for start in range(0, len(common), _PASSAGES_PER_PRODUCT):
         columns = common[start : start + _PASSAGES_PER_PRODUCT]
-        intersections += _weights(left, passages[0], columns) @ np.sign(_weights(right, passages[1], columns)).T
-    return intersections, left["n_shingles"].to_numpy()[:, None] + right["n_shingles"].to_numpy() - intersections
+        totals += _matrix(left, columns, weights) @ _matrix(right, columns, None).T
+    return totals
 
 
-def _weights(sets: pa.RecordBatch, passages: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _matrix(lists: pa.ListArray, columns: np.ndarray, weights: pa.ListArray | None) -> np.ndarray:
+    passages = lists.flatten().to_numpy()
     near = np.flatnonzero((passages >= columns[0]) & (passages <= columns[-1]))
     places = np.searchsorted(columns, passages[near])
     is_held = columns[places] == passages[near]
-    rows = pc.list_parent_indices(sets["passages"]).to_numpy()[near[is_held]]
-    matrix = np.zeros((len(sets), len(columns)))
-    matrix[rows, places[is_held]] = sets["weights"].flatten().to_numpy()[near[is_held]]
+    held = near[is_held]
+    matrix = np.zeros((len(lists), len(columns)))
+    values = 1 if weights is None else weights.flatten().to_numpy()[held]
+    matrix[pc.list_parent_indices(lists).to_numpy()[held], places[is_held]] = values
     return matrix
