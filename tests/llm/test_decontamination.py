@@ -7,8 +7,9 @@ from itertools import combinations
 import numpy as np
 
 from tests.llm.support import corpus_sql, documents, prose, sample_texts, table, with_clashes, words
-from touchline.llm import queries
-from touchline.llm.decontamination import SpacedSeeds, drop_contaminated, with_contamination
+from tests.support import LARGE_SCALE_PLANS, configured
+from touchline.llm import decontamination, queries
+from touchline.llm.decontamination import SEED_CONTEXTS, SpacedSeeds, drop_contaminated, with_contamination
 
 ITEMS = "item_id long, text string"
 
@@ -47,6 +48,45 @@ def test_edited_passages_are_found_as_by_trying_every_alignment(spark, large_sca
     assert 100 < sum(count >= 12 for count in best) < 300
 
 
+def test_lengthening_crowded_seeds_changes_no_result(spark):
+    draws, template, common = random.Random(1), words(14, 1), words(4, 2)
+    items = [
+        draws.choices(common, k=draws.choice([0, 3])) + template[: draws.choice([7, 10, 14])] + words(n % 9, 100 + n)
+        for n in range(90)
+    ]
+    texts = []
+    for seed in range(120):
+        passage = list(draws.choice(items))
+        for place in draws.sample(range(len(passage)), draws.randint(0, 5)):
+            passage[place] = draws.choice(common)
+        texts.append(words(draws.choice([0, 5]), 1000 + seed) + passage + words(draws.choice([0, 5]), 2000 + seed))
+    rows = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+
+    def found(settings: dict[str, str]) -> list:
+        with configured(spark, settings):
+            return sorted(with_contamination(rows, benchmark).collect())
+
+    plain = found({SEED_CONTEXTS.key: "1000000"})
+    assert 20 < sum(row.contaminated for row in plain) < 100
+    assert found({SEED_CONTEXTS.key: "0"}) == found(LARGE_SCALE_PLANS | {SEED_CONTEXTS.key: "8"}) == plain
+
+
+def test_a_document_does_not_meet_every_item_of_a_shared_template(spark, monkeypatch):
+    def measured(*arguments):
+        index, hits = uncrowded(*arguments)
+        comparisons.append(index.attach(hits, "seed").count())
+        return index, hits
+
+    comparisons, uncrowded, template = [], decontamination._uncrowded, prose(9, 0)
+    monkeypatch.setattr(decontamination, "_uncrowded", measured)
+    items = [(n, f"{template} {prose(12, n)}") for n in range(1, 1001)]
+    texts = [(n, f"{template} {prose(12, n)}") for n in range(1000, 1500)]
+    found = with_contamination(documents(spark, texts), table(spark, items, ITEMS))
+    assert found.where("contaminated").select("doc_id", "item_id").collect() == [(1000, 1000)]
+    assert comparisons[0] < len(texts)
+
+
 def test_the_query_finds_every_verbatim_passage_and_leaves_unrelated_texts(spark, medium_dir):
     def runs(text: str | None, length: int) -> set[tuple[str, ...]]:
         split = re.findall(r"[^\W_]+", (text or "").lower())

@@ -4,6 +4,9 @@ A seed is a hash of the words at a mask's 1s; the words at its 0s may be anythin
 replaced still shares seeds with its source. Seeds of documents and benchmark items are joined, and around each hit
 the two texts are compared word by word. A Bloom filter of the benchmark's seeds keeps nearly all others from ever
 becoming rows.
+
+The items of a benchmark often share a template, and so may a third of the documents. A seed that many items hold is
+therefore joined together with one more word, and a hit meets only the items that it could overlap by that word.
 """
 
 from __future__ import annotations
@@ -23,7 +26,13 @@ from touchline.llm.arrays import offsets_of, text_chunks, window_hashes
 from touchline.llm.frames import TEXT_KEY, in_small_batches, text_key, valid_text, whole_row, without
 from touchline.llm.words import plain_words
 from touchline.operators.lookup import Lookup, splittable_join
+from touchline.settings import Limit
+
+# A seed that stands in more different contexts of the benchmark than this is crowded. It never changes a result.
+SEED_CONTEXTS = Limit("spark.touchline.llm.seedContexts", 64)
 
+# What stands for no word, beyond a text's ends. The two sides differ, so that it never matches.
+_DOCUMENT_FILLER, _ITEM_FILLER = 0, 1
 _FILTER_BITS_PER_SEED = 256
 _MOST_FILTER_BITS = 2**28
 _FILTER_PROBES = 3
@@ -81,15 +90,15 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
     columns = "seed long, context array<int>, position long, words long"
     items = (
         benchmark.select(F.col("item_id").cast("long").alias("key"), valid_text().alias("text"))
-        .mapInArrow(partial(_seeds, seeds=seeds, filler=1, bloom=None), f"key long, {columns}")
+        .mapInArrow(partial(_seeds, seeds=seeds, filler=_ITEM_FILLER, bloom=None), f"key long, {columns}")
         .where(F.col("words") >= seeds.shortest_item)
         .groupBy("seed", F.col("context").alias("item_context"), F.least("words", F.lit(seeds.matches)).alias("needed"))
         .agg(F.min("key").alias("item_id"))
     )
     index = Lookup.of(items)
-    hits = in_small_batches(documents).select(text_key(), valid_text().alias("text")).mapInArrow(
-        partial(_seeds, seeds=seeds, filler=0, bloom=_bloom_filter(index.table)), f"key {TEXT_KEY}, {columns}"
-    )
+    find_hits = partial(_seeds, seeds=seeds, filler=_DOCUMENT_FILLER, bloom=_bloom_filter(index.table))
+    texts = in_small_batches(documents).select(text_key(), valid_text().alias("text"))
+    index, hits = _uncrowded(index, texts.mapInArrow(find_hits, f"key {TEXT_KEY}, {columns}"), seeds)
     places = range(seeds.lead + seeds.window)
     agreement = " + ".join(f"if(context[{i}] = item_context[{i}], {2**i}L, 0)" for i in places)
     windows = ", ".join(f"bit_count(agreement & {(2**seeds.window - 1) << start}L)" for start in range(seeds.lead + 1))
@@ -105,6 +114,44 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
     )
 
 
+def _uncrowded(index: Lookup, hits: DataFrame, seeds: SpacedSeeds) -> tuple[Lookup, DataFrame]:
+    """Both sides of the join, with each crowded seed replaced by longer ones that also hold a word of its context."""
+    sizes = index.table.groupBy("seed").agg(F.count("*").alias("crowd"))
+    crowded = Lookup.of(sizes.where(F.col("crowd") > SEED_CONTEXTS.of(hits.sparkSession)))
+    if crowded.table.isEmpty():
+        return index, hits
+    lengthened = _lengthened(crowded.attach(index.table, "seed", "left_semi"), seeds)
+    longer = "if(crowd IS NULL, array(seed), transform(context, (word, place) -> xxhash64(seed, place, word)))"
+    return (
+        Lookup.of(crowded.attach(index.table, "seed", "left_anti").unionByName(lengthened)),
+        crowded.attach(hits, "seed", "left").withColumn("seed", F.explode(F.expr(longer))),
+    )
+
+
+def _lengthened(entries: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """File each context under every word that can be the rarest match of an overlap, among the seed's contexts.
+
+    Such an overlap matches no rarer word, so these are blanked. An entry that is left with too few words is dropped,
+    and those that are left with the same template become one.
+    """
+    entry = ["seed", "item_context", "needed", "item_id"]
+    words = entries.selectExpr(*entry, "posexplode(item_context) AS (place, word)")
+    counts = words.groupBy("seed", "place", "word").agg(F.count_if(F.col("word") != _ITEM_FILLER).alias("holders"))
+    blanked = f"zip_with(item_context, holders, (word, held) -> if(held >= least, word, {_ITEM_FILLER}))"
+    starts = f"sequence(greatest(0, place - {seeds.window - 1}), least(place, {seeds.lead}))"
+    words_left = f"size(filter(slice(holders, start + 1, {seeds.window}), held -> held >= least))"
+    return (
+        splittable_join(words, counts, ["seed", "place", "word"])
+        .groupBy(*entry)
+        .agg(F.expr("sort_array(collect_list(struct(place, holders))).holders AS holders"))
+        .selectExpr("*", "posexplode(holders) AS (place, least)")
+        .where(f"least > 0 AND exists({starts}, start -> {words_left} >= needed)")
+        .selectExpr("xxhash64(seed, place, item_context[place]) AS seed", f"{blanked} AS item_context", *entry[2:])
+        .groupBy("seed", "item_context", "needed")
+        .agg(F.min("item_id").alias("item_id"))
+    )
+
+
 def _bloom_filter(index: DataFrame) -> Broadcast:
     """At most 32 MiB however large the benchmark is. A full filter lets more seeds reach the join, and loses none."""
     bits = min(_MOST_FILTER_BITS, _FILTER_BITS_PER_SEED << index.count().bit_length())
@@ -133,7 +180,7 @@ def _passing(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 def _seeds(
     batches: Iterable[pa.RecordBatch], seeds: SpacedSeeds, filler: int, bloom: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
-    """Seeds with the words around them. Beyond a text's ends stands the `filler`, which the two sides choose apart."""
+    """Seeds with the words around them. Beyond a text's ends stands the `filler`."""
     for chunk in text_chunks(batches):
         words = plain_words(chunk["text"])
         counts = np.bincount(words.rows, minlength=len(chunk))
