@@ -46,6 +46,23 @@ def test_probing_raises_recall_at_the_threshold_for_any_length():
         assert (a[1:] == a[:-1, :, :1]).any(axis=(1, 2)).mean() < 0.01
 
 
+@pytest.mark.parametrize(("count", "polytopes"), [(0, 3), (10**7, 3), (10**9, 4), (10**12, 5)])
+def test_larger_tables_get_more_buckets_at_the_same_recall(count, polytopes):
+    random, hashing = np.random.default_rng(0), CrossPolytopeHash.for_vectors(count)
+    left = unit(random.normal(size=(1000, 64)))
+    a, b = (hashing.buckets(side) for side in (left, turned(left, 0.95, random)))
+    assert hashing.polytopes == polytopes
+    assert ((a == b[..., :1]) | (b == a[..., :1])).any(axis=(1, 2)).mean() > 0.99
+
+
+def test_the_hash_of_a_very_large_table_counts_each_pair_once(spark):
+    random = np.random.default_rng(3)
+    vectors = turned(unit(random.normal(size=(60, 32))).repeat(4, axis=0), 0.985, random)
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    found = embedding_clusters(rows, hashing=CrossPolytopeHash.for_vectors(10**12))
+    assert sorted(found.collect()) == clusters(list(range(len(vectors))), vectors @ vectors.T >= 0.95)
+
+
 @pytest.mark.parametrize("length", [2, 3, 20, 64, 300])
 def test_sketches_keep_pairs_at_the_threshold_and_turn_distant_ones_away(length):
     random, hashing = np.random.default_rng(0), CrossPolytopeHash()

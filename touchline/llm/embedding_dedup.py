@@ -30,6 +30,9 @@ from touchline.scratch import materialize, materialize_result, scope
 # A polytope takes this many rotated coordinates whatever the vectors' length, so recall does not depend on it.
 _AXES = 64
 _VERTICES_PROBED = 3
+# The vectors at home in an average bucket, at most. Chance meetings per vector grow with this number.
+_BUCKET_LOAD = 32
+_TABLES_PER_POLYTOPE = 1.4
 _COORDINATES_PER_STEP = 2**19
 _SKETCH, _SKETCH_BITS = ("sketch_low", "sketch_high"), 128
 # The chance that the sketches of a pair right at the threshold look too different.
@@ -41,10 +44,7 @@ _HAS_DIRECTION = (
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """The defaults find over 99 in 100 pairs at cosine 0.95, among two million buckets per table.
-
-    Each further polytope makes 128 times as many buckets, and takes about half as many tables again for that recall.
-    """
+    """The defaults find over 99 in 100 pairs at cosine 0.95, among two million buckets per table."""
 
     tables: int = 10
     polytopes: int = 3
@@ -55,6 +55,17 @@ class CrossPolytopeHash:
         if min(self.tables, self.polytopes) < 1 or not 1 <= self.probes <= _VERTICES_PROBED**self.polytopes:
             raise ValueError(f"tables and polytopes must be positive, and probes 1 to {_VERTICES_PROBED}^polytopes")
 
+    @classmethod
+    def for_vectors(cls, count: int) -> CrossPolytopeHash:
+        """A hash with the recall of the defaults whose buckets stay small, so that work grows about as `count` does.
+
+        Each further polytope makes 128 times as many buckets, and more tables make up for the pairs that it parts.
+        """
+        hashing = cls()
+        while count > _BUCKET_LOAD * (2 * _AXES) ** hashing.polytopes:
+            hashing = cls(math.ceil(hashing.tables * _TABLES_PER_POLYTOPE), hashing.polytopes + 1)
+        return hashing
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector and table, its own bucket followed by those that it probes, the likeliest first."""
         shape = (len(vectors), self.tables)
@@ -67,7 +78,8 @@ class CrossPolytopeHash:
             totals = (totals[..., None] + costs[:, :, polytope, None]).reshape(*shape, -1)
             best = np.argsort(totals, kind="stable")[..., : self.probes]
             keys, totals = np.take_along_axis(keys, best, -1), np.take_along_axis(totals, best, -1)
-        return keys
+        # Among billions of buckets some hashes collide. The lowest bits keep those of different tables apart.
+        return keys << self.tables.bit_length() | np.arange(self.tables)[:, None]
 
     def sketches(self, vectors: np.ndarray) -> np.ndarray:
         """Two integers per vector. Each of their bits differs between two vectors with a chance of their angle / pi."""
@@ -102,13 +114,14 @@ def sketch_tolerance(cosine: float) -> int:
 
 
 def embedding_clusters(
-    embeddings: DataFrame, cosine: float = 0.95, hashing: CrossPolytopeHash = CrossPolytopeHash()
+    embeddings: DataFrame, cosine: float = 0.95, hashing: CrossPolytopeHash | None = None
 ) -> DataFrame:
     """One row per vector: `vec_id`, `n_links`, `component_id` (the smallest id that links lead to) and `kept`.
 
     Two vectors are linked if one probes a bucket of the other, their sketches are within `sketch_tolerance`, and their
     cosine, in double precision, is at least `cosine`, a tie included. Equal vectors always meet. A crowded bucket is
     compared in full, in tiles, except for copies so close together that their links follow without comparing them.
+    Unless a `hashing` is given, it is sized to the number of distinct vectors, with the same recall at every size.
 
     An `embedding` that is null, empty or zero, or holds a null or non-finite number, is linked with nothing; nor are
     vectors of different lengths linked. Rows that share a `vec_id` are one vector, the greatest of them. Rows without
@@ -118,6 +131,7 @@ def embedding_clusters(
         named = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector").where("id IS NOT NULL")
         vectors = one_row_per_id(named, "id", "vector")
         copies = Copies.among(vectors, F.col("vector").cast("string"))
+        hashing = hashing or CrossPolytopeHash.for_vectors(copies.original_count)
         originals = copies.originals(vectors).withColumn("can_link", F.expr(_HAS_DIRECTION))
         usable = originals.where("can_link").drop("can_link")
         schema = ", ".join([usable.schema.toDDL(), "buckets array<long>", *(f"{name} long" for name in _SKETCH)])
