@@ -15,7 +15,7 @@ from tests.llm.support import corpus_sql, documents, prose, table, with_clashes
 from tests.support import assert_same_rows, configured
 from touchline.llm import queries
 from touchline.llm.language_id import fit_languages, with_language
-from touchline.llm.subword_model import draw_examples
+from touchline.llm.subword_model import draw_examples, train
 from touchline.llm.subwords import Subwords, present_buckets
 from touchline.llm.toxicity import TOXICITY_TRAINING, drop_toxic, fit_toxicity, with_toxicity
 from touchline.llm.words import plain_words
@@ -107,6 +107,32 @@ def test_misspelt_insults_and_odd_rows(spark):
     assert with_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_every_subword_of_the_sample_is_in_the_bags_and_is_learnt(spark):
+    texts, labels = insulting_corpus(spark)
+    examples = draw_examples(texts.where("doc_id < 40"), labels.toDF("doc_id", "label"), TOXICITY_TRAINING)
+    sampled = pa.array([row.text for row in texts.where("doc_id < 40").orderBy("doc_id").collect()])
+    buckets = np.unique(present_buckets(sampled, TOXICITY_TRAINING.gram_lengths)[1])
+    np.testing.assert_array_equal(examples.subwords.buckets, buckets)
+    np.testing.assert_allclose(examples.bags, examples.subwords.shares(sampled), rtol=1e-6)
+    assert train(examples, TOXICITY_TRAINING).embeddings.any(axis=1).all()
+
+
+@pytest.mark.parametrize("share", [0.05, 1 / 3])
+def test_copies_of_one_toxic_text_do_not_hide_the_other_insults(spark, share):
+    # The copied rant is made up for the test.
+    (texts, labels), rant = insulting_corpus(spark), prose(400, 7000) + " dribblenewt" * 40
+    copies = range(1000, 1000 + round(400 * share / (1 - share)))
+    model = fit_toxicity(
+        texts.union(documents(spark, [(n, rant) for n in copies])),
+        labels.union(table(spark, [(n, 1) for n in copies], LABELS)),
+    )
+    unseen = documents(spark, [(n, prose(30, n) + f" {INSULTS[n % 3]}" * 3 * (n % 2)) for n in range(2000, 2200)])
+    scores = np.array([row.score for row in sorted(with_toxicity(unseen, model).collect())])
+    assert (scores[1::2] >= 0.5).mean() >= 0.95 and (scores[::2] >= 0.5).mean() <= 0.02
+    once = fit_toxicity(texts.union(documents(spark, [(1000, rant)])), labels.union(table(spark, [(1000, 1)], LABELS)))
+    np.testing.assert_allclose(scores, [row.score for row in sorted(with_toxicity(unseen, once).collect())])
+
+
 def test_without_labels_or_with_one_kind_nothing_is_claimed(spark):
     rows = documents(spark, [(1, "kalo"), (2, None)])
     for labels in ([], [(1, 0), (2, 0)]):

@@ -11,10 +11,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from touchline.llm.frames import annotate_texts
-from touchline.llm.subword_model import Examples, SubwordClassifier, Training, draw_examples, softmax, train
+from touchline.llm.subword_model import (
+    Examples,
+    SubwordClassifier,
+    Training,
+    draw_examples,
+    softmax,
+    subword_relevance,
+    train,
+)
 
 UNDETERMINED = "und"
-LANGUAGE_TRAINING = Training(gram_lengths=(1, 2, 3, 4), sample_rows=8000, subwords=2048)
+LANGUAGE_TRAINING = Training(gram_lengths=(1, 2, 3, 4), sample_rows=8000)
 
 # One example in this many is kept out of training, to calibrate on.
 _CALIBRATION_STRIDE = 5
@@ -24,18 +32,22 @@ _TEMPERATURES = np.geomspace(1, 20, 40)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A classifier with its softmax `temperature`, and the least score and share of known subwords that it accepts."""
+    """A classifier with its softmax `temperature`, and the least score and familiarity that it accepts.
+
+    A text's familiarity is the average `relevance` of its subwords. That they are known would say little, since nearly
+    all short n-grams of a script occur in some sampled text.
+    """
 
     classifier: SubwordClassifier
+    relevance: np.ndarray
     temperature: float = 1.0
     least_score: float = 0.0
     least_familiarity: float = 0.0
 
     def identify(self, texts: pa.Array) -> dict[str, Any]:
         classifier = self.classifier
-        vectors = np.column_stack([classifier.subword_logits, np.ones(len(classifier.embeddings))])
-        averages = classifier.subwords.average(texts, vectors)
-        probabilities = softmax((averages[:, :-1] + classifier.bias) / self.temperature)
+        averages = classifier.subwords.average(texts, np.vstack([classifier.embeddings.T, self.relevance]).T)
+        probabilities = softmax(classifier.logits(averages[:, :-1]) / self.temperature)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         scores = np.where(has_letter, probabilities.max(axis=1), 0)
         return {
@@ -60,10 +72,11 @@ def fit_languages(
     is_set_aside = np.zeros(len(examples.targets), bool)
     for target in range(len(examples.labels)):
         is_set_aside[np.flatnonzero(examples.targets == target)[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = True
-    classifier = train(examples.take(~is_set_aside), training)
+    learnt = examples.take(~is_set_aside)
+    classifier, relevance = train(learnt, training), subword_relevance(learnt)
     if not is_set_aside.any():
-        return LanguageModel(classifier)
-    return _calibrated(classifier, examples.take(is_set_aside), error_rate)
+        return LanguageModel(classifier, relevance)
+    return _calibrated(classifier, relevance, examples.take(is_set_aside), error_rate)
 
 
 def with_language(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -81,9 +94,11 @@ def with_language(documents: DataFrame, model: LanguageModel | None) -> DataFram
     return annotate_texts(documents, identify, schema, "lang_pred", "score", "rejected").select("row.*", "found.*")
 
 
-def _calibrated(classifier: SubwordClassifier, examples: Examples, error_rate: float) -> LanguageModel:
-    bags, targets = examples.bags.astype(np.float64), examples.targets
-    logits = bags @ classifier.subword_logits + classifier.bias
+def _calibrated(
+    classifier: SubwordClassifier, relevance: np.ndarray, examples: Examples, error_rate: float
+) -> LanguageModel:
+    bags, targets = examples.bags.compact(), examples.targets
+    logits = classifier.logits(bags @ classifier.embeddings)
 
     def log_loss(temperature: float) -> float:
         return -np.log(softmax(logits / temperature)[np.arange(len(targets)), targets] + 1e-300).mean()
@@ -94,4 +109,5 @@ def _calibrated(classifier: SubwordClassifier, examples: Examples, error_rate: f
     errors = np.cumsum((logits.argmax(axis=1) != targets)[surest_first])
     acceptable = scores[surest_first][errors <= error_rate * np.arange(1, len(errors) + 1)]
     least_score = acceptable.min(initial=1 - error_rate)
-    return LanguageModel(classifier, temperature, least_score, np.quantile(bags.sum(axis=1), error_rate))
+    least_familiarity = np.quantile(bags @ relevance[:, None], error_rate)
+    return LanguageModel(classifier, relevance, temperature, least_score, least_familiarity)

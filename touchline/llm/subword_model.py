@@ -1,8 +1,8 @@
 """A text classifier that averages subword embeddings and feeds them to a linear softmax.
 
 The model is that of Joulin and others, "Bag of Tricks for Efficient Text Classification" (2016). Spark draws a
-bounded sample of the labelled documents, finds the subwords that deserve a vector and turns the whole texts into bags
-of them. Embeddings and softmax are then trained together by stochastic gradient descent.
+bounded sample of the distinct labelled texts and counts their words. Every hash bucket that one of these texts holds
+gets a vector. Embeddings and softmax are then trained together by stochastic gradient descent on sparse bags.
 """
 
 from __future__ import annotations
@@ -15,35 +15,37 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.llm.arrays import binary_slices, bytes_of, text_chunks
+from touchline.llm.arrays import text_chunks
+from touchline.llm.bags import Bags
 from touchline.llm.frames import id_and_text, in_small_batches
-from touchline.llm.subwords import BUCKET_BITS, Subwords, present_buckets
+from touchline.llm.subwords import Subwords, whole_bags, word_counts
 from touchline.scratch import materialize, scope
 from touchline.sources.tables import small_table
 
 _CHUNK_BYTES = 2**20
-_ROWS_PER_BAG_BATCH = 1024
+_SLOT_BATCH = 2**16
 _MOMENTUM = 0.9
+# An example whose error has fallen below this is visited in a smaller share of its draws, down to the least share.
+_SETTLED_ERROR, _LEAST_VISITS = 0.2, 1 / 16
 _SMOOTHING_TEXTS = 10
-# Subwords compete for vectors in random heats with this many winners each, so that no task ranks them all.
-_SUBWORDS_PER_HEAT = 16
+# The G statistic that chance gives on average. No subword counts for less, so every one of them can be learnt.
+_CHANCE_STATISTIC = 1
 
 
 @dataclass(frozen=True)
 class Training:
     """How a classifier is fitted.
 
-    `sample_rows` bounds the labelled documents that are learnt from, an equal number per label where there are that
-    many. `subwords` bounds the hash buckets that get a vector. The fit holds two bytes for each such row and bucket.
+    `sample_rows` bounds the distinct labelled texts that are learnt from, an equal number per label where there are
+    that many. Their bags take eight bytes per distinct word of each text, and four per subword of their vocabulary.
     """
 
     gram_lengths: Sequence[int]
     sample_rows: int = 12_000
-    subwords: int = 1024
     dimensions: int = 16
     steps: int = 4000
     rows_per_step: int = 32
@@ -54,17 +56,16 @@ class Training:
 
 @dataclass(frozen=True)
 class Examples:
-    """Bags with their `targets` as places in `labels`, the labels' true `priors`, and each subword's `relevance`."""
+    """Bags with their `targets` as places in `labels`, and as `priors` the labels' shares of all distinct texts."""
 
     labels: list[Any]
     priors: np.ndarray
     subwords: Subwords
-    relevance: np.ndarray
-    bags: np.ndarray
+    bags: Bags
     targets: np.ndarray
 
     def take(self, is_taken: np.ndarray) -> Examples:
-        return replace(self, bags=self.bags[is_taken], targets=self.targets[is_taken])
+        return replace(self, bags=self.bags.take(np.flatnonzero(is_taken)), targets=self.targets[is_taken])
 
 
 @dataclass(frozen=True)
@@ -75,13 +76,11 @@ class SubwordClassifier:
     weights: np.ndarray
     bias: np.ndarray
 
-    @property
-    def subword_logits(self) -> np.ndarray:
-        """The softmax layer is linear, so it can be applied to the embeddings before they are averaged."""
-        return self.embeddings @ self.weights
+    def logits(self, averages: np.ndarray) -> np.ndarray:
+        return averages @ self.weights + self.bias
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return softmax(self.subwords.average(texts, self.subword_logits) + self.bias)
+        return softmax(self.logits(self.subwords.average(texts, self.embeddings)))
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -90,31 +89,45 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def draw_examples(documents: DataFrame, labels: DataFrame, training: Training) -> Examples | None:
-    """A repeatable sample of the documents that `labels` (`doc_id`, `label`) names; None if there is none.
+    """A repeatable sample of the distinct texts that `labels` (`doc_id`, `label`) names; None if there is none.
 
-    Labels with a null are ignored, repeated ones count once, and of several texts under one id the greatest is taken.
+    Labels with a null are ignored, and a text counts once per label however many copies it has. Of several texts under
+    one id, that with the greatest hash is taken.
     """
-    known = labels.select(F.col("doc_id").cast("long"), "label").dropna().distinct()
-    known = known.join(id_and_text(documents).select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = in_small_batches(id_and_text(documents)).withColumn("text_hash", F.xxhash64("text"))
+    known = (
+        labels.select(F.col("doc_id").cast("long"), "label")
+        .dropna()
+        .distinct()
+        .join(texts.groupBy("doc_id").agg(F.max("text_hash").alias("text_hash")), "doc_id")
+        .groupBy("label", "text_hash")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
     with scope(documents.sparkSession):
         known = materialize(known)
         counts = dict(sorted(known.groupBy("label").count().collect()))
         if not counts:
             return None
-        sample = materialize(
-            in_small_batches(id_and_text(documents))
-            .join(F.broadcast(_drawn(known, counts, training)), "doc_id")
+        sample = (
+            texts.join(F.broadcast(_drawn(known, counts, training)), ["doc_id", "text_hash"])
             .groupBy("doc_id", "target")
             .agg(F.max("text").alias("text"))
+            .mapInArrow(_counted, "doc_id long, target int, words array<string>, counts array<int>")
+            .toArrow()
         )
-        subwords, relevance = _telling_subwords(sample, training)
-        bags, targets = _bags(sample, subwords)
+    subwords, bags = whole_bags(sample["words"], sample["counts"], training.gram_lengths)
+    targets = sample["target"].to_numpy()
+    order = np.lexsort((targets, sample["doc_id"].to_numpy()))
     priors = np.array(list(counts.values())) / sum(counts.values())
-    return Examples(list(counts), priors, subwords, relevance, bags, targets)
+    return Examples(list(counts), priors, subwords, bags.take(order), targets[order])
 
 
 def train(examples: Examples, training: Training) -> SubwordClassifier:
-    """Minimise the cross-entropy by minibatch SGD with momentum, at a rate that falls to zero.
+    """Minimise the cross-entropy by minibatch SGD, at a rate that falls to zero.
+
+    The softmax has momentum. An embedding takes at once the whole way that momentum would carry it, and the decay of
+    all embeddings is kept as one factor, so a step touches only the subwords of its own texts. An example that is
+    already fitted is visited less often and then counts for as much more, which leaves the expected gradient as it is.
 
     A subword's step grows with its relevance, so that chance associations in a small sample are learnt last. An
     example's step is capped, so that a short text made of telling words does not outweigh the rest.
@@ -123,99 +136,92 @@ def train(examples: Examples, training: Training) -> SubwordClassifier:
     sampled = np.bincount(examples.targets, minlength=classes)
     chances = (examples.priors / np.maximum(sampled, 1))[examples.targets]
     batches = random.choice(len(chances), (training.steps, training.rows_per_step), p=chances / chances.sum())
-    scale = _input_scale(examples)
+    scale, lengths = _input_scale(examples)
+    subword_rates = scale**2
 
-    embeddings = np.zeros((len(scale), training.dimensions))
-    weights = random.normal(0, training.dimensions**-0.5, (training.dimensions, classes))
-    bias = np.log(examples.priors)
-    parameters = (embeddings, weights, bias)
+    weights, bias = _first_weights(random, training.dimensions, classes), np.log(examples.priors)
+    embeddings, decay = np.zeros((len(scale), len(weights)), np.float32, order="F"), 1.0
+    parameters = (weights, bias)
     velocities = [np.zeros_like(parameter) for parameter in parameters]
-    for step, rows in enumerate(batches):
-        inputs = examples.bags[rows] * scale
-        hidden = inputs @ embeddings
+    visits = np.ones(len(chances))
+    for step, drawn in enumerate(batches):
+        rows = drawn[random.random(len(drawn)) < visits[drawn]]
+        rate, bags = training.learning_rate * (1 - step / training.steps), examples.bags.take(rows).compact()
+        hidden = decay * (bags @ embeddings)
         errors = softmax(hidden @ weights + bias)
         errors[np.arange(len(rows)), examples.targets[rows]] -= 1
-        errors /= len(rows) * np.maximum(1, np.linalg.norm(inputs, axis=1, keepdims=True))
-        gradients = (
-            inputs.T @ (errors @ weights.T) + training.weight_decay * embeddings,
-            hidden.T @ errors + training.weight_decay * weights,
-            errors.sum(axis=0),
-        )
+        misses = -errors.min(axis=1)
+        errors /= (len(drawn) * visits[rows] * np.maximum(1, lengths[rows]))[:, None]
+        visits[rows] = np.clip(misses / _SETTLED_ERROR, np.maximum(visits[rows] / 4, _LEAST_VISITS), 1)
+        whole_rate = rate / (1 - _MOMENTUM)
+        decay *= 1 - whole_rate * training.weight_decay
+        bags.spread(-whole_rate / decay * errors @ weights.T, embeddings, subword_rates)
+        gradients = (hidden.T @ errors + training.weight_decay * weights, errors.sum(axis=0))
         for parameter, velocity, gradient in zip(parameters, velocities, gradients):
             velocity *= _MOMENTUM
             velocity += gradient
-            parameter -= training.learning_rate * (1 - step / training.steps) * velocity
-    return SubwordClassifier(examples.labels, examples.subwords, embeddings * scale[:, None], weights, bias)
+            parameter -= rate * velocity
+    return SubwordClassifier(examples.labels, examples.subwords, decay * embeddings, weights, bias)
+
+
+def subword_relevance(examples: Examples) -> np.ndarray:
+    """For each bucket, the G statistic of the label that it marks best, per text that holds it; 0 if none does.
+
+    So a rare but sure sign outranks a common, vague one.
+    """
+    total, holders, per_label = len(examples.targets), np.zeros(examples.bags.width, np.int32), []
+    for target in np.unique(examples.targets):
+        rows, texts = np.flatnonzero(examples.targets == target), np.zeros_like(holders)
+        for row in rows:
+            # A slot that is named several times is still raised only once.
+            texts[examples.bags.row(row)[0]] += 1
+        holders += texts
+        held = np.flatnonzero(texts).astype(np.int32)
+        per_label += [(len(rows), slots, texts[slots]) for slots in np.array_split(held, 1 + len(held) // _SLOT_BATCH)]
+    best = (holders > 0) * np.float32(_CHANCE_STATISTIC)
+    for size, slots, texts in per_label:
+        inside, anywhere = texts.astype(float), holders[slots].astype(float)
+        cells = (
+            (inside, anywhere * size),
+            (anywhere - inside, anywhere * (total - size)),
+            (size - inside, (total - anywhere) * size),
+            (total - size - anywhere + inside, (total - anywhere) * (total - size)),
+        )
+        statistic = 2 * sum(seen * np.log(seen.clip(1) * total / margins.clip(1)) for seen, margins in cells)
+        best[slots] = np.maximum(best[slots], statistic * (inside * total > anywhere * size))
+    return np.divide(best, holders + _SMOOTHING_TEXTS, dtype=np.float32)
+
 
+def _input_scale(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
+    """The relevances, stretched so that a typical bag of the best marked label has length 1, and each bag's length."""
+    relevance = subword_relevance(examples)
+    lengths = examples.bags.norms(relevance)
+    typical = float(max(np.median(lengths[examples.targets == target]) for target in np.unique(examples.targets))) or 1
+    return relevance / typical, lengths / typical
 
-def _input_scale(examples: Examples) -> np.ndarray:
-    """The relevances, stretched so that a typical bag of the best marked label has length 1."""
-    lengths = np.array([np.linalg.norm(bag * examples.relevance) for bag in examples.bags])
-    typical = max(np.median(lengths[examples.targets == target]) for target in np.unique(examples.targets))
-    return examples.relevance / (typical or 1)
+
+def _first_weights(random: np.random.Generator, dimensions: int, classes: int) -> np.ndarray:
+    """Random softmax weights, in a basis of the space that the differences between their classes span.
+
+    Embeddings that start at zero never leave this space, so the other dimensions need not be stored.
+    """
+    weights = random.normal(0, dimensions**-0.5, (dimensions, classes))
+    return np.linalg.qr(weights - weights.mean(axis=1, keepdims=True), "r")[: max(1, classes - 1)]
 
 
 def _drawn(known: DataFrame, counts: dict[Any, int], training: Training) -> DataFrame:
-    """Each label's ids with the lowest hashes. A cut-off leaves about twice as many to choose from."""
+    """Each label's texts with the lowest hashes. A cut-off leaves about twice as many to choose from."""
     quota = max(1, training.sample_rows // len(counts))
     target = (F.array_position(F.lit(list(counts)), F.col("label")) - 1).cast("int")
-    draw = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id"), F.lit(2**53)) / 2**53
+    draw = F.pmod(F.xxhash64(F.lit(training.seed), "text_hash"), F.lit(2**53)) / 2**53
     cut_offs = F.lit([(2 * quota + 100) / count for count in counts.values()])
-    likely = sorted(known.where(draw < cut_offs[target]).select(target, draw, "doc_id").collect())
+    likely = sorted(known.where(draw < cut_offs[target]).select(target, draw, "doc_id", "text_hash").collect())
     drawn = (row for _, rows in groupby(likely, itemgetter(0)) for row in islice(rows, quota))
-    return small_table(known.sparkSession, drawn, StructType.fromDDL("target int, draw double, doc_id long"))
-
+    schema = StructType.fromDDL("target int, draw double, doc_id long, text_hash long")
+    return small_table(known.sparkSession, drawn, schema)
 
-def _telling_subwords(sample: DataFrame, training: Training) -> tuple[Subwords, np.ndarray]:
-    """The buckets that occur in more of one label's texts than chance allows, by their G statistics.
 
-    A bucket's relevance is its statistic per text that holds it, so a rare but sure sign outranks a common, vague one.
-    """
-
-    def count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
-            rows, buckets = present_buckets(chunk["text"], training.gram_lengths)
-            targets = chunk["target"].to_numpy().astype(np.int64)
-            keys, texts = np.unique(targets[rows] << BUCKET_BITS | buckets, return_counts=True)
-            yield pa.record_batch({"target": keys >> BUCKET_BITS, "bucket": keys % 2**BUCKET_BITS, "texts": texts})
-
-    sizes = [count for _, count in sorted(sample.groupBy("target").count().collect())]
-    inside, anywhere, size, total = F.col("texts"), F.col("anywhere"), F.col("size"), sum(sizes)
-    cells = (
-        (inside, anywhere * size),
-        (anywhere - inside, anywhere * (total - size)),
-        (size - inside, (total - anywhere) * size),
-        (total - size - anywhere + inside, (total - anywhere) * (total - size)),
-    )
-    statistic = 2 * sum(F.when(seen > 0, seen * F.log(seen * total / margins)).otherwise(0) for seen, margins in cells)
-    quota = max(1, training.subwords // len(sizes))
-    heats = max(1, quota // _SUBWORDS_PER_HEAT)
-    heat = Window.partitionBy("target", F.col("bucket") % heats)
-    best = (
-        sample.mapInArrow(count_texts, "target long, bucket long, texts long")
-        .groupBy("target", "bucket")
-        .agg(F.sum("texts").alias("texts"))
-        .withColumn("anywhere", F.sum("texts").over(Window.partitionBy("bucket")))
-        .withColumn("size", F.lit(sizes)[F.col("target")])
-        .where(inside * total > anywhere * size)
-        .withColumn("statistic", statistic)
-        .withColumn("place", F.row_number().over(heat.orderBy(F.desc("statistic"), "bucket")))
-        .where(F.col("place") <= quota // heats)
-    )
-    chosen = dict(sorted(best.select("bucket", F.col("statistic") / (anywhere + _SMOOTHING_TEXTS)).collect()))
-    return Subwords(training.gram_lengths, np.array(list(chosen), np.int64)), np.array(list(chosen.values()))
-
-
-def _bags(sample: DataFrame, subwords: Subwords) -> tuple[np.ndarray, np.ndarray]:
-    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
-            for start in range(0, len(chunk), _ROWS_PER_BAG_BATCH):
-                rows = chunk.slice(start, _ROWS_PER_BAG_BATCH)
-                shares = subwords.shares(rows["text"]).astype(np.float16)
-                bags = binary_slices(shares.ravel(), np.arange(len(rows) + 1) * shares.shape[1])
-                yield rows.drop_columns("text").append_column("bag", bags)
-
-    table = sample.mapInArrow(fill, "doc_id long, target int, bag binary").toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("target", "ascending")])
-    bags = bytes_of(table["bag"].combine_chunks())[0].view(np.float16)
-    return bags.reshape(len(table), len(subwords.buckets)), table["target"].to_numpy()
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        words, counts = word_counts(chunk["text"])
+        yield chunk.drop_columns("text").append_column("words", words).append_column("counts", counts)

@@ -10,12 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from touchline.llm.arrays import bytes_of, offsets_of, ranges, run_starts
+from touchline.llm.bags import Bags
 from touchline.llm.words import Words, plain_words, word_hashes
 
 BUCKET_BITS = 22
 
 # Every bag counts this many more subwords than it has, which draws the average of a very short text towards zero.
 _PADDING_SUBWORDS = 64
+_WORDS_PER_BATCH = 2**12
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,42 @@ def present_buckets(texts: pa.Array, lengths: Sequence[int]) -> tuple[np.ndarray
     return _distinct_pairs(*_per_occurrence(rows, codes, entries, buckets, len(words.vocabulary)))
 
 
+def word_counts(texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+    """The distinct words of each text in sort order, and how often it holds each."""
+    words = plain_words(texts)
+    vocabulary = pc.unique(words.vocabulary).sort()
+    codes = pc.index_in(words.vocabulary, vocabulary).to_numpy()[words.codes]
+    pairs, counts = np.unique(words.rows << 32 | codes, return_counts=True)
+    offsets = pa.array(offsets_of(np.bincount(pairs >> 32, minlength=len(texts))), pa.int32())
+    distinct = vocabulary.take(pairs & 0xFFFFFFFF)
+    return pa.ListArray.from_arrays(offsets, distinct), pa.ListArray.from_arrays(offsets, counts.astype(np.int32))
+
+
+def whole_bags(words: pa.ChunkedArray, counts: pa.ChunkedArray, lengths: Sequence[int]) -> tuple[Subwords, Bags]:
+    """Every bucket that the texts with these `word_counts` hold, and the texts as bags of them."""
+    text_sizes, spelt = pc.list_value_length(words).to_numpy(), pc.list_flatten(words)
+    vocabulary = pc.unique(spelt).sort()
+    codes, repeats = pc.index_in(spelt, vocabulary).to_numpy(), pc.list_flatten(counts).to_numpy()
+    # Arrow would keep the memory of its hash tables, which NumPy cannot reuse.
+    pa.default_memory_pool().release_unused()
+    marked_lengths = pc.utf8_length(vocabulary).to_numpy() + 2
+    word_sizes = 1 + sum(np.maximum(0, marked_lengths - length + 1) for length in set(lengths))
+    text_offsets, word_offsets = offsets_of(text_sizes), offsets_of(word_sizes)
+    shares = np.empty(len(codes), np.float32)
+    for text in map(slice, text_offsets, text_offsets[1:]):
+        shares[text] = repeats[text] / ((word_sizes[codes[text]] * repeats[text]).sum() + _PADDING_SUBWORDS)
+    slots, is_held, parts = np.empty(word_offsets[-1], np.int32), np.zeros(2**BUCKET_BITS, bool), []
+    for start in range(0, len(vocabulary), _WORDS_PER_BATCH):
+        entries, buckets = map(np.concatenate, zip(*_grams(vocabulary.slice(start, _WORDS_PER_BATCH), lengths)))
+        parts.append(slots[word_offsets[start] :][: len(buckets)])
+        parts[-1][:], is_held[buckets] = buckets[np.argsort(entries, kind="stable")], True
+    slot_of = np.cumsum(is_held, dtype=np.int32)
+    for part in parts:
+        part[:] = slot_of[part] - 1
+    held = np.flatnonzero(is_held).astype(np.int32)
+    return Subwords(lengths, held), Bags(text_offsets, codes, shares, word_offsets, slots, len(held))
+
+
 def _grams(vocabulary: pa.Array, lengths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The vocabulary entry and the bucket of every whole word, and then of every n-gram, one length after another."""
     marked = pc.binary_join_element_wise("<", vocabulary, ">", "")
