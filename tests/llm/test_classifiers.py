@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import corpus_sql, documents, prose, table, with_clashes
+from tests.llm.support import corpus_sql, documents, prose, table, with_clashes, words
 from tests.support import assert_same_rows, configured
 from touchline.llm import queries
 from touchline.llm.language_id import fit_languages, with_language
@@ -93,6 +93,17 @@ def test_languages_of_odd_rows_and_rejection_of_an_unknown_one(spark):
     assert with_language(documents(spark, []), model).isEmpty()
 
 
+def test_single_words_are_told_apart_among_a_hundred_languages(spark):
+    vocabularies = {f"l{n:02}": words(30, 9000 + n) for n in range(100)}
+    labelled = [
+        (n, " ".join(random.Random(n).choices(vocabularies[lang], k=20)), lang)
+        for n, lang in enumerate([*vocabularies] * 20)
+    ]
+    unseen = table(spark, [(None, word, lang) for lang, own in vocabularies.items() for word in own], LABELLED)
+    found = with_language(unseen, fit_languages(table(spark, labelled, LABELLED))).collect()
+    assert np.mean([row.lang_pred == row.lang for row in found]) > 0.9
+
+
 def test_misspelt_insults_and_odd_rows(spark):
     texts, labels = insulting_corpus(spark)
     odd_labels = table(spark, [(0, 1), (None, 1), (1, None), (2, 7), (5000, 1), (900, 0)], LABELS)
