@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tests.llm.support import corpus_sql, documents, prose, sample_texts, table, with_clashes, words
 from tests.support import LARGE_SCALE_PLANS, configured
@@ -21,6 +22,12 @@ def best_window(text: list[str], item: list[str]) -> int:
     return max(np.convolve(diagonal, np.ones(16, int)).max() for diagonal in diagonals)
 
 
+def best_overlap(text: list[str], items: list[list[str]]) -> int:
+    """The best window that holds three quarters of 16 words or of a shorter item, or all of one under 8 words."""
+    windows = ((best_window(text, item), min(len(item), 16)) for item in items)
+    return max((count for count, length in windows if count >= length * (1 if length < 8 else 0.75)), default=0)
+
+
 def test_some_mask_fits_between_any_four_replacements():
     seeds = SpacedSeeds()
     placed = [
@@ -43,11 +50,26 @@ def test_edited_passages_are_found_as_by_trying_every_alignment(spark, large_sca
     found = with_contamination(
         documents(spark, enumerate(map(" ".join, texts))), table(spark, enumerate(map(" ".join, items)), ITEMS)
     )
-    best = [max(best_window(text, item) for item in items) for text in texts]
-    assert [row.matched_words for row in sorted(found.collect())] == [count * (count >= 12) for count in best]
+    best = [best_overlap(text, items) for text in texts]
+    assert [row.matched_words for row in sorted(found.collect())] == best
     assert 100 < sum(count >= 12 for count in best) < 300
 
 
+@pytest.mark.parametrize("settings", [{}, {SEED_CONTEXTS.key: "0"}])
+def test_short_items_are_found_wherever_their_words_are_replaced(spark, settings):
+    # The edited passages are made up for the test.
+    items, texts = [words(length, length) for length in range(1, 16)], []
+    for item in items:
+        most = len(item) // 4
+        for replaced in [(), *combinations(range(len(item)), most), range(most + 1)]:
+            passage = ["edited" if place in replaced else word for place, word in enumerate(item)]
+            texts += [passage, words(len(texts) % 13, 1000) + passage + words(3, 2000)]
+    rows = documents(spark, enumerate(map(" ".join, texts)))
+    with configured(spark, settings):
+        found = with_contamination(rows, table(spark, enumerate(map(" ".join, items)), ITEMS)).collect()
+    assert [row.matched_words for row in sorted(found)] == [best_overlap(text, items) for text in texts]
+
+
 def test_lengthening_crowded_seeds_changes_no_result(spark):
     draws, template, common = random.Random(1), words(14, 1), words(4, 2)
     items = [
@@ -112,7 +134,7 @@ def test_odd_rows(spark):
         (4, item.upper().replace(" ", ",\n"), 16, 5),
         (4, prose(30, 6), 0, None),
         (None, f"so {brief}", 9, 6),
-        (None, common, 0, None),
+        (None, common, 7, 7),
         (5, nameless, 16, None),
         (5, nameless, 16, None),
     ]

@@ -11,8 +11,9 @@ therefore joined together with one more word, and a hit meets only the items tha
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -41,16 +42,18 @@ _HITS_PER_BATCH = 50_000
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """An overlap is `matches` equal words within `window` aligned ones, or the whole of a shorter benchmark item.
+    """An overlap is `matches` equal words within `window` aligned ones, or the same share of a shorter benchmark item.
 
-    Items of fewer than `shortest_item` words are too common to tell anything. With the default masks no overlap is
-    missed: wherever 4 of 16 words are replaced, one of them fits between the replacements.
+    A part of an item of fewer than `shortest_item` words is too common to tell anything, so such an item overlaps only
+    where it stands whole. The `short_masks` serve the other items that need fewer than `matches` words. With the
+    default masks no overlap is missed: wherever a quarter of the words are replaced, one fits between the replacements.
     """
 
     window: int = 16
     matches: int = 12
     shortest_item: int = 8
     masks: Sequence[str] = ("111111", "11101011", "1100100111", "110001010011", "1011000010011", "1101000010101")
+    short_masks: Sequence[str] = ("11111", "101111", "111011", "10100111", "10110011", "11001011", "11010101")
 
     def __post_init__(self) -> None:
         if not max(self.matches, *map(len, self.masks)) <= self.window <= 32:
@@ -58,8 +61,21 @@ class SpacedSeeds:
 
     @property
     def lead(self) -> int:
-        """The most words by which a window can start before a seed in it."""
-        return self.window - min(map(len, self.masks))
+        """The most words by which a window, or a shorter item, can start before a seed in it."""
+        return max(length - len(mask) for length in range(1, self.window + 1) for mask in self.masks_for(length))
+
+    def needed(self, length: int) -> int:
+        """The equal words that an item of this length, counted up to `window`, needs for an overlap."""
+        return length if self._is_exact(length) else math.ceil(length * self.matches / self.window)
+
+    def masks_for(self, length: int) -> Sequence[str]:
+        """The masks by which an item of this length, counted up to `window`, is found."""
+        if self._is_exact(length):
+            return ("1" * length,)
+        return self.short_masks if self.needed(length) < self.matches else self.masks
+
+    def _is_exact(self, length: int) -> bool:
+        return length < min(self.shortest_item, self.window)
 
 
 def with_contamination(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -87,16 +103,20 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, seeds: SpacedS
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    columns = "seed long, context array<int>, position long, words long"
-    items = (
+    columns = "seed long, context array<int>, position long, length long"
+    every_length = range(1, seeds.window + 1)
+    needed = F.lit([seeds.needed(length) for length in every_length])[F.col("length") - 1]
+    find_seeds = partial(_seeds, seeds=seeds, masks=_masks(seeds, every_length), filler=_ITEM_FILLER, bloom=None)
+    items = Lookup.of(
         benchmark.select(F.col("item_id").cast("long").alias("key"), valid_text().alias("text"))
-        .mapInArrow(partial(_seeds, seeds=seeds, filler=_ITEM_FILLER, bloom=None), f"key long, {columns}")
-        .where(F.col("words") >= seeds.shortest_item)
-        .groupBy("seed", F.col("context").alias("item_context"), F.least("words", F.lit(seeds.matches)).alias("needed"))
-        .agg(F.min("key").alias("item_id"))
+        .mapInArrow(find_seeds, f"key long, {columns}")
+        .groupBy("seed", F.col("context").alias("item_context"), needed.alias("needed"))
+        .agg(F.min("key").alias("item_id"), F.max("length").alias("length"))
     )
-    index = Lookup.of(items)
-    find_hits = partial(_seeds, seeds=seeds, filler=_DOCUMENT_FILLER, bloom=_bloom_filter(index.table))
+    index = replace(items, table=items.table.drop("length"))
+    # Documents of every length are searched, with just the masks that this benchmark's items use.
+    masks = dict.fromkeys(_masks(seeds, items.table.agg(F.collect_set("length")).first()[0]), every_length)
+    find_hits = partial(_seeds, seeds=seeds, masks=masks, filler=_DOCUMENT_FILLER, bloom=_bloom_filter(index.table))
     texts = in_small_batches(documents).select(text_key(), valid_text().alias("text"))
     index, hits = _uncrowded(index, texts.mapInArrow(find_hits, f"key {TEXT_KEY}, {columns}"), seeds)
     places = range(seeds.lead + seeds.window)
@@ -114,6 +134,15 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
     )
 
 
+def _masks(seeds: SpacedSeeds, lengths: Iterable[int]) -> dict[str, list[int]]:
+    """The masks that items of these lengths use, each with the lengths that it serves."""
+    served: dict[str, list[int]] = {}
+    for length in sorted(lengths):
+        for mask in seeds.masks_for(length):
+            served.setdefault(mask, []).append(length)
+    return served
+
+
 def _uncrowded(index: Lookup, hits: DataFrame, seeds: SpacedSeeds) -> tuple[Lookup, DataFrame]:
     """Both sides of the join, with each crowded seed replaced by longer ones that also hold a word of its context."""
     sizes = index.table.groupBy("seed").agg(F.count("*").alias("crowd"))
@@ -178,23 +207,30 @@ def _passing(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 
 
 def _seeds(
-    batches: Iterable[pa.RecordBatch], seeds: SpacedSeeds, filler: int, bloom: Broadcast | None
+    batches: Iterable[pa.RecordBatch],
+    seeds: SpacedSeeds,
+    masks: Mapping[str, Sequence[int]],
+    filler: int,
+    bloom: Broadcast | None,
 ) -> Iterator[pa.RecordBatch]:
-    """Seeds with the words around them. Beyond a text's ends stands the `filler`."""
+    """Each mask's seeds in the texts of its lengths, with the words around them, or the `filler` beyond the ends."""
     for chunk in text_chunks(batches):
         words = plain_words(chunk["text"])
         counts = np.bincount(words.rows, minlength=len(chunk))
-        firsts = offsets_of(counts + seeds.window)
+        firsts, lengths = offsets_of(counts + seeds.window), np.minimum(counts, seeds.window)
         line = np.full(seeds.lead + firsts[-1] + seeds.window, filler, np.int64)
         line[seeds.lead + np.arange(len(words.rows)) + seeds.window * words.rows] = words.hashes()
         contexts = sliding_window_view(line.astype(np.int32), seeds.lead + seeds.window)
-        for mask in seeds.masks:
+        for mask, served in masks.items():
+            is_served = np.isin(lengths, served)
+            if not is_served.any():
+                continue
             hashes = window_hashes(line[seeds.lead :], [i for i, bit in enumerate(mask) if bit == "1"], firsts[-1])
             found = _passing(hashes, bloom.value) if bloom else np.arange(len(hashes))
             for start in range(0, len(found), _HITS_PER_BATCH):
                 places = found[start : start + _HITS_PER_BATCH]
                 rows = np.searchsorted(firsts, places, "right") - 1
-                is_inside = places - firsts[rows] + len(mask) <= counts[rows]
+                is_inside = is_served[rows] & (places - firsts[rows] + len(mask) <= counts[rows])
                 places, rows = places[is_inside], rows[is_inside]
                 context = pa.FixedSizeListArray.from_arrays(contexts[places].ravel(), contexts.shape[1])
                 yield pa.record_batch(
@@ -203,6 +239,6 @@ def _seeds(
                         "seed": hashes[places],
                         "context": context.cast(pa.list_(pa.int32())),
                         "position": places - firsts[rows],
-                        "words": counts[rows],
+                        "length": lengths[rows],
                     }
                 )

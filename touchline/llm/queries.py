@@ -96,7 +96,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a passage of the benchmark, even with a quarter of its words replaced."""
+    """Whether each document holds a passage of the benchmark, even with a quarter of its words replaced.
+
+    An item of under eight words counts wherever it stands whole.
+    """
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return with_contamination(documents, corpus_table(spark, data_dir, "benchmark")).drop("text")
 
