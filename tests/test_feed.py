@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, recorded_scans, rows_read, run_sql, write_tables
+from tests.support import assert_same_rows, configured, executed_plan, recorded_scans, rows_read, run_sql, write_tables
 from touchline.errors import SourceError
 from touchline.operators import revision, updates
 from touchline.plans import features_sql, feed, feed_sql
+from touchline.settings import BROADCAST_BYTES
 from touchline.sources import files
 
 REBUILT = f"""WITH merged AS ({feed_sql.MATCH_UPSERT})
@@ -128,3 +129,18 @@ def test_a_refresh_catches_up_with_a_feed_that_a_stopped_one_left_half_applied(s
     feed.feature_refresh(spark, one_busy_host(tmp_path / "second", messages[1:]), str(tmp_path))
     rebuilt = run_sql(REBUILT, one_busy_host(tmp_path / "both", messages))
     assert_same_rows(feed.refreshed_features(spark, f"{tmp_path}/feature_ledger"), rebuilt)
+
+
+def test_a_busy_teams_matches_are_placed_without_walking_its_spans_or_repeating_a_shuffle(spark):
+    rows = spark.range(900).selectExpr(
+        "1L AS team_api_id",
+        "id AS match_api_id",
+        "timestampadd(MONTH, id DIV 3, timestamp_ntz'2000-01-01') AS match_date",
+    )
+    expected = [(match, (match + 2) // 3, match % 3 == 1, match < 898) for match in range(900)]
+    for limit in (BROADCAST_BYTES.default, 0):
+        with configured(spark, {BROADCAST_BYTES.key: str(limit)}):
+            placed = revision._between_disturbances(rows, rows.where("match_api_id % 3 = 1"))
+        assert sorted(placed.select("match_api_id", "spans_begun", "in_span", "span_ahead").collect()) == expected
+        plan = executed_plan(placed)
+        assert "lambdafunction" not in plan and "SortMergeJoin" not in plan

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.scratch import materialize_measured
+from touchline.scratch import materialize, materialize_measured
 from touchline.settings import BROADCAST_BYTES
 
 _HASH_ENTRY_BYTES = 32
@@ -48,6 +48,10 @@ class Lookup:
             return rows.join(F.broadcast(self.table), on, how)
         return splittable_join(rows, self.table.hint("merge"), on, how)
 
+    def rereadable(self, joined: DataFrame) -> DataFrame:
+        """Rows that were joined to this table: a broadcast join is cheaper to repeat, a shuffled one to store."""
+        return joined if self.is_small else materialize(joined)
+
 
 def splittable_join(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """A join in which adaptive execution is free to spread a hot key of `rows` over many tasks.

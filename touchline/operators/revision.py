@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.calendar import month_label
+from touchline.operators.bins import count_at_most
 from touchline.operators.features import FEATURE_TABLE_COLUMNS, with_differences, with_placeholder_form
 from touchline.operators.history import GOAL_FORM_MATCHES, as_meetings, with_form, with_head_to_head
 from touchline.operators.lookup import Lookup
@@ -76,6 +76,7 @@ def revise(ledger: DataFrame, incoming: DataFrame, superseded_ids: DataFrame) ->
     disturbed = moved.table
     arrivals, departures = disturbed.where("balance > 0"), disturbed.where("balance < 0")
     matches = moved.attach(ledger, "match_api_id", "left_anti").unionByName(arrivals, allowMissingColumns=True)
+    matches = moved.rereadable(matches)
 
     form, records = side_by_side(
         ledger.sparkSession, lambda: _fresh_form(matches, disturbed), lambda: _fresh_records(matches, disturbed)
@@ -111,7 +112,7 @@ def describe_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _fresh_form(matches: DataFrame, disturbed: DataFrame) -> DataFrame:
     """Per match, the form of each side that may have changed; null for a side that cannot have."""
-    team_rows = _between_disturbances(appearances(matches), appearances(disturbed))
+    team_rows = _between_disturbances(appearances(matches).drop("opponent_api_id"), appearances(disturbed))
 
     def nearest(order: Callable[[Column], Column]) -> DataFrame:
         quiet_spell = Window.partitionBy("team_api_id", "spans_begun").orderBy(*map(order, map(F.expr, MATCH_ORDER)))
@@ -129,26 +130,28 @@ def _between_disturbances(team_rows: DataFrame, disturbed: DataFrame) -> DataFra
     """The rows of disturbed teams, with their `spans_begun`, and whether they are `in_span` or have a `span_ahead`.
 
     A span runs from a team's first to its last disturbed match of one month, so no team has more than a few hundred.
+    A row finds its place among them by binary search, since the busiest teams have both the most rows and most spans.
     """
     place = position(MATCH_ORDER)
-    spans = (
-        disturbed.groupBy("team_api_id", month_label("match_date"))
-        .agg(F.struct(F.min(place).alias("first"), F.max(place).alias("last")).alias("span"))
+    spans = Lookup.of(
+        disturbed.groupBy("team_api_id", F.year("match_date"), F.month("match_date"))
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .groupBy("team_api_id")
-        .agg(F.collect_list("span").alias("spans"))
+        .agg(*(F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("first", "last")))
     )
+    (most_spans,) = spans.table.selectExpr("coalesce(max(size(firsts)), 0)").first()
+    searched = count_at_most(spans.attach(team_rows, "team_api_id"), "firsts", place, "spans_begun", most_spans)
     placed = {
-        "spans_begun": F.size(F.filter("spans", lambda span: span["first"] <= place)),
-        "in_span": F.exists("spans", lambda span: place.between(span["first"], span["last"])),
-        "span_ahead": F.exists("spans", lambda span: place < span["first"]),
+        "in_span": (place <= F.expr("get(lasts, spans_begun - 1)")).eqNullSafe(True),
+        "span_ahead": F.expr("spans_begun < size(firsts)"),
     }
-    return Lookup.of(spans).attach(team_rows, "team_api_id").withColumns(placed).drop("spans")
+    return spans.rereadable(searched.withColumns(placed).drop("firsts", "lasts"))
 
 
 def _fresh_records(matches: DataFrame, disturbed: DataFrame) -> DataFrame:
     """The head-to-head rate of each match for which it may have changed."""
-    meetings = _split_at_first_disturbance(as_meetings(matches), disturbed, PAIR)
-    meetings = meetings.select(*PAIR, "is_open", "match_date", "match_api_id", "meetings", "home_wins")
+    meetings = as_meetings(matches).select(*PAIR, "match_date", "match_api_id", "meetings", "home_wins")
+    meetings = _split_at_first_disturbance(meetings, disturbed, PAIR)
     # All settled meetings of a pairing become one row, at the position of any of them.
     settled = (
         meetings.where("NOT is_open")
@@ -167,4 +170,5 @@ def _fresh_records(matches: DataFrame, disturbed: DataFrame) -> DataFrame:
 def _split_at_first_disturbance(rows: DataFrame, disturbed: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of disturbed keys, with `is_open` true from the key's earliest disturbed match on."""
     since = Lookup.of(disturbed.groupBy(*keys).agg(F.min(position(MATCH_ORDER)).alias("since")))
-    return since.attach(rows, keys).withColumn("is_open", position(MATCH_ORDER) >= F.col("since")).drop("since")
+    split = since.attach(rows, keys).withColumn("is_open", position(MATCH_ORDER) >= F.col("since"))
+    return since.rereadable(split.drop("since"))
