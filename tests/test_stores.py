@@ -140,3 +140,14 @@ def test_a_job_frees_each_step_as_it_goes_and_keeps_only_its_result(spark, awkwa
     ratings = history.opponent_adjusted_strength(spark, awkward_dir)
     assert len(held) > 6 and max(held) == 4
     assert len(list(tmp_path.iterdir())) == 1 and not ratings.isEmpty()
+
+
+def test_rows_of_a_few_names_are_filed_without_a_sort(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("string(id % 5) AS model_name", "id AS value")
+    table = NamedTable(spark, str(tmp_path / "table"), NAMED)
+    table.replace(rows)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    assert_same_rows(table.read(), rows)

@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from touchline.sources.files import hadoop_path
 
+# Parquet options for bulky tables, which store rising counts as their differences and compress harder.
+DENSE_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
+
 # The folders of each open scope, outermost first.
 _scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -79,11 +82,11 @@ def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once and return a scan of the stored result."""
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+    """Compute `rows` once and return a scan of the stored result. `options` go to the Parquet writer."""
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+    rows.write.options(**options).parquet(folder, mode="append", partitionBy=list(partition_by) or None)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _table_folders[stored] = folder
     return stored

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,13 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from touchline.operators.lookup import Lookup
-from touchline.scratch import materialize
+from touchline.scratch import DENSE_PARQUET, materialize
 from touchline.sources import files
 from touchline.sources.tables import small_table, write_table
 
 # Some names, or a table of any number of them in the name column.
 Names = Sequence[str] | DataFrame
 
+# A task keeps a file open for each folder, and sorts its rows by folder only once it has met this many.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 20
+# Every open file buffers a row group.
+_ROW_GROUPS = {"parquet.block.size": 8 * 2**20}
+
+_running_writes: Counter[SparkSession] = Counter()
+_running_writes_lock = Lock()
+
 
 @dataclass(frozen=True)
 class NamedTable:
@@ -43,7 +54,7 @@ class NamedTable:
         The given `names` lose their earlier rows even if they have no new ones.
         """
         shared_folders = self._layout()
-        folder = _folder_of(F.col(self.name_column), shared_folders).alias("folder")
+        folder = self._folder(shared_folders, names).alias("folder")
         filed = rows.select(*self.schema.names, folder)
         if not files.exists(self.spark, self.path) or (shared_folders is None and names == ()):
             self._write(filed, shared_folders)
@@ -72,6 +83,16 @@ class NamedTable:
             rows = rows.where(F.col("folder").isin(folders) & F.col(self.name_column).isin(list(names)))
         return rows.drop("folder")
 
+    def _folder(self, shared_folders: int | None, names: Names) -> Column:
+        """Each row's folder. Those of the first few `names` are constants, so that they are not spelt out per row."""
+        column = F.col(self.name_column)
+        if shared_folders:
+            return _folder_of(column, shared_folders)
+        if isinstance(names, DataFrame):
+            names = [name for (name,) in names.select(column).head(_OPEN_FILES)]
+        known = (F.when(column == name, _folder_of(F.lit(name), None)) for name in names[:_OPEN_FILES] if name)
+        return F.coalesce(*known, _folder_of(column, None))
+
     def _scan(self) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField("folder", StringType())])
         if not files.exists(self.spark, self.path):
@@ -102,10 +123,31 @@ class NamedTable:
             filed = filed.hint("rebalance", "folder")
         written = Observation()
         writer = filed.observe(written, F.collect_set("folder").alias("folders")).write.partitionBy("folder")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = writer.options(partitionOverwriteMode="dynamic", **DENSE_PARQUET, **_ROW_GROUPS)
+        with _unsorted_writes(self.spark):
+            writer.parquet(self.path, mode="overwrite")
         return set(written.get["folders"])
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write several folders at once while any thread is in the block. A session's own setting prevails."""
+    with _running_writes_lock:
+        is_ours = spark in _running_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+            _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _running_writes_lock:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def _folder_of(name: Column, shared_folders: int | None) -> Column:
     if shared_folders:
         return F.concat_ws("_of_", F.pmod(F.xxhash64(name), F.lit(shared_folders)), F.lit(shared_folders))
