@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, configured, run_sql
 from touchline.functions.numbers import fixed_decimals, percent
-from touchline.operators import curves, metrics
+from touchline.operators import curve_steps, curves, metrics
 from touchline.plans import evaluation, inputs_sql
 from touchline.settings import UNSLICED_ROWS
 
@@ -99,3 +99,31 @@ def test_intervals_match_a_bootstrap_of_the_rows(spark, awkward_dir):
             limits = np.quantile(values, [0.005, 0.06, 0.94, 0.995])
             assert limits[0] <= row[f"{metric}_low"] <= limits[1] and limits[2] <= row[f"{metric}_high"] <= limits[3]
     assert_same_rows(intervals, evaluation.accuracy_intervals(spark, awkward_dir), tolerance=0)
+
+
+def test_scores_cross_the_network_once_in_under_twelve_bytes_each(spark):
+    def shuffled_bytes() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+    scored = spark.range(200_000).selectExpr(
+        "'model' AS model_name",
+        "int(id % 3) AS match_outcome",
+        *(f"abs(sin(id * {k + 1})) AS {column}" for k, column in enumerate(("p_away", "p_draw", "p_home"))),
+    )
+    before = shuffled_bytes()
+    _, aucs = curves.points_and_aucs(scored)
+    assert [row["positives"] + row["negatives"] for row in aucs.collect()] == [200_000] * 3
+    assert 0 < shuffled_bytes() - before < 12 * 3 * 200_000
+
+
+def test_steps_are_merged_across_batches_in_sparks_order_of_scores(monkeypatch):
+    monkeypatch.setattr(curve_steps, "_BYTES_AT_ONCE", 1)
+    scores = [0.5, None, -0.0, np.inf, 0.5, 0.0, -2.0, np.nan, 0.5]
+    columns = {"model_name": ["model"] * 9, "match_outcome": [0, 1, 0, 1, 1, 1, 0, 0, None]}
+    rows = pa.table(columns | dict.fromkeys(("p_away", "p_draw", "p_home"), scores))
+    blocks = pa.Table.from_batches(curve_steps.tally({}, rows.to_batches(2))).sort_by("class_id")
+    away, *others = pa.Table.from_batches(curve_steps.trace(blocks.to_batches(2))).to_pylist()
+    # The steps at 0.5 and at 0 are equal, so there is no corner between them.
+    assert len(others) == 2 and repr(away["score"]) == "[nan, inf, 0.0, -2.0, None]"
+    assert (away["true_positives"], away["false_positives"]) == ([1, 1, 3, 4, 4], [0, 1, 3, 3, 4])

@@ -157,7 +157,7 @@ def evaluate_saved_models(
     names = models.select("model_name")
     store = MetricsStore(spark, f"{output_folder(spark, output_dir)}/metrics")
     features = inputs.stored_features(spark, data_dir, feature_table).select(*inputs.LABELLED_FEATURES)
-    store.evaluate(score_with_all(features, models), names=names)
+    store.evaluate(score_with_all(features, models), names=names, rereadable=True)
 
     columns = ("auc_away", "auc_draw", "auc_home")
     aucs = (F.expr(f"max(if(class_id = {k}, auc, NULL)) AS {column}") for k, column in zip(OUTCOMES, columns))
