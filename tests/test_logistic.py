@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -15,7 +17,7 @@ from tests import brute_force
 from tests.support import feature_rows, run_sql
 from touchline.errors import NotEnoughDataError
 from touchline.functions.outcomes import PROBABILITIES
-from touchline.learning.logistic import Fit, fit_in_memory, fit_logistic, fit_together
+from touchline.learning.logistic import Fit, _measure, fit_in_memory, fit_logistic, fit_together
 from touchline.learning.scaling import standardised
 from touchline.learning.training_set import TrainingSet
 from touchline.learning.validation import CrossValidation, ablate, walk_forward
@@ -127,3 +129,23 @@ def test_missing_outcomes_are_refused_or_skipped(spark, matches):
     two_draws = feature_rows(spark, pd.concat([matches[~is_draw], matches[is_draw].head(2)]))
     with pytest.raises(NotEnoughDataError, match="DRAW has 2 matches and needs 3"):
         CrossValidation(TrainingSet(two_draws, "pmod(match_api_id, 3)"))
+
+
+@pytest.mark.parametrize("spread", [0.3, 300])
+def test_many_models_are_measured_in_one_small_workspace(spread):
+    random = np.random.default_rng(0)
+    design, outcomes = random.normal(size=(6, 10_000)), random.integers(3, size=10_000)
+    trials = spread * random.normal(size=(60, 12))
+    tracemalloc.start()
+    sums = _measure(design, outcomes, trials, with_derivatives=True)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * 2**20
+
+    scores = np.vstack([np.zeros(10_000), trials[7].reshape(2, 6) @ design])
+    log_chances = scores - np.logaddexp.reduce(scores)
+    chances, truth = np.exp(log_chances), np.eye(3)[outcomes].T
+    blocks = [design * chances[j] * ((j == k) - chances[k]) @ design.T for j, k in ((1, 1), (1, 2), (2, 2))]
+    quality = [10_000, -(log_chances * truth).sum(), (scores.argmax(axis=0) == outcomes).sum()]
+    expected = np.concatenate([quality, ((chances - truth)[1:] @ design.T).ravel(), np.ravel(blocks)])
+    np.testing.assert_allclose(sums[7], expected, rtol=1e-9, atol=1e-8)
