@@ -7,6 +7,7 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
@@ -180,3 +181,14 @@ def test_cohort_and_global_models_are_compared_on_the_same_later_matches(spark,
     with configured(spark, {TASK_ROWS.key: "300"}):
         actual = {name: figures for name, *figures in cohorts.cohort_versus_global(spark, small_dir).collect()}
     assert actual and actual == expected
+
+
+def test_small_groups_share_batches_and_may_straddle_them():
+    rows = pd.DataFrame(np.random.default_rng(0).normal(size=(300, len(FEATURES))), columns=FEATURES)
+    rows = rows.assign(model_name=[f"group {row // 60}" for row in rows.index], match_outcome=rows.index % 3)
+    (models,) = grouped._fit_small_groups(pa.Table.from_pandas(rows).to_batches(47))
+    assert len(models) == 5
+    for record, (name, group) in zip(models.to_pylist(), rows.groupby("model_name")):
+        assert record["model_name"] == name
+        expected = brute_force.logistic(group)(group)
+        np.testing.assert_allclose(brute_force.stored_model(record)(group), expected, atol=1e-6)

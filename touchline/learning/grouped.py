@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +28,8 @@ _ARROW_MODEL_SCHEMA = to_arrow_schema(_MODEL_SCHEMA)
 # About this many large groups share their passes, which bounds the weights and sums in flight.
 LARGE_GROUPS_AT_ONCE = 2000
 
+_MODELS_PER_BATCH = 1000
+
 
 def fit_per_name(stored: DataFrame, sizes: DataFrame) -> DataFrame:
     """A stored model table with a scaler and model for each `model_name`, whose rows must hold every outcome.
@@ -36,8 +42,9 @@ def fit_per_name(stored: DataFrame, sizes: DataFrame) -> DataFrame:
     large = Lookup.of(sizes.where(f"train_rows > {TASK_ROWS.of(spark)}").select("model_name"))
     folder = new_folder(spark, "models")
 
-    small_groups = large.attach(rows, "model_name", "left_anti").groupBy("model_name")
-    small_groups.applyInArrow(_fit_small_group, _MODEL_SCHEMA).write.mode("append").parquet(folder)
+    small_groups = large.attach(rows, "model_name", "left_anti").repartition("model_name")
+    fitted = small_groups.sortWithinPartitions("model_name").mapInArrow(_fit_small_groups, _MODEL_SCHEMA)
+    fitted.write.mode("append").parquet(folder)
     for names, large_rows in _turns(large, rows):
         _fit_large_groups(large_rows, names).write.mode("append").parquet(folder)
     return spark.read.schema(_MODEL_SCHEMA).parquet(folder)
@@ -55,9 +62,26 @@ def _turns(large: Lookup, rows: DataFrame) -> Iterator[tuple[list[str], DataFram
         yield [name for (name,) in large.table.where(turn_of_name == turn).collect()], by_turn.where(f"turn = {turn}")
 
 
-def _fit_small_group(group: pa.Table) -> pa.Table:
-    model = fit_in_memory(feature_matrix(group), group["match_outcome"].to_numpy())
-    return pa.table([[value] for value in model.to_record(group["model_name"][0].as_py())], schema=_ARROW_MODEL_SCHEMA)
+def _fit_small_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit rows that are sorted by name. Many groups share each trip to Python, which costs more than a small fit."""
+
+    def records() -> Iterator[tuple]:
+        for name, runs in groupby(_runs(batches), itemgetter(0)):
+            _, features, outcomes = zip(*runs)
+            yield fit_in_memory(np.concatenate(features), np.concatenate(outcomes)).to_record(name)
+
+    for models in batched(records(), _MODELS_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*models))), schema=_ARROW_MODEL_SCHEMA)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The name, features and outcomes of each run of one name within a batch."""
+    for batch in batches:
+        names = pc.run_end_encode(batch["model_name"])
+        ends = names.run_ends.to_pylist()
+        features, outcomes = feature_matrix(batch), batch["match_outcome"].to_numpy()
+        for name, start, end in zip(names.values.to_pylist(), [0, *ends], ends):
+            yield name, features[start:end], outcomes[start:end]
 
 
 def _fit_large_groups(rows: DataFrame, names: list[str]) -> DataFrame:
