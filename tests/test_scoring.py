@@ -13,7 +13,7 @@ from touchline.errors import MissingModelError
 from touchline.functions.outcomes import PROBABILITIES
 from touchline.learning import scoring
 from touchline.learning.scoring import score, score_with_all, score_with_each
-from touchline.plans import inputs, predictions, predictions_sql
+from touchline.plans import cohorts, inputs, predictions, predictions_sql
 from touchline.sources.schemas import FEATURES
 from touchline.sources.tables import table_path
 from touchline.stores.model_store import ModelStore
@@ -112,3 +112,15 @@ def test_what_is_missing_is_named(spark, awkward_dir, tmp_path):
         predictions.predict_scenarios(spark, awkward_dir, path)
     with pytest.raises(MissingModelError, match="logreg .* has no scaler"):
         predictions.score_match_history(spark, awkward_dir, model_store=path)
+
+
+def test_a_cohort_is_compared_without_scoring_its_training_rows(spark, small_dir, monkeypatch):
+    scored = []
+
+    def noting(rows, models):
+        scored.extend(is_test for (is_test,) in rows.select("is_test").distinct().collect())
+        return scoring.score_with_own_logistic(rows, models)
+
+    monkeypatch.setattr(cohorts, "score_with_own_logistic", noting)
+    assert not cohorts.cohort_versus_global(spark, small_dir).where("train_rows > 0").isEmpty()
+    assert scored == [True]

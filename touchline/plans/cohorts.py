@@ -134,27 +134,33 @@ def cohort_versus_global(
         .agg(F.expr("count_if(NOT is_test) AS train_rows"), F.expr(f"{' AND '.join(needs)} AS is_eligible"))
         .where("is_eligible")
     )
-    members = eligible.attach(members, "model_name", "left_semi")
+    earlier = eligible.attach(members.where("NOT is_test"), "model_name", "left_semi")
 
     with TrainingSet(features.where("NOT is_test")) as training:
         if not training.has_every_outcome(training.parts):
             return small_table(spark, [], _CONTEST)
         global_model, own_models = side_by_side(
-            spark, lambda: fit_logistic(training), lambda: fit_per_name(members.where("NOT is_test"), eligible.table)
+            spark, lambda: fit_logistic(training), lambda: fit_per_name(earlier, eligible.table)
         )
 
-    test_loss = F.when(F.col("is_test"), log_loss("match_outcome"))
-    losses = score(members, global_model).select(*members.columns, test_loss.alias("global_loss"))
-    return (
+    loss = log_loss("match_outcome")
+    losses = score(members.where("is_test"), global_model).select(*members.columns, loss.alias("global_loss"))
+    tested = (
         score_with_own_logistic(losses, own_models)
-        .groupBy(F.expr("model_name AS cohort_name"))
+        .groupBy("model_name")
         .agg(
-            F.expr("count_if(NOT is_test) AS train_rows"),
-            F.expr("count_if(is_test) AS test_rows"),
-            F.avg(test_loss).alias("cohort_log_loss"),
+            F.expr("count(*) AS test_rows"),
+            F.avg(loss).alias("cohort_log_loss"),
             F.expr("avg(global_loss) AS global_log_loss"),
         )
-        .selectExpr("*", "cohort_log_loss < global_log_loss AS cohort_is_better")
+    )
+    return eligible.attach(tested, "model_name").selectExpr(
+        "model_name AS cohort_name",
+        "train_rows",
+        "test_rows",
+        "cohort_log_loss",
+        "global_log_loss",
+        "cohort_log_loss < global_log_loss AS cohort_is_better",
     )
 
 
