@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -102,6 +101,9 @@ def stored_models(spark: SparkSession, store: Path | str) -> dict[str, dict[str,
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with a view of each input table that the folder holds."""
+    # Imported here, so that tests can be collected, and most of them run, without DuckDB.
+    import duckdb
+
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(table_path(data_dir, name))
