@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, configured, executed_plan
 from touchline.operators.bins import count_at_most
 from touchline.operators.lookup import Lookup
+from touchline.operators.ratings import ratings_before_kickoff
 from touchline.operators.sequences import Sequences, Trailing
 from touchline.operators.slices import SLICE, Cuts
-from touchline.settings import BROADCAST_BYTES, UNSLICED_ROWS
+from touchline.settings import BROADCAST_BYTES, SORTED_ROWS, UNSLICED_ROWS
+from touchline.sources.schemas import ATTRIBUTES
 
 ORDER = ["day", "id"]
 ROWS = 30_000
@@ -106,3 +109,22 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, ske
         joined = Lookup.of(skewed.groupBy("key").count()).attach(skewed, "key", "left")
         assert "SortMergeJoin(skew=true)" in executed_plan(joined)
         assert "SortMergeJoin(skew=true)" in executed_plan(joined.groupBy("key").sum("id", "count"))
+
+
+def test_more_matches_are_rated_in_more_tasks_and_not_in_larger_ones(spark):
+    day = "timestampadd(DAY, id % 997, timestamp_ntz'2020-01-01')"
+    matches = spark.range(ROWS).selectExpr(
+        "id AS match_api_id",
+        f"{day} AS match_date",
+        "id % 200 AS home_team_api_id",
+        "200 + id % 199 AS away_team_api_id",
+        "0 AS home_team_goal",
+        "0 AS away_team_goal",
+    )
+    strengths = (f"int(id % 90) AS {attribute}" for attribute in ATTRIBUTES)
+    attributes = spark.range(1200).selectExpr("id % 400 AS team_api_id", f"{day} AS rated_on", *strengths)
+    with configured(spark, {SORTED_ROWS.key: "2000"}):
+        rated = ratings_before_kickoff(matches, attributes)
+    tasks = re.findall(r"hashpartitioning\((?:team|match)_api_id#\w+, (\d+)\)", executed_plan(rated))
+    assert len(tasks) == 2 and min(map(int, tasks)) >= 24
+    assert_same_rows(rated, ratings_before_kickoff(matches, attributes))

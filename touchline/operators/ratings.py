@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.matches import appearances, by_side
 from touchline.operators.sequences import Sequences
+from touchline.operators.slices import in_bounded_tasks
 from touchline.sources.schemas import ATTRIBUTES
 
 # One missing attribute voids the whole assessment.
@@ -43,4 +44,6 @@ def ratings_before_kickoff(matches: DataFrame, attributes: DataFrame) -> DataFra
     timelines = Sequences.of(events, ["team_api_id"], ["moment", "is_assessment", "match_api_id"])
     rated = timelines.accumulate("strength", "assessments").rows.where("NOT is_assessment")
     rated = rated.withColumn("rating", F.try_divide("earlier_strength", "earlier_assessments"))
+    # A match's two sides seldom share a task yet, so folding them before the shuffle would only fill a hash table.
+    rated = in_bounded_tasks(rated, ["match_api_id"], timelines.row_count)
     return by_side(rated, "rating").selectExpr("*", "coalesce(home_rating - away_rating, 0D) AS rating_difference")

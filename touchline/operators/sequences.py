@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.slices import GROUP, LAST_SLICE, SLICE, Cuts
+from touchline.operators.slices import GROUP, LAST_SLICE, SLICE, Cuts, Sizes, in_bounded_tasks
 
 _WHOLE, _ONE = "_whole", "_one"
 
@@ -41,6 +41,7 @@ class Sequences:
     _keys: Sequence[str]
     _order: Sequence[str]
     _cuts: Cuts | None
+    _row_count: float
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -52,25 +53,38 @@ class Sequences:
         if not keys:
             # Always 0. Spark would fold a literal away, and with it the key of the joins to the cuts.
             rows, keys = rows.withColumn(_WHOLE, F.expr(f"hash({order[-1]}) & 0")), [_WHOLE]
-        return cls.along(rows, keys, order, Cuts.find(rows, keys, order), rows)
+        sizes = Sizes.of(rows, keys, order)
+        return cls.along(rows, keys, order, Cuts.find(rows, keys, order, sizes), rows, sizes.total)
 
     @classmethod
     def along(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts | None, cut_rows: DataFrame
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        cuts: Cuts | None,
+        cut_rows: DataFrame,
+        row_count: float = 0,
     ) -> Sequences:
         """Like `of`, with given cuts. What slices hand on is read from `cut_rows`, which spares a scan of `rows`.
 
-        `cut_rows` holds at least the groups that are cut, and the columns that are aggregated.
+        `cut_rows` holds at least the groups that are cut, and the columns that are aggregated. `row_count` is roughly
+        how many rows will be sorted; without it, the session decides the number of tasks.
         """
         rows, cut_rows = (each.withColumn(_ONE, F.lit(1)) for each in (rows, cut_rows))
         if cuts:
             rows, cut_rows = cuts.assign(rows), cuts.assign(cut_rows)
-        return cls(rows, cut_rows, keys, order, cuts)
+        return cls(rows, cut_rows, keys, order, cuts, row_count)
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(GROUP, SLICE, LAST_SLICE, _WHOLE, _ONE)
 
+    @property
+    def row_count(self) -> float:
+        """An estimate, good for sizing later steps."""
+        return self._row_count
+
     def with_columns(self, **columns: Column) -> Sequences:
         """Add columns under new names."""
         return replace(self, _rows=self._rows.withColumns(columns))
@@ -152,7 +166,7 @@ class Sequences:
 
     def _shuffled(self, rows: DataFrame) -> DataFrame:
         """Left to itself, a window would accept an earlier, coarser partitioning, hot keys and all."""
-        return rows.repartition(*self._partition())
+        return in_bounded_tasks(rows, self._partition(), self._row_count)
 
     def _window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self._partition(), *map(F.expr, finer)).orderBy(*map(F.expr, self._order))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from touchline.functions.draws import SIZING, unit_draw
 from touchline.operators.bins import count_at_most
 from touchline.operators.lookup import Lookup
-from touchline.settings import UNSLICED_ROWS, shuffle_partitions
+from touchline.settings import SORTED_ROWS, UNSLICED_ROWS, shuffle_partitions
 
 # A row's keys as one value, the number of its slice from 0, and the highest such number in its group.
 GROUP, SLICE, LAST_SLICE = "_group", "_slice", "_last_slice"
@@ -31,6 +32,19 @@ _DRAWS_PER_SLICE = 8
 _DRAWS_TO_SPOT_A_GROUP = 200
 
 
+class Sizes(NamedTuple):
+    """The estimated number of all rows, and of those in the largest group."""
+
+    total: float
+    largest: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sizes:
+        rate = _spotting_rate(rows.sparkSession)
+        groups = _sample(rows, order, rate).groupBy(*keys).count()
+        return cls(*((drawn or 0) / rate for drawn in groups.selectExpr("sum(count)", "max(count)").first()))
+
+
 @dataclass(frozen=True)
 class Cuts:
     """For each oversized group, the ascending positions at which a new slice starts."""
@@ -41,13 +55,14 @@ class Cuts:
     most_per_group: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: Sizes | None = None
+    ) -> Cuts | None:
         """None if every group of `rows` is small enough for one task. `order` lists ascending SQL expressions."""
         spark = rows.sparkSession
-        unsliced_rows, rate = UNSLICED_ROWS.of(spark), _spotting_rate(spark)
-        sizes = _sample(rows, order, rate).groupBy(*keys).count()
-        total, largest = ((drawn or 0) / rate for drawn in sizes.selectExpr("sum(count)", "max(count)").first())
-        largest_whole = max(unsliced_rows, total / shuffle_partitions(spark) / 2)
+        total, largest = sizes or Sizes.of(rows, keys, order)
+        partition_rows = min(total / shuffle_partitions(spark), SORTED_ROWS.of(spark))
+        largest_whole = max(UNSLICED_ROWS.of(spark), partition_rows / 2)
         if largest <= largest_whole:
             return None
 
@@ -75,6 +90,18 @@ class Cuts:
         return marks.attach(rows.withColumn(GROUP, group), GROUP, "left").drop(GROUP)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], row_count: float) -> DataFrame:
+    """Shuffle about `row_count` rows by `keys`, to so many tasks that their memory does not grow with the table.
+
+    Adaptive execution sizes tasks by compressed bytes, a small part of what narrow rows take to sort, and it never
+    makes more tasks than the session has shuffle partitions.
+    """
+    spark = rows.sparkSession
+    wave = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    waves = math.ceil(row_count / SORTED_ROWS.of(spark) / wave)
+    return rows.repartition(waves * wave, *keys) if waves > 1 else rows.repartition(*keys)
+
+
 def sizing_sample(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """All the rows that `Cuts.find` looks at, whatever the keys. It finds the same cuts in them as in `rows`."""
     return _sample(rows, order, _spotting_rate(rows.sparkSession))

@@ -21,6 +21,9 @@ BROADCAST_BYTES = Limit("spark.touchline.broadcastBytes", 64 * 2**20)
 # An ordered group up to this many rows is never worth slicing over several tasks.
 UNSLICED_ROWS = Limit("spark.touchline.unslicedRows", 50_000)
 
+# A task sorts about this many rows of ordered groups at most; more rows make more tasks.
+SORTED_ROWS = Limit("spark.touchline.sortedRows", 2_000_000)
+
 # The most rows that one task holds in memory to fit or apply a model.
 TASK_ROWS = Limit("spark.touchline.taskRows", 50_000)
 
