@@ -12,7 +12,7 @@ from touchline.functions.numbers import ratio_or_zero
 from touchline.functions.outcomes import home_win, league_points
 from touchline.operators.matches import MATCH_ORDER, PAIR, SIDES, appearances
 from touchline.operators.sequences import Sequences, Trailing
-from touchline.operators.slices import Cuts, sizing_sample
+from touchline.operators.slices import Cuts, Sizes, sizing_sample
 from touchline.parallel import side_by_side
 from touchline.scratch import materialize, release
 from touchline.sources.schemas import MATCH_FIELDS
@@ -88,31 +88,36 @@ def with_history(matches: DataFrame, has_unplayed: bool = False) -> DataFrame:
     cargo = [column for column in meetings.columns if column not in ("match_api_id", "match_date", *PAIR)]
     halves = appearances(meetings, *PAIR, *cargo)
     halves = halves.withColumns({column: F.expr(f"if(side = 'home', {column}, NULL)") for column in cargo})
-    team_cuts, pair_cuts, crowded = _cut_teams_and_pairings(meetings)
-    halves = _form(Sequences.along(halves, _TEAM, MATCH_ORDER, team_cuts, appearances(crowded)), has_unplayed)
-    pairings = Sequences.along(meetings, PAIR, MATCH_ORDER, pair_cuts, crowded)
+    team_cuts, pair_cuts, crowded, half_count = _cut_teams_and_pairings(meetings)
+    teams = Sequences.along(halves, _TEAM, MATCH_ORDER, team_cuts, appearances(crowded), half_count)
+    halves = _form(teams, has_unplayed)
+    pairings = Sequences.along(meetings, PAIR, MATCH_ORDER, pair_cuts, crowded, half_count)
     reunited = pairings.from_halves(halves, "side = 'home'", away_margin="margin", away_points="points")
     records = _records(reunited).withColumnsRenamed({"margin": "home_margin", "points": "home_points"})
     return records.drop("side", "team_api_id", "opponent_api_id", "scored", "conceded")
 
 
-def _cut_teams_and_pairings(meetings: DataFrame) -> tuple[Cuts | None, Cuts | None, DataFrame]:
-    """Both sets of cuts from one sample, and rows that hold all cut groups: a stored copy if both sets need them."""
+def _cut_teams_and_pairings(meetings: DataFrame) -> tuple[Cuts | None, Cuts | None, DataFrame, float]:
+    """Both sets of cuts from one sample, rows that hold all cut groups, and roughly the number of appearances.
+
+    The rows are a stored copy if both sets need them.
+    """
     scores = meetings.select("match_api_id", *MATCH_FIELDS, "meetings", "home_wins")
     sample = materialize(sizing_sample(scores, MATCH_ORDER))
+    sizes = Sizes.of(appearances(sample), _TEAM, MATCH_ORDER)
     team_cuts, pair_cuts = side_by_side(
         meetings.sparkSession,
-        partial(Cuts.find, appearances(sample), _TEAM, MATCH_ORDER),
+        partial(Cuts.find, appearances(sample), _TEAM, MATCH_ORDER, sizes),
         partial(Cuts.find, sample, PAIR, MATCH_ORDER),
     )
     release(sample)
     if not (team_cuts and pair_cuts):
-        return team_cuts, pair_cuts, scores
+        return team_cuts, pair_cuts, scores, sizes.total
     marked = pair_cuts.mark(scores, "pair_is_cut", PAIR)
     for side, team in zip(SIDES, PAIR):
         marked = team_cuts.mark(marked, f"{side}_is_cut", [team])
     crowded = marked.where("pair_is_cut OR home_is_cut OR away_is_cut").select(*scores.columns)
-    return team_cuts, pair_cuts, materialize(crowded)
+    return team_cuts, pair_cuts, materialize(crowded), sizes.total
 
 
 def _form(teams: Sequences, has_unplayed: bool) -> DataFrame:
