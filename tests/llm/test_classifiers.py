@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 from dataclasses import replace
 
@@ -160,3 +161,15 @@ def test_the_sample_is_bounded_balanced_and_the_same_for_any_partitioning(spark)
     assert np.bincount(examples.targets).tolist() == [30, 30] and examples.priors.tolist() == [0.75, 0.25]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.shuffle.partitions": "3"}):
         np.testing.assert_array_equal(draw_examples(texts.repartition(5), labels, training).bags, examples.bags)
+
+
+def test_the_toxicity_fit_brings_back_only_its_model(spark):
+    (texts, labels), training = insulting_corpus(spark), replace(TOXICITY_TRAINING, steps=200)
+    expected = train(draw_examples(texts, labels.toDF("doc_id", "label"), training), training)
+    tracemalloc.start()
+    model = fit_toxicity(texts, labels, training)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * 2**20 + 4 * (model.embeddings.nbytes + model.subwords.buckets.nbytes)
+    np.testing.assert_array_equal(model.subwords.buckets, expected.subwords.buckets)
+    np.testing.assert_allclose(model.embeddings, expected.embeddings, rtol=1e-6)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from io import BytesIO
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
@@ -27,6 +28,7 @@ from touchline.scratch import materialize, scope
 from touchline.sources.tables import small_table
 
 _CHUNK_BYTES = 2**20
+_MODEL_PART_BYTES = 2**18
 _SLOT_BATCH = 2**16
 _MOMENTUM = 0.9
 # An example whose error has fallen below this is visited in a smaller share of its draws, down to the least share.
@@ -94,6 +96,34 @@ def draw_examples(documents: DataFrame, labels: DataFrame, training: Training) -
     Labels with a null are ignored, and a text counts once per label however many copies it has. Of several texts under
     one id, that with the greatest hash is taken.
     """
+    with scope(documents.sparkSession):
+        sample, counts = _sample(documents, labels, training)
+        return _examples(sample.toArrow(), counts, training) if counts else None
+
+
+def fit_classifier(documents: DataFrame, labels: DataFrame, training: Training) -> SubwordClassifier | None:
+    """The model that `train` makes of `draw_examples`, fitted on an executor so that the driver holds no sample."""
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = _examples(pa.Table.from_batches(batches), counts, training)
+        pa.default_memory_pool().release_unused()
+        model, saved = train(examples, training), BytesIO()
+        np.savez(saved, model.subwords.buckets, model.embeddings, model.weights, model.bias)
+        saved.seek(0)
+        while part := saved.read(_MODEL_PART_BYTES):
+            yield pa.record_batch({"part": [part]})
+
+    with scope(documents.sparkSession):
+        sample, counts = _sample(documents, labels, training)
+        if not counts:
+            return None
+        parts = sample.repartition(1).mapInArrow(fit, "part binary").collect()
+    buckets, *parameters = np.load(BytesIO(b"".join(part for (part,) in parts))).values()
+    return SubwordClassifier(list(counts), Subwords(training.gram_lengths, buckets), *parameters)
+
+
+def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[DataFrame | None, dict[Any, int]]:
+    """The word counts of at most `training.sample_rows` texts, and each label's number of distinct texts."""
     texts = in_small_batches(id_and_text(documents)).withColumn("text_hash", F.xxhash64("text"))
     known = (
         labels.select(F.col("doc_id").cast("long"), "label")
@@ -103,18 +133,20 @@ def draw_examples(documents: DataFrame, labels: DataFrame, training: Training) -
         .groupBy("label", "text_hash")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    with scope(documents.sparkSession):
-        known = materialize(known)
-        counts = dict(sorted(known.groupBy("label").count().collect()))
-        if not counts:
-            return None
-        sample = (
-            texts.join(F.broadcast(_drawn(known, counts, training)), ["doc_id", "text_hash"])
-            .groupBy("doc_id", "target")
-            .agg(F.max("text").alias("text"))
-            .mapInArrow(_counted, "doc_id long, target int, words array<string>, counts array<int>")
-            .toArrow()
-        )
+    known = materialize(known)
+    counts = dict(sorted(known.groupBy("label").count().collect()))
+    if not counts:
+        return None, counts
+    sample = (
+        texts.join(F.broadcast(_drawn(known, counts, training)), ["doc_id", "text_hash"])
+        .groupBy("doc_id", "target")
+        .agg(F.max("text").alias("text"))
+        .mapInArrow(_counted, "doc_id long, target int, words array<string>, counts array<int>")
+    )
+    return sample, counts
+
+
+def _examples(sample: pa.Table, counts: dict[Any, int], training: Training) -> Examples:
     subwords, bags = whole_bags(sample["words"], sample["counts"], training.gram_lengths)
     targets = sample["target"].to_numpy()
     order = np.lexsort((targets, sample["doc_id"].to_numpy()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import annotate_texts
-from touchline.llm.subword_model import SubwordClassifier, Training, draw_examples, train
+from touchline.llm.subword_model import SubwordClassifier, Training, fit_classifier
 
 TOXICITY_TRAINING = Training(gram_lengths=(3, 4, 5, 6, 7, 8), learning_rate=0.3, weight_decay=1e-6)
 
@@ -21,8 +21,7 @@ def fit_toxicity(
     Other labels, and those of unknown documents, are ignored. If none is left there is no model.
     """
     marked = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
-    examples = draw_examples(documents, marked, training)
-    return train(examples, training) if examples else None
+    return fit_classifier(documents, marked, training)
 
 
 def with_toxicity(documents: DataFrame, model: SubwordClassifier | None) -> DataFrame:
