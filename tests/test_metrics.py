@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -8,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, configured, run_sql
+from tests.support import assert_same_rows, configured, executed_plan, run_sql
 from touchline.functions.numbers import fixed_decimals, percent
 from touchline.operators import curve_steps, curves, metrics
 from touchline.plans import evaluation, inputs_sql
-from touchline.settings import UNSLICED_ROWS
+from touchline.settings import SORTED_ROWS, UNSLICED_ROWS
 
 
 def scored_table(spark, rows):
@@ -127,3 +128,16 @@ def test_steps_are_merged_across_batches_in_sparks_order_of_scores(monkeypatch):
     # The steps at 0.5 and at 0 are equal, so there is no corner between them.
     assert len(others) == 2 and repr(away["score"]) == "[nan, inf, 0.0, -2.0, None]"
     assert (away["true_positives"], away["false_positives"]) == ([1, 1, 3, 4, 4], [0, 1, 3, 3, 4])
+
+
+def test_more_scores_are_sorted_in_more_tasks_and_not_in_larger_ones(spark):
+    scored = spark.range(60_000).selectExpr(
+        "'model' AS model_name",
+        "pmod(hash(id), 3) AS match_outcome",
+        *(f"abs(sin(id % 20000 * {k + 1})) AS {column}" for k, column in enumerate(("p_away", "p_draw", "p_home"))),
+    )
+    with configured(spark, {SORTED_ROWS.key: "1000", UNSLICED_ROWS.key: "1000"}):
+        spread = curves.class_aucs(scored)
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION", executed_plan(spread))
+    assert len(tasks) == 1 and int(tasks[0]) >= 24
+    assert_same_rows(spread, curves.class_aucs(scored), tolerance=0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from touchline import scratch
 from touchline.errors import MissingModelError, SourceError
+from touchline.operators import curves
 from touchline.plans import evaluation, history, inputs
 from touchline.sources import versioned_table
 from touchline.sources.schemas import BOOLEAN, LONG, STRING, struct
@@ -151,3 +152,32 @@ def test_rows_of_a_few_names_are_filed_without_a_sort(spark, tmp_path):
     assert "WriteFiles" in plan and "Sort" not in plan
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
     assert_same_rows(table.read(), rows)
+
+
+def test_a_stored_point_takes_under_ten_bytes_and_comes_back_to_the_last_bit(spark, tmp_path):
+    scored = spark.range(100_000).selectExpr(
+        "'model' AS model_name",
+        "pmod(hash(id), 3) AS match_outcome",
+        "2 AS prediction",
+        *(f"abs(sin(id * {k + 1})) AS {column}" for k, column in enumerate(("p_away", "p_draw", "p_home"))),
+    )
+    store = MetricsStore(spark, str(tmp_path / "metrics"))
+    store.evaluate(scored)
+    points = store.roc_points().toArrow()
+    assert_same_rows(points, curves.points_and_aucs(scored)[0], tolerance=0)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 10 * len(points)
+
+
+@pytest.mark.parametrize("shared_folders", [None, 1])
+def test_points_stored_as_rates_outlast_the_evaluation_of_another_model(spark, tmp_path, shared_folders):
+    path = str(tmp_path / "metrics")
+    points = spark.range(3).selectExpr(
+        "'a' AS model_name", "1 AS class_id", "id AS point_no", "-id / 4 AS threshold", "id / 2 AS fpr", "1D AS tpr"
+    )
+    entries = points.selectExpr("*", "1 AS run_no", "'roc_point' AS entry")
+    NamedTable(spark, path, entries.schema, shared_folders=shared_folders).replace(entries)
+    scores = (f"id / 6 AS {column}" for column in ("p_away", "p_draw", "p_home"))
+    scored = spark.range(6).selectExpr("'b' AS model_name", "int(id % 3) AS match_outcome", "2 AS prediction", *scores)
+    store = MetricsStore(spark, path)
+    store.evaluate(scored)
+    assert_same_rows(store.roc_points(), points.union(curves.points_and_aucs(scored)[0]), tolerance=0)

@@ -156,7 +156,7 @@ def evaluate_saved_models(
     models = inputs.saved_models(spark, data_dir, model_store).checked_table()
     names = models.select("model_name")
     store = MetricsStore(spark, f"{output_folder(spark, output_dir)}/metrics")
-    features = inputs.stored_features(spark, data_dir, feature_table).select(*inputs.LABELLED_FEATURES)
+    features = inputs.stored_features(spark, data_dir, feature_table, lean=True)
     store.evaluate(score_with_all(features, models), names=names, rereadable=True)
 
     columns = ("auc_away", "auc_draw", "auc_home")
